@@ -1,0 +1,34 @@
+"""Rewriting a landing folder's many small JSON files as a typed table laid out by day."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.clock import utc_day
+from millrace.schemas import ENERGY_READINGS
+from millrace.sources.json_folder import parse_records, read_lines
+from millrace.sources.versioned import VersionedTable
+
+
+def compacted_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The compacted readings, by day of reading."""
+    return VersionedTable(spark, folder, ENERGY_READINGS, "read_time")
+
+
+def compact_readings(spark: SparkSession, source: str, target: str) -> VersionedTable:
+    """Make the table in ``target`` hold the records of ``source``, which is only read.
+
+    A time that does not fit 32 bits, such as one in milliseconds, becomes null.
+    """
+    records = parse_records(read_lines(spark, source))
+    table = compacted_table(spark, target)
+    table.replace(records.withColumn("read_time", F.col("read_time").try_cast("int")))
+    return table
+
+
+def daily_totals(readings: DataFrame) -> DataFrame:
+    """Rows, meters and usage per day, to check a compacted table by."""
+    return readings.groupBy(utc_day("read_time").alias("read_day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("meter_key").alias("meter_count"),
+        F.sum("usage_kwh").alias("total_usage"),
+    )

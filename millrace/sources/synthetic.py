@@ -1,0 +1,64 @@
+"""Made-up traffic for known meters and viewers, to load-test the consumers.
+
+The rows have the landed tables' columns, ready for ``maintenance.publishing``. Every value is a
+hash of the sender, the time and the seed, so a rerun makes the same traffic.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.identity import uniform_draw
+
+_TICKS_PER_CHUNK = 10_000
+
+
+def synthetic_readings(
+    meters: DataFrame, times: range, max_usage: float = 0.15, seed: int = 0
+) -> DataFrame:
+    """A reading from every meter at each of the times, with usage uniform below ``max_usage``."""
+    return _at_each_time(meters, "user_id", times, seed).select(
+        F.col("user_id").cast("string").alias("meter_key"),
+        F.col("time").alias("read_time"),
+        (uniform_draw(0) * max_usage).alias("usage_kwh"),
+        "user_id",
+        "meter_location",
+    )
+
+
+def synthetic_views(
+    viewers: DataFrame,
+    categories: Sequence[str],
+    times: range,
+    max_seconds: int = 30,
+    seed: int = 0,
+) -> DataFrame:
+    """A view by every viewer at each of the times, with a uniform category, length and like."""
+
+    def below(limit: int, draw: int) -> Column:
+        return F.floor(uniform_draw(draw) * limit).cast("int")
+
+    return _at_each_time(viewers, "user_key", times, seed).select(
+        "user_key",
+        F.format_string("%d.%06d", "time", below(1_000_000, 0)).alias("event_time"),
+        F.get(F.lit(list(categories)), below(len(categories), 1)).alias("category"),
+        below(max_seconds, 2).cast("string").alias("watch_time"),
+        below(2, 3).cast("string").alias("liked"),
+    )
+
+
+def _at_each_time(senders: DataFrame, key: str, times: range, seed: int) -> DataFrame:
+    """Repeat each sender for every time, in chunks so that few senders still fill many tasks."""
+    if not times or times.step < 0:
+        raise ValueError("times must be a rising range that is not empty")
+    first, last, step = (F.lit(value).cast("long") for value in (times[0], times[-1], times.step))
+    span = step * _TICKS_PER_CHUNK
+    tasks = int(senders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk_end = F.least(F.col("chunk") + span - step, last)
+    return (
+        senders.withColumn("chunk", F.explode(F.sequence(first, last, span)))
+        .repartition(tasks, key, "chunk")
+        .withColumn("time", F.explode(F.sequence("chunk", chunk_end, step)))
+        .withColumn("row_id", F.xxhash64(key, "time", F.lit(seed)))
+    )

@@ -18,6 +18,7 @@ _SKETCH_BITS = 13
 
 def retention(views: DataFrame) -> DataFrame:
     """How many of the viewers first seen on a day are active on each later day."""
+    # A viewer's set of days is bounded by the calendar, however many views they have.
     active_days = (
         timed_views(having(views, "user_key"), "user_key")
         .select("user_key", utc_day("view_time").alias("day"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import DAY, day_number, utc_day
 from millrace.operators.frames import having
 from millrace.operators.joins import lookup_join
-from millrace.operators.sequences import with_run_number, with_running_sum
+from millrace.operators.sequences import Previous, so_far, with_run_number, with_running_sum
 
 
 def daily_usage(readings: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
         .withColumn("day", day_number("read_time"))
     )
 
-    def same_usage(previous) -> Column:
+    def same_usage(previous: Previous) -> Column:
         return previous("usage_kwh") == F.col("usage_kwh")
 
     day = ["meter_key", "day"]
@@ -82,7 +82,7 @@ def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
         .withColumn("on_its_own", F.when(~F.col("at_edge"), F.col("first_time")))
     )
 
-    def goes_on(previous) -> Column:
+    def goes_on(previous: Previous) -> Column:
         return same_usage(previous) & (previous("day") < F.col("day"))
 
     chain = ["meter_key", "on_its_own"]
@@ -163,8 +163,8 @@ def _with_trailing_day(seconds: DataFrame) -> DataFrame:
     entered = seconds.withColumn("shift", F.explode(F.lit([0, DAY])))
     shifted = entered.withColumn("clock", F.col("read_time") + F.col("shift"))
     day = Window.partitionBy("meter_key", "day")
-    earlier = day.orderBy("clock").rangeBetween(Window.unboundedPreceding, -1)
-    from_now_on = day.orderBy(F.desc("clock"))
+    earlier = day.orderBy("clock").rowsBetween(Window.unboundedPreceding, -1)
+    from_now_on = so_far(day.orderBy(F.desc("clock"), F.desc("shift")))
     is_today = F.col("shift") == 0
 
     def trailing(column: str) -> Column:

@@ -14,17 +14,21 @@ def compacted_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, ENERGY_READINGS, "read_time")
 
 
-def compact_readings(spark: SparkSession, source: str, target: str) -> VersionedTable:
-    """Make the table in ``target`` hold the records of ``source``, which is only read.
+def compact_readings(readings: DataFrame, target: str) -> VersionedTable:
+    """Make the table in ``target`` hold just these readings, such as those of a landed table.
 
     A time that does not fit 32 bits, such as one in milliseconds, becomes null.
     """
-    records = parse_records(read_lines(spark, source))
-    table = compacted_table(spark, target)
-    table.replace(records.withColumn("read_time", F.col("read_time").try_cast("int")))
+    table = compacted_table(readings.sparkSession, target)
+    table.replace(readings.withColumn("read_time", F.col("read_time").try_cast("int")))
     return table
 
 
+def compact_archive(spark: SparkSession, source: str, target: str) -> VersionedTable:
+    """Compact the well-formed records of an archived landing folder, which is only read."""
+    return compact_readings(parse_records(read_lines(spark, source)), target)
+
+
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Rows, meters and usage per day, to check a compacted table by."""
     return readings.groupBy(utc_day("read_time").alias("read_day")).agg(

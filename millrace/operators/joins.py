@@ -17,6 +17,7 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, PAIRS_PER_TILE: 1_000_000}
 # Bounds the broadcast list of hot keys. Keys that miss the list are joined without being split.
 _MAX_HOT_KEYS = 100_000
 _MAX_SLICES = 10_000
+_SAMPLES_PER_TILE_SIDE = 32
 
 
 def balanced_join(
@@ -75,13 +76,21 @@ def _key_hash(on: Sequence[str]) -> Column:
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], split_right: bool) -> DataFrame:
-    """The keys with the most pairs, and into how many slices to cut each side of them."""
+    """The keys with the most pairs, and into how many slices to cut each side of them.
+
+    The sizes are generous estimates from a sample. They decide only how the work is divided.
+    """
     tile = _setting(left, PAIRS_PER_TILE)
-    key = _key_hash(on).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    fraction = min(1.0, _SAMPLES_PER_TILE_SIDE / math.sqrt(tile))
+
+    def keys(rows: DataFrame, is_left: bool) -> DataFrame:
+        sample = rows.select(*on).sample(fraction, seed=0)
+        return sample.select(_key_hash(on).alias("_key"), F.lit(is_left).alias("is_left"))
+
+    sides = keys(left, True).union(keys(right, False))
     sizes = sides.groupBy("_key").agg(
-        F.count_if("is_left").cast("double").alias("left_rows"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
+        ((F.count_if("is_left") + 1) / fraction).alias("left_rows"),
+        ((F.count_if(~F.col("is_left")) + 1) / fraction).alias("right_rows"),
     )
     pairs = F.col("left_rows") * F.col("right_rows")
     most = F.lit(_MAX_SLICES)

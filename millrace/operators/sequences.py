@@ -7,9 +7,16 @@ second one carries a single row per block across the cuts. ``block`` must never
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+Previous = Callable[[str], Column]
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the window's first row to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
 def with_next(
     rows: DataFrame,
@@ -23,7 +30,7 @@ def with_next(
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_block")
     linked = rows.withColumn("_block", block).withColumns(
-        {name: F.lead(value).over(within), "_first": F.first(value).over(within)}
+        {name: F.lead(value).over(within), "_first": F.first(value).over(so_far(within))}
     )
     inner = linked.where(F.isnotnull(name))
     block_ends = linked.where(F.isnull(name)).withColumn(name, F.lead("_first").over(across))
@@ -43,7 +50,7 @@ def with_running_sum(
         .withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier), F.lit(0)))
     )
     return (
-        blocked.withColumn(name, F.sum(value).over(within))
+        blocked.withColumn(name, F.sum(value).over(so_far(within)))
         .join(carried, [*keys, "_block"])
         .select(*rows.columns, (F.col("_carried") + F.col(name)).alias(name))
     )
@@ -53,7 +60,7 @@ def with_run_number(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    continues: Callable[[Callable[[str], Column]], Column],
+    continues: Callable[[Previous], Column],
     name: str,
 ) -> DataFrame:
     """Number the stretches of consecutive rows that belong together, from 1 within each key.
@@ -64,4 +71,4 @@ def with_run_number(
     window = Window.partitionBy(*keys).orderBy(order)
     extends = continues(lambda column: F.lag(column).over(window))
     starts = rows.withColumn(name, F.when(extends, 0).otherwise(1))
-    return starts.withColumn(name, F.sum(name).over(window))
+    return starts.withColumn(name, F.sum(name).over(so_far(window)))

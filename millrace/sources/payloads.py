@@ -5,6 +5,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.json_text import mark_bare_literals, members_from_first_mark, parse_object
 from millrace.functions.numbers import finite, to_decimal, to_integer
@@ -79,28 +80,23 @@ def parse_weather(messages: DataFrame, *keep: str) -> DataFrame:
         parse_object(F.col("text"), WEATHER_PAYLOAD).alias("reply"),
         members_from_first_mark(F.col("text")).alias("lost"),
     )
-    sections = computed_once(replies).withColumns(
-        {
-            name: F.when(~F.array_contains("lost", name), F.col(f"reply.{name}"))
-            for name in WEATHER_PAYLOAD.names
-        }
-    )
-    columns = []
-    for section in WEATHER_PAYLOAD:
-        for field in section.dataType:
-            value = F.col(f"{section.name}.{field.name}")
-            value = finite(value) if field.dataType == FLOAT else value
-            columns.append(value.alias(weather_column(field.name)))
-    return sections.select(*keep, "city_key", *columns)
+    sections = {
+        name: F.when(~F.array_contains("lost", name), F.col(f"reply.{name}"))
+        for name in WEATHER_PAYLOAD.names
+    }
+    return computed_once(replies).withColumns(sections).select(*keep, "city_key", *_flat_weather())
+
+
+def parse_strict_weather(messages: DataFrame, *keep: str) -> DataFrame:
+    """Like ``parse_weather``, but nothing is salvaged from a reply with a bare literal."""
+    sections = _replies(messages, WEATHER_PAYLOAD, keep).select(*keep, "city_key", "reply.*")
+    return sections.select(*keep, "city_key", *_flat_weather())
 
 
 def parse_polls(messages: DataFrame, *keep: str) -> DataFrame:
     """The main values of each weather reply, and whether it is well-formed and names a place."""
-    replies = messages.select(
-        *keep, key_text().alias("city_key"), parse_object(value_text(), _POLL).alias("reply")
-    )
     measures = _POLL["current"].dataType.names
-    return computed_once(replies).select(
+    return _replies(messages, _POLL, keep).select(
         *keep,
         "city_key",
         F.isnotnull("reply").alias("well_formed"),
@@ -117,10 +113,31 @@ def usable_polls(messages: DataFrame, *keep: str) -> DataFrame:
     return polls.drop("well_formed", "has_location")
 
 
-PARSERS = {"watch": parse_watch, "energy": parse_energy, "weather": parse_weather}
+PARSERS = {
+    "watch": parse_watch,
+    "energy": parse_energy,
+    "weather": parse_weather,
+    "strict_weather": parse_strict_weather,
+}
 
 
 def _named_fields(names: tuple[str, ...]) -> dict[str, Column]:
     """The value split at every comma; the format knows no quoting."""
     fields = F.split(value_text(), ",")
     return {name: F.get(fields, position) for position, name in enumerate(names)}
+
+
+def _replies(messages: DataFrame, schema: StructType, keep: tuple[str, ...]) -> DataFrame:
+    reply = parse_object(value_text(), schema).alias("reply")
+    return computed_once(messages.select(*keep, key_text().alias("city_key"), reply))
+
+
+def _flat_weather() -> list[Column]:
+    """The fields of the ``location`` and ``current`` columns under their table names."""
+    columns = []
+    for section in WEATHER_PAYLOAD:
+        for field in section.dataType:
+            value = F.col(f"{section.name}.{field.name}")
+            value = finite(value) if field.dataType == FLOAT else value
+            columns.append(value.alias(weather_column(field.name)))
+    return columns

@@ -21,7 +21,8 @@ from millrace.functions.clock import utc_day
 from millrace.operators.frames import literal_rows
 from millrace.sources import files
 
-UNDATED = "undated"
+# Spark's name for the partition of nulls; here, the "day" of the rows without a time.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Iterable[date | str]
 
@@ -39,11 +40,15 @@ class _Commit:
     writes_by_day: dict[str, list[str]] = field(default_factory=dict)
     delivered: dict[str, int] = field(default_factory=dict)
 
+    def days(self, wanted: Days | None = None, min_writes: int = 1) -> set[str]:
+        present = {day for day, writes in self.writes_by_day.items() if len(writes) >= min_writes}
+        return present if wanted is None else present.intersection(map(str, wanted))
+
 
 def days_of(rows: DataFrame, *times: Column | str) -> list[str]:
     """The days on which any of the times fall; 32-bit seconds span fewer than 50,000."""
-    days = rows.select(F.explode(F.array(*map(_day_name, times))).alias("day")).distinct()
-    return [row.day for row in days.collect()]
+    days = rows.select(F.explode(F.array(*map(utc_day, times))).alias("day")).distinct()
+    return [row.day or UNDATED for row in days.select(F.col("day").cast("string")).collect()]
 
 
 class VersionedTable:
@@ -61,22 +66,14 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.time_column = time_column
 
-    def days(self, min_writes: int = 1) -> list[str]:
-        """The days made up of that many writes or more. Rows without a time are ``UNDATED``."""
-        writes = self._latest().writes_by_day
-        return sorted(day for day in writes if len(writes[day]) >= min_writes)
-
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of the given days, or of all. No other day's files are touched."""
-        writes = self._latest().writes_by_day
-        paths = [
-            f"{self.folder}/data/{write}/day={day}"
-            for day in (writes if days is None else set(map(str, days)))
-            for write in writes.get(day, ())
-        ]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        commit = self._latest()
+        return self._scan(commit, commit.days(days))
+
+    def is_empty(self) -> bool:
+        """Whether the table has no files."""
+        return not self._latest().days()
 
     def has(self, delivery: Delivery) -> bool:
         """Whether the delivery has been written already."""
@@ -92,16 +89,26 @@ class VersionedTable:
     def replace(self, rows: DataFrame, days: Days | None = None) -> None:
         """Put the rows in the place of the given days, or of the whole table."""
         commit = self._latest()
-        for day in list(commit.writes_by_day if days is None else days):
-            commit.writes_by_day.pop(str(day), None)
+        for day in commit.days(days):
+            del commit.writes_by_day[day]
         self._write(rows, commit)
 
     def unused_folders(self) -> list[str]:
         """Folders that the table does not list; safe to expire once no job reads or writes them."""
         writes = self._latest().writes_by_day
-        used = tuple(f"/{write}/day={day}" for day in writes for write in writes[day])
+        used = {(write, f"day={day}") for day in writes for write in writes[day]}
         present = files.matching(self.spark, f"{self.folder}/data/*/day=*")
-        return [path for path in present if not path.endswith(used)]
+        return [path for path in present if tuple(path.split("/")[-2:]) not in used]
+
+    def _scan(self, commit: _Commit, days: set[str]) -> DataFrame:
+        paths = [
+            f"{self.folder}/data/{write}/day={day}"
+            for day in sorted(days)
+            for write in commit.writes_by_day[day]
+        ]
+        if not paths:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         write = uuid.uuid4().hex
@@ -109,7 +116,7 @@ class VersionedTable:
         rows = rows.to(self.schema)
         if self.time_column:
             # Rebalancing gives few large files per day and splits a day too large for one task.
-            dated = rows.withColumn("day", _day_name(self.time_column)).hint("rebalance", "day")
+            dated = rows.withColumn("day", utc_day(self.time_column)).hint("rebalance", "day")
             dated.write.partitionBy("day").parquet(path)
         else:
             rows.write.parquet(f"{path}/day={UNDATED}")
@@ -136,7 +143,7 @@ class VersionedTable:
         return f"{self.folder}/commits/{version:012d}.json"
 
 
-class KeyedTable:
+class KeyedTable(VersionedTable):
     """A versioned table that shows one row per key and takes inserts and updates.
 
     ``combine`` reduces any rows of the table's schema to one per key, whatever their order. An
@@ -146,25 +153,30 @@ class KeyedTable:
 
     def __init__(
         self,
-        stored: VersionedTable,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
+        time_column: str | None = None,
         max_writes: int = 32,
     ) -> None:
-        self.stored = stored
+        super().__init__(spark, folder, schema, time_column)
         self.combine = combine
         self.max_writes = max_writes
 
     def read(self, days: Days | None = None) -> DataFrame:
         """One row per key, for the given days or for all."""
-        rows = self.stored.read(days)
-        return self.combine(rows) if self.stored.days(min_writes=2) else rows
+        commit = self._latest()
+        unsettled = commit.days(days, min_writes=2)
+        rows = self._scan(commit, commit.days(days) - unsettled)
+        return rows.unionByName(self.combine(self._scan(commit, unsettled))) if unsettled else rows
+
+    def read_uncombined(self, days: Days | None = None) -> DataFrame:
+        """The rows as they were written, without a shuffle; a key may have several."""
+        return super().read(days)
 
     def upsert(self, rows: DataFrame, delivery: Delivery) -> None:
         """Combine rows, at most one per key, with the stored ones. A delivery counts once."""
-        self.stored.append(rows, delivery)
-        if crowded := self.stored.days(min_writes=self.max_writes + 1):
-            self.stored.replace(self.combine(self.stored.read(crowded)), crowded)
-
-
-def _day_name(seconds: Column | str) -> Column:
-    return F.coalesce(utc_day(seconds).cast("string"), F.lit(UNDATED))
+        self.append(rows, delivery)
+        if crowded := self._latest().days(min_writes=self.max_writes + 1):
+            self.replace(self.read(crowded), crowded)

@@ -3,5 +3,5 @@
 Every ``start_*`` function takes its topics, an output folder and a ``progress`` folder, and
 returns the running query. Started again on the same folders, it carries on with nothing lost or
 doubled. ``every`` is a trigger interval such as ``"30 seconds"``; without one the query consumes
-what is there and ends.
+what is there and ends. A ``run_*`` function starts several queries and waits for them.
 """

@@ -17,7 +17,7 @@ from millrace.operators.frames import having
 from millrace.operators.sequences import with_run_number
 from millrace.sources.payloads import parse_energy, parse_watch
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable, VersionedTable
+from millrace.sources.versioned import KeyedTable
 from millrace.streaming.runtime import accumulate_into
 
 SESSION_PAUSE = 30 * MINUTE
@@ -77,7 +77,7 @@ def start_outage_watch(
 def read_outages(spark: SparkSession, folder: str) -> DataFrame:
     """All silences above ``OUTAGE_PAUSE``. One that has not ended runs to any meter's last time."""
     table = _meter_slots(spark, folder)
-    now = table.stored.read().agg(F.max("last_seen")).scalar()
+    now = table.read_uncombined().agg(F.max("last_seen")).scalar()
     back_at = F.lead("first_seen").over(Window.partitionBy("meter_key").orderBy("slot"))
     return (
         table.read()
@@ -88,11 +88,10 @@ def read_outages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _viewer_slots(spark: SparkSession, folder: str) -> KeyedTable:
-    stored = VersionedTable(spark, folder, _VIEWER_SLOTS, "slot")
-    return KeyedTable(stored, lambda slots: _unite_views(slots, "slot"))
+    return KeyedTable(spark, folder, _VIEWER_SLOTS, _unite_views, time_column="slot")
 
 
-def _unite_views(slots: DataFrame, stretch: str) -> DataFrame:
+def _unite_views(slots: DataFrame, stretch: str = "slot") -> DataFrame:
     return slots.groupBy("user_key", stretch).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
@@ -108,4 +107,4 @@ def _meter_slots(spark: SparkSession, folder: str) -> KeyedTable:
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
         )
 
-    return KeyedTable(VersionedTable(spark, folder, _METER_SLOTS, "slot"), unite)
+    return KeyedTable(spark, folder, _METER_SLOTS, unite, time_column="slot")

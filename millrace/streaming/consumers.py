@@ -58,8 +58,8 @@ def run_energy_consumer(
 def fit_from_topics(
     spark: SparkSession, energy: Topic, weather: Topic, folder: str, city_key: str
 ) -> UsageLine:
-    """Land both topics and fit usage on the city's temperature over all that has landed."""
-    readings, polls = land_feeds(spark, {"energy": energy, "weather": weather}, folder)
+    """Land both topics and fit usage on the city's temperature in the well-formed replies."""
+    readings, polls = land_feeds(spark, {"energy": energy, "strict_weather": weather}, folder)
     return UsageLine.fit(readings, polls, city_key)
 
 

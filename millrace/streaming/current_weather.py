@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.frames import having
 from millrace.sources.payloads import MESSAGE_ID, usable_polls
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable, VersionedTable
+from millrace.sources.versioned import KeyedTable
 from millrace.streaming.runtime import accumulate_into
 
 _ARRIVAL = ("msg_timestamp", *MESSAGE_ID)
@@ -33,7 +33,7 @@ def read_current_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(VersionedTable(spark, folder, _SCHEMA), _latest, max_writes=1)
+    return KeyedTable(spark, folder, _SCHEMA, _latest, max_writes=1)
 
 
 def _latest(polls: DataFrame) -> DataFrame:

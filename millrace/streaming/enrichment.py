@@ -13,7 +13,7 @@ from millrace.functions.clock import MINUTE
 from millrace.operators.frames import having
 from millrace.sources.payloads import MESSAGE_ID, parse_energy, usable_polls
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import Delivery, KeyedTable, VersionedTable, days_of
+from millrace.sources.versioned import Delivery, KeyedTable, days_of
 from millrace.sources.workspace import materialize
 from millrace.streaming.runtime import for_each_batch
 
@@ -53,15 +53,14 @@ def enriched_table(spark: SparkSession, folder: str) -> KeyedTable:
         best = F.max(F.struct("weather_time", "temp_f")).alias("best")
         return rows.groupBy(*_READING).agg(best).select(*_READING, "best.*")
 
-    stored = VersionedTable(spark, f"{folder}/readings", _ENRICHED, "read_time")
-    return KeyedTable(stored, best_weather)
+    return KeyedTable(spark, f"{folder}/readings", _ENRICHED, best_weather, time_column="read_time")
 
 
 def _polls_table(spark: SparkSession, folder: str) -> KeyedTable:
     def warmest(polls: DataFrame) -> DataFrame:
         return polls.groupBy("meter_location", "weather_time").agg(F.max("temp_f").alias("temp_f"))
 
-    return KeyedTable(VersionedTable(spark, f"{folder}/polls", _POLLS, "weather_time"), warmest)
+    return KeyedTable(spark, f"{folder}/polls", _POLLS, warmest, time_column="weather_time")
 
 
 def _enrich(batch: DataFrame, folder: str, delivery: Delivery) -> None:
@@ -72,10 +71,10 @@ def _enrich(batch: DataFrame, folder: str, delivery: Delivery) -> None:
     new_polls = polls.combine(having(batch, "weather_time"))
     polls.upsert(new_polls, delivery)
 
-    known_polls = polls.combine(_near(polls.stored, new_readings, "read_time", -MAX_AGE, 0))
+    known_polls = polls.combine(_near(polls, new_readings, "read_time", -MAX_AGE, 0))
     rows = with_latest_point(new_readings, known_polls, MAX_AGE)
-    if enriched.stored.days():
-        exposed = _near(enriched.stored, new_polls, "weather_time", 0, MAX_AGE)
+    if not enriched.is_empty():
+        exposed = _near(enriched, new_polls, "weather_time", 0, MAX_AGE)
         rows = rows.unionByName(enriched.combine(_improved(exposed, new_polls)))
     enriched.upsert(rows, delivery)
 
@@ -88,9 +87,9 @@ def _improved(stored: DataFrame, new_polls: DataFrame) -> DataFrame:
     return matched.where(weather > F.col("so_far")).drop("so_far")
 
 
-def _near(table: VersionedTable, rows: DataFrame, time: str, start: int, end: int) -> DataFrame:
+def _near(table: KeyedTable, rows: DataFrame, time: str, start: int, end: int) -> DataFrame:
     """The part of a table that covers ``start`` to ``end`` seconds after each row's time."""
     first, last = (F.col(time).cast("long") + shift for shift in (start, end))
     earliest, latest = rows.agg(F.min(first), F.max(last)).first()
-    days = table.read(days_of(rows, first, last))
+    days = table.read_uncombined(days_of(rows, first, last))
     return days.where(F.col(table.time_column).between(F.lit(earliest), F.lit(latest)))

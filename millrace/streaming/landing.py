@@ -14,7 +14,7 @@ from millrace.streaming.runtime import append_to_folder, wait_for
 
 @dataclass(frozen=True)
 class Landing:
-    """Where the ``watch``, ``energy`` or ``weather`` feed lands and what its table is called."""
+    """Where one of the feeds in ``PARSERS`` lands, and what its table is called."""
 
     feed: str
     folder: str

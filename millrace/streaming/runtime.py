@@ -16,6 +16,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -105,7 +106,7 @@ def mirror_into(
     """Upsert the rows of a streaming aggregate that each batch has changed."""
 
     def store(changes: DataFrame, delivery: Delivery) -> None:
-        if table.stored.has(delivery):
+        if table.has(delivery):
             # The aggregate saves its state only when the batch is computed.
             changes.write.format("noop").mode("append").save()
         table.upsert(changes, delivery)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.analytics.topic_health import with_feed_name
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable, VersionedTable
+from millrace.sources.versioned import KeyedTable
 from millrace.streaming.runtime import accumulate_into
 
 _KEY = ("feed", "topic", "msg_partition")
@@ -40,7 +40,7 @@ def read_subscription(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(VersionedTable(spark, folder, _SCHEMA), _add_up)
+    return KeyedTable(spark, folder, _SCHEMA, _add_up)
 
 
 def _add_up(receipts: DataFrame) -> DataFrame:

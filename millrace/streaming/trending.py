@@ -14,7 +14,7 @@ from millrace.functions.numbers import floor_to
 from millrace.operators.ordering import top_per_group
 from millrace.sources.payloads import parse_watch
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable, VersionedTable
+from millrace.sources.versioned import KeyedTable
 from millrace.streaming.runtime import accumulate_into
 
 _QUARTER = 900
@@ -45,7 +45,7 @@ def read_trending(spark: SparkSession, folder: str, count: int = 3) -> DataFrame
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(VersionedTable(spark, folder, _SCHEMA, "start"), _add_up)
+    return KeyedTable(spark, folder, _SCHEMA, _add_up, time_column="start")
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

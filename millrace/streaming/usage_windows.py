@@ -9,7 +9,7 @@ from millrace.functions.numbers import floor_to
 from millrace.operators.frames import having
 from millrace.sources.payloads import parse_energy
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable, VersionedTable
+from millrace.sources.versioned import KeyedTable
 from millrace.streaming.runtime import accumulate_into, arrived_within
 
 _WINDOW = 5 * MINUTE
@@ -50,7 +50,7 @@ def start_usage_windows(
 
 def windows_table(spark: SparkSession, folder: str) -> KeyedTable:
     """One stored row per location and window, by day."""
-    return KeyedTable(VersionedTable(spark, folder, _SCHEMA, "window_start"), _add_up, max_writes=1)
+    return KeyedTable(spark, folder, _SCHEMA, _add_up, time_column="window_start", max_writes=1)
 
 
 def _add_up(windows: DataFrame) -> DataFrame:

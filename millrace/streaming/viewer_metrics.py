@@ -10,7 +10,7 @@ from millrace.analytics.engagement import viewer_metrics
 from millrace.analytics.views import is_like, watch_seconds
 from millrace.sources.payloads import parse_watch
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import Delivery, KeyedTable, VersionedTable
+from millrace.sources.versioned import Delivery, KeyedTable
 from millrace.streaming.runtime import accumulate_into, mirror_into
 
 _KEY = ("user_key", "category")
@@ -29,7 +29,7 @@ def start_metrics(
     every: str | None = None,
     on_batch: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Aggregate the topic; no group ever expires.
+    """Keep the metrics of every viewer and category on the topic; no group ever expires.
 
     A batch writes only the groups that it changed. ``on_batch`` is then offered the complete,
     sorted metrics, which are computed only as far as it uses them, as with ``DataFrame.show``.
@@ -39,6 +39,13 @@ def start_metrics(
     return mirror_into(metrics, _metrics_table(spark, folder), progress, every, offer)
 
 
+def start_console_metrics(
+    spark: SparkSession, topic: Topic, folder: str, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the viewer metrics, and print the first of them after every batch."""
+    return start_metrics(spark, topic, folder, progress, every, lambda metrics: metrics.show())
+
+
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The complete metrics as of the last batch, sorted by viewer and category."""
     return _metrics_table(spark, folder).read().orderBy(*_KEY)
@@ -74,14 +81,14 @@ def _metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
             F.max("likes").alias("likes"),
         )
 
-    return KeyedTable(VersionedTable(spark, folder, _METRICS), newest)
+    return KeyedTable(spark, folder, _METRICS, newest)
 
 
 def _totals_table(spark: SparkSession, folder: str) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_KEY).agg(*(F.sum(c).alias(c) for c in rows.drop(*_KEY).columns))
 
-    return KeyedTable(VersionedTable(spark, folder, _TOTALS), add_up)
+    return KeyedTable(spark, folder, _TOTALS, add_up)
 
 
 def _as_totals(views: DataFrame) -> DataFrame:

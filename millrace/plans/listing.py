@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,17 @@ from millrace.plans import (
     weather,
 )
 
-_MODULES = (ingestion, live, viewing, energy, weather, energy_weather, usage_models, quality, upkeep)
 
-PLANS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+def plans_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+PLANS = plans_in(
+    ingestion, live, viewing, energy, weather, energy_weather, usage_models, quality, upkeep
+)

@@ -22,7 +22,7 @@ def readings_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def load_readings(table: VersionedTable, readings: DataFrame) -> None:
     """Fill the table with landed readings, unless that has been done before."""
-    table.append(readings.withColumn("origin", F.lit("kept")), Delivery("initial load"))
+    table.add(readings.withColumn("origin", F.lit("kept")), Delivery("initial load"))
 
 
 def merge_messages(table: VersionedTable, messages: DataFrame) -> None:

@@ -114,9 +114,7 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source takes a single file only if its path is written as a pattern.
-        parent, name = posixpath.split(self.path.rstrip("/"))
-        messages = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+        messages = reader.parquet(self._source_path(spark))
         skipped = self._skipped_until(spark, progress)
         if skipped == _NOTHING:
             return messages
@@ -139,6 +137,13 @@ class FolderTopic:
             F.lit(0).alias("timestamp_type"),
         ).write.mode("append").parquet(self.path)
 
+    def _source_path(self, spark: SparkSession) -> str:
+        """The file source takes a single file only as a pattern, but then ignores a sink's log."""
+        if not files.is_file(spark, self.path):
+            return self.path
+        parent, name = posixpath.split(self.path)
+        return posixpath.join(parent, f"{{{name}}}")
+
     def _skipped_until(self, spark: SparkSession, progress: str) -> int:
         """The time of the newest file that this consumer skipped when it first started."""
         saved = f"{progress}/start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"

@@ -79,7 +79,7 @@ class VersionedTable:
         """Whether the delivery has been written already."""
         return self._latest().delivered.get(delivery.sender, -1) >= delivery.number
 
-    def append(self, rows: DataFrame, delivery: Delivery) -> None:
+    def add(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add the rows, unless this delivery has been written already."""
         if not self.has(delivery):
             commit = self._latest()
@@ -175,8 +175,8 @@ class KeyedTable(VersionedTable):
         """The rows as they were written, without a shuffle; a key may have several."""
         return super().read(days)
 
-    def upsert(self, rows: DataFrame, delivery: Delivery) -> None:
+    def add(self, rows: DataFrame, delivery: Delivery) -> None:
         """Combine rows, at most one per key, with the stored ones. A delivery counts once."""
-        self.append(rows, delivery)
+        super().add(rows, delivery)
         if crowded := self._latest().days(min_writes=self.max_writes + 1):
             self.replace(self.read(crowded), crowded)

@@ -10,13 +10,9 @@ from millrace.functions.clock import HOUR
 from millrace.schemas import MESSAGES, PARSED_ENERGY, TEXT, struct
 from millrace.sources.payloads import MESSAGE_ID, parse_energy
 from millrace.sources.topics import Topic
-from millrace.streaming.runtime import (
-    StreamGroup,
-    append_to_folder,
-    arrived_within,
-    held_to_broker_clock,
-    with_event_time,
-)
+from millrace.sources.versioned import VersionedTable
+from millrace.streaming.lateness import arrived_within, with_event_time
+from millrace.streaming.runtime import StreamGroup, append_to_folder, store_changes
 
 _JUDGED = StructType([*MESSAGES, *PARSED_ENERGY, *struct(verdict=TEXT, outcome=TEXT)])
 
@@ -71,15 +67,35 @@ def run_deduplication(
     on_time = F.coalesce(arrived_within("read_time", max_delay), F.lit(False))
     others = parse_energy(messages, *MESSAGES.names).where(~on_time).select(*MESSAGES.names)
     readings = parse_energy(messages, "msg_timestamp").where(on_time).drop("msg_timestamp")
-    # The state store compares bytes; adding zero turns -0.0 into 0.0.
-    readings = readings.withColumn("usage_kwh", F.expr("usage_kwh + 0F"))
-    timed = with_event_time(readings, "read_time", max_delay, topic.max_lag)
-    distinct = held_to_broker_clock(timed, messages, max_delay, topic.max_lag).dropDuplicates()
+    distinct = _first_copies(
+        with_event_time(readings, "read_time", messages, max_delay, topic.max_lag)
+    )
+    table = distinct_readings_table(spark, folder)
     with StreamGroup() as group:
-        group.add(append_to_folder(distinct.drop("event_time"), folder, f"{progress}/kept", every))
+        group.add(store_changes(distinct, table, f"{progress}/kept", every))
         group.add(append_to_folder(others, set_aside, f"{progress}/set_aside", every))
         group.wait()
-    return spark.read.schema(PARSED_ENERGY).parquet(folder)
+    return table.read()
+
+
+def distinct_readings_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The readings that deduplication has let through."""
+    return VersionedTable(spark, folder, PARSED_ENERGY)
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them in
+    every task first, so a producer that is stuck on one message holds nothing up.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def _judged(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,14 +69,14 @@ def _enrich(batch: DataFrame, folder: str, delivery: Delivery) -> None:
     batch = materialize(batch)
     new_readings = having(batch, "read_time").select(*_READING)
     new_polls = polls.combine(having(batch, "weather_time"))
-    polls.upsert(new_polls, delivery)
+    polls.add(new_polls, delivery)
 
     known_polls = polls.combine(_near(polls, new_readings, "read_time", -MAX_AGE, 0))
     rows = with_latest_point(new_readings, known_polls, MAX_AGE)
     if not enriched.is_empty():
         exposed = _near(enriched, new_polls, "weather_time", 0, MAX_AGE)
         rows = rows.unionByName(enriched.combine(_improved(exposed, new_polls)))
-    enriched.upsert(rows, delivery)
+    enriched.add(rows, delivery)
 
 
 def _improved(stored: DataFrame, new_polls: DataFrame) -> DataFrame:

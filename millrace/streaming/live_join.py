@@ -7,12 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.clock import HOUR
 from millrace.sources.payloads import MESSAGE_ID, parse_energy, usable_polls, with_key
 from millrace.sources.topics import Topic
-from millrace.streaming.runtime import (
-    append_to_folder,
-    arrived_within,
-    held_to_broker_clock,
-    with_event_time,
-)
+from millrace.streaming.lateness import arrived_within, with_arrival_watermark, with_event_time
+from millrace.streaming.runtime import append_to_folder
 
 # Most meters report on the same few seconds. Each second's readings are dealt to this many join
 # keys, and its few polls are copied to all of them. Saved state depends on the number.
@@ -38,23 +34,23 @@ def start_live_join(
     """
     lags = (energy.max_lag, weather.max_lag)
     max_lag = None if None in lags else max(lags)
+    sent = with_arrival_watermark(energy.subscribe(spark, progress), max_delay, max_lag)
     replies = weather.subscribe(spark, progress)
     readings = (
-        parse_energy(energy.subscribe(spark, progress), "msg_timestamp", *MESSAGE_ID)
+        parse_energy(sent, "msg_timestamp", *MESSAGE_ID)
         .where(arrived_within("read_time", max_delay))
+        .withColumn("event_time", F.timestamp_seconds("read_time"))
         .withColumn("salt", F.pmod(F.hash(*MESSAGE_ID), _SALTS))
-        .select("meter_key", "read_time", "usage_kwh", "meter_location", "salt")
+        .select("meter_key", "read_time", "usage_kwh", "meter_location", "event_time", "salt")
     )
     polls = (
         usable_polls(with_key(replies, city_key), "msg_timestamp")
         .where(arrived_within("localtime_epoch", max_delay))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .select("localtime_epoch", "temp_f", "salt")
+        .select("localtime_epoch", "temp_f")
     )
-    timed_readings = with_event_time(readings, "read_time", max_delay, max_lag)
-    timed_polls = with_event_time(polls, "localtime_epoch", max_delay, max_lag)
-    pairs = timed_readings.join(timed_polls, ["event_time", "salt"])
-    pairs = held_to_broker_clock(pairs, replies, max_delay, max_lag)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    timed_polls = with_event_time(polls, "localtime_epoch", replies, max_delay, max_lag)
+    pairs = readings.join(timed_polls.withColumn("salt", every_salt), ["event_time", "salt"])
     columns = ["meter_key", "read_time", "usage_kwh", "meter_location", "temp_f"]
     return append_to_folder(pairs.select(*columns), folder, progress, every)
 

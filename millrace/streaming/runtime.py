@@ -3,11 +3,10 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.sources.versioned import Delivery, KeyedTable
+from millrace.sources.versioned import Delivery, KeyedTable, VersionedTable
 from millrace.sources.workspace import scratch_scope
 
 # State grows with the number of keys, so it goes to disk unless the session has chosen otherwise.
@@ -92,63 +91,30 @@ def accumulate_into(
     The table is the only state, so a row counts however late it is and nothing has to expire.
     """
     return for_each_batch(
-        rows, lambda batch, delivery: table.upsert(table.combine(batch), delivery), progress, every
+        rows, lambda batch, delivery: table.add(table.combine(batch), delivery), progress, every
     )
 
 
-def mirror_into(
+def store_changes(
     aggregate: DataFrame,
-    table: KeyedTable,
+    table: VersionedTable,
     progress: str,
     every: str | None,
     after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate that each batch has changed."""
+    """Add the rows of a streaming aggregate that each batch has changed to the table."""
 
     def store(changes: DataFrame, delivery: Delivery) -> None:
         if table.has(delivery):
             # The aggregate saves its state only when the batch is computed.
             changes.write.format("noop").mode("append").save()
-        table.upsert(changes, delivery)
+        table.add(changes, delivery)
         if after_batch:
             after_batch()
 
     return for_each_batch(aggregate, store, progress, every)
 
 
-def arrived_within(own_time: str, max_delay: int) -> Column:
-    """Whether a message reached the broker at most so many seconds after its own time."""
-    return F.unix_seconds("msg_timestamp") - F.col(own_time) <= max_delay
-
-
-def with_event_time(
-    rows: DataFrame, own_time: str, max_delay: int, max_lag: int | None
-) -> DataFrame:
-    """Add ``event_time`` to rows that ``arrived_within`` the delay, and a watermark on it.
-
-    Without a ``max_lag`` any row could still come, so there is no watermark.
-    """
-    timed = rows.withColumn("event_time", F.timestamp_seconds(own_time))
-    if max_lag is None:
-        return timed
-    return timed.withWatermark("event_time", f"{max_delay + max_lag + 1} seconds")
-
-
-def held_to_broker_clock(
-    rows: DataFrame, messages: DataFrame, max_delay: int, max_lag: int | None
-) -> DataFrame:
-    """Keep a message dated in the future from advancing the watermark of ``with_event_time``.
-
-    Spark uses the least watermark of a query's inputs. This adds an input that yields no rows and
-    whose watermark follows the times of arrival, at the price of reading ``messages`` again.
-    """
-    if max_lag is None:
-        return rows
-    arrivals = messages.select(F.unix_seconds("msg_timestamp").alias("arrival"))
-    clock = with_event_time(arrivals, "arrival", max_delay, max_lag).select("event_time")
-    return rows.unionByName(clock.where(F.isnull("event_time")), allowMissingColumns=True)
-
-
 def _start(
     spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
 ) -> StreamingQuery:

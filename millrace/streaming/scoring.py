@@ -47,12 +47,12 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append an alert for every message whose usage is above its meter's ``usage_limit``."""
     saved = VersionedTable(spark, f"{progress}/limits", "meter_key string, usage_limit double")
-    saved.append(limits, Delivery("first start"))
+    saved.add(limits, Delivery("first start"))
     alerts = alerts_table(spark, folder)
 
     def check(batch: DataFrame, delivery: Delivery) -> None:
         above = F.col("usage_kwh") > F.col("usage_limit")
-        alerts.append(balanced_join(batch, saved.read(), ["meter_key"], condition=above), delivery)
+        alerts.add(balanced_join(batch, saved.read(), ["meter_key"], condition=above), delivery)
 
     readings = parse_energy(topic.subscribe(spark, progress), *MESSAGE_ID)
     measured = having(readings, "meter_key", "usage_kwh").drop("user_id", "meter_location")

@@ -10,7 +10,8 @@ from millrace.operators.frames import having
 from millrace.sources.payloads import parse_energy
 from millrace.sources.topics import Topic
 from millrace.sources.versioned import KeyedTable
-from millrace.streaming.runtime import accumulate_into, arrived_within
+from millrace.streaming.lateness import arrived_within
+from millrace.streaming.runtime import accumulate_into
 
 _WINDOW = 5 * MINUTE
 _SCHEMA = """

@@ -11,7 +11,7 @@ from millrace.analytics.views import is_like, watch_seconds
 from millrace.sources.payloads import parse_watch
 from millrace.sources.topics import Topic
 from millrace.sources.versioned import Delivery, KeyedTable
-from millrace.streaming.runtime import accumulate_into, mirror_into
+from millrace.streaming.runtime import accumulate_into, store_changes
 
 _KEY = ("user_key", "category")
 _METRICS = "user_key string, category string, avg_watch_time double, total_viewed long, likes long"
@@ -36,7 +36,7 @@ def start_metrics(
     """
     metrics = viewer_metrics(parse_watch(topic.subscribe(spark, progress)))
     offer = (lambda: on_batch(read_metrics(spark, folder))) if on_batch else None
-    return mirror_into(metrics, _metrics_table(spark, folder), progress, every, offer)
+    return store_changes(metrics, _metrics_table(spark, folder), progress, every, offer)
 
 
 def start_console_metrics(
@@ -61,7 +61,7 @@ def start_lifetime_metrics(
 ) -> StreamingQuery:
     """Store the metrics of the landed ``history`` once, and add the topic's views to them."""
     table = _totals_table(spark, folder)
-    table.upsert(table.combine(_as_totals(history)), Delivery("history"))
+    table.add(table.combine(_as_totals(history)), Delivery("history"))
     views = parse_watch(topic.subscribe(spark, progress))
     return accumulate_into(_as_totals(views), table, progress, every)
 

@@ -132,6 +132,7 @@ def test_synthetic_traffic_is_valid_and_repeatable(spark, odd_dir):
     views = upkeep.synthetic_watch_traffic(spark, odd_dir, interval=600, category_count=2).collect()
     _, categories, watch_times, likes = map(set, zip(*(value.split(",") for _, value in views)))
     assert len(views) == 144 * len({key for key, _ in views})
-    assert categories == {"Pottery", "Café"}
+    most_viewed = "SELECT category FROM watch_events GROUP BY category ORDER BY count(*) DESC"
+    assert categories == {name for (name,) in duck(odd_dir).sql(most_viewed).fetchall()[:2]}
     assert watch_times == {str(seconds) for seconds in range(30)}
     assert likes == {"0", "1"}

@@ -144,16 +144,18 @@ def test_deduplication_forgets_old_readings_but_ignores_fast_clocks(spark, tmp_p
     topic = FolderTopic(str(tmp_path / "energy_messages.parquet"), max_lag=HOUR)
     folders = [str(tmp_path / name) for name in ("kept", "aside", "progress")]
     future, later = T0 + 400 * DAY, T0 + 2 * DAY
-    for delivery in (
-        [(T0, T0), (future, T0 + 1)],
-        [(T0, T0 + 6 * HOUR), (T0 + 1, T0 + 6 * HOUR), (later, later)],
-        [(future, later + 1), (later - 7 * HOUR, later - HOUR)],
+    oldest = later - 7 * HOUR
+    for delivery, remembered in (
+        ([(T0, T0), (future, T0 + 1)], [T0, future]),
+        ([(T0, T0 + 6 * HOUR), (T0 + 1, T0 + 6 * HOUR), (later, later)], [later, future]),
+        ([(oldest, later - HOUR)], [oldest, later, future]),
+        ([(oldest, later - HOUR), (future, later + 1)], [later, future]),
     ):
         write_tables(tmp_path, energy_messages=[meter_message(*times) for times in delivery])
         kept = cleaning.run_deduplication(spark, topic, *folders)
-    assert_same_rows(kept.select("read_time"), zip([T0, T0 + 1, later - 7 * HOUR, later, future]))
-    state = spark.read.format("statestore").load(f"{folders[2]}/kept")
-    assert_same_rows(state.select("key.read_time"), zip([later - 7 * HOUR, later, future]))
+        state = spark.read.format("statestore").load(f"{folders[2]}/kept")
+        assert_same_rows(state.select("key.read_time"), zip(remembered))
+    assert_same_rows(kept.select("read_time"), zip([T0, T0 + 1, oldest, later, future]))
 
 
 def test_the_live_join_forgets_old_rows_but_ignores_fast_clocks(spark, tmp_path):
@@ -178,6 +180,25 @@ def test_the_live_join_forgets_old_rows_but_ignores_fast_clocks(spark, tmp_path)
     assert_same_rows(state.select("value.read_time"), zip([later, future, future]))
 
 
+@pytest.mark.parametrize("ahead", ["energy", "weather"])
+def test_the_live_join_waits_for_the_topic_that_is_behind(spark, tmp_path, ahead):
+    energy, weather = (
+        FolderTopic(str(tmp_path / f"{feed}_messages.parquet"), max_lag=HOUR)
+        for feed in ("energy", "weather")
+    )
+    folder, progress = str(tmp_path / "pairs"), str(tmp_path / "progress")
+    fast_clock, paired, later = (T0 + 400 * DAY, T0), (T0 + 9, T0 + 9), (T0 + DAY, T0 + DAY)
+    for first, second in (([paired, later], [fast_clock]), ([], [paired])):
+        readings, polls = (first, second) if ahead == "energy" else (second, first)
+        write_tables(
+            tmp_path,
+            energy_messages=[meter_message(*times) for times in readings],
+            weather_messages=[message("city", reply(t, 50), sent, sent) for t, sent in polls],
+        )
+        wait_for(start_live_join(spark, energy, weather, "city", folder, progress))
+    assert_same_rows(read_pairs(spark, folder).select("read_time"), [(T0 + 9,)])
+
+
 def test_alert_limits_stay_as_they_were_at_the_first_start(spark, tmp_path):
     topic = stored_topic(str(tmp_path), "energy")
     folder, progress = str(tmp_path / "alerts"), str(tmp_path / "progress")

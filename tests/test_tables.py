@@ -24,7 +24,7 @@ SUNDAY, MONDAY = date(2022, 11, 6), date(2022, 11, 7)
 @pytest.fixture
 def by_day(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "t")
-    table.append(frame(spark, SCHEMA, [(T0, 1), (T0 + DAY, 2), (None, 3)]), Delivery("first"))
+    table.add(frame(spark, SCHEMA, [(T0, 1), (T0 + DAY, 2), (None, 3)]), Delivery("first"))
     return table
 
 
@@ -41,7 +41,7 @@ def test_one_day_is_read_and_replaced_alone(spark, by_day):
 def test_a_delivery_counts_once(spark, by_day):
     more = frame(spark, SCHEMA, [(T0, 4)])
     for delivery in [Delivery("first"), *(Delivery("other", n) for n in (0, 0, 1, 2, 3, 1))]:
-        by_day.append(more, delivery)
+        by_day.add(more, delivery)
     assert by_day.read().count() == 3 + 4
 
 
@@ -59,9 +59,9 @@ def test_a_stop_before_the_commit_leaves_the_old_table(spark, by_day, monkeypatc
     before, rows = by_day.read().collect(), frame(spark, SCHEMA, [(T0, 4)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "create_text", stop)
-        by_day.append(rows, Delivery("second"))
+        by_day.add(rows, Delivery("second"))
     assert_same_rows(by_day.read(), before)
-    by_day.append(rows, Delivery("second"))
+    by_day.add(rows, Delivery("second"))
     assert_same_rows(by_day.read(), [*before, (T0, 4)])
 
 
@@ -80,9 +80,9 @@ def test_a_keyed_table_shows_one_row_per_key_from_few_files(spark, tmp_path, max
 
     table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "t", max_writes)
     assert table.is_empty() and table.read().isEmpty()
-    table.upsert(frame(spark, SCHEMA, [(T0 + DAY, 7)]), Delivery("history"))
+    table.add(frame(spark, SCHEMA, [(T0 + DAY, 7)]), Delivery("history"))
     for batch in range(5):
-        table.upsert(frame(spark, SCHEMA, [(T0, 1)]), Delivery("stream", batch))
+        table.add(frame(spark, SCHEMA, [(T0, 1)]), Delivery("stream", batch))
         assert_same_rows(table.read(), [(T0, batch + 1), (T0 + DAY, 7)])
         assert len(table.read([SUNDAY]).inputFiles()) <= max_writes
 

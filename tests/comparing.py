@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from millrace.schemas import TABLES
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

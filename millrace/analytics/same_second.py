@@ -56,8 +56,12 @@ def day_series(readings: DataFrame, polls: DataFrame, city_key: str, day: date)
 
 
 def earliest(rows: DataFrame, time: str, count: int) -> DataFrame:
-    """The first rows by time and then by every other column, however the table is stored."""
-    return having(rows, time).orderBy(*_time_first(rows, time)).limit(count)
+    """The first rows by time and then by every other column, however the table is stored.
+
+    A pass over the times alone finds the last one needed, so that the scan can skip the rest.
+    """
+    (last,) = having(rows, time).select(time).orderBy(time).limit(count).agg(F.max(time)).first()
+    return rows.where(F.col(time) <= F.lit(last)).orderBy(*_time_first(rows, time)).limit(count)
 
 
 def earliest_readings(readings: DataFrame, count: int = 500) -> DataFrame:

@@ -1,41 +1,103 @@
-"""Run a plan on a data folder, land a topic, or keep a live result up to date."""
+"""Run the library's jobs. Each job's options are the arguments of the function behind it."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import Parameter
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from millrace.maintenance import compaction, publishing
+from millrace.models.meter_features import build_meter_features
 from millrace.plans.inputs import FEEDS
 from millrace.plans.listing import PLANS
 from millrace.session import build_session
+from millrace.sources.json_folder import scan_readings
 from millrace.sources.topics import START_POSITIONS, FolderTopic, Topic, configured_topic
-from millrace.streaming.activity import start_outage_watch, start_sessions
-from millrace.streaming.cleaning import start_validation
+from millrace.sources.versioned import VersionedTable
+from millrace.streaming import activity, cleaning, consumers, scoring, viewer_metrics
 from millrace.streaming.current_weather import start_current_weather
 from millrace.streaming.enrichment import start_enrichment
-from millrace.streaming.landing import Landing
+from millrace.streaming.landing import run_landing
+from millrace.streaming.live_join import start_live_join
+from millrace.streaming.recording import start_recording
 from millrace.streaming.runtime import wait_for
 from millrace.streaming.trending import start_trending
 from millrace.streaming.usage_windows import start_usage_windows
-from millrace.streaming.viewer_metrics import start_console_metrics, start_metrics
-
-# Each live job with the feeds that it consumes.
-_STREAMS = {
-    "metrics": (start_metrics, ["watch"]),
-    "console-metrics": (start_console_metrics, ["watch"]),
-    "trending": (start_trending, ["watch"]),
-    "sessions": (start_sessions, ["watch"]),
-    "validation": (start_validation, ["energy"]),
-    "usage-windows": (start_usage_windows, ["energy"]),
-    "outages": (start_outage_watch, ["energy"]),
-    "current-weather": (start_current_weather, ["weather"]),
-    "enrichment": (start_enrichment, ["energy", "weather"]),
+
+
+class Job(NamedTuple):
+    """A function to run, and the feed that its ``topic`` and ``feed`` arguments stand for."""
+
+    function: Callable
+    feed: str | None = None
+
+
+COMMANDS = {
+    "run": {name: Job(plan) for name, plan in PLANS.items()},
+    "land": {feed: Job(run_landing, feed) for feed in FEEDS},
+    "record": {feed: Job(start_recording, feed) for feed in FEEDS},
+    "stream": {
+        "metrics": Job(viewer_metrics.start_metrics, "watch"),
+        "console-metrics": Job(viewer_metrics.start_console_metrics, "watch"),
+        "lifetime-metrics": Job(viewer_metrics.start_lifetime_metrics, "watch"),
+        "trending": Job(start_trending, "watch"),
+        "sessions": Job(activity.start_sessions, "watch"),
+        "validation": Job(cleaning.start_validation, "energy"),
+        "deduplication": Job(cleaning.run_deduplication, "energy"),
+        "usage-windows": Job(start_usage_windows, "energy"),
+        "outages": Job(activity.start_outage_watch, "energy"),
+        "alerts": Job(scoring.start_alerts, "energy"),
+        "current-weather": Job(start_current_weather, "weather"),
+        "scoring": Job(scoring.start_usage_scoring, "weather"),
+        "join": Job(start_live_join),
+        "enrichment": Job(start_enrichment),
+    },
+    "consume": {
+        "watch": Job(consumers.run_watch_consumer, "watch"),
+        "energy": Job(consumers.run_energy_consumer),
+    },
+    "train": {
+        "from-tables": Job(scoring.train_usage_line),
+        "from-topics": Job(consumers.fit_from_topics),
+    },
+    "archive": {
+        "scan": Job(scan_readings),
+        "compact": Job(compaction.compact_archive),
+        "features": Job(build_meter_features),
+    },
+    "publish": {
+        "watch": Job(publishing.publish_views, "watch"),
+        "energy": Job(publishing.publish_readings, "energy"),
+        "weather": Job(publishing.publish_polls, "weather"),
+    },
 }
 
-_SOURCE_HELP = "Parquet file or folder of messages (default: the configured broker)"
+_COMMAND_HELP = {
+    "run": "run a plan on a data folder",
+    "land": "land a topic as JSON lines with a table over them",
+    "record": "keep a topic's raw messages for replays",
+    "stream": "keep a live result up to date",
+    "consume": "run a whole consumer and report on what it landed",
+    "train": "fit the line of usage on temperature",
+    "archive": "work on an archived landing folder of meter readings",
+    "publish": "send a landed table to its topic again",
+}
+_TYPE_HELP = {
+    Topic: "Parquet file or folder of messages (default: the configured broker)",
+    DataFrame: "name of a catalog table, or path of a Parquet one",
+}
+_OPTION_HELP = {
+    "data_dir": "folder of the NAME.parquet tables",
+    "work_dir": "folder to write to and to resume from (default: a new one)",
+    "progress": "folder for the saved progress",
+    "every": 'keep running at this interval, such as "30 seconds" (default: stop when caught up)',
+}
+_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,28 +105,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    args.command(build_session(), args)
-
+    args.spark, args.feed = build_session(), args.job.feed
+    arguments = {parameter.name: _argument(args, parameter) for parameter in _parameters(args.job)}
+    _finish(args, args.job.function(**arguments))
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    plan = PLANS[args.plan]
-    result = plan(spark, args.data, **{name: getattr(args, name) for name in _settings(plan)})
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=40)
 
-
-def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing = Landing(args.feed, args.folder, args.progress, args.table)
-    wait_for(landing.start(spark, _topic(spark, args.feed, args.source, args.start), args.every))
-    print(f"{args.table} holds {landing.read(spark).count()} rows")
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    start, feeds = _STREAMS[args.job]
-    topics = [_topic(spark, feed, getattr(args, feed), args.start) for feed in feeds]
-    wait_for(start(spark, *topics, args.folder, args.progress, args.every))
+def _argument(args: argparse.Namespace, parameter: Parameter) -> object:
+    given = getattr(args, parameter.name)
+    if parameter.annotation == Topic:
+        return _topic(args.spark, args.feed or parameter.name, given, args.start)
+    if parameter.annotation is DataFrame:
+        return args.spark.read.parquet(given) if "/" in given else args.spark.table(given)
+    return given
 
 
 def _topic(spark: SparkSession, feed: str, path: str | None, start: str | None) -> Topic:
@@ -72,58 +124,56 @@ def _topic(spark: SparkSession, feed: str, path: str | None, start: str | None)
         return FolderTopic(path, start or "earliest")
     if topic := configured_topic(spark, feed, start or "latest"):
         return topic
-    raise SystemExit(f"no source for the {feed} feed: give one or set spark.millrace.broker.servers")
+    raise SystemExit(f"no source for the {feed} feed: give one or configure a broker")
 
 
-def _settings(plan: Callable) -> dict[str, object]:
-    """A plan's keyword settings with their defaults."""
-    return plan.__kwdefaults__ or {}
+def _finish(args: argparse.Namespace, result: object) -> None:
+    match result:
+        case StreamingQuery():
+            wait_for(result)
+        case VersionedTable():
+            result.read().show(truncate=40)
+        case DataFrame() if args.output:
+            result.write.parquet(args.output)
+        case DataFrame():
+            result.show(args.rows, truncate=40)
+        case _ if result is not None:
+            print(result)
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("%", "%%")
+def _parameters(job: Job) -> list[Parameter]:
+    return list(inspect.signature(job.function).parameters.values())
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", help="run a plan on a data folder")
-    run.set_defaults(command=_run)
-    plans = run.add_subparsers(dest="plan", required=True, metavar="PLAN")
-    for name, plan in PLANS.items():
-        _add_plan_options(plans.add_parser(name, help=_summary(plan)), plan)
-
-    land = commands.add_parser("land", help="land a topic as JSON lines with a table over them")
-    land.set_defaults(command=_land)
-    land.add_argument("feed", choices=FEEDS)
-    land.add_argument("--source", help=_SOURCE_HELP)
-    land.add_argument("--table", required=True, help="name of the external table")
-    _add_stream_options(land)
-
-    stream = commands.add_parser("stream", help="keep a live result up to date")
-    stream.set_defaults(command=_stream)
-    jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, (start, feeds) in _STREAMS.items():
-        job = jobs.add_parser(name, help=_summary(start))
-        for feed in feeds:
-            job.add_argument(f"--{feed}", metavar="SOURCE", help=_SOURCE_HELP)
-        _add_stream_options(job)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, jobs in COMMANDS.items():
+        group = commands.add_parser(command, help=_COMMAND_HELP[command])
+        choices = group.add_subparsers(required=True, metavar="JOB")
+        for name, job in jobs.items():
+            about = inspect.getdoc(job.function)
+            summary = about.splitlines()[0].replace("%", "%%")
+            _add_options(choices.add_parser(name, help=summary, description=about), job)
     return parser
 
 
-def _add_plan_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
-    parser.add_argument("--data", required=True, help="folder of the NAME.parquet tables")
-    parser.add_argument("--output", help="new folder for the result (default: print it)")
-    parser.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
-    for name, default in _settings(plan).items():
-        read = {date: date.fromisoformat, int: int, float: float}.get(type(default), str)
-        option = f"--{name.replace('_', '-')}"
-        parser.add_argument(option, type=read, default=default, help="(default: %(default)s)")
-
-
-def _add_stream_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--folder", required=True, help="folder for the output")
-    parser.add_argument("--progress", required=True, help="folder for the saved progress")
-    parser.add_argument("--start", choices=START_POSITIONS, help="where a new consumer begins")
-    parser.add_argument("--every", help='keep running at this interval, such as "30 seconds"')
+def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.set_defaults(job=job)
+    options = [each for each in _parameters(job) if each.name not in ("spark", "feed")]
+    for option in options:
+        default = None if option.annotation == Topic else option.default
+        required = default is Parameter.empty
+        about = _TYPE_HELP.get(option.annotation) or _OPTION_HELP.get(option.name)
+        parser.add_argument(
+            f"--{option.name.replace('_', '-')}",
+            type=_READERS.get(option.annotation, str),
+            required=required,
+            default=default,
+            help=about if about or required else "(default: %(default)s)",
+        )
+    if any(option.annotation == Topic for option in options):
+        parser.add_argument("--start", choices=START_POSITIONS, help="where a new consumer begins")
+    if inspect.signature(job.function).return_annotation is DataFrame:
+        parser.add_argument("--output", help="new folder for the result (default: print it)")
+        parser.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")

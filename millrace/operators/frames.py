@@ -38,6 +38,11 @@ def literal_rows(
     return one_row.select(F.inline(F.from_json(F.lit(text), T.ArrayType(schema))))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure how much memory rows of flat columns take up. This runs a job."""
     size = [f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L"]

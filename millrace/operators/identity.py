@@ -7,6 +7,8 @@ that is run again after a lost executor may draw differently. A hash of a row id
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.frames import shuffle_partitions
+
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -20,7 +22,7 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
     chunks = counted.withColumn(
         "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     spread = chunks.where(copies <= _COPIES_PER_CHUNK).union(
         chunks.where(copies > _COPIES_PER_CHUNK).repartition(tasks, *chunks.columns)
     )

@@ -110,12 +110,17 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], split_right:
 
 
 def _sliced(rows: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row in one slice of its own side and repeat it for every slice of the other."""
+    """Put each row in one slice of its own side and repeat it for every slice of the other.
+
+    The slice follows from the row and its partition. That spreads a large group of copies and,
+    unlike a random number, stays the same when a task is run again.
+    """
+    place = F.xxhash64(*rows.columns, F.spark_partition_id())
     own_slices = F.coalesce(f"_{own}_slices", F.lit(1))
     other_slices = F.coalesce(f"_{other}_slices", F.lit(1)).cast("long")
     sliced = rows.join(hot, _key_hash(on) == F.col("_key"), "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), own_slices).alias(f"_{own}_slice"),
+        F.pmod(place, own_slices).alias(f"_{own}_slice"),
         F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_slice"),
     )
     # Spark's size estimates miss the repeats and could still pick a broadcast.

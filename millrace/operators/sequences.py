@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.operators.frames import having
+
 Previous = Callable[[str], Column]
 
 
@@ -41,7 +43,8 @@ def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including this one."""
-    blocked = rows.withColumn("_block", block)
+    # Left to itself, the join would filter its two sides differently, and they would share no work.
+    blocked = having(rows.withColumn("_block", block), *keys, "_block")
     within = Window.partitionBy(*keys, "_block").orderBy(order)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

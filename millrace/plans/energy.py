@@ -68,6 +68,11 @@ def meter_usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.spikes(_readings(spark, data_dir))
 
 
+def meter_usage_limits(spark: SparkSession, data_dir: str, *, deviations: float = 4.0) -> DataFrame:
+    """The usage above which each meter's live readings raise an alert."""
+    return meters.usage_limits(_readings(spark, data_dir), deviations)
+
+
 def meter_usage_histogram(
     spark: SparkSession, data_dir: str, *, meter: str = CHART_METER
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.analytics.meters import usage_limits
 from millrace.models.usage_line import UsageLine
 from millrace.plans.defaults import USAGE_CITY
 from millrace.plans.inputs import (
@@ -81,7 +82,7 @@ def stream_usage_alerts(
     """Live readings more than four standard deviations above the meter's landed mean."""
     folder, progress = output_and_progress(spark, work_dir)
     topic = stored_topic(data_dir, "energy")
-    limits = scoring.usage_limits(read_table(spark, data_dir, "energy_readings"))
+    limits = usage_limits(read_table(spark, data_dir, "energy_readings"))
     wait_for(scoring.start_alerts(spark, topic, limits, folder, progress))
     return scoring.alerts_table(spark, folder).read()
 
@@ -123,6 +124,6 @@ def stream_usage_scoring(
     folder, progress = output_and_progress(spark, root)
     topic, model = stored_topic(data_dir, "weather"), f"{root}/model"
     if UsageLine.load(spark, model) is None:
-        UsageLine.fit(*readings_and_polls(spark, data_dir), city).save(spark, model)
+        scoring.train_usage_line(*readings_and_polls(spark, data_dir), city, model)
     wait_for(scoring.start_usage_scoring(spark, topic, city, model, folder, progress))
     return scoring.read_predictions(spark, folder)

@@ -1,6 +1,7 @@
 """Small bookkeeping files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -13,10 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file, and not a folder, at the path."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at the path; None if there is a folder or nothing."""
     file_system, location = locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -42,6 +43,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def chosen_once(spark: SparkSession, path: str, choose: Callable[[], int]) -> int:
+    """The number saved at the path. If there is none yet, it is chosen and saved now."""
+    if not exists(spark, path):
+        create_text(spark, path, str(choose()))
+    return int(read_text(spark, path))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -3,6 +3,8 @@
 ``keep`` names the message columns, such as ``msg_offset``, to carry along.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from millrace.schemas import (
     ENERGY_PAYLOAD,
     FLOAT,
     INT,
+    PARSED_ENERGY,
     TEXT,
     WATCH_PAYLOAD,
     WEATHER_PAYLOAD,
@@ -52,18 +55,19 @@ def parse_watch(messages: DataFrame, *keep: str) -> DataFrame:
     return computed_once(messages.select(*keep, key_text().alias("user_key"), *columns))
 
 
-def parse_energy(messages: DataFrame, *keep: str) -> DataFrame:
-    """One typed reading per message. A missing or unreadable field is null."""
+def parse_energy(
+    messages: DataFrame, *keep: str, only: Sequence[str] = tuple(PARSED_ENERGY.names)
+) -> DataFrame:
+    """One typed reading per message, or ``only`` some of its columns. Unreadable fields are null."""
     fields = _named_fields(ENERGY_PAYLOAD)
-    readings = messages.select(
-        *keep,
-        key_text().alias("meter_key"),
-        to_integer(fields["read_time"]).alias("read_time"),
-        to_decimal(fields["usage_kwh"], "float").alias("usage_kwh"),
-        to_integer(fields["user_id"], "bigint").alias("user_id"),
-        fields["meter_location"].alias("meter_location"),
-    )
-    return computed_once(readings)
+    typed = {
+        "meter_key": key_text(),
+        "read_time": to_integer(fields["read_time"]),
+        "usage_kwh": to_decimal(fields["usage_kwh"], "float"),
+        "user_id": to_integer(fields["user_id"], "bigint"),
+        "meter_location": fields["meter_location"],
+    }
+    return computed_once(messages.select(*keep, *(typed[name].alias(name) for name in only)))
 
 
 def parse_weather(messages: DataFrame, *keep: str) -> DataFrame:

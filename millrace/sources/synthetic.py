@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.frames import shuffle_partitions
 from millrace.operators.identity import uniform_draw
 
 _TICKS_PER_CHUNK = 10_000
@@ -54,11 +55,10 @@ def _at_each_time(senders: DataFrame, key: str, times: range, seed: int) -> Data
         raise ValueError("times must be a rising range that is not empty")
     first, last, step = (F.lit(value).cast("long") for value in (times[0], times[-1], times.step))
     span = step * _TICKS_PER_CHUNK
-    tasks = int(senders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk_end = F.least(F.col("chunk") + span - step, last)
     return (
         senders.withColumn("chunk", F.explode(F.sequence(first, last, span)))
-        .repartition(tasks, key, "chunk")
+        .repartition(shuffle_partitions(senders.sparkSession), key, "chunk")
         .withColumn("time", F.explode(F.sequence("chunk", chunk_end, step)))
         .withColumn("row_id", F.xxhash64(key, "time", F.lit(seed)))
     )

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import DAY
 from millrace.schemas import MESSAGES
 from millrace.sources import files
+from millrace.sources.tables import spread_small_file
 
 START_POSITIONS = ("earliest", "latest")
 
 _BROKER_SETTINGS = "spark.millrace.broker"
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
+# A busy key's messages all lie in one Kafka partition, which is read in pieces of this size.
+_MESSAGES_PER_TASK = 1_000_000
+
 _FILE_TIME = "unix_micros(_metadata.file_modification_time)"
 _NOTHING = -1
 
@@ -78,7 +82,12 @@ class BrokerTopic:
 
     def read_options(self) -> dict[str, str]:
         """The options of a subscription that carries on when offsets have expired."""
-        options = {"subscribe": self.name, "startingOffsets": self.start, "failOnDataLoss": "false"}
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": self.start,
+            "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+        }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return self.broker.options() | options
@@ -116,9 +125,9 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         messages = reader.parquet(self._source_path(spark))
         skipped = self._skipped_until(spark, progress)
-        if skipped == _NOTHING:
-            return messages
-        return messages.where(f"{_FILE_TIME} > {skipped}")
+        if skipped != _NOTHING:
+            messages = messages.where(f"{_FILE_TIME} > {skipped}")
+        return spread_small_file(messages, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
@@ -139,18 +148,18 @@ class FolderTopic:
 
     def _source_path(self, spark: SparkSession) -> str:
         """The file source takes a single file only as a pattern, but then ignores a sink's log."""
-        if not files.is_file(spark, self.path):
+        if files.file_size(spark, self.path) is None:
             return self.path
         parent, name = posixpath.split(self.path)
         return posixpath.join(parent, f"{{{name}}}")
 
     def _skipped_until(self, spark: SparkSession, progress: str) -> int:
         """The time of the newest file that this consumer skipped when it first started."""
-        saved = f"{progress}/start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
-        if not files.exists(spark, saved):
-            newest = self._greatest(spark, _FILE_TIME) if self.start == "latest" else _NOTHING
-            files.create_text(spark, saved, str(newest))
-        return int(files.read_text(spark, saved))
+        return files.chosen_once(
+            spark,
+            f"{progress}/start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}",
+            lambda: self._greatest(spark, _FILE_TIME) if self.start == "latest" else _NOTHING,
+        )
 
     def _greatest(self, spark: SparkSession, expression: str) -> int:
         if not files.exists(spark, self.path):

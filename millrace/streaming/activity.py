@@ -64,7 +64,8 @@ def start_outage_watch(
     spark: SparkSession, topic: Topic, folder: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Record the signs of life of every meter: any message with a key and a time."""
-    readings = having(parse_energy(topic.subscribe(spark, progress)), "meter_key", "read_time")
+    needed = ("meter_key", "read_time")
+    readings = having(parse_energy(topic.subscribe(spark, progress), only=needed), *needed)
     slots = readings.select(
         "meter_key",
         floor_to("read_time", OUTAGE_PAUSE).alias("slot"),

@@ -65,7 +65,8 @@ def run_deduplication(
     """
     messages = topic.subscribe(spark, progress)
     on_time = F.coalesce(arrived_within("read_time", max_delay), F.lit(False))
-    others = parse_energy(messages, *MESSAGES.names).where(~on_time).select(*MESSAGES.names)
+    timed = parse_energy(messages, *MESSAGES.names, only=["read_time"])
+    others = timed.where(~on_time).drop("read_time")
     readings = parse_energy(messages, "msg_timestamp").where(on_time).drop("msg_timestamp")
     distinct = _first_copies(
         with_event_time(readings, "read_time", messages, max_delay, topic.max_lag)

@@ -19,7 +19,8 @@ from millrace.streaming.runtime import for_each_batch
 
 MAX_AGE = 5 * MINUTE
 
-_READING = (*MESSAGE_ID, "read_time", "meter_location")
+_PLACE_AND_TIME = ("meter_location", "read_time")
+_READING = (*MESSAGE_ID, *_PLACE_AND_TIME)
 _POLLS = "meter_location string, weather_time int, temp_f float"
 _ENRICHED = """
     msg_partition long, msg_offset long, read_time int, meter_location string,
@@ -36,11 +37,11 @@ def start_enrichment(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of all timed readings, each with its city's latest poll or with nulls."""
-    readings = having(parse_energy(energy.subscribe(spark, progress), *MESSAGE_ID), "read_time")
+    readings = parse_energy(energy.subscribe(spark, progress), *MESSAGE_ID, only=_PLACE_AND_TIME)
     polls = having(usable_polls(weather.subscribe(spark, progress)), "city_name").selectExpr(
         "city_name AS meter_location", "localtime_epoch AS weather_time", "temp_f"
     )
-    both = readings.select(*_READING).unionByName(polls, allowMissingColumns=True)
+    both = having(readings, "read_time").unionByName(polls, allowMissingColumns=True)
     return for_each_batch(
         both, lambda batch, delivery: _enrich(batch, folder, delivery), progress, every
     )

@@ -37,14 +37,20 @@ class Landing:
         """Everything that has landed so far."""
         return refreshed_table(spark, self.table)
 
-    def run(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        """Land the messages that are there now and return the table."""
-        wait_for(self.start(spark, topic))
+    def run(self, spark: SparkSession, topic: Topic, every: str | None = None) -> DataFrame:
+        """Land the messages and return the table once the stream has ended."""
+        wait_for(self.start(spark, topic, every))
         return self.read(spark)
 
 
-def start_raw_archive(
-    spark: SparkSession, topic: Topic, folder: str, progress: str, every: str | None = None
-) -> StreamingQuery:
-    """Append the messages unchanged to a folder, which can be replayed as a ``FolderTopic``."""
-    return append_to_folder(topic.subscribe(spark, progress), folder, progress, every)
+def run_landing(
+    spark: SparkSession,
+    feed: str,
+    topic: Topic,
+    folder: str,
+    progress: str,
+    table: str,
+    every: str | None = None,
+) -> DataFrame:
+    """Land a feed's topic in ``folder``, and return the table over it once the stream has ended."""
+    return Landing(feed, folder, progress, table).run(spark, topic, every)

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.clock import HOUR
+from millrace.operators.frames import shuffle_partitions
+from millrace.sources import files
 from millrace.sources.payloads import MESSAGE_ID, parse_energy, usable_polls, with_key
 from millrace.sources.topics import Topic
 from millrace.streaming.lateness import arrived_within, with_arrival_watermark, with_event_time
 from millrace.streaming.runtime import append_to_folder
 
-# Most meters report on the same few seconds. Each second's readings are dealt to this many join
-# keys, and its few polls are copied to all of them. Saved state depends on the number.
-_SALTS = 64
+# Most meters report on the same few seconds. Each second's readings are dealt to one join key per
+# shuffle partition, up to this many, and its few polls are copied to all of them.
+_MAX_SALTS = 256
 
 _SCHEMA = "meter_key string, read_time int, usage_kwh float, meter_location string, temp_f float"
 
@@ -34,13 +36,16 @@ def start_live_join(
     """
     lags = (energy.max_lag, weather.max_lag)
     max_lag = None if None in lags else max(lags)
+    salts = files.chosen_once(
+        spark, f"{progress}/salts", lambda: min(shuffle_partitions(spark), _MAX_SALTS)
+    )
     sent = with_arrival_watermark(energy.subscribe(spark, progress), max_delay, max_lag)
     replies = weather.subscribe(spark, progress)
     readings = (
         parse_energy(sent, "msg_timestamp", *MESSAGE_ID)
         .where(arrived_within("read_time", max_delay))
         .withColumn("event_time", F.timestamp_seconds("read_time"))
-        .withColumn("salt", F.pmod(F.hash(*MESSAGE_ID), _SALTS))
+        .withColumn("salt", F.pmod(F.hash(*MESSAGE_ID), salts))
         .select("meter_key", "read_time", "usage_kwh", "meter_location", "event_time", "salt")
     )
     polls = (
@@ -48,7 +53,7 @@ def start_live_join(
         .where(arrived_within("localtime_epoch", max_delay))
         .select("localtime_epoch", "temp_f")
     )
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     timed_polls = with_event_time(polls, "localtime_epoch", replies, max_delay, max_lag)
     pairs = readings.join(timed_polls.withColumn("salt", every_salt), ["event_time", "salt"])
     columns = ["meter_key", "read_time", "usage_kwh", "meter_location", "temp_f"]

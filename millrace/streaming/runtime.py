@@ -33,7 +33,8 @@ class StreamGroup(ExitStack):
 
     def catch_up(self) -> None:
         """Wait until all messages that are there now have been consumed, and keep running."""
-        for query in self.queries:
+        # Twice: the first call may be answered by a look at the source that began before it.
+        for query in self.queries * 2:
             query.processAllAvailable()
 
     def wait(self) -> None:

@@ -25,18 +25,6 @@ _PREDICTIONS = """
 """
 
 
-def usage_limits(history: DataFrame, deviations: float = 4.0, min_readings: int = 20) -> DataFrame:
-    """The mean usage plus so many standard deviations, for each meter with enough readings."""
-    limit = F.avg("usage_kwh") + deviations * F.stddev_samp("usage_kwh")
-    return (
-        having(history, "meter_key", "usage_kwh")
-        .groupBy("meter_key")
-        .agg(limit.alias("usage_limit"), F.count("*").alias("readings"))
-        .where(F.col("readings") >= min_readings)
-        .drop("readings")
-    )
-
-
 def start_alerts(
     spark: SparkSession,
     topic: Topic,
@@ -64,6 +52,15 @@ def alerts_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, _ALERTS, "read_time")
 
 
+def train_usage_line(
+    readings: DataFrame, polls: DataFrame, city_key: str, model_folder: str
+) -> UsageLine:
+    """Fit usage on the city's temperature and save the line for scoring."""
+    line = UsageLine.fit(readings, polls, city_key)
+    line.save(readings.sparkSession, model_folder)
+    return line
+
+
 def start_usage_scoring(
     spark: SparkSession,
     topic: Topic,

@@ -3,10 +3,14 @@
 import pytest
 
 from millrace import cli
-from millrace.plans.listing import PLANS
+from millrace.maintenance.compaction import compacted_table
+from millrace.plans.defaults import USAGE_CITY
 from millrace.plans.statements import statement
+from millrace.sources.topics import FolderTopic
+from millrace.streaming import scoring
 from millrace.streaming.activity import read_sessions
-from tests.comparing import assert_matches_sql
+from millrace.streaming.live_join import read_pairs
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -16,41 +20,85 @@ def shared_session(spark, monkeypatch):
 
 @pytest.fixture
 def folders(tmp_path):
-    return ["--folder", str(tmp_path / "output"), "--progress", str(tmp_path / "progress")]
+    return {"folder": str(tmp_path / "output"), "progress": str(tmp_path / "progress")}
 
 
-def test_help_lists_every_plan(capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["run", "--help"])
-    assert set(PLANS) <= set(capsys.readouterr().out.split())
+def run(job, **options):
+    """Run a job such as ``"land energy"`` with the keywords as its options."""
+    spelled = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    cli.main([*job.split(), *spelled])
+
+
+@pytest.mark.parametrize("command", cli.COMMANDS)
+def test_help_lists_and_explains_every_job(capsys, command):
+    def help_text(*words):
+        with pytest.raises(SystemExit, match="0"):
+            cli.main([*words, "--help"])
+        return capsys.readouterr().out
+
+    assert set(cli.COMMANDS[command]) <= set(help_text(command).split())
+    for job in cli.COMMANDS[command]:
+        assert "--spark" not in help_text(command, job)
 
 
 def test_run_passes_settings_and_writes_the_result(spark, odd_dir, tmp_path):
-    output = str(tmp_path / "result")
-    plan = ["city_usage_day_series", "--city", "Oskemund UV", "--day", "2022-11-07"]
-    cli.main(["run", *plan, "--data", odd_dir, "--output", output])
+    output, settings = str(tmp_path / "result"), {"city": "Oskemund UV", "day": "2022-11-07"}
+    run("run city_usage_day_series", data_dir=odd_dir, output=output, **settings)
     assert {row.time_label[:10] for row in spark.read.parquet(output).collect()} == {"2022-11-07"}
 
 
-def test_landing_twice_adds_nothing(odd_dir, folders, capsys):
-    source = f"{odd_dir}/energy_messages.parquet"
+def test_a_topic_lands_once_and_its_table_can_be_published(spark, odd_dir, folders, tmp_path):
+    source, target = f"{odd_dir}/weather_messages.parquet", FolderTopic(str(tmp_path / "topic"))
     for _ in range(2):
-        cli.main(["land", "energy", "--source", source, "--table", "from_cli", *folders])
-        assert capsys.readouterr().out == "from_cli holds 560 rows\n"
+        run("land weather", topic=source, table="from_cli", **folders)
+        assert spark.table("from_cli").count() == 360
+    run("publish weather", polls="from_cli", topic=target.path)
+    assert target.read(spark).count() == 360
 
 
 def test_stream_keeps_a_live_result(spark, odd_dir, folders):
-    cli.main(["stream", "sessions", "--watch", f"{odd_dir}/watch_messages.parquet", *folders])
-    sessions = read_sessions(spark, folders[1])
+    run("stream sessions", topic=f"{odd_dir}/watch_messages.parquet", **folders)
+    sessions = read_sessions(spark, folders["folder"])
     assert_matches_sql(sessions, statement("stream_viewer_sessions"), odd_dir)
 
 
+def test_a_stream_of_two_topics(spark, odd_dir, folders):
+    topics = {feed: f"{odd_dir}/{feed}_messages.parquet" for feed in ("energy", "weather")}
+    run("stream join", city_key=USAGE_CITY, **topics, **folders)
+    pairs = read_pairs(spark, folders["folder"])
+    assert_matches_sql(pairs, statement("stream_energy_weather_join"), odd_dir)
+
+
+def test_alerts_from_limits_that_a_plan_wrote(spark, odd_dir, folders, tmp_path):
+    limits = tmp_path / "limits"
+    run("run meter_usage_limits", data_dir=odd_dir, output=limits)
+    run("stream alerts", topic=f"{odd_dir}/energy_messages.parquet", limits=limits, **folders)
+    alerts = scoring.alerts_table(spark, folders["folder"]).read()
+    assert_matches_sql(alerts, statement("stream_usage_alerts"), odd_dir)
+
+
+def test_scoring_with_a_line_trained_before(spark, odd_dir, folders, tmp_path, capsys):
+    model = {"city_key": USAGE_CITY, "model_folder": tmp_path / "model"}
+    readings, polls = (f"{odd_dir}/{feed}_readings.parquet" for feed in ("energy", "weather"))
+    run("train from-tables", readings=readings, polls=polls, **model)
+    assert "slope=" in capsys.readouterr().out
+    run("stream scoring", topic=f"{odd_dir}/weather_messages.parquet", **model, **folders)
+    predictions = scoring.read_predictions(spark, folders["folder"])
+    assert_matches_sql(predictions, statement("stream_usage_scoring"), odd_dir)
+
+
+def test_an_archive_is_compacted(spark, tmp_path):
+    source, target = tmp_path / "old.json", str(tmp_path / "compacted")
+    source.write_text('{"key": "7", "time": 5}')
+    run("archive compact", source=source, target=target)
+    assert_same_rows(compacted_table(spark, target).read(), [("7", 5, None, None, None)])
+
+
 def test_console_metrics_are_printed(odd_dir, folders, capsys):
-    source = f"{odd_dir}/watch_messages.parquet"
-    cli.main(["stream", "console-metrics", "--watch", source, *folders])
+    run("stream console-metrics", topic=f"{odd_dir}/watch_messages.parquet", **folders)
     assert "total_viewed" in capsys.readouterr().out
 
 
 def test_a_stream_needs_a_source_or_a_broker(folders):
     with pytest.raises(SystemExit, match="no source for the watch feed"):
-        cli.main(["stream", "trending", *folders])
+        run("stream trending", **folders)

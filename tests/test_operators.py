@@ -43,9 +43,10 @@ def test_balanced_join_equals_a_plain_join(spark, configure, how, broadcast_byte
     assert_same_rows(balanced_join(left, right, ["k"], how, condition), expected.collect())
 
 
-def test_balanced_join_spreads_the_pairs_of_a_hot_key(spark, configure, many_tasks):
+@pytest.mark.parametrize("content, partitions", [("id", 1), ("'a copy'", 100)])
+def test_balanced_join_spreads_a_hot_key(spark, configure, many_tasks, content, partitions):
     configure({BROADCAST_BYTES: 0, PAIRS_PER_TILE: 4000})
-    left = spark.range(3000).select(F.lit(1).alias("k"), F.col("id").alias("a"))
+    left = spark.range(3000, numPartitions=partitions).selectExpr("1 AS k", f"{content} AS a")
     right = frame(spark, "k int, b int", [(1, n) for n in range(300)])
     sizes = partition_sizes(balanced_join(left, right, ["k"]))
     assert sum(sizes) == 900_000

@@ -6,7 +6,7 @@ import pytest
 
 from millrace.schemas import MESSAGES
 from millrace.sources.topics import Broker, BrokerTopic, FolderTopic, configured_topic, from_kafka
-from millrace.streaming.landing import start_raw_archive
+from millrace.streaming.recording import read_runs, start_recording
 from millrace.streaming.runtime import wait_for
 from tests.building import frame, message, write_tables
 
@@ -32,6 +32,7 @@ def test_a_subscription_is_configured_by_the_session(spark, configure):
         "subscribe": "meters",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "1000000",
     }
     assert configured_topic(spark, "watch").name == "watch"
     assert "secret" not in repr(topic)
@@ -67,23 +68,25 @@ def test_saved_progress_overrides_the_start_position(spark, tmp_path, start, fir
     def deliver_and_run(offset, start):
         write_tables(tmp_path, energy_messages=[message("k", "v", offset)])
         topic = FolderTopic(str(tmp_path / "energy_messages.parquet"), start)
-        wait_for(start_raw_archive(spark, topic, archive.path, str(tmp_path / "progress")))
+        wait_for(start_recording(spark, topic, archive.path, str(tmp_path / "progress")))
         return sorted(row.msg_offset for row in archive.read(spark).collect())
 
     assert deliver_and_run(0, start) == first_run
     assert deliver_and_run(1, "latest") == [*first_run, 1]
     assert deliver_and_run(2, "earliest") == [*first_run, 1, 2]
+    runs = [(offset + 1, 0, 1, offset, offset) for offset in [*first_run, 1, 2]]
+    assert sorted(read_runs(spark, archive.path).collect()) == runs
 
 
 def test_a_replay_of_an_archive_skips_the_files_of_unfinished_batches(spark, tmp_path):
     write_tables(tmp_path, watch_messages=[message("k", "finished")])
     source = FolderTopic(str(tmp_path / "watch_messages.parquet"))
     archive = FolderTopic(str(tmp_path / "archive" / "watch_messages.parquet"))
-    wait_for(start_raw_archive(spark, source, archive.path, str(tmp_path / "progress")))
+    wait_for(start_recording(spark, source, archive.path, str(tmp_path / "progress")))
     write_tables(tmp_path / "archive", watch_messages=[message("k", "unfinished")])
 
     replay = FolderTopic(str(tmp_path / "replay"))
-    wait_for(start_raw_archive(spark, archive, replay.path, str(tmp_path / "replay progress")))
+    wait_for(start_recording(spark, archive, replay.path, str(tmp_path / "replay progress")))
     assert [row.msg_value for row in replay.read(spark).collect()] == [b"finished"]
 
 

@@ -10,7 +10,7 @@ from millrace.functions.clock import day_label, on_day, time_label
 from millrace.functions.numbers import floor_to
 from millrace.operators.frames import having
 from millrace.operators.identity import uniform_draw
-from millrace.operators.joins import balanced_join, lookup_join
+from millrace.operators.joins import balanced_join, lookup_join, narrowed_to
 from millrace.operators.ordering import number_rows, top_per_group
 
 
@@ -39,7 +39,8 @@ def labelled_pairs(readings: DataFrame, polls: DataFrame, city_key: str) -> Data
         time_label("localtime_epoch", twelve_hour=False).alias("time_label_24h"),
         day_label("localtime_epoch").alias("day_label"),
     )
-    return join_by_second(readings.distinct(), labelled)
+    seconds = of_city(polls, city_key).selectExpr("localtime_epoch AS read_time").distinct()
+    return join_by_second(narrowed_to(readings, seconds).distinct(), labelled)
 
 
 def day_series(readings: DataFrame, polls: DataFrame, city_key: str, day: date) -> DataFrame:

@@ -1,5 +1,8 @@
 """Kinds of meters, by the shape of their usage over the day."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -36,8 +39,14 @@ def cluster_meters(readings: DataFrame, kinds: int = 4, attempts: int = 3) -> Da
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS cluster_id", "profile AS centre")
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(k=kinds, maxIter=200, tol=1e-5, predictionCol="cluster_id")
-    model = min((k_means.setSeed(seed).fit(vectors) for seed in range(attempts)), key=_badness)
+
+    @inheritable_thread_target(readings.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=kinds, seed=seed, maxIter=200, tol=1e-5, predictionCol="cluster_id")
+        return k_means.fit(vectors)
+
+    with ThreadPoolExecutor(attempts) as pool:
+        model = min(pool.map(fit, range(attempts)), key=_badness)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     return model.transform(vectors).select(
         "meter_key", "profile", "cluster_id", F.get(centres, "cluster_id").alias("centre")

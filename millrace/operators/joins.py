@@ -36,7 +36,7 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if size_in_bytes(right) <= _setting(left, BROADCAST_BYTES):
+    if _is_small(right):
         return _join(left, F.broadcast(right), on, how, condition)
     hot = F.broadcast(materialize(_hot_keys(left, right, on, split_right=how == "inner")))
     slices = ["_left_slice", "_right_slice"]
@@ -56,6 +56,20 @@ def lookup_join(
     return balanced_join(rows, materialize(lookup), on, how, condition)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out the rows that match none of the distinct ``keys``, if that takes no shuffle.
+
+    This spares the steps before an inner join the rows that the join would drop anyway.
+    """
+    if not _is_small(keys):
+        return rows
+    return _join(rows, F.broadcast(keys), keys.columns, "left_semi", None)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return size_in_bytes(rows) <= _setting(rows, BROADCAST_BYTES)
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 

@@ -69,7 +69,7 @@ class VersionedTable:
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of the given days, or of all. No other day's files are touched."""
         commit = self._latest()
-        return self._scan(commit, commit.days(days))
+        return self._scan(self._paths(commit, commit.days(days)))
 
     def is_empty(self) -> bool:
         """Whether the table has no files."""
@@ -100,12 +100,14 @@ class VersionedTable:
         present = files.matching(self.spark, f"{self.folder}/data/*/day=*")
         return [path for path in present if tuple(path.split("/")[-2:]) not in used]
 
-    def _scan(self, commit: _Commit, days: set[str]) -> DataFrame:
-        paths = [
+    def _paths(self, commit: _Commit, days: Iterable[str]) -> list[str]:
+        return [
             f"{self.folder}/data/{write}/day={day}"
             for day in sorted(days)
             for write in commit.writes_by_day[day]
         ]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -147,8 +149,8 @@ class KeyedTable(VersionedTable):
     """A versioned table that shows one row per key and takes inserts and updates.
 
     ``combine`` reduces any rows of the table's schema to one per key, whatever their order. An
-    upsert writes only its own rows. A day is rewritten once it has more than ``max_writes``
-    of them, so 1 suits small tables and a higher number spares large ones a rewrite per batch.
+    upsert writes only its own rows. Once a day has more than ``max_writes`` of them, the small
+    ones are combined, so 1 suits small tables and a higher number spares large ones the rewrites.
     """
 
     def __init__(
@@ -168,8 +170,10 @@ class KeyedTable(VersionedTable):
         """One row per key, for the given days or for all."""
         commit = self._latest()
         unsettled = commit.days(days, min_writes=2)
-        rows = self._scan(commit, commit.days(days) - unsettled)
-        return rows.unionByName(self.combine(self._scan(commit, unsettled))) if unsettled else rows
+        rows = self._scan(self._paths(commit, commit.days(days) - unsettled))
+        if unsettled:
+            rows = rows.unionByName(self.combine(self._scan(self._paths(commit, unsettled))))
+        return rows
 
     def read_uncombined(self, days: Days | None = None) -> DataFrame:
         """The rows as they were written, without a shuffle; a key may have several."""
@@ -178,5 +182,17 @@ class KeyedTable(VersionedTable):
     def add(self, rows: DataFrame, delivery: Delivery) -> None:
         """Combine rows, at most one per key, with the stored ones. A delivery counts once."""
         super().add(rows, delivery)
-        if crowded := self._latest().days(min_writes=self.max_writes + 1):
-            self.replace(self.read(crowded), crowded)
+        commit, small = self._latest(), []
+        for day in commit.days(min_writes=self.max_writes + 1):
+            paths = self._paths(commit, [day])
+            kept = self._count_large(paths)
+            small += paths[kept:]
+            del commit.writes_by_day[day][kept:]
+        if small:
+            self._write(self.combine(self._scan(small)), commit)
+
+    def _count_large(self, paths: list[str]) -> int:
+        """How many of a day's oldest writes each outweigh all later ones, and so are left alone."""
+        sizes = [files.folder_size(self.spark, path) for path in paths]
+        most = self.max_writes // 2
+        return next((n for n in range(most) if sizes[n] <= sum(sizes[n + 1 :])), most)

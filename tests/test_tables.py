@@ -73,11 +73,12 @@ def test_a_commit_is_never_overwritten(spark, tmp_path):
     assert files.read_text(spark, path) == "first é"
 
 
+def add_up(rows):
+    return rows.groupBy("t").agg(F.sum("n").alias("n"))
+
+
 @pytest.mark.parametrize("max_writes", [1, 3])
 def test_a_keyed_table_shows_one_row_per_key_from_few_files(spark, tmp_path, max_writes):
-    def add_up(rows):
-        return rows.groupBy("t").agg(F.sum("n").alias("n"))
-
     table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "t", max_writes)
     assert table.is_empty() and table.read().isEmpty()
     table.add(frame(spark, SCHEMA, [(T0 + DAY, 7)]), Delivery("history"))
@@ -87,6 +88,16 @@ def test_a_keyed_table_shows_one_row_per_key_from_few_files(spark, tmp_path, max
         assert len(table.read([SUNDAY]).inputFiles()) <= max_writes
 
 
+def test_small_upserts_do_not_rewrite_a_large_day(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "t", max_writes=3)
+    table.add(spark.range(T0, T0 + DAY).selectExpr("id AS t", "1 AS n"), Delivery("history"))
+    history_files = set(table.read().inputFiles())
+    for batch in range(5):
+        table.add(frame(spark, SCHEMA, [(T0, 1)]), Delivery("stream", batch))
+    assert history_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 3
+    assert table.read().selectExpr("count(*)", "sum(n)", "max(n)").first() == (DAY, DAY + 5, 6)
+
+
 def test_an_external_table_is_refreshed_dropped_and_made_again(spark, tmp_path):
     folder, schema = str(tmp_path), struct(n=LONG, always_null=TEXT)
     (tmp_path / "first.json").write_text('{"n": 1}\n')

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.analytics.weather import of_city
 from millrace.functions.clock import day_label, on_day, time_label
-from millrace.functions.numbers import floor_to
 from millrace.operators.frames import having
-from millrace.operators.identity import uniform_draw
 from millrace.operators.joins import balanced_join, lookup_join, narrowed_to
-from millrace.operators.ordering import number_rows, top_per_group
+from millrace.operators.ordering import number_rows
 
 
 def join_by_second(readings: DataFrame, polls: DataFrame) -> DataFrame:
@@ -108,50 +106,14 @@ def match_coverage(readings: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def usage_temperature_pairs(readings: DataFrame, polls: DataFrame, city_key: str) -> DataFrame:
-    """Usage beside one city's temperature, repeats included, each pair with its own ``row_id``.
-
-    Both inputs need a ``row_id``.
-    """
-    usages = having(readings, "usage_kwh").select("meter_key", "read_time", "usage_kwh", "row_id")
-    temperatures = having(of_city(polls, city_key), "temp_f").selectExpr(
-        "localtime_epoch", "temp_f", "row_id AS poll_id"
-    )
-    pair_id = F.xxhash64("row_id", "poll_id").alias("row_id")
-    pairs = join_by_second(usages, temperatures)
-    return pairs.select("meter_key", "read_time", "temp_f", "usage_kwh", pair_id)
-
-
-def temperature_counts(polls: DataFrame, city_key: str) -> DataFrame:
-    """The number of one city's ``polls`` per ``read_time`` and ``temp_f``."""
+def usages_and_temperatures(
+    readings: DataFrame, polls: DataFrame, city_key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The readings with a usage and one city's polls with a temperature, both by ``read_time``."""
+    temperatures = having(of_city(polls, city_key), "localtime_epoch", "temp_f")
     return (
-        having(of_city(polls, city_key), "localtime_epoch", "temp_f")
-        .groupBy(F.col("localtime_epoch").alias("read_time"), "temp_f")
-        .agg(F.count("*").alias("polls"))
-    )
-
-
-def scatter_sample(
-    readings: DataFrame,
-    polls: DataFrame,
-    city_key: str,
-    per_band: int = 200,
-    band_degrees: int = 5,
-    seed: int = 0,
-) -> DataFrame:
-    """An equal-sized random sample of ``usage_temperature_pairs`` from each temperature band."""
-    band = floor_to("temp_f", band_degrees).alias("band_low")
-    usage_counts = having(readings, "usage_kwh").groupBy("read_time").count()
-    band_sizes = (
-        lookup_join(usage_counts, temperature_counts(polls, city_key), ["read_time"])
-        .groupBy(band)
-        .agg(F.sum(F.col("count") * F.col("polls")).alias("band_pairs"))
-    )
-    pairs = usage_temperature_pairs(readings, polls, city_key)
-    tickets = pairs.select("*", band, uniform_draw(seed).alias("ticket"))
-    drawn = top_per_group(tickets, ["band_low"], ["ticket"], per_band, "place")
-    return drawn.join(band_sizes, "band_low").select(
-        "band_low", "band_pairs", "meter_key", "read_time", "temp_f", "usage_kwh"
+        having(readings, "read_time", "usage_kwh"),
+        temperatures.withColumnRenamed("localtime_epoch", "read_time"),
     )
 
 

@@ -1,8 +1,9 @@
 """The line of usage on temperature with the least Huber loss.
 
-MLlib's Huber regression estimates its own scale and so cannot hold the threshold fixed. Here each
-pass over the data tries a few lines at once: steps of Newton's method, which converge quickly,
-and steps of reweighted least squares, which cannot raise the loss.
+MLlib's Huber regression estimates its own scale and so cannot hold the threshold fixed. Here the
+pairs are summed up once, per temperature and narrow bin of usage. Each pass over these cells tries
+a few lines: steps of Newton's method, which converge quickly, and steps of reweighted least
+squares, which cannot raise the loss.
 """
 
 from dataclasses import dataclass
@@ -11,15 +12,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.analytics.same_second import temperature_counts
-from millrace.operators.frames import having, literal_rows
-from millrace.operators.joins import lookup_join
+from millrace.analytics.same_second import usages_and_temperatures
+from millrace.operators.frames import literal_rows
+from millrace.operators.joins import balanced_join, narrowed_to
 from millrace.sources.workspace import materialize
 
 _SCHEMA = "pair_count bigint, slope double, intercept double, mean_loss double"
 _TOLERANCE = 1e-9
 _MAX_PASSES = 500
 
+# A cell's mean and variance give its loss exactly, unless the threshold runs through it. Even then
+# bins this narrow are off by less than one part in ten million.
+_BINS_PER_THRESHOLD = 2048
+
 
 @dataclass(frozen=True)
 class _Trial:
@@ -49,11 +54,10 @@ def fit_robust_line(
     readings: DataFrame, polls: DataFrame, city_key: str, threshold: float = 0.03
 ) -> DataFrame:
     """Fit on all same-second pairs. Errors beyond ``threshold`` count linearly, not squared."""
-    usages = having(readings, "read_time", "usage_kwh").select("read_time", "usage_kwh")
-    pairs = lookup_join(usages, temperature_counts(polls, city_key), ["read_time"])
-    points = materialize(pairs.selectExpr("temp_f AS x", "usage_kwh AS y", "polls AS weight"))
+    sides = usages_and_temperatures(readings, polls, city_key)
+    points = materialize(_cells(*sides, bin_width=threshold / _BINS_PER_THRESHOLD))
     pair_count, sloped, centre, level = points.selectExpr(
-        "coalesce(sum(weight), 0)", "max(x) > min(x)", "avg(x)", "avg(y)"
+        "coalesce(sum(weight), 0)", "max(x) > min(x)", "avg(x)", "sum(weight * y) / sum(weight)"
     ).first()
     result = (pair_count, None, None, None)
     if sloped:
@@ -63,6 +67,30 @@ def fit_robust_line(
     return literal_rows(readings.sparkSession, [result], _SCHEMA)
 
 
+def _cells(usages: DataFrame, temperatures: DataFrame, bin_width: float) -> DataFrame:
+    """Per temperature ``x`` and bin: the pairs' ``weight``, mean usage ``y`` and ``variance``."""
+    polls = materialize(temperatures.groupBy("read_time", "temp_f").agg(F.count("*").alias("polls")))
+    centre = F.rint(F.col("usage_kwh") / bin_width) * bin_width
+    offset = F.col("usage_kwh") - centre
+    sums = {"weight": F.lit(1), "offsets": offset, "squares": offset * offset}
+    bins = (
+        narrowed_to(usages, polls.select("read_time"))
+        .groupBy("read_time", centre.alias("centre"))
+        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+    )
+    return (
+        balanced_join(bins, polls, ["read_time"])
+        .groupBy("temp_f", "centre")
+        .agg(*(F.sum(F.col("polls") * F.col(name)).alias(name) for name in sums))
+        .selectExpr(
+            "temp_f AS x",
+            "weight",
+            "centre + offsets / weight AS y",
+            "greatest(squares / weight - pow(offsets / weight, 2), 0D) AS variance",
+        )
+    )
+
+
 def _minimize(points: DataFrame, level: float, threshold: float) -> _Trial:
     best = _best_of([np.array([level, 0.0])], points, threshold)
     for _ in range(_MAX_PASSES):
@@ -83,10 +111,11 @@ def _best_of(lines: list[np.ndarray], points: DataFrame, threshold: float) -> _T
         points.select("*", tried)
         .withColumn("error", F.expr("y - line[0] - line[1] * x"))
         .withColumn("clipped", F.expr(f"greatest(-{limit}, least({limit}, error))"))
+        .withColumn("spread", F.expr("if(clipped = error, variance, 0D)"))
         .selectExpr(
             "trial",
             "x",
-            "weight * clipped * (error - clipped / 2) AS loss",
+            "weight * (clipped * (error - clipped / 2) + spread / 2) AS loss",
             "weight * clipped AS pull",
             "if(clipped = error, weight, 0D) AS inlier",
             "if(clipped = error, weight, weight * clipped / error) AS reweighted",

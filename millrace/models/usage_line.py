@@ -1,18 +1,27 @@
-"""The least-squares line of usage on one city's temperature, over the same-second pairs."""
+"""The least-squares line of usage on one city's temperature, over the same-second pairs.
 
+The pairs of a second are all combinations of its readings and its polls, so the count, mean and
+variance of each side say all there is to know about them. Lines are fitted and scored from those.
+"""
+
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.analytics.same_second import usage_temperature_pairs
-from millrace.analytics.weather import of_city
-from millrace.operators.frames import having, literal_rows
+from millrace.analytics.same_second import usages_and_temperatures
+from millrace.operators.frames import literal_rows
 from millrace.operators.identity import uniform_draw
-from millrace.operators.least_squares import moments_of
+from millrace.operators.joins import balanced_join
+from millrace.operators.least_squares import Moments, moments_by_group, moments_of
 from millrace.sources.versioned import VersionedTable
 
-_SCHEMA = "pair_count bigint, slope double, intercept double, mse double, r2 double"
+_LINE = "pair_count bigint, slope double, intercept double, mse double, r2 double"
+_REPORT = """
+    pair_count bigint, train_count bigint, test_count bigint, slope double, intercept double,
+    train_r2 double, test_r2 double, test_mse double
+"""
 
 
 @dataclass(frozen=True)
@@ -27,16 +36,14 @@ class UsageLine:
 
     @classmethod
     def fit(cls, readings: DataFrame, polls: DataFrame, city_key: str) -> "UsageLine":
-        """Fit on all pairs without forming them.
-
-        The pairs of a second are all combinations of its readings and its polls, so the count,
-        mean and variance of each side say all there is to know about them.
-        """
-        usage = _per_second(readings, "read_time", "usage_kwh")
-        weather = _per_second(of_city(polls, city_key), "localtime_epoch", "temp_f")
-        pair_count = F.col("usage_kwh_count") * F.col("temp_f_count")
-        seconds = usage.join(weather, "second").withColumn("weight", pair_count)
-        moments = moments_of(seconds, ["temp_f"], "usage_kwh")
+        """Fit on all pairs."""
+        usages, temperatures = usages_and_temperatures(readings, polls, city_key)
+        cells = _pair_cells(_per_second(usages, "usage_kwh"), _per_second(temperatures, "temp_f"))
+        return cls.from_moments(moments_of(cells, ["temp_f"], "usage_kwh"))
+
+    @classmethod
+    def from_moments(cls, moments: Moments) -> "UsageLine":
+        """Fit on the pairs that the moments sum up."""
         model = moments.fit()
         if model is None:
             return cls(moments.count)
@@ -46,80 +53,80 @@ class UsageLine:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "UsageLine | None":
         """The line last saved in the folder, if any."""
-        saved = VersionedTable(spark, folder, _SCHEMA).read().first()
+        saved = VersionedTable(spark, folder, _LINE).read().first()
         return cls(*saved) if saved else None
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's current line."""
-        VersionedTable(spark, folder, _SCHEMA).replace(self.to_frame(spark))
+        VersionedTable(spark, folder, _LINE).replace(self.to_frame(spark))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The line as a single row."""
-        return literal_rows(spark, [astuple(self)], _SCHEMA)
+        return literal_rows(spark, [astuple(self)], _LINE)
 
     def predict(self, temp_f: str = "temp_f") -> Column:
         """The line's value at a temperature; null if there is no line."""
         return F.lit(self.intercept) + F.lit(self.slope) * F.col(temp_f).cast("double")
 
 
-def split_pairs(
-    readings: DataFrame, polls: DataFrame, city_key: str, train_share: float = 0.7, seed: int = 0
-) -> DataFrame:
-    """The pairs with usage as ``label`` and a repeatable ``is_train``. Inputs need a ``row_id``."""
-    pairs = usage_temperature_pairs(readings, polls, city_key)
-    marked = pairs.withColumn("is_train", uniform_draw(seed) < train_share)
-    return marked.withColumnRenamed("usage_kwh", "label").drop("row_id")
-
-
-def holdout_report(pairs: DataFrame) -> DataFrame:
-    """Fit on the training side of ``split_pairs`` and score on the test side, in a single pass."""
-    sides = pairs.selectExpr(
-        "if(is_train, temp_f, NULL) AS train_x",
-        "if(is_train, label, NULL) AS train_y",
-        "if(is_train, NULL, temp_f) AS test_x",
-        "if(is_train, NULL, label) AS test_y",
-    )
-    slope, intercept = _line("train_x", "train_y")
-
-    def mse(x: str, y: str) -> Column:
-        bias = F.avg(y) - intercept - slope * F.avg(x)
-        spread = F.var_pop(y) - 2 * slope * F.covar_pop(x, y) + slope * slope * F.var_pop(x)
-        return F.abs(spread) + bias * bias
-
-    def r2(x: str, y: str) -> Column:
-        return F.when(F.max(y) > F.min(y), 1 - F.try_divide(mse(x, y), F.var_pop(y)))
-
-    return sides.agg(
-        F.count("*").alias("pair_count"),
-        F.count("train_y").alias("train_count"),
-        F.count("test_y").alias("test_count"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
-        r2("train_x", "train_y").alias("train_r2"),
-        r2("test_x", "test_y").alias("test_r2"),
-        mse("test_x", "test_y").alias("test_mse"),
-    )
-
+class Holdout:
+    """A repeatable random split of the pairs for training and testing. Inputs need a ``row_id``.
+
+    Every reading and every poll draws a digit, and the last digit of their sum decides the pair's
+    side. Any two pairs go their way independently, yet a second has at most 100 kinds of pairs.
+    """
+
+    def __init__(
+        self,
+        readings: DataFrame,
+        polls: DataFrame,
+        city_key: str,
+        train_tenths: int = 7,
+        seed: int = 0,
+    ) -> None:
+        usages, temperatures = usages_and_temperatures(readings, polls, city_key)
+        digit = F.floor(uniform_draw(seed) * 10)
+        self._usages = usages.select("meter_key", "read_time", "usage_kwh", digit.alias("digit"))
+        self._temperatures = temperatures.select("read_time", "temp_f", digit.alias("poll_digit"))
+        self._is_train = (F.col("digit") + F.col("poll_digit")) % 10 < train_tenths
+
+    def report(self) -> DataFrame:
+        """The line fitted on the training pairs, with its scores on both sides."""
+        sides = self._moments_by_side()
+        train, test = sides[True], sides[False]
+        line, model = UsageLine.from_moments(train), train.fit()
+        counts = (train.count + test.count, train.count, test.count)
+        row = (*counts, line.slope, line.intercept, line.r2, test.r2(model), test.mse(model))
+        return literal_rows(self._usages.sparkSession, [row], _REPORT)
+
+    def predictions(self) -> DataFrame:
+        """Every pair with its usage as ``label``, its side and the training line's prediction."""
+        line = UsageLine.from_moments(self._moments_by_side()[True])
+        return balanced_join(self._usages, self._temperatures, ["read_time"]).select(
+            "meter_key",
+            "read_time",
+            "temp_f",
+            F.col("usage_kwh").alias("label"),
+            self._is_train.alias("is_train"),
+            line.predict().alias("prediction"),
+        )
 
-def holdout_predictions(pairs: DataFrame) -> DataFrame:
-    """All of ``split_pairs`` with the ``prediction`` of the line fitted on the training side."""
-    fitted = pairs.where("is_train").agg(F.count("*"), *_line("temp_f", "label")).first()
-    return pairs.withColumn("prediction", UsageLine(*fitted).predict())
+    def _moments_by_side(self) -> Mapping[bool, Moments]:
+        cells = _pair_cells(
+            _per_second(self._usages, "usage_kwh", "digit"),
+            _per_second(self._temperatures, "temp_f", "poll_digit"),
+        ).withColumn("is_train", self._is_train)
+        return moments_by_group(cells, "is_train", ["temp_f"], "usage_kwh")
 
 
-def _line(x: str, y: str) -> tuple[Column, Column]:
-    """Aggregates for the slope and the intercept; null unless ``x`` takes two values."""
-    sloped = F.max(x) > F.min(x)
-    return F.when(sloped, F.regr_slope(y, x)), F.when(sloped, F.regr_intercept(y, x))
+def _per_second(rows: DataFrame, value: str, *keys: str) -> DataFrame:
+    return rows.groupBy("read_time", *keys).agg(
+        F.count("*").alias(f"{value}_count"),
+        F.avg(value).alias(value),
+        F.var_pop(value).alias(f"{value}_variance"),
+    )
 
 
-def _per_second(rows: DataFrame, time: str, value: str) -> DataFrame:
-    return (
-        having(rows, time, value)
-        .groupBy(F.col(time).alias("second"))
-        .agg(
-            F.count("*").alias(f"{value}_count"),
-            F.avg(value).alias(value),
-            F.var_pop(value).alias(f"{value}_variance"),
-        )
-    )
+def _pair_cells(usages: DataFrame, temperatures: DataFrame) -> DataFrame:
+    pair_count = F.col("usage_kwh_count") * F.col("temp_f_count")
+    return usages.join(temperatures, "read_time").withColumn("weight", pair_count)

@@ -57,7 +57,7 @@ def lookup_join(
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out the rows that match none of the distinct ``keys``, if that takes no shuffle.
+    """Leave out the rows that match none of the ``keys``, if that takes no shuffle.
 
     This spares the steps before an inner join the rows that the join would drop anyway.
     """

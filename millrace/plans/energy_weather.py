@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics import own_city, same_second
+from millrace.analytics.scatter import scatter_sample
 from millrace.plans.defaults import CHART_DAY, USAGE_CITY
 from millrace.plans.inputs import readings_and_polls
 
@@ -48,7 +49,7 @@ def usage_scatter_sample(
 ) -> DataFrame:
     """Equally many random usage-temperature points from each five degrees, for a scatter chart."""
     readings, polls = readings_and_polls(spark, data_dir, row_ids=True)
-    return same_second.scatter_sample(readings, polls, city, per_band)
+    return scatter_sample(readings, polls, city, per_band)
 
 
 def reading_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:

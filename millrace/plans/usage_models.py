@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.models import usage_line, weather_response
+from millrace.models import weather_response
 from millrace.models.forecast import forecast_hourly_usage
 from millrace.models.robust_line import fit_robust_line
+from millrace.models.usage_line import Holdout
 from millrace.plans.defaults import FIRST_TEST_DAY, USAGE_CITY
 from millrace.plans.inputs import readings_and_polls
 
@@ -15,14 +16,14 @@ def usage_regression_job(
     spark: SparkSession, data_dir: str, *, city: str = USAGE_CITY, seed: int = 0
 ) -> DataFrame:
     """A line of usage on one city's temperature, fitted on 70% of the pairs and scored on 30%."""
-    return usage_line.holdout_report(_split_pairs(spark, data_dir, city, seed))
+    return _holdout(spark, data_dir, city, seed).report()
 
 
 def usage_regression_predictions(
     spark: SparkSession, data_dir: str, *, city: str = USAGE_CITY, seed: int = 0
 ) -> DataFrame:
     """Actual and predicted usage of every training and test pair of that line."""
-    return usage_line.holdout_predictions(_split_pairs(spark, data_dir, city, seed))
+    return _holdout(spark, data_dir, city, seed).predictions()
 
 
 def robust_usage_regression(
@@ -56,6 +57,5 @@ def location_usage_forecast(
     return forecast_hourly_usage(*readings_and_polls(spark, data_dir), first_day)
 
 
-def _split_pairs(spark: SparkSession, data_dir: str, city: str, seed: int) -> DataFrame:
-    readings, polls = readings_and_polls(spark, data_dir, row_ids=True)
-    return usage_line.split_pairs(readings, polls, city, seed=seed)
+def _holdout(spark: SparkSession, data_dir: str, city: str, seed: int) -> Holdout:
+    return Holdout(*readings_and_polls(spark, data_dir, row_ids=True), city, seed=seed)

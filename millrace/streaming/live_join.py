@@ -14,7 +14,7 @@ from millrace.streaming.runtime import append_to_folder
 
 # Most meters report on the same few seconds. Each second's readings are dealt to one join key per
 # shuffle partition, up to this many, and its few polls are copied to all of them.
-_MAX_SALTS = 256
+_MAX_SALTS = 64
 
 _SCHEMA = "meter_key string, read_time int, usage_kwh float, meter_location string, temp_f float"
 

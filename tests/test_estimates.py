@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.analytics import audience, usage
+from millrace.analytics.scatter import scatter_sample
 from millrace.functions.clock import DAY
+from millrace.operators.identity import with_row_ids
+from millrace.plans.defaults import USAGE_CITY
 from millrace.plans.energy import approx_usage_quantiles
 from millrace.plans.energy_weather import usage_scatter_sample
 from millrace.plans.statements import expand
 from millrace.plans.viewing import approx_category_reach
 from millrace.plans.weather import weather_preview
-from tests.building import T0
+from tests.building import T0, poll, reading, table
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
 EXACT_REACH = """
@@ -93,6 +96,23 @@ def test_the_scatter_sample_is_full_fair_and_repeatable(spark, data_dir):
     assert_same_rows(usage_scatter_sample(spark, data_dir), sample)
 
 
+def test_every_pair_has_the_same_chance_in_the_scatter_sample(spark):
+    # 400 bands that are alike: seconds of 1 x 1, 4 x 1 and 3 x 3 pairs, of which 5 are drawn.
+    shapes, bands = [(1, 1), (4, 1), (3, 3)], 400
+    readings = [reading(t, float(n)) for t, (count, _) in enumerate(shapes) for n in range(count)]
+    polls = [
+        poll(t, 5.0 * band + n)
+        for band in range(bands)
+        for t, (_, count) in enumerate(shapes)
+        for n in range(count)
+    ]
+    tables = table(spark, "energy_readings", readings), table(spark, "weather_readings", polls)
+    sample = scatter_sample(*map(with_row_ids, tables), USAGE_CITY, per_band=5).collect()
+    assert len(set(sample)) == len(sample) == 5 * bands
+    drawn = Counter((row.read_time, row.usage_kwh, row.temp_f % 5) for row in sample)
+    assert list(drawn.values()) == pytest.approx([5 * bands / 14] * 14, rel=0.25)
+
+
 def test_the_preview_shows_ten_whole_rows(spark, data_dir):
     shown = Counter(map(tuple, weather_preview(spark, data_dir).collect()))
     assert shown.total() == 10

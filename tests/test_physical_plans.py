@@ -2,9 +2,6 @@
 
 import pytest
 
-from millrace.analytics import same_second
-from millrace.plans.defaults import USAGE_CITY
-from millrace.plans.inputs import readings_and_polls
 from millrace.plans.listing import PLANS
 from tests.building import physical_plan
 
@@ -31,8 +28,7 @@ def test_work_is_cut_down_before_any_shuffle(spark, sample_dir, name, expected):
 
 
 def test_readings_are_not_shuffled_to_meet_one_small_city(spark, sample_dir):
-    readings, polls = readings_and_polls(spark, sample_dir, row_ids=True)
-    plan = physical_plan(same_second.usage_temperature_pairs(readings, polls, USAGE_CITY))
+    plan = physical_plan(PLANS["usage_regression_predictions"](spark, sample_dir))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 

@@ -93,7 +93,8 @@ class Tastes:
         liked = having(views, "user_key").where(has_category() & is_like())
         fans = materialize(liked.select("user_key", "category").distinct())
         halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "category"))) for seed in (1, 2)]
-        viewers = materialize(fans.groupBy("user_key").agg(F.concat_ws("-", *halves).alias("taste")))
+        taste = F.concat_ws("-", *halves).alias("taste")
+        viewers = materialize(fans.groupBy("user_key").agg(taste))
         one_viewer_each = viewers.groupBy("taste").agg(
             F.min("user_key").alias("user_key"), F.count("*").alias("fans")
         )

@@ -59,8 +59,8 @@ def daily_trend(views: DataFrame) -> DataFrame:
     )
     # One row per day of the 31-bit epoch at most, which is under 25,000.
     days = F.broadcast(daily.groupBy("view_day").agg(F.sum("view_count").alias("day_views")))
-    day_before = Window.partitionBy("category").orderBy(F.unix_date("view_day")).rangeBetween(-1, -1)
-    views_before = F.coalesce(F.sum("view_count").over(day_before), F.lit(0))
+    calendar = Window.partitionBy("category").orderBy(F.unix_date("view_day"))
+    views_before = F.coalesce(F.sum("view_count").over(calendar.rangeBetween(-1, -1)), F.lit(0))
     return daily.join(days, "view_day").select(
         *daily.columns,
         (F.col("view_count") / F.col("day_views")).alias("day_share"),
@@ -70,7 +70,8 @@ def daily_trend(views: DataFrame) -> DataFrame:
 
 def like_rate_by_band(views: DataFrame, band_seconds: int = 5, last_band: int = 30) -> DataFrame:
     """The share of liked views per category and band of watch time; the last band is open."""
-    watched = views.where(has_category()).select("category", "liked", watch_seconds().alias("spent"))
+    spent = watch_seconds().alias("spent")
+    watched = views.where(has_category()).select("category", "liked", spent)
     band = floor_to(F.least("spent", F.lit(last_band)), band_seconds).cast("int")
     return (
         computed_once(watched)

@@ -50,8 +50,9 @@ def hourly_means(polls: DataFrame, *measures: str) -> DataFrame:
 
 def with_hourly_weather(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """The readings whose ``CITY_HOUR`` is in ``hours``, with that row's columns."""
-    timed = having(readings, "meter_location", "read_time")
-    return lookup_join(timed.withColumn("hour_start", floor_to("read_time", HOUR)), hours, CITY_HOUR)
+    hour_start = floor_to("read_time", HOUR)
+    timed = having(readings, "meter_location", "read_time").withColumn("hour_start", hour_start)
+    return lookup_join(timed, hours, CITY_HOUR)
 
 
 def heating_degrees(temp_f: Column | str) -> Column:

@@ -11,6 +11,8 @@ from millrace.operators.frames import having
 from millrace.operators.joins import balanced_join, lookup_join, narrowed_to
 from millrace.operators.ordering import number_rows
 
+_CITY_SECOND = ["meter_location", "read_time"]
+
 
 def join_by_second(readings: DataFrame, polls: DataFrame) -> DataFrame:
     """Every pair of a reading and a poll with the same time, which appears as ``read_time``."""
@@ -93,7 +95,7 @@ def match_coverage(readings: DataFrame, polls: DataFrame) -> DataFrame:
         .selectExpr("city_name AS meter_location", "localtime_epoch AS read_time", "true AS own")
         .distinct()
     )
-    seconds = _readings_per_second(readings).join(own_polls, ["meter_location", "read_time"], "left")
+    seconds = _readings_per_second(readings).join(own_polls, _CITY_SECOND, "left")
     return (
         lookup_join(seconds, _polls_per_second(polls), ["read_time"], "left")
         .groupBy("meter_location")
@@ -122,7 +124,7 @@ def _time_first(rows: DataFrame, time: str) -> list[str]:
 
 
 def _readings_per_second(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("meter_location", "read_time").agg(F.count("*").alias("readings"))
+    return readings.groupBy(*_CITY_SECOND).agg(F.count("*").alias("readings"))
 
 
 def _polls_per_second(polls: DataFrame) -> DataFrame:

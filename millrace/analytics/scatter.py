@@ -50,7 +50,8 @@ def _quotas(usages: DataFrame, temperatures: DataFrame, per_band: int, seed: int
     A band's pairs are lined up by second and marked at equal steps from a random start.
     """
     readings = usages.groupBy("read_time").agg(F.count("*").alias("readings"))
-    cells = temperatures.groupBy(*_CELL).agg(F.count("*").alias("polls")).join(readings, "read_time")
+    polls = temperatures.groupBy(*_CELL).agg(F.count("*").alias("polls"))
+    cells = polls.join(readings, "read_time")
     pairs = F.col("readings") * F.col("polls")
     # One row per second of the calendar at most, whatever the traffic.
     band = Window.partitionBy("band_low")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import hour_of_day, utc_day
 from millrace.functions.numbers import floor_to
-from millrace.operators.frames import having
+from millrace.operators.frames import having, literal_rows
 from millrace.operators.ordering import top_per_group
 
 
@@ -40,13 +40,9 @@ def rollup(readings: DataFrame) -> DataFrame:
         F.sum("usage").alias("total_usage"),
     )
     # The cube of an empty table has no rows, but its grand total is still due.
-    zero = readings.sparkSession.sql("SELECT 'all' AS grain, 0L AS reading_count, 0L AS meter_count")
+    zero = literal_rows(readings.sparkSession, [(None, None, "all", 0, 0, None)], cube.schema)
     totals = [F.sum(name).alias(name) for name in ("reading_count", "meter_count", "total_usage")]
-    return (
-        cube.unionByName(zero, allowMissingColumns=True)
-        .groupBy("grain", "meter_location", "usage_day")
-        .agg(*totals)
-    )
+    return cube.union(zero).groupBy("grain", "meter_location", "usage_day").agg(*totals)
 
 
 def peak_hours(readings: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from inspect import Parameter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.maintenance import compaction, publishing
@@ -67,9 +68,12 @@ COMMANDS = {
     },
     "archive": {
         "scan": Job(scan_readings),
-        "compact": Job(compaction.compact_archive),
         "features": Job(build_meter_features),
     },
+    "compact": {
+        "archive": Job(compaction.compact_archive),
+        "table": Job(compaction.compact_readings),
+    },
     "publish": {
         "watch": Job(publishing.publish_views, "watch"),
         "energy": Job(publishing.publish_readings, "energy"),
@@ -84,7 +88,8 @@ _COMMAND_HELP = {
     "stream": "keep a live result up to date",
     "consume": "run a whole consumer and report on what it landed",
     "train": "fit the line of usage on temperature",
-    "archive": "work on an archived landing folder of meter readings",
+    "archive": "read an archived landing folder of meter readings",
+    "compact": "rewrite landed meter readings as few large files per day",
     "publish": "send a landed table to its topic again",
 }
 _TYPE_HELP = {
@@ -97,7 +102,7 @@ _OPTION_HELP = {
     "progress": "folder for the saved progress",
     "every": 'keep running at this interval, such as "30 seconds" (default: stop when caught up)',
 }
-_READERS = {int: int, float: float, date: date.fromisoformat}
+_READERS = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -113,18 +118,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _argument(args: argparse.Namespace, parameter: Parameter) -> object:
     given = getattr(args, parameter.name)
     if parameter.annotation == Topic:
-        return _topic(args.spark, args.feed or parameter.name, given, args.start)
+        return _topic(args, args.feed or parameter.name, given)
     if parameter.annotation is DataFrame:
         return args.spark.read.parquet(given) if "/" in given else args.spark.table(given)
     return given
 
 
-def _topic(spark: SparkSession, feed: str, path: str | None, start: str | None) -> Topic:
-    if path:
-        return FolderTopic(path, start or "earliest")
-    if topic := configured_topic(spark, feed, start or "latest"):
-        return topic
-    raise SystemExit(f"no source for the {feed} feed: give one or configure a broker")
+def _topic(args: argparse.Namespace, feed: str, path: str | None) -> Topic:
+    topic = FolderTopic(path) if path else configured_topic(args.spark, feed)
+    if topic is None:
+        raise SystemExit(f"no source for the {feed} feed: give one or configure a broker")
+    chosen = {"start": args.start, "batch_size": args.batch_size, "max_lag": args.max_lag}
+    return replace(topic, **{name: value for name, value in chosen.items() if value is not None})
 
 
 def _finish(args: argparse.Namespace, result: object) -> None:
@@ -174,6 +179,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         )
     if any(option.annotation == Topic for option in options):
         parser.add_argument("--start", choices=START_POSITIONS, help="where a new consumer begins")
+        parser.add_argument("--batch-size", type=int, help="most messages, or files, in one batch")
+        parser.add_argument("--max-lag", type=int, help="seconds a partition may trail another")
     if inspect.signature(job.function).return_annotation is DataFrame:
         parser.add_argument("--output", help="new folder for the result (default: print it)")
         parser.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")

@@ -24,10 +24,11 @@ def feature_rows(
     """
     rows = with_row_ids(readings.select("meter_key", "read_time", "usage_kwh"))
     stamp = F.lit(midnight(run_date)).cast("long")
+    features = F.array(stamp.cast("double"), "usage_kwh")
     return rows.withColumns(
         {
             "stamp_time": stamp,
-            "features": F.when(F.isnotnull("usage_kwh"), F.array(stamp.cast("double"), "usage_kwh")),
+            "features": F.when(F.isnotnull("usage_kwh"), features),
             "is_train": uniform_draw(seed) < train_share,
         }
     ).drop("row_id")

@@ -69,7 +69,7 @@ def fit_robust_line(
 
 def _cells(usages: DataFrame, temperatures: DataFrame, bin_width: float) -> DataFrame:
     """Per temperature ``x`` and bin: the pairs' ``weight``, mean usage ``y`` and ``variance``."""
-    polls = materialize(temperatures.groupBy("read_time", "temp_f").agg(F.count("*").alias("polls")))
+    polls = materialize(temperatures.groupBy("read_time", "temp_f").count())
     centre = F.rint(F.col("usage_kwh") / bin_width) * bin_width
     offset = F.col("usage_kwh") - centre
     sums = {"weight": F.lit(1), "offsets": offset, "squares": offset * offset}
@@ -81,7 +81,7 @@ def _cells(usages: DataFrame, temperatures: DataFrame, bin_width: float) -> Data
     return (
         balanced_join(bins, polls, ["read_time"])
         .groupBy("temp_f", "centre")
-        .agg(*(F.sum(F.col("polls") * F.col(name)).alias(name) for name in sums))
+        .agg(*(F.sum(F.col("count") * F.col(name)).alias(name) for name in sums))
         .selectExpr(
             "temp_f AS x",
             "weight",

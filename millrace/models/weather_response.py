@@ -36,13 +36,11 @@ def lines_per_meter(readings: DataFrame, polls: DataFrame, min_readings: int = 1
     used = having(readings, "meter_key", "usage_kwh").drop("user_id")
     defined = varies("temp_f") & varies("usage_kwh")
     fits = {"slope": F.regr_slope, "intercept": F.regr_intercept, "r2": F.regr_r2}
+    line = [F.when(defined, fit("usage_kwh", "temp_f")).alias(name) for name, fit in fits.items()]
     return (
         with_hourly_weather(used, hourly_means(polls, "temp_f"))
         .groupBy("meter_key")
-        .agg(
-            F.count("*").alias("reading_count"),
-            *(F.when(defined, fit("usage_kwh", "temp_f")).alias(name) for name, fit in fits.items()),
-        )
+        .agg(F.count("*").alias("reading_count"), *line)
         .where(F.col("reading_count") >= min_readings)
     )
 

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.analytics.views import has_category
-from millrace.functions.clock import DAY, HOUR, midnight
+from millrace.analytics.weather import last_polls
+from millrace.functions.clock import DAY, HOUR, MINUTE, midnight
 from millrace.maintenance import hourly, merging, publishing
 from millrace.operators.frames import having
 from millrace.plans.defaults import RUN_DATE
 from millrace.plans.inputs import readings_and_polls, working_folder
 from millrace.sources.payloads import key_text, value_text
-from millrace.sources.synthetic import synthetic_readings, synthetic_views
+from millrace.sources.synthetic import synthetic_polls, synthetic_readings, synthetic_views
 from millrace.sources.tables import read_table
 from millrace.sources.topics import FolderTopic
 
 
 def hourly_energy_weather(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Build the table of usage and weather per city and hour, laid out by day."""
+    """Build the table of usage and weather per city and hour, or rebuild one day of it."""
     table = hourly.hourly_table(spark, f"{working_folder(spark, work_dir)}/hourly")
-    hourly.rebuild(table, *readings_and_polls(spark, data_dir))
+    hourly.rebuild(table, *readings_and_polls(spark, data_dir), day)
     return table.read()
 
 
@@ -86,6 +87,16 @@ def synthetic_watch_traffic(
     return _as_text(topic.read(spark))
 
 
+def synthetic_weather_traffic(
+    spark: SparkSession, data_dir: str, *, day: date = RUN_DATE, interval: int = 5 * MINUTE
+) -> DataFrame:
+    """Publish a day of made-up polls of every city, like its last real one, for load tests."""
+    cities = last_polls(read_table(spark, data_dir, "weather_readings"))
+    topic, _ = _new_topic(spark, "weather")
+    publishing.publish_polls(synthetic_polls(cities, _ticks(day, interval)), topic)
+    return _as_text(topic.read(spark))
+
+
 def _new_topic(spark: SparkSession, feed: str) -> tuple[FolderTopic, str]:
     """An empty topic, and a folder for the rows that it cannot carry."""
     root = working_folder(spark, None)

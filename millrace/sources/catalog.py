@@ -8,12 +8,14 @@ from millrace.sources import files
 
 def register_json_table(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
     """Create an external table over the folder, unless that very table is there already."""
+    # The catalog would look for a relative path in its warehouse folder.
+    folder = _qualified(spark, folder)
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, path=folder, source="json", schema=schema)
         return
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
     location = details.where("col_name = 'Location'").tail(1)
-    if not location or _qualified(spark, location[0].data_type) != _qualified(spark, folder):
+    if not location or _qualified(spark, location[0].data_type) != folder:
         raise ValueError(f"{table} already exists and is not a table over {folder}")
 
 

@@ -58,7 +58,7 @@ def parse_watch(messages: DataFrame, *keep: str) -> DataFrame:
 def parse_energy(
     messages: DataFrame, *keep: str, only: Sequence[str] = tuple(PARSED_ENERGY.names)
 ) -> DataFrame:
-    """One typed reading per message, or ``only`` some of its columns. Unreadable fields are null."""
+    """One typed reading per message, or ``only`` some columns. An unreadable field is null."""
     fields = _named_fields(ENERGY_PAYLOAD)
     typed = {
         "meter_key": key_text(),

@@ -1,4 +1,4 @@
-"""Made-up traffic for known meters and viewers, to load-test the consumers.
+"""Made-up traffic for known meters, viewers and cities, to load-test the consumers.
 
 The rows have the landed tables' columns, ready for ``maintenance.publishing``. Every value is a
 hash of the sender, the time and the seed, so a rerun makes the same traffic.
@@ -49,6 +49,21 @@ def synthetic_views(
     )
 
 
+def synthetic_polls(
+    cities: DataFrame, times: range, max_swing_f: float = 5.0, seed: int = 0
+) -> DataFrame:
+    """Each city's given poll again at each of the times, its temperature moved up or down."""
+    temp_f = F.round(F.col("temp_f") + (2 * uniform_draw(0) - 1) * max_swing_f, 1)
+    changed = {
+        "localtime_epoch": F.col("time"),
+        "local_time": F.lit(None).cast("string"),
+        "temp_f": temp_f,
+        "temp_c": F.round((temp_f - 32) / 1.8, 1),
+    }
+    polls = _at_each_time(cities, "city_key", times, seed)
+    return polls.withColumns(changed).select(*cities.columns)
+
+
 def _at_each_time(senders: DataFrame, key: str, times: range, seed: int) -> DataFrame:
     """Repeat each sender for every time, in chunks so that few senders still fill many tasks."""
     if not times or times.step < 0:

@@ -67,14 +67,15 @@ class Broker:
 class BrokerTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    ``start`` applies to a new consumer only; saved progress overrides it. ``max_lag`` is how many
-    seconds one partition may trail another, and lets stateful jobs forget what is older.
+    ``start`` applies to a new consumer only; saved progress overrides it. ``batch_size`` counts
+    messages. ``max_lag`` is how many seconds one partition may trail another, and lets stateful
+    jobs forget what is older.
     """
 
     broker: Broker
     name: str
     start: str = "latest"
-    messages_per_batch: int | None = None
+    batch_size: int | None = None
     max_lag: int | None = DAY
 
     def __post_init__(self) -> None:
@@ -88,8 +89,8 @@ class BrokerTopic:
             "failOnDataLoss": "false",
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
+        if self.batch_size:
+            options["maxOffsetsPerTrigger"] = str(self.batch_size)
         return self.broker.options() | options
 
     def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
@@ -106,13 +107,13 @@ class BrokerTopic:
 class FolderTopic:
     """A Parquet file or folder of messages, for replays and back-fills.
 
-    Files may hold any stretch of time in any order, so by default no ``max_lag`` is promised and
-    stateful jobs forget nothing.
+    ``batch_size`` counts files. They may hold any stretch of time in any order, so by default no
+    ``max_lag`` is promised and stateful jobs forget nothing.
     """
 
     path: str
     start: str = "earliest"
-    files_per_batch: int | None = None
+    batch_size: int | None = None
     max_lag: int | None = None
 
     def __post_init__(self) -> None:
@@ -121,8 +122,8 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages as a stream. The first start position is saved in ``progress``."""
         reader = spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.batch_size:
+            reader = reader.option("maxFilesPerTrigger", self.batch_size)
         messages = reader.parquet(self._source_path(spark))
         skipped = self._skipped_until(spark, progress)
         if skipped != _NOTHING:

@@ -10,6 +10,7 @@ from millrace.sources.topics import FolderTopic
 from millrace.streaming import scoring
 from millrace.streaming.activity import read_sessions
 from millrace.streaming.live_join import read_pairs
+from tests.building import message, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -90,10 +91,19 @@ def test_scoring_with_a_line_trained_before(spark, odd_dir, folders, tmp_path, c
 def test_an_archive_is_compacted(spark, tmp_path):
     source, target = tmp_path / "old.json", str(tmp_path / "compacted")
     source.write_text('{"key": "7", "time": 5}')
-    run("archive compact", source=source, target=target)
+    run("compact archive", source=source, target=target)
     assert_same_rows(compacted_table(spark, target).read(), [("7", 5, None, None, None)])
 
 
+def test_topic_options_reach_the_topic(spark, folders, tmp_path):
+    for offset in range(2):
+        write_tables(tmp_path, watch_messages=[message("k", "v", offset)])
+    topic = tmp_path / "watch_messages.parquet"
+    run("record watch", topic=topic, start="latest", batch_size=1, **folders)
+    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 2
+    assert FolderTopic(folders["folder"]).read(spark).isEmpty()
+
+
 def test_console_metrics_are_printed(odd_dir, folders, capsys):
     run("stream console-metrics", topic=f"{odd_dir}/watch_messages.parquet", **folders)
     assert "total_viewed" in capsys.readouterr().out

@@ -15,15 +15,15 @@ PAIRS = ROWS * ROWS // 2
 @pytest.fixture
 def crowded(spark):
     """Two seconds, at 40 and at 60 degrees, with usage within 0.01 of a hundredth of that."""
-    rows = spark.range(ROWS).selectExpr("id AS row_id", "id % 2 AS time", "40D + time * 20 AS temp_f")
+    rows = spark.range(ROWS).selectExpr("id AS row_id", "id % 2 AS t", "40D + t * 20 AS temp_f")
     readings = rows.selectExpr(
         "row_id",
         "string(row_id) AS meter_key",
-        "time AS read_time",
+        "t AS read_time",
         "temp_f / 100 + (row_id DIV 2 % 5 - 2) / 200 AS usage_kwh",
         "'town' AS meter_location",
     )
-    polls = rows.withColumnRenamed("time", "localtime_epoch").withColumns(
+    polls = rows.withColumnRenamed("t", "localtime_epoch").withColumns(
         {"row_id": F.col("row_id") + ROWS, "city_key": F.lit("town"), "city_name": F.lit("town")}
     )
     return readings, polls

@@ -66,7 +66,7 @@ def test_a_weather_reply_is_read_up_to_its_first_bare_literal(spark):
 
 @pytest.mark.parametrize(
     "parse, column, costly",
-    [(payloads.parse_energy, "read_time", "split("), (payloads.parse_polls, "temp_f", "from_json(")],
+    [(payloads.parse_energy, "read_time", "split("), (payloads.parse_polls, "temp_f", "from_json")],
 )
 def test_a_filter_does_not_parse_again(spark, odd_dir, parse, column, costly):
     rows = parse(read_table(spark, odd_dir, "energy_messages")).where(f"{column} > 0")
@@ -136,3 +136,16 @@ def test_synthetic_traffic_is_valid_and_repeatable(spark, odd_dir):
     assert categories == {name for (name,) in duck(odd_dir).sql(most_viewed).fetchall()[:2]}
     assert watch_times == {str(seconds) for seconds in range(30)}
     assert likes == {"0", "1"}
+
+
+def test_synthetic_polls_are_usable_and_near_the_last_real_one(spark, odd_dir):
+    last = duck(odd_dir).sql("""
+        SELECT city_key, max((localtime_epoch, temp_f))[2] FROM weather_readings
+        WHERE city_key IS NOT NULL AND localtime_epoch IS NOT NULL AND temp_f IS NOT NULL
+        GROUP BY city_key
+    """)
+    last_temp_f = dict(last.fetchall())
+    polls = payloads.usable_polls(upkeep.synthetic_weather_traffic(spark, odd_dir)).collect()
+    assert len({(poll.city_key, poll.localtime_epoch) for poll in polls}) == 288 * len(last_temp_f)
+    swings = [poll.temp_f - last_temp_f[poll.city_key] for poll in polls]
+    assert (min(swings), max(swings)) == pytest.approx((-5, 5), abs=0.1)

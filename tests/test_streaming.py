@@ -55,7 +55,7 @@ def test_complete_sorted_metrics_are_offered_after_every_batch(spark, tmp_path):
     for key, value in [("9", "0,b,2,1"), ("10", "0,a,x,0"), ("9", "0,b,4,01")]:
         write_tables(tmp_path, watch_messages=[message(key, value)])
         time.sleep(0.01)
-    topic = FolderTopic(str(tmp_path / "watch_messages.parquet"), files_per_batch=1)
+    topic = FolderTopic(str(tmp_path / "watch_messages.parquet"), batch_size=1)
     folders, offered = (str(tmp_path / "metrics"), str(tmp_path / "progress")), []
     wait_for(start_metrics(spark, topic, *folders, on_batch=lambda m: offered.append(m.collect())))
     assert offered == [
@@ -175,7 +175,8 @@ def test_the_live_join_forgets_old_rows_but_ignores_fast_clocks(spark, tmp_path)
             weather_messages=[message("city", reply(t, 50), sent, sent) for t, sent in polls],
         )
         wait_for(start_live_join(spark, energy, weather, "city", folder, progress))
-    assert_same_rows(read_pairs(spark, folder).select("read_time"), zip([T0, T0 + 9] + [future] * 2))
+    paired_times = read_pairs(spark, folder).select("read_time")
+    assert_same_rows(paired_times, zip([T0, T0 + 9, future, future]))
     state = spark.read.format("statestore").option("joinSide", "left").load(progress)
     assert_same_rows(state.select("value.read_time"), zip([later, future, future]))
 

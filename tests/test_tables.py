@@ -1,5 +1,6 @@
 """Versioned tables, catalog tables and scratch folders."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -117,6 +118,13 @@ def test_an_external_table_is_refreshed_dropped_and_made_again(spark, tmp_path):
     assert spark.table("landed").count() == 2
 
 
+def test_an_external_table_over_a_relative_path(spark, tmp_path):
+    (tmp_path / "first.json").write_text('{"n": 1}\n')
+    for _ in range(2):
+        catalog.register_json_table(spark, "nearby", os.path.relpath(tmp_path), struct(n=LONG))
+    assert_same_rows(spark.table("nearby"), [(1,)])
+
+
 def test_a_managed_table_is_not_dropped(spark):
     spark.range(1).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="not an external table"):

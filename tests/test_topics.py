@@ -46,7 +46,7 @@ def test_missing_credentials_are_named(spark, configure):
 
 def test_start_position_and_batch_size():
     broker = Broker("broker.example:9092", "reader", "none")
-    options = BrokerTopic(broker, "t", "earliest", messages_per_batch=500).read_options()
+    options = BrokerTopic(broker, "t", "earliest", batch_size=500).read_options()
     assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "500")
     with pytest.raises(ValueError, match="start must be"):
         BrokerTopic(broker, "t", "middle")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import member_kinds
+from millrace.functions.json_text import member_kinds, shape
 from millrace.operators.frames import having, union_all
 
 KPH_PER_MPH = 1.609344
@@ -29,15 +29,22 @@ def row_counts(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def json_schema_profile(lines: DataFrame) -> DataFrame:
-    """Which top-level fields the JSON lines hold, with which kinds of value, and where first."""
-    # Counted per file first: a minimum of text would make Spark sort every field of every line.
-    return (
-        lines.select("file_name", F.inline(member_kinds(F.col("line_text"))))
-        .groupBy("field_name", "value_kind", "file_name")
-        .count()
-        .groupBy("field_name", "value_kind")
-        .agg(F.sum("count").alias("line_count"), F.min("file_name").alias("first_file"))
-    )
+    """Which top-level fields the JSON lines hold, with which kinds of value, and where first.
+
+    Most lines differ only in their values, so each ``shape`` is counted and parsed once.
+    """
+
+    def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.sum("line_count").alias("line_count"), F.min("first_file").alias("first_file")
+        )
+
+    # Counted per file first: a minimum of text would make Spark sort every line.
+    in_files = lines.groupBy(
+        shape(F.col("line_text")).alias("shape"), F.col("file_name").alias("first_file")
+    ).agg(F.count("*").alias("line_count"))
+    fields = add_up(in_files, "shape").select("*", F.inline(member_kinds(F.col("shape"))))
+    return add_up(fields, "field_name", "value_kind")
 
 
 def weather_audit(polls: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ _MEMBERS = T.MapType(TEXT, TEXT)
 _STRING_REST = r"""(?:(?<=")(?:[^"\\]++|\\.)*+"|(?<=')(?:[^'\\]++|\\.)*+')"""
 _STRING_TAG = "s"
 
+# A value string without escapes, any other string, or a run of digits; the groups are what is kept.
+_SHAPE_TOKEN = rf"""(")[^"\\\x00-\x1f]*+(")(?!\s*+:)|(["']{_STRING_REST})|([1-9])[0-9]*+"""
+
 _UP_TO_BARE_LITERAL = rf"""\G((?:["']{_STRING_REST}|[^"'NTF]++)*+)(?:None|True|False)"""
 _LITERAL_MARK = "__bare_literal__"
 
@@ -62,6 +65,11 @@ def member_kinds(text: Column) -> Column:
     return _bind(_parse_exactly(_tag_strings(text), _MEMBERS), describe)
 
 
+def shape(text: Column) -> Column:
+    """The text with its values cut short, but its names, kinds of value and any faults intact."""
+    return F.regexp_replace(text, _SHAPE_TOKEN, "$1$2$3$4")
+
+
 def mark_bare_literals(text: Column) -> Column:
     """Replace each ``None``, ``True`` and ``False`` outside quotes by a marker that is JSON."""
     suspect = text.contains("None") | text.contains("True") | text.contains("False")

@@ -1,12 +1,13 @@
 """Reading numbers, times and JSON from text."""
 
 from datetime import UTC, date, datetime
+from random import Random
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
-from millrace.functions.json_text import member_kinds, parse_object
+from millrace.functions.json_text import member_kinds, parse_object, shape
 from millrace.functions.numbers import floor_to, to_decimal, to_integer
 from millrace.schemas import DOUBLE, INT, TEXT, struct
 from tests.building import T0, frame
@@ -112,3 +113,21 @@ def test_member_kinds(spark):
         ("s", "integer"),
     ]
     assert not any(kinds.values())
+
+
+def test_lines_that_differ_in_their_values_share_a_shape(spark):
+    lines = ['{"n1": 1667, "s": "a:1", "d": 0.25}', '{"n1": 10, "s": "", "d": 0.2}']
+    assert set(evaluate(spark, shape, lines).values()) == {'{"n1": 1, "s": "", "d": 0.2}'}
+
+
+def test_a_shape_has_the_members_of_its_text_however_damaged(spark):
+    # The damage is made up for the test.
+    whole = r"""{"a12" : 105, 'b':"x'9", "c":[0.050, "y"], "d":'"34', "\u0031":-20e10, "e":"\""}"""
+    rng, texts = Random(7), [whole]
+    for _ in range(3000):
+        text, place = rng.choice([whole, texts[-1]]), rng.randrange(len(whole))
+        insert = rng.choice([*"\"'\\:,.01e\t}", ""])
+        texts.append(text[:place] + insert + text[place + rng.randrange(3) :])
+    kinds = evaluate(spark, member_kinds, texts)
+    assert 200 < sum(map(bool, kinds.values())) < len(kinds) - 200
+    assert evaluate(spark, lambda text: member_kinds(shape(text)), texts) == kinds

@@ -2,10 +2,12 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.functions.clock import DAY, HOUR
+from millrace.plans.defaults import USAGE_CITY
 from millrace.plans.inputs import FEEDS, stored_topic
 from millrace.plans.listing import PLANS
 from millrace.plans.statements import statement
@@ -200,6 +202,26 @@ def test_the_live_join_waits_for_the_topic_that_is_behind(spark, tmp_path, ahead
     assert_same_rows(read_pairs(spark, folder).select("read_time"), [(T0 + 9,)])
 
 
+def test_a_replay_in_order_of_arrival_keeps_little_state(spark, sample_dir, tmp_path):
+    def in_order_of_arrival(feed):
+        name = f"{feed}_messages"
+        messages = pq.read_table(f"{sample_dir}/{name}.parquet").sort_by("msg_timestamp")
+        for part in messages.combine_chunks().to_batches(len(messages) // 4):
+            write_tables(tmp_path, **{name: part.to_pylist()})
+            time.sleep(0.01)
+        return FolderTopic(str(tmp_path / f"{name}.parquet"), batch_size=1, max_lag=0)
+
+    energy, weather = map(in_order_of_arrival, ("energy", "weather"))
+    kept, aside, pairs, progress = (str(tmp_path / name) for name in "abcd")
+    distinct = cleaning.run_deduplication(spark, energy, kept, aside, progress)
+    assert_matches_sql(distinct, statement("stream_energy_dedup"), sample_dir)
+    assert spark.read.format("statestore").load(f"{progress}/kept").count() < distinct.count() / 10
+
+    wait_for(start_live_join(spark, energy, weather, USAGE_CITY, pairs, f"{progress}/join"))
+    found = read_pairs(spark, pairs)
+    assert_matches_sql(found, statement("stream_energy_weather_join"), sample_dir)
+
+
 def test_alert_limits_stay_as_they_were_at_the_first_start(spark, tmp_path):
     topic = stored_topic(str(tmp_path), "energy")
     folder, progress = str(tmp_path / "alerts"), str(tmp_path / "progress")

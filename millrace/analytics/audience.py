@@ -105,19 +105,18 @@ class Tastes:
         """The number of ``fans`` of each ``category``."""
         return self.categories.groupBy("category").agg(F.sum("fans").alias("fans"))
 
-    def shared_fans(self, at_least: int = 1) -> DataFrame:
-        """Each ``category_a`` and later ``category_b`` with that many ``shared_fans`` or more."""
-        counts = self.fan_counts().where(F.col("fans") >= at_least)
-        members = materialize(
-            lookup_join(self.categories, counts.withColumnRenamed("fans", "total"), ["category"])
-        )
-        first = members.selectExpr("taste", "category AS category_a", "total AS fans_a", "fans")
-        second = members.selectExpr("taste", "category AS category_b", "total AS fans_b")
+    def shared_fans(self) -> DataFrame:
+        """Each ``category_a`` and later ``category_b`` with ``shared_fans``, and their own fans."""
+        first = self.categories.selectExpr("taste", "category AS category_a", "fans")
+        second = self.categories.selectExpr("taste", "category AS category_b")
+        counts = self.fan_counts()
         return (
             balanced_join(first, second, ["taste"], condition=F.expr("category_a < category_b"))
-            .groupBy("category_a", "category_b", "fans_a", "fans_b")
+            .groupBy("category_a", "category_b")
             .agg(F.sum("fans").alias("shared_fans"))
-            .where(F.col("shared_fans") >= at_least)
+            .join(counts.toDF("category_a", "fans_a"), "category_a")
+            .join(counts.toDF("category_b", "fans_b"), "category_b")
+            .select("category_a", "category_b", "fans_a", "fans_b", "shared_fans")
         )
 
 

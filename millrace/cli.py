@@ -20,15 +20,21 @@ from millrace.session import build_session
 from millrace.sources.json_folder import scan_readings
 from millrace.sources.topics import START_POSITIONS, FolderTopic, Topic, configured_topic
 from millrace.sources.versioned import VersionedTable
-from millrace.streaming import activity, cleaning, consumers, scoring, viewer_metrics
-from millrace.streaming.current_weather import start_current_weather
-from millrace.streaming.enrichment import start_enrichment
+from millrace.streaming import (
+    activity,
+    cleaning,
+    consumers,
+    current_weather,
+    enrichment,
+    live_join,
+    recording,
+    scoring,
+    trending,
+    usage_windows,
+    viewer_metrics,
+)
 from millrace.streaming.landing import run_landing
-from millrace.streaming.live_join import start_live_join
-from millrace.streaming.recording import start_recording
 from millrace.streaming.runtime import wait_for
-from millrace.streaming.trending import start_trending
-from millrace.streaming.usage_windows import start_usage_windows
 
 
 class Job(NamedTuple):
@@ -41,22 +47,39 @@ class Job(NamedTuple):
 COMMANDS = {
     "run": {name: Job(plan) for name, plan in PLANS.items()},
     "land": {feed: Job(run_landing, feed) for feed in FEEDS},
-    "record": {feed: Job(start_recording, feed) for feed in FEEDS},
+    "record": {feed: Job(recording.start_recording, feed) for feed in FEEDS},
     "stream": {
         "metrics": Job(viewer_metrics.start_metrics, "watch"),
         "console-metrics": Job(viewer_metrics.start_console_metrics, "watch"),
         "lifetime-metrics": Job(viewer_metrics.start_lifetime_metrics, "watch"),
-        "trending": Job(start_trending, "watch"),
+        "trending": Job(trending.start_trending, "watch"),
         "sessions": Job(activity.start_sessions, "watch"),
         "validation": Job(cleaning.start_validation, "energy"),
         "deduplication": Job(cleaning.run_deduplication, "energy"),
-        "usage-windows": Job(start_usage_windows, "energy"),
+        "usage-windows": Job(usage_windows.start_usage_windows, "energy"),
         "outages": Job(activity.start_outage_watch, "energy"),
         "alerts": Job(scoring.start_alerts, "energy"),
-        "current-weather": Job(start_current_weather, "weather"),
+        "current-weather": Job(current_weather.start_current_weather, "weather"),
         "scoring": Job(scoring.start_usage_scoring, "weather"),
-        "join": Job(start_live_join),
-        "enrichment": Job(start_enrichment),
+        "join": Job(live_join.start_live_join),
+        "enrichment": Job(enrichment.start_enrichment),
+    },
+    "show": {
+        "metrics": Job(viewer_metrics.read_metrics),
+        "lifetime-metrics": Job(viewer_metrics.read_lifetime_metrics),
+        "trending": Job(trending.read_trending),
+        "sessions": Job(activity.read_sessions),
+        "accepted": Job(cleaning.read_accepted),
+        "quarantine": Job(cleaning.read_quarantine),
+        "deduplication": Job(cleaning.distinct_readings_table),
+        "usage-windows": Job(usage_windows.windows_table),
+        "outages": Job(activity.read_outages),
+        "alerts": Job(scoring.alerts_table),
+        "current-weather": Job(current_weather.read_current_weather),
+        "scoring": Job(scoring.read_predictions),
+        "join": Job(live_join.read_pairs),
+        "enrichment": Job(enrichment.enriched_table),
+        "runs": Job(recording.read_runs),
     },
     "consume": {
         "watch": Job(consumers.run_watch_consumer, "watch"),
@@ -86,6 +109,7 @@ _COMMAND_HELP = {
     "land": "land a topic as JSON lines with a table over them",
     "record": "keep a topic's raw messages for replays",
     "stream": "keep a live result up to date",
+    "show": "print or export what a stream has stored so far",
     "consume": "run a whole consumer and report on what it landed",
     "train": "fit the line of usage on temperature",
     "archive": "read an archived landing folder of meter readings",
@@ -137,7 +161,7 @@ def _finish(args: argparse.Namespace, result: object) -> None:
         case StreamingQuery():
             wait_for(result)
         case VersionedTable():
-            result.read().show(truncate=40)
+            _finish(args, result.read())
         case DataFrame() if args.output:
             result.write.parquet(args.output)
         case DataFrame():
@@ -181,6 +205,6 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument("--start", choices=START_POSITIONS, help="where a new consumer begins")
         parser.add_argument("--batch-size", type=int, help="most messages, or files, in one batch")
         parser.add_argument("--max-lag", type=int, help="seconds a partition may trail another")
-    if inspect.signature(job.function).return_annotation is DataFrame:
+    if inspect.signature(job.function).return_annotation in (DataFrame, VersionedTable):
         parser.add_argument("--output", help="new folder for the result (default: print it)")
         parser.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")

@@ -4,12 +4,14 @@ Each view is counted once, in its quarter of an hour. The four overlapping hours
 put together from these counts on reading.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.analytics.views import has_category, is_like, timed_views
-from millrace.functions.clock import HOUR
+from millrace.functions.clock import HOUR, on_day
 from millrace.functions.numbers import floor_to
 from millrace.operators.ordering import top_per_group
 from millrace.sources.payloads import parse_watch
@@ -35,11 +37,15 @@ def start_trending(
     return accumulate_into(counts, _table(spark, folder), progress, every)
 
 
-def read_trending(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
-    """The top categories of each hour, by views."""
-    quarters = _table(spark, folder).read()
+def read_trending(
+    spark: SparkSession, folder: str, count: int = 3, day: date | None = None
+) -> DataFrame:
+    """The most viewed categories of each hour that starts on the day, or on any day."""
+    quarters = _table(spark, folder).read([day, day + timedelta(days=1)] if day else None)
     hour_starts = F.sequence(F.col("start") - (HOUR - _QUARTER), "start", F.lit(_QUARTER))
     hours = _add_up(quarters.withColumn("start", F.explode(hour_starts)))
+    if day:
+        hours = hours.where(on_day("start", day))
     top = top_per_group(hours, ["start"], [F.desc("view_count"), "category"], count, "trend_rank")
     return top.selectExpr("start AS window_start", "trend_rank", "category", "view_count", "likes")
 

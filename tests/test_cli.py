@@ -3,6 +3,7 @@
 import pytest
 
 from millrace import cli
+from millrace.functions.clock import DAY
 from millrace.maintenance.compaction import compacted_table
 from millrace.plans.defaults import USAGE_CITY
 from millrace.plans.statements import statement
@@ -10,7 +11,7 @@ from millrace.sources.topics import FolderTopic
 from millrace.streaming import scoring
 from millrace.streaming.activity import read_sessions
 from millrace.streaming.live_join import read_pairs
-from tests.building import message, write_tables
+from tests.building import T0, message, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -63,6 +64,15 @@ def test_stream_keeps_a_live_result(spark, odd_dir, folders):
     assert_matches_sql(sessions, statement("stream_viewer_sessions"), odd_dir)
 
 
+def test_one_day_of_a_live_result_is_exported(spark, odd_dir, folders, tmp_path):
+    output = str(tmp_path / "sunday")
+    run("stream trending", topic=f"{odd_dir}/watch_messages.parquet", **folders)
+    run("show trending", folder=folders["folder"], day="2022-11-06", output=output)
+    all_days = statement("stream_trending_categories")
+    sunday = f"FROM ({all_days}) WHERE window_start BETWEEN {T0} AND {T0 + DAY - 1}"
+    assert_matches_sql(spark.read.parquet(output), sunday, odd_dir)
+
+
 def test_a_stream_of_two_topics(spark, odd_dir, folders):
     topics = {feed: f"{odd_dir}/{feed}_messages.parquet" for feed in ("energy", "weather")}
     run("stream join", city_key=USAGE_CITY, **topics, **folders)

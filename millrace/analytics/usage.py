@@ -101,15 +101,21 @@ def quantiles(readings: DataFrame, accuracy: int = 5000) -> DataFrame:
 
 def downsample(readings: DataFrame, bucket_seconds: int = 900) -> DataFrame:
     """The first, last, least and greatest usage per bucket: all that a line chart can show."""
-    in_order = F.struct("read_time", "usage_kwh")
-    return (
+    # Reduced to seconds first: ordering by time and usage together would make Spark sort each row.
+    seconds = (
         having(readings, "meter_location", "read_time", "usage_kwh")
-        .groupBy("meter_location", floor_to("read_time", bucket_seconds).alias("bucket_start"))
+        .groupBy("meter_location", "read_time")
         .agg(
-            F.count("*").alias("reading_count"),
-            F.min(in_order)["usage_kwh"].alias("first_usage"),
-            F.max(in_order)["usage_kwh"].alias("last_usage"),
-            F.min("usage_kwh").alias("min_usage"),
-            F.max("usage_kwh").alias("max_usage"),
+            F.count("*").alias("readings"),
+            F.min("usage_kwh").alias("least"),
+            F.max("usage_kwh").alias("greatest"),
         )
     )
+    bucket = floor_to("read_time", bucket_seconds).alias("bucket_start")
+    return seconds.groupBy("meter_location", bucket).agg(
+        F.sum("readings").alias("reading_count"),
+        F.min_by("least", "read_time").alias("first_usage"),
+        F.max_by("greatest", "read_time").alias("last_usage"),
+        F.min("least").alias("min_usage"),
+        F.max("greatest").alias("max_usage"),
+    )

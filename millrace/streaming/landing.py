@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.sources import files
 from millrace.sources.catalog import refreshed_table, register_json_table
 from millrace.sources.payloads import PARSERS
 from millrace.sources.topics import Topic
@@ -30,6 +31,7 @@ class Landing:
     def start(self, spark: SparkSession, topic: Topic, every: str | None = None) -> StreamingQuery:
         """Register the table and start appending one parsed row per message."""
         rows = PARSERS[self.feed](topic.subscribe(spark, self.progress))
+        files.make_folder(spark, self.folder)
         register_json_table(spark, self.table, self.folder, rows.schema)
         return append_to_folder(rows, self.folder, self.progress, every, file_format="json")
 

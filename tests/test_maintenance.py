@@ -7,6 +7,7 @@ import pytest
 from millrace.analytics.archive import cleaned_usage, meter_of_record
 from millrace.functions.clock import DAY
 from millrace.maintenance import compaction, hourly, merging, quarantine
+from millrace.maintenance.external_table import ExternalReadings
 from millrace.models.meter_features import build_meter_features
 from millrace.sources.json_folder import quarantine_table, read_lines, scan_readings
 from tests.building import T0, frame, message, poll, reading, reply, table
@@ -129,6 +130,20 @@ def test_one_day_of_the_hourly_table_is_rebuilt_alone(spark, tmp_path):
     )
 
 
+def test_an_external_table_notes_what_it_showed(spark, tmp_path):
+    readings = ExternalReadings(spark, "looked_after", str(tmp_path))
+    (tmp_path / "first.json").write_text('{"meter_key": "7", "read_time": 5}\n')
+    readings.create()
+    (tmp_path / "second.json").write_text('{"read_time": 9}\n{}\n')
+    readings.refresh()
+    readings.drop()
+    assert not spark.catalog.tableExists("looked_after")
+    readings.create()
+    assert_same_rows(
+        readings.history(), [("created", 1, 1, 5), ("refreshed", 3, 1, 9), ("recreated", 3, 1, 9)]
+    )
+
+
 def test_failed_polls_are_quarantined_with_their_bytes(spark, tmp_path):
     failed = {"{'a': None}": "malformed", "{}": "service_error", reply(T0, "warm"): "incomplete"}
     messages = [message("city", value, n) for n, value in enumerate([*failed, reply(T0, 50)])]

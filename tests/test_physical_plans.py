@@ -3,6 +3,7 @@
 import pytest
 
 from millrace.plans.listing import PLANS
+from millrace.sources.tables import read_table
 from tests.building import physical_plan
 
 
@@ -19,6 +20,7 @@ def whole_plan_text(configure):
         ("meter_usage_histogram", "EqualTo(meter_key,48207316)"),
         ("city_usage_analysis", "EqualTo(city_key,Veltara Korvesh)"),
         ("earliest_energy_readings", "TakeOrderedAndProject(limit=500"),
+        ("earliest_rows_city_join", "LessThanOrEqual(localtime_epoch,"),
         ("top_meters_per_location", "row_number(), 10, Partial"),
         ("usage_scatter_sample", "row_number(), 200, Partial"),
     ],
@@ -36,3 +38,11 @@ def test_large_weather_is_joined_in_slices(spark, sample_dir, as_if_large):
     plan = physical_plan(PLANS["energy_weather_time_join"](spark, sample_dir))
     (join,) = (line for line in plan.splitlines() if "SortMergeJoin" in line)
     assert "_left_slice" in join and "_right_slice" in join
+
+
+def test_only_a_lone_small_file_is_dealt_to_all_cores(spark, sample_dir, odd_dir):
+    lone_file, folder = (
+        physical_plan(read_table(spark, data, "energy_lines", spread=True))
+        for data in (sample_dir, odd_dir)
+    )
+    assert "Exchange" in lone_file and "Exchange" not in folder

@@ -1,10 +1,13 @@
 """Every plan whose result SQL can state returns exactly that result."""
 
+import re
+
 import pytest
 
 from millrace.plans.listing import PLANS
 from millrace.plans.statements import statement, statement_names
-from tests.comparing import assert_matches_sql, duck
+from tests.building import physical_plan
+from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
 JOINING_PLANS = [
     "category_audience_overlap",
@@ -20,12 +23,20 @@ JOINING_PLANS = [
     "usage_by_temperature_band",
     "weather_match_coverage",
 ]
+JOINING_PLANS_WITHOUT_STATEMENT = [
+    "like_prediction",
+    "robust_usage_regression",
+    "usage_regression_predictions",
+    "usage_scatter_sample",
+]
 
 
 @pytest.mark.parametrize("name", statement_names())
 def test_plan_matches_its_statement(spark, data_dir, name):
     assert duck(data_dir).sql(statement(name)).fetchall(), "these tables must give a result"
-    assert_matches_sql(PLANS[name](spark, data_dir), statement(name), data_dir)
+    result = PLANS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, statement(name), data_dir)
 
 
 @pytest.mark.parametrize("name", JOINING_PLANS)
@@ -33,6 +44,13 @@ def test_without_broadcasts(spark, odd_dir, as_if_large, name):
     assert_matches_sql(PLANS[name](spark, odd_dir), statement(name), odd_dir)
 
 
+@pytest.mark.parametrize("name", JOINING_PLANS_WITHOUT_STATEMENT)
+def test_models_and_samples_do_not_depend_on_broadcasts(spark, odd_dir, request, name):
+    expected = PLANS[name](spark, odd_dir).collect()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(PLANS[name](spark, odd_dir), expected)
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = PLANS[name](spark, empty_dir)

@@ -105,6 +105,11 @@ class Tastes:
         """The number of ``fans`` of each ``category``."""
         return self.categories.groupBy("category").agg(F.sum("fans").alias("fans"))
 
+    def without_rare(self, min_fans: int) -> "Tastes":
+        """Leave out the categories with fewer fans, of which a single bot can invent any number."""
+        common = self.fan_counts().where(F.col("fans") >= min_fans).select("category")
+        return Tastes(self.viewers, lookup_join(self.categories, common, ["category"]))
+
     def shared_fans(self) -> DataFrame:
         """Each ``category_a`` and later ``category_b`` with ``shared_fans``, and their own fans."""
         first = self.categories.selectExpr("taste", "category AS category_a", "fans")

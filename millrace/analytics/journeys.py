@@ -12,7 +12,7 @@ from millrace.operators.sequences import with_next
 from millrace.sources.workspace import materialize
 
 # A viewer's views are put in order this many seconds at a time, so a bot fills many tasks.
-_BLOCK_SECONDS = 300
+_BLOCK_SECONDS = 60
 
 
 def transitions(views: DataFrame) -> DataFrame:

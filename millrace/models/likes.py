@@ -19,8 +19,6 @@ from millrace.operators.frames import having
 from millrace.operators.joins import balanced_join
 from millrace.sources.workspace import materialize
 
-_FACTORS = ("whole_seconds", "category", "user_key")
-
 # All longer watch times share one effect, and so do all negative ones.
 _MAX_SECONDS = 60
 
@@ -37,16 +35,17 @@ class LikeModel:
 
     @classmethod
     def fit(cls, views: DataFrame) -> "LikeModel":
-        """Learn from ``labelled_views``."""
+        """Learn from ``labelled_views``, in one pass for the viewers and one for all else."""
+        singles = _with_whole_seconds(views).selectExpr("*", "1 AS views", "label AS likes")
         cells = materialize(
-            _with_whole_seconds(views)
-            .groupBy(*_FACTORS)
-            .agg(F.count("*").alias("views"), F.sum("label").alias("likes"))
+            singles.groupBy("whole_seconds", "category").agg(
+                F.sum("views").alias("views"), F.sum("likes").alias("likes")
+            )
         )
         total, likes = (value or 0 for value in cells.agg(F.sum("views"), F.sum("likes")).first())
         model = cls(math.log((likes + 1) / (total - likes + 1)), {})
-        for factor in _FACTORS:
-            effect = _unexplained(model._score(having(cells, factor)), factor)
+        for factor, rows in (("whole_seconds", cells), ("category", cells), ("user_key", singles)):
+            effect = _unexplained(model._score(having(rows, factor)), factor)
             model = cls(model.base, {**model.effects, factor: materialize(effect)})
         return model
 

@@ -52,7 +52,8 @@ def _lifted(tastes: Tastes, viewer_count: int) -> DataFrame:
     """
     surplus = F.col("shared_fans") - F.col("source_fans") * F.col("share")
     lifts = (
-        tastes.shared_fans()
+        tastes.without_rare(_MIN_SHARED_FANS)
+        .shared_fans()
         .where(F.col("shared_fans") >= _MIN_SHARED_FANS)
         .selectExpr("shared_fans", both_ways)
         .withColumn("share", F.col("fans") / viewer_count)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import midnight
 from millrace.models.likes import score_later_views
+from millrace.models.recommendations import recommend_categories
 from millrace.plans import viewing
 from millrace.plans.defaults import FIRST_TEST_DAY
 from millrace.plans.statements import expand, statement
@@ -99,6 +100,17 @@ def test_recommendations_beat_the_most_liked_categories(spark, sample_dir):
     assert hits(viewing.category_recommendations(spark, sample_dir).collect()) > 1.2 * hits(popular)
 
 
+def test_the_countless_categories_of_a_bot_are_not_paired(spark):
+    invented = spark.range(100_000).selectExpr(
+        "'bot' AS user_key", "'0' AS event_time", "string(id) AS category", "'5'", "'1'"
+    )
+    real = [view(viewer, 0, category) for viewer, category in ("ax", "ay", "bx", "by", "cx")]
+    views = table(spark, "watch_events", real).union(invented)
+    advice = recommend_categories(views, FIRST_TEST_DAY)
+    best = advice.where("recommendation_rank = 1").select("user_key", "category")
+    assert_same_rows(best, [("a", "0"), ("b", "0"), ("c", "y"), ("bot", "x")])
+
+
 def test_the_steady_state_agrees_with_a_matrix_power(spark, data_dir):
     moves = duck(data_dir).sql(statement("shared/moves")).df()
     names = sorted(set(moves.from_category))

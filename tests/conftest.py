@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.retainedExecutions": "200",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated tables at a small scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -78,3 +80,24 @@ def configure(spark):
 def as_if_large(configure):
     """Make joins behave as they do when nothing is small enough to broadcast."""
     configure({BROADCAST_BYTES: 0, PAIRS_PER_TILE: 25, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture
+def executed(spark):
+    """A function that gives the physical plans of all that the test has run, batches included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    before = executions()
+    last = before.last().executionId() if before.nonEmpty() else -1
+
+    def plans():
+        newest_first, found = executions().reverseIterator(), []
+        while newest_first.hasNext() and (run := newest_first.next()).executionId() > last:
+            found.append(run.physicalPlanDescription())
+        return found[::-1]
+
+    return plans

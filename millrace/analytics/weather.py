@@ -14,17 +14,6 @@ def of_city(polls: DataFrame, city_key: str) -> DataFrame:
     return polls.where(F.col("city_key") == city_key)
 
 
-def last_polls(polls: DataFrame) -> DataFrame:
-    """Each city's latest poll with a temperature; on a tie, the greatest in the other columns."""
-    others = polls.drop("city_key", "localtime_epoch").columns
-    return (
-        having(polls, "city_key", "localtime_epoch", "temp_f")
-        .groupBy("city_key")
-        .agg(F.max(F.struct("localtime_epoch", *others)).alias("poll"))
-        .select("city_key", "poll.*")
-    )
-
-
 def city_series(polls: DataFrame, city_key: str) -> DataFrame:
     """One city's temperature and pressure, numbered in time order. ``polls`` needs a ``row_id``."""
     order = ["localtime_epoch", "temp_f", "pressure_in", "local_time", "row_id"]

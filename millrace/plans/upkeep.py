@@ -3,17 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millrace.analytics.views import has_category
-from millrace.analytics.weather import last_polls
-from millrace.functions.clock import DAY, HOUR, MINUTE, midnight
 from millrace.maintenance import hourly, merging, publishing
-from millrace.operators.frames import having
-from millrace.plans.defaults import RUN_DATE
 from millrace.plans.inputs import readings_and_polls, working_folder
 from millrace.sources.payloads import key_text, value_text
-from millrace.sources.synthetic import synthetic_polls, synthetic_readings, synthetic_views
 from millrace.sources.tables import read_table
 from millrace.sources.topics import FolderTopic
 
@@ -58,54 +51,11 @@ def weather_messages_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_text(topic.read(spark))
 
 
-def synthetic_meter_traffic(
-    spark: SparkSession, data_dir: str, *, day: date = RUN_DATE, interval: int = HOUR
-) -> DataFrame:
-    """Publish a day of made-up readings from every listed meter, for load tests."""
-    readings = synthetic_readings(read_table(spark, data_dir, "meters"), _ticks(day, interval))
-    topic, rejects = _new_topic(spark, "energy")
-    publishing.publish_readings(readings, topic, rejects)
-    return _as_text(topic.read(spark))
-
-
-def synthetic_watch_traffic(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    day: date = RUN_DATE,
-    interval: int = HOUR,
-    category_count: int = 8,
-) -> DataFrame:
-    """Publish a day of made-up views of the top categories by every viewer, for load tests."""
-    known = read_table(spark, data_dir, "watch_events").where(has_category())
-    charts = known.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in charts.take(category_count)]
-    viewers = having(known, "user_key").select("user_key").distinct()
-    views = synthetic_views(viewers, categories, _ticks(day, interval))
-    topic, rejects = _new_topic(spark, "watch")
-    publishing.publish_views(views, topic, rejects)
-    return _as_text(topic.read(spark))
-
-
-def synthetic_weather_traffic(
-    spark: SparkSession, data_dir: str, *, day: date = RUN_DATE, interval: int = 5 * MINUTE
-) -> DataFrame:
-    """Publish a day of made-up polls of every city, like its last real one, for load tests."""
-    cities = last_polls(read_table(spark, data_dir, "weather_readings"))
-    topic, _ = _new_topic(spark, "weather")
-    publishing.publish_polls(synthetic_polls(cities, _ticks(day, interval)), topic)
-    return _as_text(topic.read(spark))
-
-
 def _new_topic(spark: SparkSession, feed: str) -> tuple[FolderTopic, str]:
     """An empty topic, and a folder for the rows that it cannot carry."""
     root = working_folder(spark, None)
     return FolderTopic(f"{root}/{feed}"), f"{root}/rejects"
 
 
-def _ticks(day: date, interval: int) -> range:
-    return range(midnight(day), midnight(day) + DAY, interval)
-
-
 def _as_text(messages: DataFrame) -> DataFrame:
     return messages.select(key_text().alias("msg_key"), value_text().alias("msg_value"))

@@ -8,7 +8,6 @@ from millrace.maintenance import publishing
 from millrace.plans import upkeep
 from millrace.schemas import PARSED_ENERGY, WEATHER_READINGS, weather_column
 from millrace.sources import payloads
-from millrace.sources.synthetic import synthetic_readings
 from millrace.sources.tables import read_table
 from millrace.sources.topics import FolderTopic
 from tests.building import message, physical_plan, table
@@ -110,42 +109,3 @@ def test_published_polls_read_back_exactly(spark, data_dir):
         found.append([repr((key, *map(fields.get, WEATHER_READINGS.names[1:])))])
     stored = duck(data_dir).sql("FROM weather_readings").fetchall()
     assert_same_rows(found, [[repr(row)] for row in stored])
-
-
-def test_synthetic_readings_cover_every_meter_and_time(spark):
-    meters = table(spark, "meters", [{"user_id": 1, "meter_location": "A"}, {"user_id": 2}])
-    times = range(100, 100 + 3 * 10_001, 3)
-    rows = synthetic_readings(meters, times).collect()
-    assert sorted((row.user_id, row.read_time) for row in rows) == [
-        (meter, time) for meter in (1, 2) for time in times
-    ]
-    usages = [row.usage_kwh for row in rows]
-    assert 0 <= min(usages) and max(usages) < 0.15
-    assert sum(usages) / len(usages) == pytest.approx(0.075, abs=0.002)
-
-
-def test_synthetic_traffic_is_valid_and_repeatable(spark, odd_dir):
-    readings = upkeep.synthetic_meter_traffic(spark, odd_dir).collect()
-    assert len(readings) == 24 * read_table(spark, odd_dir, "meters").count()
-    assert_same_rows(upkeep.synthetic_meter_traffic(spark, odd_dir), readings)
-
-    views = upkeep.synthetic_watch_traffic(spark, odd_dir, interval=600, category_count=2).collect()
-    _, categories, watch_times, likes = map(set, zip(*(value.split(",") for _, value in views)))
-    assert len(views) == 144 * len({key for key, _ in views})
-    most_viewed = "SELECT category FROM watch_events GROUP BY category ORDER BY count(*) DESC"
-    assert categories == {name for (name,) in duck(odd_dir).sql(most_viewed).fetchall()[:2]}
-    assert watch_times == {str(seconds) for seconds in range(30)}
-    assert likes == {"0", "1"}
-
-
-def test_synthetic_polls_are_usable_and_near_the_last_real_one(spark, odd_dir):
-    last = duck(odd_dir).sql("""
-        SELECT city_key, max((localtime_epoch, temp_f))[2] FROM weather_readings
-        WHERE city_key IS NOT NULL AND localtime_epoch IS NOT NULL AND temp_f IS NOT NULL
-        GROUP BY city_key
-    """)
-    last_temp_f = dict(last.fetchall())
-    polls = payloads.usable_polls(upkeep.synthetic_weather_traffic(spark, odd_dir)).collect()
-    assert len({(poll.city_key, poll.localtime_epoch) for poll in polls}) == 288 * len(last_temp_f)
-    swings = [poll.temp_f - last_temp_f[poll.city_key] for poll in polls]
-    assert (min(swings), max(swings)) == pytest.approx((-5, 5), abs=0.1)

@@ -9,7 +9,7 @@ from millrace.llm.training import sigmoid
 _STEPS = 2000
 _BATCH = 128
 _RATE = 0.003
-_WEIGHT_DECAY = 0.002
+_WEIGHT_DECAY = 0.0005
 _MOMENTUM, _SQUARES_MOMENTUM = 0.9, 0.999
 _TEMPERATURES = np.geomspace(0.25, 8, 101)
 
@@ -37,11 +37,18 @@ class Network:
 
 
 def fit_network(
-    inputs: np.ndarray, labels: np.ndarray, hidden_units: int, calibration_share: float
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    hidden_units: int,
+    calibration_share: float,
+    spreads: np.ndarray | float = 1.0,
 ) -> Network:
-    """Train on shuffled rows, keeping the first ``calibration_share`` back for the temperature."""
+    """Train on shuffled rows, keeping the first ``calibration_share`` back for the temperature.
+
+    Inputs are scaled to the standard deviations ``spreads``; a small one makes an input count less.
+    """
     held = int(len(labels) * calibration_share)
-    network = _train(inputs[held:], labels[held:], hidden_units)
+    network = _train(inputs[held:], labels[held:], hidden_units, spreads)
     temperature = best_temperature(network.logits(inputs[:held]), labels[:held])
     return replace(network, temperature=temperature)
 
@@ -60,7 +67,9 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[losses.argmin()])
 
 
-def _train(inputs: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network:
+def _train(
+    inputs: np.ndarray, labels: np.ndarray, hidden_units: int, spreads: np.ndarray | float
+) -> Network:
     """Minimise the log loss with Adam. Without rows the output stays at zero."""
     random = np.random.default_rng(0)
     width = inputs.shape[1]
@@ -72,7 +81,7 @@ def _train(inputs: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network
     ]
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), *parameters)
-    centre, scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
+    centre, scale = inputs.mean(axis=0), (inputs.std(axis=0) + 1e-3) / spreads
     standard = (inputs - centre) / scale
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, _STEPS + 1):

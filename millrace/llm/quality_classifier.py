@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts, text_slices
 from millrace.llm.network import Network, fit_network
-from millrace.llm.random_indexing import Space, learn_spaces, pool
+from millrace.llm.random_indexing import Space, learn_spaces, pool, pooled_spreads
 from millrace.llm.training import Examples
 
 MIN_QUALITY = 0.3
@@ -34,7 +34,8 @@ def fit_quality(
     spaces = learn_spaces(examples.texts, dimensions, max_terms)
     slices = list(text_slices(examples.texts)) or [examples.texts]
     inputs = np.concatenate([pool(texts, spaces) for texts in slices])
-    network = fit_network(inputs, examples.labels, hidden_units, calibration_share)
+    spreads = pooled_spreads(dimensions)
+    network = fit_network(inputs, examples.labels, hidden_units, calibration_share, spreads)
     return QualityModel(spaces, network)
 
 

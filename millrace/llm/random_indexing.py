@@ -39,23 +39,39 @@ def learn_spaces(texts: pa.Array, dimensions: int, max_terms: int) -> list[Space
 
 
 def pool(texts: pa.Array, spaces: Sequence[Space]) -> np.ndarray:
-    """A row per text: in each space its mean word vector and that vector's length, then its size.
-
-    Different words point in different directions, so a long mean vector betrays repetition.
-    """
+    """A row per text: its word vectors pooled in each space, and the logarithm of its size."""
     words = split_words(texts)
     columns = []
     for view, space in zip(_VIEWS, spaces, strict=True):
         rows = _rows(space.terms, view(words.vocabulary))[words.codes]
-        means = np.zeros((len(texts), space.vectors.shape[1]))
-        for mean, own in zip(means, words.by_text(rows)):
-            for first in range(0, len(own), _POOLING_STEP):
-                mean += space.vectors.take(own[first : first + _POOLING_STEP], axis=0).sum(axis=0)
-        means /= np.maximum(words.counts, 1)[:, None]
-        columns += [means, np.linalg.norm(means, axis=1)]
+        columns += _pooled(space.vectors, words.by_text(rows), words.counts)
     return np.column_stack([*columns, np.log1p(words.counts)])
 
 
+def pooled_spreads(dimensions: int) -> np.ndarray:
+    """Spreads for the columns of ``pool`` that keep the mean vectors from drowning the rest.
+
+    Spellings mostly tell the topic and shapes the style, so the shapes' mean counts more.
+    """
+    spellings, shapes = ([weight / dimensions**0.5] * dimensions for weight in (0.5, 2))
+    return np.array([*spellings, 1, 1, *shapes, 1, 1, 1])
+
+
+def _pooled(vectors: np.ndarray, rows: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+    """Each text's mean vector, and the mean cosines of neighbouring words and of any two words.
+
+    Different words point in different directions, so high cosines betray repetition.
+    """
+    sums, neighbours = np.zeros((len(counts), vectors.shape[1])), np.zeros(len(counts))
+    for text, count in enumerate(counts):
+        for first in range(0, count, _POOLING_STEP):
+            own = vectors.take(rows[text][first : first + _POOLING_STEP + 1], axis=0)
+            sums[text] += own[:_POOLING_STEP].sum(axis=0)
+            neighbours[text] += np.einsum("ij,ij", own[:-1], own[1:])
+    any_two = ((sums**2).sum(axis=1) - counts) / np.maximum(counts * (counts - 1.0), 1)
+    return [sums / np.maximum(counts, 1)[:, None], neighbours / np.maximum(counts - 1, 1), any_two]
+
+
 def _spellings(vocabulary: pa.Array) -> np.ndarray:
     return hash_strings(pc.utf8_lower(pc.utf8_rtrim(vocabulary, ".,;:")))
 
@@ -103,7 +119,10 @@ def _learn_space(
             np.add.at(context, right * dimensions + axis[left], sign)
             # Rotating the vectors of right neighbours tells the two sides apart.
             np.add.at(context, left * dimensions + (axis[right] + 1) % dimensions, sign)
-    vectors = _unit(index) + _unit(context.reshape(size, dimensions))
+    context = context.reshape(size, dimensions)
+    # The commonest words are next to everything, so their direction says nothing.
+    common = _unit(context.sum(axis=0, keepdims=True))
+    vectors = _unit(_unit(index) + _unit(context - context @ common.T * common))
     return Space(terms, vectors.astype(np.float32))
 
 

@@ -19,11 +19,13 @@ from millrace.llm.batches import map_texts, run_starts, text_slices
 from millrace.llm.training import Examples, sigmoid
 from millrace.llm.words import gram_hashes, hash_strings, split_words
 
-# Words, bigrams, and pairs that skip one or two words. Each kind has its own hash range.
+# Words, bigrams and pairs that skip one or two words; and words cut to stems, so that the forms of
+# an insult learn from each other. Each kind has its own hash range.
 _GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
+_STEM_LENGTHS = (4, 6)
 _KIND_BITS = 20
-_FEATURE_BITS = _KIND_BITS + 2
-_FEATURES = 2**_FEATURE_BITS
+_FEATURES = (len(_GRAMS) + len(_STEM_LENGTHS)) << _KIND_BITS
+_FEATURE_BITS = _FEATURES.bit_length()
 
 _MIN_EXAMPLES_PER_FEATURE = 3
 _PRIOR_EXAMPLES = 5
@@ -115,14 +117,17 @@ def _present_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, string.punctuation))
     hashes, owners = hash_strings(plain)[words.codes], words.owners
+    kinds = [gram_hashes(hashes, owners, offsets) for offsets in _GRAMS]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(plain, 0, length).dictionary_encode()
+        kinds.append((hash_strings(stems.dictionary)[stems.indices][words.codes], owners))
     found = []
-    for kind, offsets in enumerate(_GRAMS):
-        grams, gram_owners = gram_hashes(hashes, owners, offsets)
+    for kind, (grams, gram_owners) in enumerate(kinds):
         slots = (grams >> np.uint64(64 - _KIND_BITS)).view(np.int64)
         found.append(gram_owners << _FEATURE_BITS | kind << _KIND_BITS | slots)
     pairs = np.sort(np.concatenate(found))
     pairs = pairs[run_starts(pairs)]
-    return (pairs & (_FEATURES - 1)).astype(np.int32), pairs >> _FEATURE_BITS
+    return (pairs & (2**_FEATURE_BITS - 1)).astype(np.int32), pairs >> _FEATURE_BITS
 
 
 def _feature_values(

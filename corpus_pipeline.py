@@ -13,7 +13,7 @@ from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.mixing import mix_documents
 from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.quality_classifier import drop_low_quality
-from millrace.sources.workspace import materialize, new_folder
+from millrace.sources.workspace import new_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = corpus.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, root = corpus.read_corpus_table(spark, sf_dir), new_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{root}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{root}/{name}")
     return docs

@@ -37,7 +37,7 @@ from millrace.sources.workspace import materialize, scratch_scope
 MAGIC = b"MRTOKEN1"
 
 _ENCODE_BYTES = 24 * 2**20
-_READ_TOKENS = 2**21
+_READ_TOKENS = 2**18
 _SAMPLE_TEXT_BYTES = 4096
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _FRAMES = (
@@ -137,8 +137,7 @@ def _train_dictionary(
     """Train on short documents. If they are too few for that, they are the dictionary as such."""
     drawn = texts.sample(min(1.0, documents / max(texts.count(), 1)), seed=0)
     short = drawn.where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES).limit(documents).toArrow()
-    slices = text_slices(short["text"].combine_chunks(), _ENCODE_BYTES)
-    samples = [ids.tobytes() for part in slices for ids in encoder.encode(part)]
+    samples = [ids.tobytes() for ids in encoder.encode(short["text"].combine_chunks())]
     try:
         return zstandard.train_dictionary(size, samples, k=64, d=6, level=level).as_bytes()
     except zstandard.ZstdError:
@@ -170,6 +169,7 @@ def _write_shard(
                 for texts in text_slices(batch["text"], _ENCODE_BYTES)
                 for ids in encoder.encode(texts)
             ]
+            pa.default_memory_pool().release_unused()
             counts, lengths = np.array(sizes, np.int64).T
             yield pa.record_batch(
                 {

@@ -1,5 +1,7 @@
 """Turns texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,15 +12,18 @@ from tokenizers import Tokenizer
 from millrace.llm.batches import text_slices
 from millrace.llm.words import split_words
 
-_CALL_BYTES = 2**16
+_CALL_BYTES = 2**12
+_LETTER_BEFORE_MARK = "([A-Za-z])([.,;:!?#$%&*])"
+_PROBE = "One two,\tthree.\n\n4  it's unbelievable!! Éa; b: c? d# e$ f% g& h*"
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer's JSON ``definition``, which travels with the job, and the id that ends a text.
 
-    Set ``by_words`` for a tokenizer that splits at white space and drops it. Its ids for a text are
-    then those of the text's words in a row, and each distinct word of a batch is encoded only once.
+    Set ``by_words`` for a tokenizer that drops white space and splits there and between a letter
+    and a punctuation mark. Its ids for a text are then those of the text's words in a row, and each
+    distinct word of a batch is encoded only once.
     """
 
     definition: str
@@ -36,35 +41,71 @@ class Encoder:
     """A loaded ``Encoding``. Ids have the narrowest little-endian ``id_type`` that holds them."""
 
     def __init__(self, encoding: Encoding) -> None:
+        # Spark gives a task one core, on which more threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.encoding = encoding
         self.tokenizer = Tokenizer.from_str(encoding.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        largest = max(encoding.end_id, *self.tokenizer.get_vocab().values())
+        largest = max(encoding.end_id, self.tokenizer.get_vocab_size() - 1)
         self.id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
-        if encoding.by_words and not self._ignores_white_space():
-            raise ValueError("this tokenizer encodes white space, so it cannot work by words")
+        self._lists = pa.list_(pa.from_numpy_dtype(self.id_type))
+        if encoding.by_words:
+            (by_words,) = self.encode(pa.array([_PROBE]))
+            if by_words[:-1].tolist() != self._of_texts([_PROBE])[0].as_py():
+                raise ValueError("this tokenizer does not split at white space and punctuation")
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text, without special tokens and followed by the end id."""
         if self.encoding.by_words:
-            words = split_words(texts)
-            pieces, counts = self._ids(words.vocabulary).take(words.codes), words.counts
+            parts = self._by_words(texts)
         else:
-            pieces, counts = self._ids(texts), np.ones(len(texts), np.int64)
-        ends = pieces.offsets.to_numpy()[np.cumsum(counts)]
-        ids = np.insert(pc.list_flatten(pieces).to_numpy(), ends, self.encoding.end_id)
-        return np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
-
-    def _ids(self, texts: pa.Array) -> pa.ListArray:
-        kind = pa.list_(pa.from_numpy_dtype(self.id_type))
-        parts = [pa.array([], kind)]
-        for part in text_slices(texts, _CALL_BYTES):
-            encoded = self.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([tokens.ids for tokens in encoded], kind))
-        return pa.concat_arrays(parts)
-
-    def _ignores_white_space(self) -> bool:
-        probe = "One two,\tthree.\n\n4  it's"
-        whole, by_words = (self._ids(pa.array(texts)) for texts in ([probe], probe.split()))
-        return whole.flatten().equals(by_words.flatten())
+            parts = (self._of_texts(part.to_pylist()) for part in text_slices(texts, _CALL_BYTES))
+        for part in parts:
+            ends = part.offsets.to_numpy()[1:]
+            ids = np.insert(part.values.to_numpy(), ends, self.encoding.end_id)
+            yield from np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
+
+    def _by_words(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        slices = [split_words(part) for part in text_slices(texts)]
+        listed = pa.chunked_array([words.vocabulary for words in slices], texts.type)
+        distinct = listed.combine_chunks().dictionary_encode()
+        parts = split_words(
+            pc.replace_substring_regex(distinct.dictionary, _LETTER_BEFORE_MARK, r"\1 \2")
+        )
+        ids = _joined(self._of_vocabulary(parts.vocabulary).take(parts.codes), parts.counts)
+        numbers = distinct.indices.to_numpy()
+        for words in slices:
+            yield _joined(ids.take(numbers[words.codes]), words.counts)
+            numbers = numbers[len(words.vocabulary) :]
+
+    def _of_vocabulary(self, words: pa.Array) -> pa.ListArray:
+        """Words of small ASCII letters need no normalising, which is most of a tokenizer's work."""
+
+        def in_calls(encode: Callable, chosen: np.ndarray) -> list[pa.ListArray]:
+            slices = text_slices(words.filter(chosen), _CALL_BYTES)
+            return [encode(part.to_pylist()) for part in slices]
+
+        plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        parts = in_calls(self._of_words, ~plain) + in_calls(self._of_plain_words, plain)
+        places = np.where(plain, (~plain).sum() + plain.cumsum(), (~plain).cumsum()) - 1
+        return pa.chunked_array(parts, self._lists).combine_chunks().take(places)
+
+    def _of_plain_words(self, words: list[str]) -> pa.ListArray:
+        tokenize = self.tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], self._lists)
+
+    def _of_words(self, words: list[str]) -> pa.ListArray:
+        tokens = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(tokens.ids, self._lists.value_type))
+
+    def _of_texts(self, texts: list[str]) -> pa.ListArray:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([tokens.ids for tokens in encoded], self._lists)
+
+
+def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Concatenate consecutive lists, so many at a time."""
+    offsets = lists.offsets.take(np.append(0, np.cumsum(counts)))
+    return pa.ListArray.from_arrays(offsets, lists.values)

@@ -9,11 +9,14 @@ from millrace.functions.clock import is_epoch, utc_day
 from millrace.functions.numbers import floor_to, to_decimal
 from millrace.operators.frames import computed_once, having, union_all
 from millrace.operators.sequences import with_next, with_running_sum
-from millrace.sources.payloads import parse_energy, parse_polls, value_text
+from millrace.sources.payloads import energy_text, parse_energy, parse_polls, value_text
 from millrace.sources.workspace import materialize
 
 OK = "ok"
 
+# Judged by the text, since a tiny negative number rounds to zero.
+_NEGATIVE = "^ *-[0.]*[1-9]"
+
 _OFFSETS_PER_BLOCK = 2**22
 _DELAYS_PER_BLOCK = 2**16
 
@@ -26,7 +29,7 @@ def judge_energy(messages: DataFrame) -> DataFrame:
         .when(F.isnull("meter_location"), "too_few_fields")
         .when(F.isnull("read_time"), "bad_time")
         .when(F.isnull("user_id"), "bad_user")
-        .when(F.isnull("usage_kwh") | (F.col("usage_kwh") < 0), "bad_usage")
+        .when(F.isnull("usage_kwh") | energy_text("usage_kwh").rlike(_NEGATIVE), "bad_usage")
         .when(F.col("meter_key") != F.col("user_id").cast("string"), "key_mismatch")
         .otherwise(OK)
     )

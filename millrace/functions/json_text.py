@@ -4,7 +4,8 @@ On its own, ``from_json`` flags both alike, ignores whatever follows the first v
 an unpredictable part of broken text. Single quotes are accepted throughout.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ _STRING_TAG = "s"
 _SHAPE_TOKEN = rf"""(")[^"\\\x00-\x1f]*+(")(?!\s*+:)|(["']{_STRING_REST})|([1-9])[0-9]*+"""
 
 _UP_TO_BARE_LITERAL = rf"""\G((?:["']{_STRING_REST}|[^"'NTF]++)*+)(?:None|True|False)"""
-_LITERAL_MARK = "__bare_literal__"
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -33,9 +33,10 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     """
 
     def accept(envelope: Column) -> Column:
-        content = _content(envelope)
+        content = _content(envelope, text)
+        mended = F.when(_may_repeat_a_name(text, schema), _reread(content, text, schema))
         return F.when(envelope["fault"].isNull(), content).when(
-            _parse_exactly(text, struct()).isNotNull(), _reread_numbers(content, text, schema)
+            _parse_exactly(text, struct()).isNotNull(), mended.otherwise(content)
         )
 
     return _bind(_parse_in_envelope(text, schema), accept)
@@ -70,23 +71,30 @@ def shape(text: Column) -> Column:
     return F.regexp_replace(text, _SHAPE_TOKEN, "$1$2$3$4")
 
 
-def mark_bare_literals(text: Column) -> Column:
-    """Replace each ``None``, ``True`` and ``False`` outside quotes by a marker that is JSON."""
-    suspect = text.contains("None") | text.contains("True") | text.contains("False")
-    marked = F.regexp_replace(text, _UP_TO_BARE_LITERAL, f'$1["{_LITERAL_MARK}"]')
-    return F.when(suspect, marked).otherwise(text)
+def replace_bare_literals(text: Column, stand_in: str = "[0]") -> Column:
+    """Replace each ``None``, ``True`` and ``False`` outside quotes by a value that is JSON."""
+    replaced = F.regexp_replace(text, _UP_TO_BARE_LITERAL, f"$1{stand_in}")
+    return F.when(_may_hold_a_literal(text), replaced).otherwise(text)
 
 
-def members_from_first_mark(marked: Column) -> Column:
-    """Names of the top-level member that holds the first marker and of all members after it."""
+def members_from_first_literal(text: Column) -> Column:
+    """Names of the top-level member that holds the first bare literal and of all after it.
+
+    That member is the first to differ when the text is read with two different stand-ins.
+    """
+
+    def names(readings: Column) -> Column:
+        one, other = (F.map_values(readings[which]) for which in (0, 1))
+        first = F.array_position(F.zip_with(one, other, lambda a, b: a != b), True).cast("int")
+        return F.when(first > 0, F.slice(F.map_keys(readings[0]), first, F.size(one)))
+
+    readings = [_parse_exactly(replace_bare_literals(text, f"[{n}]"), _MEMBERS) for n in (0, 1)]
+    found = F.when(_may_hold_a_literal(text), _bind(F.array(*readings), names))
+    return F.coalesce(found, F.array())
 
-    def names_from_mark(members: Column) -> Column:
-        has_mark = F.transform(F.map_values(members), lambda value: value.contains(_LITERAL_MARK))
-        first = F.array_position(has_mark, True).cast("int")
-        return F.when(first > 0, F.slice(F.map_keys(members), first, F.size(members)))
 
-    names = _bind(_parse_exactly(marked, _MEMBERS), names_from_mark)
-    return F.coalesce(F.when(marked.contains(_LITERAL_MARK), names), F.array())
+def _may_hold_a_literal(text: Column) -> Column:
+    return text.contains("None") | text.contains("True") | text.contains("False")
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -101,16 +109,23 @@ def _parse_in_envelope(text: Column, data_type: T.DataType) -> Column:
     return F.from_json(wrapped, envelope, _OPTIONS)
 
 
-def _content(envelope: Column) -> Column:
+def _content(envelope: Column, text: Column) -> Column:
+    """The envelope's one value, unless the text itself has closed the array around it.
+
+    That takes a stray ``]``, which is a syntax error where the text is the value of a member.
+    """
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    stays_inside = F.from_json(as_member, struct(value=TEXT, fault=TEXT), _OPTIONS)
+    intact = ~text.contains("]") | _bind(stays_inside, lambda member: member["fault"].isNull())
     values = envelope["values"]
-    return F.when(envelope["closed"] & (F.size(values) == 1), F.get(values, 0))
+    return F.when(envelope["closed"] & (F.size(values) == 1) & intact, F.get(values, 0))
 
 
 def _parse_exactly(text: Column, data_type: T.DataType) -> Column:
     """The parsed value, or null if there is any fault at all."""
     return _bind(
         _parse_in_envelope(text, data_type),
-        lambda envelope: F.when(envelope["fault"].isNull(), _content(envelope)),
+        lambda envelope: F.when(envelope["fault"].isNull(), _content(envelope, text)),
     )
 
 
@@ -131,28 +146,39 @@ def _kind(tagged_value: Column) -> Column:
     )
 
 
-def _reread_numbers(parsed: Column, text: Column, schema: T.StructType) -> Column:
-    """Take the number fields from a second reading as text.
+def _may_repeat_a_name(text: Column, schema: T.StructType) -> Column:
+    def names(fields: T.StructType) -> Iterator[str]:
+        for field in fields:
+            yield re.escape(field.name)
+            if isinstance(field.dataType, T.StructType):
+                yield from names(field.dataType)
+
+    known = "|".join(names(schema))
+    given = F.regexp_extract_all(text, F.lit(f"""["']({known})["']"""), 1)
+    repeats = _bind(given, lambda found: F.size(F.array_distinct(found)) < F.size(found))
+    return text.contains("\\u00") | repeats
+
+
+def _reread(parsed: Column, text: Column, schema: T.StructType) -> Column:
+    """Take the numbers, and which members are objects, from a second reading as text.
 
     ``from_json`` keeps the earlier value of a repeated name when the later one has the wrong type.
     """
 
-    def as_tagged_text(data_type: T.DataType) -> T.DataType:
-        if not isinstance(data_type, T.StructType):
-            return TEXT
-        return struct(**{_STRING_TAG + f.name: as_tagged_text(f.dataType) for f in data_type})
-
-    def choose(typed: Column, tagged: Column, fields: T.StructType) -> Column:
-        values = []
-        for field in fields:
+    def choose(typed: Column, tagged_text: Column, fields: T.StructType) -> Column:
+        def value(field: T.StructField, members: Column) -> Column:
+            member = members[_STRING_TAG + field.name]
             if field.dataType == TEXT:
-                value = typed[field.name]
-            elif isinstance(field.dataType, T.StructType):
-                value = choose(typed[field.name], tagged[_STRING_TAG + field.name], field.dataType)
-            else:
-                value = tagged[_STRING_TAG + field.name].try_cast(field.dataType.simpleString())
-            values.append(value.alias(field.name))
-        return F.when(typed.isNotNull(), F.struct(*values))
-
-    as_text = F.from_json(_tag_strings(text), as_tagged_text(schema))
-    return _bind(as_text, lambda tagged: choose(parsed, tagged, schema))
+                return typed[field.name]
+            if isinstance(field.dataType, T.StructType):
+                return choose(typed[field.name], member, field.dataType)
+            return member.try_cast(field.dataType.simpleString())
+
+        as_text = struct(**{_STRING_TAG + field.name: TEXT for field in fields})
+        chosen = _bind(
+            F.from_json(tagged_text, as_text),
+            lambda members: F.struct(*(value(f, members).alias(f.name) for f in fields)),
+        )
+        return F.when(typed.isNotNull() & tagged_text.rlike(r"^\s*\{"), chosen)
+
+    return choose(parsed, _tag_strings(text), schema)

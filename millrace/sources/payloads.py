@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.json_text import mark_bare_literals, members_from_first_mark, parse_object
+from millrace.functions.json_text import (
+    members_from_first_literal,
+    parse_object,
+    replace_bare_literals,
+)
 from millrace.functions.numbers import finite, to_decimal, to_integer
 from millrace.operators.frames import computed_once, having
 from millrace.schemas import (
@@ -43,6 +47,11 @@ def value_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
+def energy_text(field: str) -> Column:
+    """A field of a meter message as it was sent; null if the message is too short."""
+    return _named_fields(ENERGY_PAYLOAD)[field]
+
+
 def with_key(messages: DataFrame, key: str) -> DataFrame:
     """The messages with exactly this key, chosen before any value is parsed."""
     return messages.where(F.col("msg_key") == F.lit(key.encode()))
@@ -77,12 +86,11 @@ def parse_weather(messages: DataFrame, *keep: str) -> DataFrame:
     bare ``None``, ``True`` or ``False``: an object that is complete by then survives. Any other
     malformed reply leaves only the key.
     """
-    marked = messages.withColumn("text", mark_bare_literals(value_text()))
-    replies = marked.select(
+    replies = messages.withColumn("text", replace_bare_literals(value_text())).select(
         *keep,
         key_text().alias("city_key"),
         parse_object(F.col("text"), WEATHER_PAYLOAD).alias("reply"),
-        members_from_first_mark(F.col("text")).alias("lost"),
+        members_from_first_literal(value_text()).alias("lost"),
     )
     sections = {
         name: F.when(~F.array_contains("lost", name), F.col(f"reply.{name}"))

@@ -73,6 +73,7 @@ def test_local_clock_across_the_end_of_summer_time(spark):
 def test_parse_object(spark):
     # The broken text is made up for the test.
     broken = ['{"n": 1', '{"n": 1} x', '{"n": 1}}', "{},{}", '{"n": 1,}', '{"d": NaN}', '{"n": 01}']
+    broken += ['{"n": 1}],"x":[1', '1],"values":[{"n": 1}', '{"n": 1}],"closed":true}', '{},"x":[]']
     expected = dict.fromkeys([*broken, "", " ", "null", "7", '"{}"', '[{"n": 1}]', None]) | {
         "{}": (None, None, None),
         ' {"n": 1, "d": 2, "s": "x", "other": [{"n": 9}]}\r': (1, 2.0, "x"),
@@ -83,6 +84,7 @@ def test_parse_object(spark):
         '{"n": [1], "d": 3, "s": "\'"}': (None, 3.0, "'"),
         '{"N": 1}': (None, None, None),
         '{"n": 1, "n": 2, "d": "x", "d": 4}': (2, 4.0, None),
+        '{"n": 1, "\\u006e": "Null"}': (None, None, None),
         '{"n": 1, "n": "Null", "s": "a", "s": null}': (None, None, None),
     }
     schema = struct(n=INT, d=DOUBLE, s=TEXT)

@@ -4,13 +4,14 @@ import json
 
 import pytest
 
+from millrace.analytics.topic_health import judge_energy, judge_weather
 from millrace.maintenance import publishing
 from millrace.plans import upkeep
 from millrace.schemas import PARSED_ENERGY, WEATHER_READINGS, weather_column
 from millrace.sources import payloads
 from millrace.sources.tables import read_table
 from millrace.sources.topics import FolderTopic
-from tests.building import message, physical_plan, table
+from tests.building import message, physical_plan, reply, table
 from tests.comparing import assert_same_rows, duck
 
 
@@ -59,10 +60,31 @@ def test_a_weather_reply_is_read_up_to_its_first_bare_literal(spark):
         f"{{{place}, None: 1}}": (None, None),
         f"{{{place}, 'current': {{'temp_f': 1e60}}}}": ("X", None),
         f"{{{place}, 'current': 'none'}}": ("X", None),
+        f"{{{place}, {now}, 'location': 5}}": (None, 70.5),
+        f"{{'location': 5, {now}, {place}}}": ("X", 70.5),
+        f"{{'note': ['__bare_literal__', [0], 'None'], {place}, {now}}}": ("X", 70.5),
+        f"{{{place}, {now}}}],'x':[1": (None, None),
     }
     assert parsed(spark, payloads.parse_weather, expected, "city_name", "temp_f") == expected
 
 
+def test_a_usage_is_judged_before_it_is_rounded(spark):
+    bad, valid = ["-1e-50", " -.001e-999 ", "1e39"], ["-0", "-0.0e5", "1e-50", "3e38"]
+    sent = [message("7", f"5,7,{usage},A", n) for n, usage in enumerate(bad + valid)]
+    verdicts = judge_energy(table(spark, "energy_messages", sent)).select("msg_offset", "verdict")
+    assert_same_rows(verdicts, enumerate(["bad_usage"] * len(bad) + ["ok"] * len(valid)))
+
+
+def test_a_reply_is_judged_by_all_of_its_text(spark):
+    whole = reply(5, 70)
+    expected = {
+        whole: ("ok",),
+        whole + '],"x":[1': ("malformed",),
+        whole[:-1] + ', "location": 5}': ("service_error",),
+    }
+    assert parsed(spark, lambda rows, _: judge_weather(rows), expected, "verdict") == expected
+
+
 @pytest.mark.parametrize(
     "parse, column, costly",
     [(payloads.parse_energy, "read_time", "split("), (payloads.parse_polls, "temp_f", "from_json")],

@@ -7,6 +7,7 @@ from millrace.functions.clock import DAY, HOUR, utc_day
 from millrace.functions.numbers import floor_to
 from millrace.operators.frames import having
 from millrace.operators.ordering import number_rows
+from millrace.sources.workspace import materialize
 
 
 def of_city(polls: DataFrame, city_key: str) -> DataFrame:
@@ -75,17 +76,25 @@ def hourly_fill(polls: DataFrame) -> DataFrame:
 
 
 def poll_coverage(polls: DataFrame, interval: int = 300) -> DataFrame:
-    """How many of a day's polling intervals brought a temperature, per city and day with polls."""
-    slots = (
+    """How many of a day's polling intervals brought a temperature, per city and day.
+
+    A city has every day from its first poll to the table's last day, silent ones included.
+    """
+    polled = materialize(
         having(polls, "city_key", "localtime_epoch")
         .groupBy("city_key", floor_to("localtime_epoch", interval).alias("slot"))
         .agg(F.count("*").alias("polls"), F.count("temp_f").alias("answers"))
-    )
-    return (
-        slots.groupBy("city_key", utc_day("slot").alias("weather_day"))
+        .groupBy("city_key", utc_day("slot").alias("weather_day"))
         .agg(
             F.sum("polls").alias("poll_count"),
             F.count_if(F.col("answers") > 0).alias("covered_intervals"),
         )
+    )
+    cities = polled.groupBy("city_key").agg(F.min("weather_day").alias("first_day"))
+    days = F.sequence("first_day", polled.agg(F.max("weather_day")).scalar())
+    return (
+        cities.select("city_key", F.explode(days).alias("weather_day"))
+        .join(polled, ["city_key", "weather_day"], "left")
+        .fillna(0)
         .withColumn("coverage", F.col("covered_intervals") * interval / DAY)
     )

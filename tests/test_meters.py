@@ -1,10 +1,10 @@
-"""Meter histories at the edges of days, windows and bins."""
+"""Meter and poller histories at the edges of days, windows and bins."""
 
 import numpy as np
 
-from millrace.analytics import meters
+from millrace.analytics import meters, weather
 from millrace.functions.clock import DAY, HOUR
-from tests.building import T0, reading, table
+from tests.building import T0, poll, reading, table
 from tests.comparing import assert_same_rows
 
 
@@ -48,3 +48,13 @@ def test_the_histogram_agrees_with_numpy_for_values_on_the_edges(spark):
         counts, edges = (array.tolist() for array in np.histogram(usages, 100))
         expected = zip(range(1, 101), edges, edges[1:], counts)
         assert_same_rows(meters.usage_histogram(readings, "7"), expected)
+
+
+def test_silent_days_have_no_coverage(spark):
+    polls = [poll(T0, 50.0), poll(T0 + 2 * DAY, None), poll(T0 + 3 * DAY, 50.0, city_key="other")]
+    days = weather.poll_coverage(table(spark, "weather_readings", polls), interval=DAY // 2)
+    assert_same_rows(
+        days.selectExpr("city_key = 'other'", "day(weather_day)", "poll_count", "coverage"),
+        [(False, 6, 1, 0.5), (False, 7, 0, 0.0), (False, 8, 1, 0.0), (False, 9, 0, 0.0)]
+        + [(True, 9, 1, 0.5)],
+    )

@@ -1,7 +1,5 @@
 """Who the viewers are: retention, reach, heavy senders and shared fans."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,58 +72,39 @@ def heavy_viewers(messages: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Tastes:
-    """Viewers grouped by the exact set of categories that they have liked.
+def audience_overlap(views: DataFrame) -> DataFrame:
+    """The Jaccard similarity of the fans of every two categories that share one."""
+    tastes = _tastes(views)
+    counts = materialize(tastes.groupBy("category").agg(F.sum("fans").alias("fans")))
+    pairs = category_pairs(tastes).groupBy("category_a", "category_b")
+    shared = pairs.agg(F.sum("fans").alias("shared_fans"))
+    for side in "ab":
+        own = counts.toDF(f"category_{side}", f"fans_{side}")
+        shared = balanced_join(shared, own, [f"category_{side}"])
+    jaccard = F.expr("shared_fans / (fans_a + fans_b - shared_fans)").alias("jaccard")
+    return shared.select("category_a", "category_b", "fans_a", "fans_b", "shared_fans", jaccard)
 
-    Work on pairs of categories is done once per taste, however many viewers have it.
-    """
 
-    viewers: DataFrame
-    """``user_key`` and ``taste``."""
-
-    categories: DataFrame
-    """``taste``, each ``category`` in it, and the number of ``fans`` with that taste."""
-
-    @classmethod
-    def from_views(cls, views: DataFrame) -> "Tastes":
-        """Name each set by a 128-bit fingerprint, so that no viewer's set is ever collected."""
-        liked = having(views, "user_key").where(has_category() & is_like())
-        fans = materialize(liked.select("user_key", "category").distinct())
-        halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "category"))) for seed in (1, 2)]
-        taste = F.concat_ws("-", *halves).alias("taste")
-        viewers = materialize(fans.groupBy("user_key").agg(taste))
-        one_viewer_each = viewers.groupBy("taste").agg(
-            F.min("user_key").alias("user_key"), F.count("*").alias("fans")
-        )
-        categories = lookup_join(fans, one_viewer_each, ["user_key"]).drop("user_key")
-        return cls(viewers, materialize(categories))
-
-    def fan_counts(self) -> DataFrame:
-        """The number of ``fans`` of each ``category``."""
-        return self.categories.groupBy("category").agg(F.sum("fans").alias("fans"))
-
-    def without_rare(self, min_fans: int) -> "Tastes":
-        """Leave out the categories with fewer fans, of which a single bot can invent any number."""
-        common = self.fan_counts().where(F.col("fans") >= min_fans).select("category")
-        return Tastes(self.viewers, lookup_join(self.categories, common, ["category"]))
-
-    def shared_fans(self) -> DataFrame:
-        """Each ``category_a`` and later ``category_b`` with ``shared_fans``, and their own fans."""
-        first = self.categories.selectExpr("taste", "category AS category_a", "fans")
-        second = self.categories.selectExpr("taste", "category AS category_b")
-        counts = self.fan_counts()
-        return (
-            balanced_join(first, second, ["taste"], condition=F.expr("category_a < category_b"))
-            .groupBy("category_a", "category_b")
-            .agg(F.sum("fans").alias("shared_fans"))
-            .join(counts.toDF("category_a", "fans_a"), "category_a")
-            .join(counts.toDF("category_b", "fans_b"), "category_b")
-            .select("category_a", "category_b", "fans_a", "fans_b", "shared_fans")
-        )
+def category_pairs(tastes: DataFrame) -> DataFrame:
+    """Every two categories of each ``taste``. A taste with many of them fills many tasks."""
+    first = tastes.withColumnRenamed("category", "category_a")
+    second = tastes.selectExpr("taste", "category AS category_b")
+    return balanced_join(first, second, ["taste"], condition=F.expr("category_a < category_b"))
 
 
-def audience_overlap(views: DataFrame) -> DataFrame:
-    """The Jaccard similarity of the fans of every two categories that share one."""
-    pairs = Tastes.from_views(views).shared_fans()
-    return pairs.withColumn("jaccard", F.expr("shared_fans / (fans_a + fans_b - shared_fans)"))
+def _tastes(views: DataFrame) -> DataFrame:
+    """Each distinct set of liked categories: its ``taste``, each ``category`` and its ``fans``.
+
+    Pairs are then formed once per set, however many viewers have it. A set is named by a 128-bit
+    fingerprint, so none is ever collected.
+    """
+    liked = having(views, "user_key").where(has_category() & is_like())
+    fans = materialize(liked.select("user_key", "category").distinct())
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "category"))) for seed in (1, 2)]
+    one_viewer_each = (
+        fans.groupBy("user_key")
+        .agg(F.concat_ws("-", *halves).alias("taste"))
+        .groupBy("taste")
+        .agg(F.min("user_key").alias("user_key"), F.count("*").alias("fans"))
+    )
+    return materialize(lookup_join(fans, one_viewer_each, ["user_key"]).drop("user_key"))

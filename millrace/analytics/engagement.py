@@ -33,16 +33,17 @@ def most_liked_categories(views: DataFrame) -> DataFrame:
 def favourite_categories(views: DataFrame, count: int = 3) -> DataFrame:
     """Each viewer's top categories by likes, then views, with their share of the viewer's views."""
     used = having(views, "user_key").where(has_category())
-    metrics = viewer_metrics(used).drop("avg_watch_time")
+    metrics = materialize(viewer_metrics(used).drop("avg_watch_time"))
+    totals = metrics.groupBy("user_key").agg(F.sum("total_viewed").alias("all_viewed"))
     order = [F.desc("likes"), F.desc("total_viewed"), "category"]
     top = top_per_group(metrics, ["user_key"], order, count, "category_rank")
-    return top.join(used.groupBy("user_key").count(), "user_key").select(
+    return top.join(totals, "user_key").select(
         "user_key",
         "category_rank",
         "category",
         "total_viewed",
         "likes",
-        (F.col("total_viewed") / F.col("count")).alias("view_share"),
+        (F.col("total_viewed") / F.col("all_viewed")).alias("view_share"),
     )
 
 

@@ -1,5 +1,6 @@
 """Meter readings joined with the weather polls of the very same second, wherever the meter is."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from millrace.analytics.weather import of_city
 from millrace.functions.clock import day_label, on_day, time_label
 from millrace.operators.frames import having
-from millrace.operators.joins import balanced_join, lookup_join, narrowed_to
-from millrace.operators.ordering import number_rows
+from millrace.operators.joins import Lookup, balanced_join, lookup_join
+from millrace.operators.ordering import with_total_before
+from millrace.sources.workspace import materialize
 
 _CITY_SECOND = ["meter_location", "read_time"]
 
@@ -31,29 +33,40 @@ def labelled_pairs(readings: DataFrame, polls: DataFrame, city_key: str) -> Data
 
     Making each side distinct gives the same pairs as making the far larger join distinct.
     """
-    city_polls = of_city(polls, city_key).distinct()
-    labelled = city_polls.select(
-        "localtime_epoch",
-        "temp_f",
-        time_label("localtime_epoch", twelve_hour=True).alias("time_label"),
-        time_label("localtime_epoch", twelve_hour=False).alias("time_label_24h"),
-        day_label("localtime_epoch").alias("day_label"),
-    )
-    seconds = of_city(polls, city_key).selectExpr("localtime_epoch AS read_time").distinct()
-    return join_by_second(narrowed_to(readings, seconds).distinct(), labelled)
+    labels = {
+        "time_label": time_label("read_time", twelve_hour=True),
+        "time_label_24h": time_label("read_time", twelve_hour=False),
+        "day_label": day_label("read_time"),
+    }
+    labelled = materialize(_distinct_polls(polls, city_key).withColumns(labels))
+    weather = Lookup.measure(labelled, ["read_time"])
+    return weather.join(weather.narrow(having(readings, "read_time")).distinct())
 
 
 def day_series(readings: DataFrame, polls: DataFrame, city_key: str, day: date) -> DataFrame:
-    """One day of ``labelled_pairs``, numbered in time order."""
-    pairs = labelled_pairs(
-        readings.where(on_day("read_time", day)),
-        polls.where(on_day("localtime_epoch", day)),
-        city_key,
+    """One day of ``labelled_pairs``, numbered by time, meter, usage and temperature.
+
+    Only the readings are sorted. Each makes as many points as its second has polls, so a pair's
+    number follows from a running total over the readings and the poll's place in its second.
+    """
+    second = Window.partitionBy("read_time")
+    day_polls = _distinct_polls(polls.where(on_day("localtime_epoch", day)), city_key).select(
+        "*",
+        time_label("read_time", twelve_hour=True).alias("time_label"),
+        F.count("*").over(second).alias("polls"),
+        (F.row_number().over(second.orderBy("temp_f")) - 1).alias("poll_place"),
+    )
+    weather = Lookup.measure(materialize(day_polls), ["read_time"])
+    poll_counts = weather.rows.where("poll_place = 0").select("read_time", "polls")
+    seconds = replace(weather, rows=poll_counts, most_per_key=1)
+
+    order = ["read_time", "meter_key", "usage_kwh"]
+    matched = seconds.join(readings.where(on_day("read_time", day))).distinct()
+    totalled = with_total_before(matched.select(*order, "polls"), order, "polls")
+    point_no = F.expr("total_before + poll_place * tie_count + tie_place + 1").alias("point_no")
+    return weather.join(totalled).select(
+        point_no, "read_time", "time_label", "meter_key", "usage_kwh", "temp_f"
     )
-    shown = ["read_time", "time_label", "meter_key", "usage_kwh", "temp_f"]
-    tie_breaks = ["user_id", "meter_location"]
-    points = number_rows(pairs.select(*shown, *tie_breaks), [*shown, *tie_breaks], "point_no")
-    return points.select("point_no", *shown)
 
 
 def earliest(rows: DataFrame, time: str, count: int) -> DataFrame:
@@ -119,6 +132,11 @@ def usages_and_temperatures(
     )
 
 
+def _distinct_polls(polls: DataFrame, city_key: str) -> DataFrame:
+    distinct = having(of_city(polls, city_key), "localtime_epoch").distinct()
+    return distinct.selectExpr("localtime_epoch AS read_time", "temp_f")
+
+
 def _time_first(rows: DataFrame, time: str) -> list[str]:
     return [time, *(column for column in rows.columns if column != time)]
 

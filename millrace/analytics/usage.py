@@ -7,14 +7,14 @@ from millrace.functions.clock import hour_of_day, utc_day
 from millrace.functions.numbers import floor_to
 from millrace.operators.frames import having, literal_rows
 from millrace.operators.ordering import top_per_group
+from millrace.sources.workspace import materialize
 
 
 def by_location(readings: DataFrame) -> DataFrame:
     """Readings, meters and usage per location, and its share of all usage."""
-    used = having(readings, "usage_kwh")
-    everywhere = used.agg(F.sum("usage_kwh")).scalar()
-    return (
-        used.groupBy("meter_location")
+    locations = materialize(
+        having(readings, "usage_kwh")
+        .groupBy("meter_location")
         .agg(
             F.count("*").alias("reading_count"),
             F.count_distinct("meter_key").alias("meter_count"),
@@ -22,8 +22,9 @@ def by_location(readings: DataFrame) -> DataFrame:
             F.avg("usage_kwh").alias("avg_usage"),
             F.max("usage_kwh").alias("max_usage"),
         )
-        .withColumn("usage_share", F.try_divide("total_usage", everywhere))
     )
+    everywhere = locations.agg(F.sum("total_usage")).scalar()
+    return locations.withColumn("usage_share", F.try_divide("total_usage", everywhere))
 
 
 def rollup(readings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The forecast is a level for the city and hour of the day, times a factor for how
 The factor is learned from all cities together, so that a city with few meters gets a sound one.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,13 +24,19 @@ from millrace.sources.workspace import materialize
 
 _FEATURES = ("heating", "cooling")
 
-# Limits that keep a faulty thermometer or meter from steering the forecast.
-_MAX_DEGREES = 60.0
-_MAX_RELATIVE_USAGE = 4.0
-_MAX_LOG_FACTOR = 3.0
 
+@dataclass(frozen=True)
+class Clips:
+    """Limits that keep a faulty thermometer or meter from steering the forecast."""
 
-def forecast_hourly_usage(readings: DataFrame, polls: DataFrame, first_day: date) -> DataFrame:
+    degrees: float = 60.0
+    relative_usage: float = 4.0
+    log_factor: float = 3.0
+
+
+def forecast_hourly_usage(
+    readings: DataFrame, polls: DataFrame, first_day: date, clips: Clips = Clips()
+) -> DataFrame:
     """Predict every city hour from ``first_day`` on, using only the readings before that day."""
     usage = reading_hours(having(readings, "usage_kwh")).agg(
         F.avg("usage_kwh").alias("actual_usage")
@@ -40,12 +47,12 @@ def forecast_hourly_usage(readings: DataFrame, polls: DataFrame, first_day: date
             {
                 "hour": hour_of_day("hour_start"),
                 "past_usage": F.when(is_past, F.col("actual_usage")),
-                "heating": _clip(heating_degrees("temp_f"), _MAX_DEGREES),
-                "cooling": _clip(cooling_degrees("temp_f"), _MAX_DEGREES),
+                "heating": _clip(heating_degrees("temp_f"), clips.degrees),
+                "cooling": _clip(cooling_degrees("temp_f"), clips.degrees),
             }
         )
     )
-    factor = _weather_factor(hours.where(is_past))
+    factor = _weather_factor(hours.where(is_past), clips)
     mild_weather_usage = F.avg(F.col("past_usage") / factor)
     level = F.coalesce(
         mild_weather_usage.over(Window.partitionBy("meter_location", "hour")),
@@ -58,11 +65,11 @@ def forecast_hourly_usage(readings: DataFrame, polls: DataFrame, first_day: date
     )
 
 
-def _weather_factor(past: DataFrame) -> Column:
+def _weather_factor(past: DataFrame, clips: Clips) -> Column:
     """Regress usage, relative to what is usual for the city and hour, on unusual cold and heat."""
     usual = Window.partitionBy("meter_location", "hour")
     usual_usage = F.avg("past_usage").over(usual)
-    relative = _clip(F.try_divide("past_usage", usual_usage), _MAX_RELATIVE_USAGE)
+    relative = _clip(F.try_divide("past_usage", usual_usage), clips.relative_usage)
     deviations = past.select(
         F.lit(1).alias("weight"),
         F.when(usual_usage > 0, relative).alias("relative"),
@@ -70,7 +77,7 @@ def _weather_factor(past: DataFrame) -> Column:
     )
     rates = moments_of(having(deviations, "relative"), _FEATURES, "relative").ridge(penalty=0.01)
     exponent = sum(F.col(name) * rate for name, rate in zip(_FEATURES, rates, strict=True))
-    return F.exp(_clip(exponent, _MAX_LOG_FACTOR))
+    return F.exp(_clip(exponent, clips.log_factor))
 
 
 def _clip(value: Column, limit: float) -> Column:

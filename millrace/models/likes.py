@@ -7,7 +7,7 @@ tables, so the model can hold any number of viewers.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,6 @@ from millrace.operators.frames import having
 from millrace.operators.joins import balanced_join
 from millrace.sources.workspace import materialize
 
-# All longer watch times share one effect, and so do all negative ones.
-_MAX_SECONDS = 60
-
-# An effect is fitted as if this many further views had gone exactly as expected without it.
-_PRIOR_VIEWS = 25
-
 
 @dataclass(frozen=True)
 class LikeModel:
@@ -32,26 +26,32 @@ class LikeModel:
 
     base: float
     effects: dict[str, DataFrame]
+    max_seconds: int
 
     @classmethod
-    def fit(cls, views: DataFrame) -> "LikeModel":
-        """Learn from ``labelled_views``, in one pass for the viewers and one for all else."""
-        singles = _with_whole_seconds(views).selectExpr("*", "1 AS views", "label AS likes")
+    def fit(cls, views: DataFrame, max_seconds: int = 60, prior_views: int = 25) -> "LikeModel":
+        """Learn from ``labelled_views``, in one pass for the viewers and one for all else.
+
+        Watch times above ``max_seconds`` share one effect, and so do negative ones. An effect is
+        fitted as if ``prior_views`` further views had gone exactly as expected without it.
+        """
+        timed = _with_whole_seconds(views, max_seconds)
+        singles = timed.selectExpr("*", "1 AS views", "label AS likes")
         cells = materialize(
             singles.groupBy("whole_seconds", "category").agg(
                 F.sum("views").alias("views"), F.sum("likes").alias("likes")
             )
         )
         total, likes = (value or 0 for value in cells.agg(F.sum("views"), F.sum("likes")).first())
-        model = cls(math.log((likes + 1) / (total - likes + 1)), {})
+        model = cls(math.log((likes + 1) / (total - likes + 1)), {}, max_seconds)
         for factor, rows in (("whole_seconds", cells), ("category", cells), ("user_key", singles)):
-            effect = _unexplained(model._score(having(rows, factor)), factor)
-            model = cls(model.base, {**model.effects, factor: materialize(effect)})
+            effect = _unexplained(model._score(having(rows, factor)), factor, prior_views)
+            model = replace(model, effects={**model.effects, factor: materialize(effect)})
         return model
 
     def predict(self, views: DataFrame) -> DataFrame:
         """Add ``like_probability`` to rows with a viewer, a category and ``watch_seconds``."""
-        return self._score(_with_whole_seconds(views)).drop("whole_seconds")
+        return self._score(_with_whole_seconds(views, self.max_seconds)).drop("whole_seconds")
 
     def _score(self, rows: DataFrame) -> DataFrame:
         scored = rows.withColumn("log_odds", F.lit(self.base))
@@ -82,15 +82,15 @@ def score_later_views(views: DataFrame, first_day: date) -> DataFrame:
     return model.predict(labelled.where(~is_past).drop("view_time"))
 
 
-def _with_whole_seconds(views: DataFrame) -> DataFrame:
-    bounded = F.greatest(F.least("watch_seconds", F.lit(_MAX_SECONDS)), F.lit(-1))
+def _with_whole_seconds(views: DataFrame, max_seconds: int) -> DataFrame:
+    bounded = F.greatest(F.least("watch_seconds", F.lit(max_seconds)), F.lit(-1))
     return views.withColumn("whole_seconds", F.floor(bounded))
 
 
-def _unexplained(scored: DataFrame, factor: str) -> DataFrame:
+def _unexplained(scored: DataFrame, factor: str, prior_views: int) -> DataFrame:
     """By how much the log-odds of each value's likes exceed those expected so far."""
     expected = F.sum(F.col("views") * F.col("like_probability")) / F.sum("views")
-    observed = (F.sum("likes") + _PRIOR_VIEWS * expected) / (F.sum("views") + _PRIOR_VIEWS)
+    observed = (F.sum("likes") + prior_views * expected) / (F.sum("views") + prior_views)
     return scored.groupBy(factor).agg((_log_odds(observed) - _log_odds(expected)).alias("effect"))
 
 

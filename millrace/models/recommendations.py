@@ -1,8 +1,8 @@
-"""Categories to recommend, learned from which categories are liked by the same viewers.
+"""Categories to recommend, learned from the viewers who have the same favourite.
 
-A category's score is the share of all viewers who like it, plus a lift from each category that
-the viewer likes: how much more common it is among that category's fans. Viewers who like the same
-categories get the same advice, so it is worked out once per taste.
+Viewers are grouped by the category that they have liked most often. A category's score is the
+share of the group who like it, drawn towards its share of all viewers where the group is small.
+No categories are ever paired, so the work is linear in the likes, whatever bots do.
 """
 
 from datetime import date
@@ -10,68 +10,68 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.analytics.audience import Tastes
-from millrace.analytics.views import is_like, timed_views
+from millrace.analytics.views import has_category, is_like, timed_views
 from millrace.functions.clock import midnight
+from millrace.operators.frames import having
 from millrace.operators.joins import balanced_join, lookup_join
 from millrace.operators.ordering import number_rows, top_per_group
+from millrace.sources.workspace import materialize
 
-# One shared fan is no evidence, and a lift is shrunk as if there were ten more, average, fans.
-_MIN_SHARED_FANS = 2
-_PRIOR_FANS = 10
 
+def recommend_categories(
+    views: DataFrame, before: date, count: int = 3, prior_viewers: int = 10
+) -> DataFrame:
+    """The best categories that each viewer with a like before the day had not liked by then.
 
-def recommend_categories(views: DataFrame, before: date, count: int = 3) -> DataFrame:
-    """The best categories that each viewer with a like before the day had not liked by then."""
-    likes = timed_views(views.where(is_like()), "user_key", "category", "liked")
-    tastes = Tastes.from_views(likes.where(F.col("view_time") < midnight(before)))
-    viewer_count = tastes.viewers.count()
-    already_liked = tastes.categories.selectExpr("taste", "category", "true AS liked")
-    scores = (
-        _lifted(tastes, viewer_count)
-        .unionByName(_popular(tastes, viewer_count, count), allowMissingColumns=True)
-        .unionByName(already_liked, allowMissingColumns=True)
-        .groupBy("taste", "category")
-        .agg(
-            (F.max("share") + F.zeroifnull(F.sum("lift"))).alias("score"),
-            F.count("liked").alias("liked"),
+    A group is scored as if it had ``prior_viewers`` more members of average taste.
+    """
+    liked = having(views, "user_key").where(has_category() & is_like())
+    likes = timed_views(liked, "user_key", "category").where(F.col("view_time") < midnight(before))
+    fans = materialize(likes.groupBy("user_key", "category").agg(F.count("*").alias("likes")))
+    viewer_count = fans.select("user_key").distinct().count()
+    shares = fans.groupBy("category").agg((F.count("*") / viewer_count).alias("share"))
+    fans = materialize(lookup_join(fans, shares, ["category"]))
+    # Of categories liked equally often, the rarer says more about the viewer.
+    favourite = F.min_by("category", F.struct(-F.col("likes"), "share", "category"))
+    viewers = materialize(
+        fans.groupBy("user_key").agg(
+            favourite.alias("favourite"), (F.count("*") + count).alias("depth")
         )
-        .where(F.col("liked") == 0)
     )
-    order = [F.desc("score"), "category"]
-    best = top_per_group(scores, ["taste"], order, count, "recommendation_rank")
-    advice = lookup_join(tastes.viewers, best, ["taste"])
-    return advice.select("user_key", "recommendation_rank", "category", "score")
-
-
-def _lifted(tastes: Tastes, viewer_count: int) -> DataFrame:
-    """For each taste, every lift that one of its categories gives to another category."""
-    both_ways = """
-        stack(2, category_a, fans_a, category_b, fans_b, category_b, fans_b, category_a, fans_a)
-        AS (source, source_fans, category, fans)
-    """
-    surplus = F.col("shared_fans") - F.col("source_fans") * F.col("share")
-    lifts = (
-        tastes.without_rare(_MIN_SHARED_FANS)
-        .shared_fans()
-        .where(F.col("shared_fans") >= _MIN_SHARED_FANS)
-        .selectExpr("shared_fans", both_ways)
-        .withColumn("share", F.col("fans") / viewer_count)
-        .withColumn("lift", surplus / (F.col("source_fans") + _PRIOR_FANS))
-        .where(F.col("lift") > 0)
-        .select("source", "category", "share", "lift")
+    groups = materialize(
+        viewers.groupBy("favourite").agg((F.count("*") + prior_viewers).alias("members"))
+    )
+    prior_votes = prior_viewers * F.col("share")
+    own_charts = (
+        balanced_join(fans, viewers.drop("depth"), ["user_key"])
+        .groupBy("favourite", "category", "share")
+        .agg((F.count("*") + prior_votes).alias("votes"))
+    )
+    everybody = F.lit("").alias("favourite")
+    common_chart = shares.select(everybody, "category", "share", prior_votes.alias("votes"))
+    readers = viewers.union(viewers.withColumn("favourite", everybody))
+    candidates = (
+        _tops(readers, own_charts.union(common_chart).drop("share"))
+        .groupBy("user_key", "category")
+        .agg(F.max("votes").alias("votes"))
+        .join(fans, ["user_key", "category"], "left_anti")
+    )
+    order = [F.desc("votes"), "category"]
+    best = top_per_group(candidates, ["user_key"], order, count, "recommendation_rank")
+    return balanced_join(best.join(viewers, "user_key"), groups, ["favourite"]).selectExpr(
+        "user_key", "recommendation_rank", "category", "votes / members AS score"
     )
-    sources = tastes.categories.selectExpr("taste", "category AS source")
-    return lookup_join(sources, lifts, ["source"]).drop("source")
 
 
-def _popular(tastes: Tastes, viewer_count: int, count: int) -> DataFrame:
-    """For each taste, enough of the most liked categories to hold ``count`` that are new to it.
+def _tops(readers: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each reader, the first ``depth`` categories in the chart of their ``favourite``.
 
-    No category further down can win without a lift, so nothing is lost by stopping there.
+    That is all they have liked plus the number wanted, so no category further down can win.
     """
-    charts = number_rows(tastes.fan_counts(), [F.desc("fans"), "category"], "place")
-    sizes = tastes.categories.groupBy("taste").count()
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    listed = balanced_join(sizes.select("taste", places), charts, ["place"])
-    return listed.select("taste", "category", (F.col("fans") / viewer_count).alias("share"))
+    charts = number_rows(charts, ["favourite", F.desc("votes"), "category"], "place")
+    bounds = charts.groupBy("favourite").agg(
+        F.min("place").alias("top"), F.max("place").alias("bottom")
+    )
+    places = F.sequence("top", F.least("bottom", F.col("top") + F.col("depth") - 1))
+    wanted = lookup_join(readers, bounds, ["favourite"]).withColumn("place", F.explode(places))
+    return balanced_join(wanted.select("user_key", "place"), charts, ["place"])

@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +45,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure how much memory rows of flat columns take up. This runs a job."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The memory that each row of flat columns takes up."""
     size = [f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(size)}), 0)").first()[0]
+    return F.expr(" + ".join(size))

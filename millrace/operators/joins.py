@@ -2,24 +2,71 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import size_in_bytes
+from millrace.operators.frames import row_bytes, shuffle_partitions
 from millrace.sources.workspace import materialize
 
 BROADCAST_BYTES = "spark.millrace.join.broadcastBytes"
 PAIRS_PER_TILE = "spark.millrace.join.pairsPerTile"
 
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, PAIRS_PER_TILE: 1_000_000}
+_TILE = ("_left_slice", "_right_slice")
 
-# Bounds the broadcast list of hot keys. Keys that miss the list are joined without being split.
-_MAX_HOT_KEYS = 100_000
-_MAX_SLICES = 10_000
+# The broadcast list of hot keys has this many per task of a shuffle. A key that misses the list has
+# less than this fraction of a task's fair share of the pairs.
+_HOT_KEYS_PER_TASK = 32
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_TILE_SIDE = 32
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The right side of joins on the columns ``on``, measured once."""
+
+    rows: DataFrame
+    on: Sequence[str]
+    size: int
+    most_per_key: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame, on: Sequence[str]) -> "Lookup":
+        """Find the rows' size in bytes and their largest key. This runs a job."""
+        keys = rows.groupBy(_key_hash(on)).agg(F.sum(row_bytes(rows)), F.count("*"))
+        size, most = keys.toDF("key", "size", "rows").agg(F.sum("size"), F.max("rows")).first()
+        return cls(rows, on, size or 0, most or 0)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.size <= _setting(self.rows, BROADCAST_BYTES)
+
+    def narrow(self, left: DataFrame) -> DataFrame:
+        """Leave out the rows that match none, if that takes no shuffle.
+
+        This spares the steps before an inner join the rows that the join would drop anyway.
+        """
+        if not self.is_small:
+            return left
+        return _join(left, F.broadcast(self.rows.select(*self.on)), self.on, "left_semi", None)
+
+    def join(
+        self, left: DataFrame, how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """Join as ``balanced_join`` does."""
+        if how not in ("inner", "left", "left_anti"):
+            raise ValueError(f"unsupported join type {how!r}")
+        if self.is_small and self.most_per_key**2 <= _setting(left, PAIRS_PER_TILE):
+            return _join(left, F.broadcast(self.rows), self.on, how, condition)
+        hot = F.broadcast(materialize(_hot_keys(left, self.rows, self.on, how == "inner")))
+        sliced_left = _sliced(left, hot, self.on, own="left", other="right")
+        sliced_right = _sliced(self.rows, hot, self.on, own="right", other="left")
+        return _join(sliced_left, sliced_right, [*self.on, *_TILE], how, condition).drop(*_TILE)
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -29,20 +76,12 @@ def balanced_join(
 ) -> DataFrame:
     """Join on equal ``on`` columns and an optional further condition.
 
-    ``how`` is ``inner``, ``left`` or ``left_anti``. The right side is measured first and broadcast
-    if it is small. If it is not, the rows of each hot key are cut into slices and every pair of
-    slices is joined on its own. Adaptive execution alone would not do: it looks at the bytes that
-    go into a join, not at the pairs that come out.
+    ``how`` is ``inner``, ``left`` or ``left_anti``. The right side is measured first, and broadcast
+    if it is small and none of its keys multiplies a row too often. Otherwise the rows of each hot
+    key are cut into slices and every pair of slices is joined on its own. Adaptive execution alone
+    would not do: it looks at the bytes that go into a join, not at the pairs that come out.
     """
-    if how not in ("inner", "left", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if _is_small(right):
-        return _join(left, F.broadcast(right), on, how, condition)
-    hot = F.broadcast(materialize(_hot_keys(left, right, on, split_right=how == "inner")))
-    slices = ["_left_slice", "_right_slice"]
-    sliced_left = _sliced(left, hot, on, own="left", other="right")
-    sliced_right = _sliced(right, hot, on, own="right", other="left")
-    return _join(sliced_left, sliced_right, [*on, *slices], how, condition).drop(*slices)
+    return Lookup.measure(right, on).join(left, how, condition)
 
 
 def lookup_join(
@@ -57,17 +96,8 @@ def lookup_join(
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out the rows that match none of the ``keys``, if that takes no shuffle.
-
-    This spares the steps before an inner join the rows that the join would drop anyway.
-    """
-    if not _is_small(keys):
-        return rows
-    return _join(rows, F.broadcast(keys), keys.columns, "left_semi", None)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return size_in_bytes(rows) <= _setting(rows, BROADCAST_BYTES)
+    """Leave out the rows that match none of the ``keys``, if that takes no shuffle."""
+    return Lookup.measure(keys, keys.columns).narrow(rows)
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -94,7 +124,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], split_right:
 
     The sizes are generous estimates from a sample. They decide only how the work is divided.
     """
-    tile = _setting(left, PAIRS_PER_TILE)
+    tile, tasks = _setting(left, PAIRS_PER_TILE), shuffle_partitions(left.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TILE_SIDE / math.sqrt(tile))
 
     def keys(rows: DataFrame, is_left: bool) -> DataFrame:
@@ -107,14 +137,14 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], split_right:
         ((F.count_if(~F.col("is_left")) + 1) / fraction).alias("right_rows"),
     )
     pairs = F.col("left_rows") * F.col("right_rows")
-    most = F.lit(_MAX_SLICES)
+    most = F.lit(_SLICES_PER_TASK * tasks)
     right_slices = F.lit(1)
     if split_right:
         right_slices = F.least(F.ceil(F.col("right_rows") / math.sqrt(tile)), most)
     return (
         sizes.where(pairs > tile)
         .orderBy(pairs.desc(), "_key")
-        .limit(_MAX_HOT_KEYS)
+        .limit(_HOT_KEYS_PER_TASK * tasks)
         .select(
             "_key",
             F.least(F.ceil(pairs / right_slices / tile), most).alias("_left_slices"),
@@ -137,5 +167,5 @@ def _sliced(rows: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other:
         F.pmod(place, own_slices).alias(f"_{own}_slice"),
         F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_slice"),
     )
-    # Spark's size estimates miss the repeats and could still pick a broadcast.
-    return sliced.hint("merge")
+    # Going by the bytes alone, Spark could still pick a broadcast or merge all tiles into one task.
+    return sliced.repartition(shuffle_partitions(rows.sparkSession), *on, *_TILE).hint("merge")

@@ -30,6 +30,27 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return ranges.join(F.broadcast(shifts), "_range").select(*rows.columns, number.alias(name))
 
 
+def with_total_before(rows: DataFrame, order: Order, weight: str) -> DataFrame:
+    """Add ``total_before``, the summed weight of all rows that come strictly before each row.
+
+    Rows that tie must weigh the same. They are told apart by ``tie_place``, from 0 to below
+    ``tie_count``. Like ``number_rows``, this works in ranges and brings only their totals together.
+    """
+    ranges = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy("_range").agg(F.sum(weight).alias("total"))
+    earlier = F.sum("total").over(Window.orderBy("_range")) - F.col("total")
+    within = Window.partitionBy("_range").orderBy(*order)
+    ties = F.count("*").over(within.rangeBetween(Window.currentRow, Window.currentRow))
+    before = F.col("_earlier") + F.sum(weight).over(within) - ties * F.col(weight)
+    shifts = F.broadcast(totals.select("_range", earlier.alias("_earlier")))
+    return ranges.join(shifts, "_range").select(
+        *rows.columns,
+        before.alias("total_before"),
+        ties.alias("tie_count"),
+        (F.row_number().over(within) - F.rank().over(within)).alias("tie_place"),
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str
 ) -> DataFrame:

@@ -1,69 +1,71 @@
 """The long-run distribution of a random walk with uniform jumps, by power iteration."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import size_in_bytes
+from millrace.operators.joins import balanced_join
 from millrace.sources.workspace import materialize
 
-_TOLERANCE = 1e-12
-_SMALL_GRAPH_BYTES = 16 * 2**20
-
 
 def stationary_shares(
-    nodes: DataFrame, edges: DataFrame, damping: float, small_graph_bytes: int = _SMALL_GRAPH_BYTES
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float,
+    tolerance: float = 1e-11,
+    edges_per_task: int = 1_000_000,
+    steps_per_write: int = 8,
 ) -> DataFrame:
     """The ``share`` of a walker's steps that each ``node`` gets in the long run.
 
     With chance ``damping`` the walker follows an edge (``source``, ``target``, ``probability``);
-    otherwise, and where there is none, it jumps to any node. Both inputs are read repeatedly, so
-    they should be materialized. A graph measured to be small is not worth a Spark job per step.
+    otherwise, and where there is none, it jumps to any node. The shares are written to shared
+    storage every few steps, and the steps in between share one shuffle of the edges. The edges of
+    a hub are cut into slices, each of which gets a copy of the hub's share.
     """
-    if size_in_bytes(nodes) + size_in_bytes(edges) <= small_graph_bytes:
-        return _walk_in_memory(nodes, edges, damping)
-    return _walk_with_joins(nodes, edges, damping)
-
-
-def _enough_steps(damping: float) -> int:
-    """Every step shrinks the error by at least the damping factor."""
-    return math.ceil(math.log(_TOLERANCE) / math.log(damping))
+    slices = F.ceil(F.count("*") / edges_per_task).alias("slices")
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(slices)
+    start = {"weight": F.lit(1.0), "before": F.lit(0.0)}
+    state = materialize(nodes.join(degrees, "node", "left").withColumns(start))
+    links = _sliced(edges, state.select("node", "slices"))
+    while True:
+        count, total, stranded, change = state.selectExpr(
+            "count(*)",
+            "sum(weight)",
+            "sum(if(slices IS NULL, weight, 0))",
+            "sum(abs(weight - before))",
+        ).first()
+        shares = state.select("node", "slices", (F.col("weight") / F.lit(total)).alias("share"))
+        if not count or change < tolerance:
+            return shares.drop("slices")
+        jump = (1 - damping + damping * stranded / total) / count
+        inflows = shares.select("node", "slices", (F.col("share") - jump).alias("inflow"))
+        for _ in range(steps_per_write):
+            inflows = _step(links, inflows, damping, jump)
+        state = materialize(
+            shares.join(inflows.drop("slices").hint("merge"), "node", "left").select(
+                "node",
+                "slices",
+                (F.zeroifnull("inflow") + jump).alias("weight"),
+                F.col("share").alias("before"),
+            )
+        )
 
 
-def _walk_in_memory(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    names, links = nodes.toArrow()["node"], edges.toArrow()
-    source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
-    followed = damping * links["probability"].to_numpy()
-    uniform = np.ones(len(names)) / len(names)
-    shares = uniform
-    for _ in range(_enough_steps(damping)):
-        inflow = np.bincount(target, followed * shares[source], minlength=len(names))
-        shares = inflow + (1 - inflow.sum()) * uniform
-    return nodes.sparkSession.createDataFrame(pa.table({"node": names, "share": shares}))
+def _sliced(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge with its ``slice`` of the source, and the number of its target's slices."""
+    for end in ("source", "target"):
+        edges = balanced_join(edges, nodes.toDF(end, f"{end}_slices"), [end])
+    own_slice = F.pmod(F.xxhash64("target"), "source_slices")
+    return materialize(edges.withColumn("slice", own_slice).drop("source_slices"))
 
 
-def _walk_with_joins(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    node_count = nodes.count()
-    state = nodes.select("node", F.lit(0.0).alias("inflow"))
-    jump = 1 / node_count
-    for _ in range(_enough_steps(damping)):
-        flows = edges.join(state, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"),
-            (damping * F.col("probability") * (F.col("inflow") + jump)).alias("inflow"),
-            F.lit(0.0).alias("before"),
-        )
-        previous = state.selectExpr("node", "0D AS inflow", "inflow AS before")
-        state = materialize(
-            flows.union(previous)
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
-        )
-        followed, change = state.selectExpr("sum(inflow)", "sum(abs(inflow - before))").first()
-        jump = (1 - followed) / node_count
-        if change < _TOLERANCE:
-            break
-    return state.select("node", (F.col("inflow") + jump).alias("share"))
+def _step(links: DataFrame, inflows: DataFrame, damping: float, jump: float) -> DataFrame:
+    """What flows into each node along edges, from what flowed in one step before."""
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    copies = inflows.select(F.col("node").alias("source"), every_slice, "inflow")
+    flow = damping * F.col("probability") * (F.zeroifnull("inflow") + jump)
+    return (
+        links.join(copies.hint("merge"), ["source", "slice"], "left")
+        .groupBy(F.col("target").alias("node"), F.col("target_slices").alias("slices"))
+        .agg(F.sum(flow).alias("inflow"))
+    )

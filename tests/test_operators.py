@@ -9,14 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.analytics.audience import category_pairs
 from millrace.operators.frames import literal_rows, size_in_bytes
 from millrace.operators.identity import uniform_draw, with_row_ids
 from millrace.operators.joins import BROADCAST_BYTES, PAIRS_PER_TILE, balanced_join
 from millrace.operators.median import summarize
-from millrace.operators.ordering import number_rows, top_per_group
+from millrace.operators.ordering import number_rows, top_per_group, with_total_before
 from millrace.operators.random_walk import stationary_shares
 from millrace.operators.sequences import with_next, with_running_sum
 from millrace.operators.timeline import as_of_join, interpolate
+from millrace.sources.workspace import materialize
 from tests.building import frame, physical_plan
 from tests.comparing import assert_same_rows
 
@@ -53,6 +55,12 @@ def test_balanced_join_spreads_a_hot_key(spark, configure, many_tasks, content,
     assert max(sizes) < 900_000 / 4
 
 
+def test_the_pairs_of_one_small_group_fill_many_tasks_at_default_settings(spark):
+    taste = spark.range(5000, numPartitions=1).selectExpr("'bot' AS taste", "id AS category")
+    sizes = partition_sizes(category_pairs(materialize(taste)))
+    assert sum(sizes) == 5000 * 4999 // 2 and max(sizes) < sum(sizes) / 3
+
+
 def test_the_size_check_sees_long_text(spark):
     assert size_in_bytes(frame(spark, "s string", [["é" * 5000], [None]])) > 10_000
     assert size_in_bytes(frame(spark, "s string", [])) == 0
@@ -72,6 +80,17 @@ def test_number_rows_across_partitions(spark, many_tasks):
     assert_same_rows(numbered, [(value, n) for n, value in enumerate(ordered, start=1)])
 
 
+def test_totals_before_rows_across_partitions(spark, many_tasks):
+    values = [Random(n).randrange(60) for n in range(300)]
+    rows = frame(spark, "v int, w long", [(value, value % 7) for value in values])
+    expected = [
+        (value, value % 7, sum(v % 7 for v in values if v < value), values.count(value), place)
+        for value in set(values)
+        for place in range(values.count(value))
+    ]
+    assert_same_rows(with_total_before(rows, ["v"], "w"), expected)
+
+
 def test_top_per_group_cuts_groups_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("k", F.col("id") % 2), ["k"], ["id"], 2, "n")
     assert_same_rows(top, [(0, 0, 1), (2, 0, 2), (1, 1, 1), (3, 1, 2)])
@@ -155,15 +174,15 @@ def test_a_large_group_of_copies_is_spread_and_drawn_from_evenly(spark):
     assert drawn.first() == (950_001, pytest.approx(0.8, abs=0.002))
 
 
-@pytest.mark.parametrize("small_graph_bytes", [0, 10**6])
-def test_stationary_shares_solve_the_balance_equations(spark, small_graph_bytes):
+@pytest.mark.parametrize("edges_per_task", [1, 10**6])
+def test_stationary_shares_solve_the_balance_equations(spark, edges_per_task):
     nodes, damping = ["a", "b", "dead end", "island"], 0.3
     edges = [("a", "a", 0.25), ("a", "b", 0.5), ("a", "dead end", 0.25), ("b", "a", 1.0)]
     shares = stationary_shares(
         frame(spark, "node string", zip(nodes)),
         frame(spark, "source string, target string, probability double", edges),
         damping,
-        small_graph_bytes,
+        edges_per_task=edges_per_task,
     )
     shares = dict(shares.collect())
     inflow = defaultdict(float)

@@ -73,11 +73,11 @@ def best_unliked(scores, liked):
 
 
 def test_recommendations_are_the_best_of_all_unliked_categories(spark, data_dir):
-    liked, _ = liked_before_and_after(data_dir)
-    ones, fans, share = liked.astype(float), liked.sum(), liked.mean()
-    shared = ones.T @ ones
-    lifts = (shared - np.outer(fans, share)).clip(lower=0).where(shared >= 2, 0)
-    scores = share + ones @ lifts.div(fans + 10, axis=0)
+    likes = duck(data_dir).sql(f"FROM ({expand(LIKES)}) WHERE view_time < {CUT}").df()
+    counts = pd.crosstab(likes.user_key, likes.category)
+    liked = counts > 0
+    groups = liked.groupby((counts - liked.mean() / 2).idxmax(axis=1))
+    scores = (groups.transform("sum") + 10 * liked.mean()) / (groups.transform("count") + 10)
 
     found = viewing.category_recommendations(spark, data_dir).collect()
     assert_same_rows(
@@ -100,15 +100,15 @@ def test_recommendations_beat_the_most_liked_categories(spark, sample_dir):
     assert hits(viewing.category_recommendations(spark, sample_dir).collect()) > 1.2 * hits(popular)
 
 
-def test_the_countless_categories_of_a_bot_are_not_paired(spark):
+def test_the_countless_categories_that_two_bots_share_are_not_paired(spark):
     invented = spark.range(100_000).selectExpr(
-        "'bot' AS user_key", "'0' AS event_time", "string(id) AS category", "'5'", "'1'"
+        "explode(array('bot', 'twin'))", "'0' AS event_time", "string(id) AS category", "'5'", "'1'"
     )
-    real = [view(viewer, 0, category) for viewer, category in ("ax", "ay", "bx", "by", "cx")]
+    real = [view(viewer, 0, category) for viewer, category in "ax ax ay bx bx by cx".split()]
     views = table(spark, "watch_events", real).union(invented)
     advice = recommend_categories(views, FIRST_TEST_DAY)
     best = advice.where("recommendation_rank = 1").select("user_key", "category")
-    assert_same_rows(best, [("a", "0"), ("b", "0"), ("c", "y"), ("bot", "x")])
+    assert_same_rows(best, [("a", "0"), ("b", "0"), ("c", "y"), ("bot", "x"), ("twin", "x")])
 
 
 def test_the_steady_state_agrees_with_a_matrix_power(spark, data_dir):

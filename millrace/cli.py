@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from inspect import Parameter
@@ -12,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.maintenance import compaction, publishing
+from millrace.maintenance import external_table, intake, publishing
 from millrace.models.meter_features import build_meter_features
 from millrace.plans.inputs import FEEDS
 from millrace.plans.listing import PLANS
 from millrace.session import build_session
-from millrace.sources.json_folder import scan_readings
+from millrace.sources import catalog
 from millrace.sources.topics import START_POSITIONS, FolderTopic, Topic, configured_topic
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.versioned import VersionedTable, list_unused_folders
 from millrace.streaming import (
     activity,
     cleaning,
@@ -27,7 +27,9 @@ from millrace.streaming import (
     current_weather,
     enrichment,
     live_join,
+    monitor,
     recording,
+    replay,
     scoring,
     trending,
     usage_windows,
@@ -44,10 +46,18 @@ class Job(NamedTuple):
     feed: str | None = None
 
 
+Commands = Mapping[str, Mapping[str, Job]]
+
 COMMANDS = {
     "run": {name: Job(plan) for name, plan in PLANS.items()},
     "land": {feed: Job(run_landing, feed) for feed in FEEDS},
     "record": {feed: Job(recording.start_recording, feed) for feed in FEEDS},
+    "archive": {feed: Job(replay.start_archiving, feed) for feed in FEEDS},
+    "replay": {"archive": Job(replay.replay_archive)},
+    "view": {
+        "weather": Job(consumers.show_live_weather, "weather"),
+        "weather-and-metrics": Job(consumers.show_live_views),
+    },
     "stream": {
         "metrics": Job(viewer_metrics.start_metrics, "watch"),
         "console-metrics": Job(viewer_metrics.start_console_metrics, "watch"),
@@ -63,6 +73,7 @@ COMMANDS = {
         "scoring": Job(scoring.start_usage_scoring, "weather"),
         "join": Job(live_join.start_live_join),
         "enrichment": Job(enrichment.start_enrichment),
+        "model-monitor": Job(monitor.start_model_monitor),
     },
     "show": {
         "metrics": Job(viewer_metrics.read_metrics),
@@ -79,6 +90,7 @@ COMMANDS = {
         "scoring": Job(scoring.read_predictions),
         "join": Job(live_join.read_pairs),
         "enrichment": Job(enrichment.enriched_table),
+        "model-monitor": Job(monitor.monitor_table),
         "runs": Job(recording.read_runs),
     },
     "consume": {
@@ -89,14 +101,19 @@ COMMANDS = {
         "from-tables": Job(scoring.train_usage_line),
         "from-topics": Job(consumers.fit_from_topics),
     },
-    "archive": {
-        "scan": Job(scan_readings),
-        "features": Job(build_meter_features),
+    "features": {
+        "from-folder": Job(build_meter_features),
+        "from-topic": Job(consumers.features_from_topic, "energy"),
     },
-    "compact": {
-        "archive": Job(compaction.compact_archive),
-        "table": Job(compaction.compact_readings),
+    "table": {
+        **{f"create-{feed}": Job(external_table.create_table, feed) for feed in FEEDS},
+        "refresh": Job(catalog.refreshed_table),
+        "drop": Job(catalog.drop_external_table),
+        "unused-folders": Job(list_unused_folders),
     },
+    "scan": {feed: Job(intake.scan_folder, feed) for feed in FEEDS},
+    "compact": {feed: Job(intake.take_over_folder, feed) for feed in FEEDS},
+    "damaged": {feed: Job(intake.read_damaged_lines, feed) for feed in FEEDS},
     "publish": {
         "watch": Job(publishing.publish_views, "watch"),
         "energy": Job(publishing.publish_readings, "energy"),
@@ -107,13 +124,19 @@ COMMANDS = {
 _COMMAND_HELP = {
     "run": "run a plan on a data folder",
     "land": "land a topic as JSON lines with a table over them",
-    "record": "keep a topic's raw messages for replays",
+    "record": "keep a topic's raw messages, noting the run that consumed each",
+    "archive": "keep a topic's raw messages by day of arrival",
+    "replay": "send an archive to a folder that jobs take as their topic",
+    "view": "print a running stream's newest rows again and again",
     "stream": "keep a live result up to date",
     "show": "print or export what a stream has stored so far",
     "consume": "run a whole consumer and report on what it landed",
     "train": "fit the line of usage on temperature",
-    "archive": "read an archived landing folder of meter readings",
-    "compact": "rewrite landed meter readings as few large files per day",
+    "features": "build a training set of meter readings",
+    "table": "create, refresh or drop an external table over a landing folder",
+    "scan": "read a landing folder, setting damaged lines aside",
+    "compact": "rewrite a landing folder as few large files per day",
+    "damaged": "print or export the lines that a scan or compaction set aside",
     "publish": "send a landed table to its topic again",
 }
 _TYPE_HELP = {
@@ -123,15 +146,17 @@ _TYPE_HELP = {
 _OPTION_HELP = {
     "data_dir": "folder of the NAME.parquet tables",
     "work_dir": "folder to write to and to resume from (default: a new one)",
+    "source": "landing folder of JSON lines, which is only read",
+    "target": "folder of the typed table and its quarantine",
     "progress": "folder for the saved progress",
     "every": 'keep running at this interval, such as "30 seconds" (default: stop when caught up)',
 }
 _READERS = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> None:
     """Parse the command line and carry it out."""
-    args = _parser().parse_args(argv)
+    args = _parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     args.spark, args.feed = build_session(), args.job.feed
@@ -152,7 +177,7 @@ def _topic(args: argparse.Namespace, feed: str, path: str | None) -> Topic:
     topic = FolderTopic(path) if path else configured_topic(args.spark, feed)
     if topic is None:
         raise SystemExit(f"no source for the {feed} feed: give one or configure a broker")
-    chosen = {"start": args.start, "batch_size": args.batch_size, "max_lag": args.max_lag}
+    chosen = {"start": args.start, "batch_size": args.batch_size}
     return replace(topic, **{name: value for name, value in chosen.items() if value is not None})
 
 
@@ -165,7 +190,7 @@ def _finish(args: argparse.Namespace, result: object) -> None:
         case DataFrame() if args.output:
             result.write.parquet(args.output)
         case DataFrame():
-            result.show(args.rows, truncate=40)
+            result.show(args.rows, truncate=args.width)
         case _ if result is not None:
             print(result)
 
@@ -174,11 +199,11 @@ def _parameters(job: Job) -> list[Parameter]:
     return list(inspect.signature(job.function).parameters.values())
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command, jobs in COMMANDS.items():
-        group = commands.add_parser(command, help=_COMMAND_HELP[command])
+    groups = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, jobs in commands.items():
+        group = groups.add_parser(command, help=_COMMAND_HELP[command])
         choices = group.add_subparsers(required=True, metavar="JOB")
         for name, job in jobs.items():
             about = inspect.getdoc(job.function)
@@ -204,7 +229,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     if any(option.annotation == Topic for option in options):
         parser.add_argument("--start", choices=START_POSITIONS, help="where a new consumer begins")
         parser.add_argument("--batch-size", type=int, help="most messages, or files, in one batch")
-        parser.add_argument("--max-lag", type=int, help="seconds a partition may trail another")
     if inspect.signature(job.function).return_annotation in (DataFrame, VersionedTable):
         parser.add_argument("--output", help="new folder for the result (default: print it)")
         parser.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+        parser.add_argument("--width", type=int, default=0, help="cut values (default: never)")

@@ -1,4 +1,4 @@
-"""Looking after an external table of meter readings while files keep landing in its folder."""
+"""Looking after an external table while files keep landing in its folder."""
 
 from dataclasses import dataclass, field
 
@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.frames import literal_rows
 from millrace.schemas import ENERGY_READINGS
 from millrace.sources import catalog
+from millrace.sources.json_folder import LAYOUTS
 
 _HISTORY = "stage string, row_count long, keyed_rows long, last_time long"
 
 
+def create_table(spark: SparkSession, feed: str, folder: str, table: str) -> None:
+    """Declare an external table over a feed's landing folder, with both names of each field."""
+    catalog.register_json_table(spark, table, folder, LAYOUTS[feed].line_schema)
+
+
 @dataclass
 class ExternalReadings:
     """A catalog table over a folder of JSON lines, which notes what it shows after each step."""

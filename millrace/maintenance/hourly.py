@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics.own_city import hourly_summary
 from millrace.functions.clock import on_day
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.versioned import VersionedTable, by_day
 
 _SCHEMA = """
     city_name string, hour_start bigint, reading_count bigint, meter_count bigint,
@@ -16,7 +16,7 @@ _SCHEMA = """
 
 def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The city hours, by day."""
-    return VersionedTable(spark, folder, _SCHEMA, "hour_start")
+    return VersionedTable(spark, folder, _SCHEMA, by_day("hour_start"))
 
 
 def rebuild(

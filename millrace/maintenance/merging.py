@@ -8,7 +8,7 @@ from millrace.operators.frames import having
 from millrace.operators.joins import balanced_join
 from millrace.schemas import ENERGY_READINGS, TEXT
 from millrace.sources.payloads import MESSAGE_ID, parse_energy
-from millrace.sources.versioned import Delivery, VersionedTable, days_of
+from millrace.sources.versioned import Delivery, VersionedTable, by_day, partitions_of
 from millrace.sources.workspace import materialize, scratch_scope
 
 _KEY = ["meter_key", "read_time"]
@@ -17,7 +17,7 @@ _SCHEMA = StructType([*ENERGY_READINGS, StructField("origin", TEXT)])
 
 def readings_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Readings by day, each with its ``origin``: ``kept``, ``updated`` or ``inserted``."""
-    return VersionedTable(spark, folder, _SCHEMA, "read_time")
+    return VersionedTable(spark, folder, _SCHEMA, by_day("read_time"))
 
 
 def load_readings(table: VersionedTable, readings: DataFrame) -> None:
@@ -32,7 +32,7 @@ def merge_messages(table: VersionedTable, messages: DataFrame) -> None:
     """
     with scratch_scope():
         winners = materialize(_last_messages(messages))
-        days = days_of(winners, "read_time")
+        days = partitions_of(winners, table.partition)
         stored = table.read(days)
         known = stored.select(*_KEY).distinct().withColumn("origin", F.lit("updated"))
         changed = winners.join(known, _KEY, "left").fillna({"origin": "inserted"})

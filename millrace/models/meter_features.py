@@ -22,7 +22,7 @@ def feature_rows(
 
     ``features`` is [stamp time, usage]; ``pyspark.ml.functions.array_to_vector`` makes it a vector.
     """
-    rows = with_row_ids(readings.select("meter_key", "read_time", "usage_kwh"))
+    rows = with_row_ids(readings)
     stamp = F.lit(midnight(run_date)).cast("long")
     features = F.array(stamp.cast("double"), "usage_kwh")
     return rows.withColumns(
@@ -34,6 +34,11 @@ def feature_rows(
     ).drop("row_id")
 
 
+def split_sizes(features: DataFrame) -> tuple[int, int]:
+    """The numbers of training and of test rows."""
+    return features.selectExpr("count_if(is_train)", "count_if(NOT is_train)").first()
+
+
 def build_meter_features(
     spark: SparkSession, folder: str, run_date: date, meter_key: str | None = None
 ) -> DataFrame:
@@ -43,12 +48,11 @@ def build_meter_features(
     """
     lines = read_lines(spark, folder)
     if meter_key is None:
-        meter_key = meter_of_record(lines, 2)
+        meter_key = meter_of_record(spark, folder, 2)
     if meter_key is None:
         readings = parse_records(lines.where(F.lit(False)))
     else:
         readings = records_of_meter(lines, meter_key)
-    rows = materialize(feature_rows(readings, run_date))
-    train, test = rows.selectExpr("count_if(is_train)", "count_if(NOT is_train)").first()
-    logger.info("meter %s has %d training rows and %d test rows", meter_key, train, test)
+    rows = materialize(feature_rows(readings.drop("user_id", "meter_location"), run_date))
+    logger.info("meter %s has %d training rows and %d test rows", meter_key, *split_sizes(rows))
     return rows

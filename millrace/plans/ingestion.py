@@ -1,13 +1,16 @@
 """Landing the topics, and the consumers that are built on that."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.defaults import USAGE_CITY
+from millrace.plans.defaults import RUN_DATE, USAGE_CITY
 from millrace.plans.inputs import FEEDS, output_and_progress, stored_topic, working_folder
 from millrace.sources.topics import configured_topic
 from millrace.streaming import cleaning, consumers
 from millrace.streaming.landing import Landing
+from millrace.streaming.replay import archive_and_replay
 from millrace.streaming.runtime import wait_for
 from millrace.streaming.subscription import read_subscription, start_subscription
 
@@ -58,6 +61,22 @@ def topics_to_usage_model(
     return line.to_frame(spark)
 
 
+def energy_topic_to_features(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, work_dir: str | None = None
+) -> DataFrame:
+    """Land, scan and compact the meter topic, then build feature vectors split 80 to 20."""
+    topic, folder = stored_topic(data_dir, "energy"), working_folder(spark, work_dir)
+    return consumers.features_from_topic(spark, topic, folder, run_date)
+
+
+def topic_archive_replay(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Archive all three topics by day of arrival, replay them day by day and tally the messages."""
+    topics = {feed: stored_topic(data_dir, feed) for feed in FEEDS}
+    return archive_and_replay(spark, topics, working_folder(spark, work_dir))
+
+
 def broker_subscription(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from millrace.streaming import activity, scoring, viewer_metrics
 from millrace.streaming.current_weather import read_current_weather, start_current_weather
 from millrace.streaming.enrichment import enriched_table, start_enrichment
 from millrace.streaming.live_join import read_pairs, start_live_join
+from millrace.streaming.monitor import monitor_table, start_model_monitor
 from millrace.streaming.runtime import wait_for
 from millrace.streaming.trending import read_trending, start_trending
 from millrace.streaming.usage_windows import start_usage_windows, windows_table
@@ -122,8 +123,26 @@ def stream_usage_scoring(
     """The usage to expect at each live poll of a city, by a line fitted on the landed tables."""
     root = working_folder(spark, work_dir)
     folder, progress = output_and_progress(spark, root)
-    topic, model = stored_topic(data_dir, "weather"), f"{root}/model"
-    if UsageLine.load(spark, model) is None:
-        scoring.train_usage_line(*readings_and_polls(spark, data_dir), city, model)
+    topic, model = stored_topic(data_dir, "weather"), _trained_once(spark, data_dir, city, root)
     wait_for(scoring.start_usage_scoring(spark, topic, city, model, folder, progress))
     return scoring.read_predictions(spark, folder)
+
+
+def usage_model_monitor(
+    spark: SparkSession, data_dir: str, *, city: str = USAGE_CITY, work_dir: str | None = None
+) -> DataFrame:
+    """Each live day's error of the line fitted on the landed tables, beside its training error."""
+    root = working_folder(spark, work_dir)
+    folder, progress = output_and_progress(spark, root)
+    energy, weather = stored_topic(data_dir, "energy"), stored_topic(data_dir, "weather")
+    model = _trained_once(spark, data_dir, city, root)
+    wait_for(start_model_monitor(spark, energy, weather, city, model, folder, progress))
+    return monitor_table(spark, folder).read()
+
+
+def _trained_once(spark: SparkSession, data_dir: str, city: str, root: str) -> str:
+    """The folder of the saved line, which is fitted only if it is not there yet."""
+    model = f"{root}/model"
+    if UsageLine.load(spark, model) is None:
+        scoring.train_usage_line(*readings_and_polls(spark, data_dir), city, model)
+    return model

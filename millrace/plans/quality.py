@@ -29,7 +29,7 @@ def weather_poll_validation(
 ) -> DataFrame:
     """Quarantine the unusable weather replies, and count all replies per city and verdict."""
     quarantine = failed_polls_table(spark, f"{working_folder(spark, work_dir)}/quarantine")
-    return validate_polls(read_table(spark, data_dir, "weather_messages", spread=True), quarantine)
+    return validate_polls(read_table(spark, data_dir, "weather_messages"), quarantine)
 
 
 def landed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def landed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the archived JSON lines really hold, and the kinds of their values."""
-    lines = read_table(spark, data_dir, "energy_lines", spread=True)
+    lines = read_table(spark, data_dir, "energy_lines")
     return table_health.json_schema_profile(lines)
 
 

@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.maintenance import hourly, merging, publishing
+from millrace.maintenance import history, hourly, merging, publishing
+from millrace.plans.defaults import FIRST_RAW_DAY
 from millrace.plans.inputs import readings_and_polls, working_folder
 from millrace.sources.payloads import key_text, value_text
 from millrace.sources.tables import read_table
 from millrace.sources.topics import FolderTopic
+from millrace.sources.versioned import Delivery
 
 
 def hourly_energy_weather(
@@ -30,6 +32,20 @@ def energy_readings_merge(
     return table.read()
 
 
+def energy_history_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cut_off: date = FIRST_RAW_DAY,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store the landed readings, and replace those before a day by daily totals per meter."""
+    table = history.history_table(spark, f"{working_folder(spark, work_dir)}/history")
+    history.load_history(table, read_table(spark, data_dir, "energy_readings"), Delivery("landed"))
+    history.expire_history(table, cut_off)
+    return table.read()
+
+
 def watch_messages_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed views again as comma-separated messages."""
     topic, rejects = _new_topic(spark, "watch")

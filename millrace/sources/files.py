@@ -1,8 +1,10 @@
 """Small bookkeeping files on any file system that Spark can reach."""
 
+import json
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,16 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in the file at the path; None if there is a folder or nothing."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
-def folder_size(spark: SparkSession, path: str) -> int:
-    """The bytes in all files below a folder."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.isFile(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -47,19 +43,31 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
-    file_system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    with closing(file_system.create(draft, False)) as stream:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    file_system, location = locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise FileExistsError(target)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. This is only for what the caller itself made in this run."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
 
 
-def chosen_once(spark: SparkSession, path: str, choose: Callable[[], int]) -> int:
-    """The number saved at the path. If there is none yet, it is chosen and saved now."""
+def chosen_once(spark: SparkSession, path: str, choose: Callable[[], Any]) -> Any:
+    """The value saved at the path as JSON. If there is none yet, it is chosen and saved now."""
     if not exists(spark, path):
-        create_text(spark, path, str(choose()))
-    return int(read_text(spark, path))
+        create_text(spark, path, json.dumps(choose()))
+    return json.loads(read_text(spark, path))
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

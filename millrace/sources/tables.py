@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.schemas import TABLES
-from millrace.sources import files
-
-_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,29 +11,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, row_ids: bool = False, spread: bool = False
-) -> DataFrame:
-    """Read a table with its declared schema. ``spread`` suits rows that are costly to parse.
+def read_table(spark: SparkSession, data_dir: str, name: str, row_ids: bool = False) -> DataFrame:
+    """Read a table with its declared schema.
 
     ``row_ids`` adds a ``row_id`` made of the row's place in its file, which tells repeated rows
     apart without a shuffle and is the same in every run. See also ``identity.with_row_ids``.
     """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLES[name]).parquet(path)
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
     if row_ids:
         place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
         rows = rows.withColumn("row_id", F.xxhash64(*place))
-    return spread_small_file(rows, path) if spread else rows
-
-
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a lone, small Parquet file to all cores; leave anything else as it is.
-
-    Such a file is often a single row group, which one task would have to parse alone.
-    """
-    spark = rows.sparkSession
-    size = files.file_size(spark, path)
-    if size is None or size > _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
+    return rows

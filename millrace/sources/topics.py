@@ -5,15 +5,14 @@ Both kinds deliver the columns of ``schemas.MESSAGES``, so every job runs on eit
 
 import hashlib
 import posixpath
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import DAY
 from millrace.schemas import MESSAGES
 from millrace.sources import files
-from millrace.sources.tables import spread_small_file
 
 START_POSITIONS = ("earliest", "latest")
 
@@ -23,8 +22,8 @@ _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 # A busy key's messages all lie in one Kafka partition, which is read in pieces of this size.
 _MESSAGES_PER_TASK = 1_000_000
 
-_FILE_TIME = "unix_micros(_metadata.file_modification_time)"
-_NOTHING = -1
+# A message's file. Streams and batches spell the scheme in front of it differently.
+_FILE = "regexp_replace(_metadata.file_path, '^[^/]*/+', '')"
 
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK = 2**33 - 1
@@ -68,15 +67,13 @@ class BrokerTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
     ``start`` applies to a new consumer only; saved progress overrides it. ``batch_size`` counts
-    messages. ``max_lag`` is how many seconds one partition may trail another, and lets stateful
-    jobs forget what is older.
+    messages.
     """
 
     broker: Broker
     name: str
     start: str = "latest"
     batch_size: int | None = None
-    max_lag: int | None = DAY
 
     def __post_init__(self) -> None:
         _check_start(self.start)
@@ -107,36 +104,39 @@ class BrokerTopic:
 class FolderTopic:
     """A Parquet file or folder of messages, for replays and back-fills.
 
-    ``batch_size`` counts files. They may hold any stretch of time in any order, so by default no
-    ``max_lag`` is promised and stateful jobs forget nothing.
+    ``batch_size`` counts files. A consumer that starts at ``latest`` skips the very files that are
+    there at its first start. Any other file is consumed, whatever its age and its offsets.
     """
 
     path: str
     start: str = "earliest"
     batch_size: int | None = None
-    max_lag: int | None = None
 
     def __post_init__(self) -> None:
         _check_start(self.start)
 
     def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages as a stream. The first start position is saved in ``progress``."""
-        reader = spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(MESSAGES)
+        reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
         if self.batch_size:
             reader = reader.option("maxFilesPerTrigger", self.batch_size)
         messages = reader.parquet(self._source_path(spark))
-        skipped = self._skipped_until(spark, progress)
-        if skipped != _NOTHING:
-            messages = messages.where(f"{_FILE_TIME} > {skipped}")
-        return spread_small_file(messages, self.path)
+        position = f"{progress}/start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+        saved = files.chosen_once(spark, position, lambda: self._save_skipped(spark, progress))
+        if saved is None:
+            return messages
+        skipped = spark.read.schema("skipped string").parquet(f"{progress}/{saved}")
+        located = messages.selectExpr("*", f"{_FILE} AS file")
+        return located.join(skipped, F.expr("file = skipped"), "left_anti").drop("file")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
-        return spark.read.schema(MESSAGES).parquet(self.path)
+        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``msg_key`` and ``msg_value``; each writing task fills a new partition."""
-        first_partition = self._greatest(messages.sparkSession, "msg_partition") + 1
+        first_partition = self._unused_partition(messages.sparkSession)
         messages.select(
             "msg_key",
             "msg_value",
@@ -149,23 +149,24 @@ class FolderTopic:
 
     def _source_path(self, spark: SparkSession) -> str:
         """The file source takes a single file only as a pattern, but then ignores a sink's log."""
-        if files.file_size(spark, self.path) is None:
+        if not files.is_file(spark, self.path):
             return self.path
         parent, name = posixpath.split(self.path)
         return posixpath.join(parent, f"{{{name}}}")
 
-    def _skipped_until(self, spark: SparkSession, progress: str) -> int:
-        """The time of the newest file that this consumer skipped when it first started."""
-        return files.chosen_once(
-            spark,
-            f"{progress}/start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}",
-            lambda: self._greatest(spark, _FILE_TIME) if self.start == "latest" else _NOTHING,
-        )
+    def _save_skipped(self, spark: SparkSession, progress: str) -> str | None:
+        """List the files to skip in a table below ``progress``, and return its name."""
+        if self.start == "earliest":
+            return None
+        name = f"skipped-{uuid.uuid4().hex}"
+        present = self.read(spark).selectExpr(f"{_FILE} AS skipped").distinct()
+        present.write.parquet(f"{progress}/{name}")
+        return name
 
-    def _greatest(self, spark: SparkSession, expression: str) -> int:
+    def _unused_partition(self, spark: SparkSession) -> int:
         if not files.exists(spark, self.path):
-            return _NOTHING
-        return self.read(spark).selectExpr(f"coalesce(max({expression}), {_NOTHING})").first()[0]
+            return 0
+        return self.read(spark).selectExpr("coalesce(max(msg_partition) + 1, 0)").first()[0]
 
 
 Topic = BrokerTopic | FolderTopic

@@ -1,13 +1,18 @@
 """Parquet tables that change all at once or not at all.
 
-Every write goes to a new folder and counts only once a small commit file lists it. A job that
-stops midway therefore leaves the old table, and a batch that is delivered again is recognised.
-Nothing is overwritten or deleted. A table has one writer at a time.
+Each write gets a number and a folder in every partition that it touches, and counts once a pointer
+file names that number. A job that stops midway therefore leaves the old table, and a batch that is
+delivered again is recognised. A table has one writer at a time.
+
+    data/PARTITION/NUMBER-all     rows that stand for all earlier ones of the partition
+    data/PARTITION/NUMBER-more    rows that add to them
+    pointers/NUMBER.json          the highest of these says which writes count
 """
 
 import json
-import uuid
-from bisect import bisect_left
+import posixpath
+import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -17,14 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.clock import utc_day
+from millrace.functions.clock import MINUTE, hour_of_day, utc_day
 from millrace.operators.frames import literal_rows
 from millrace.sources import files
 
-# Spark's name for the partition of nulls; here, the "day" of the rows without a time.
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
+UNDATED = "undated"
+
+_KEPT_POINTERS = 8
 
-Days = Iterable[date | str]
+Partitions = Iterable[date | str]
 
 
 class Delivery(NamedTuple):
@@ -35,122 +41,183 @@ class Delivery(NamedTuple):
 
 
 @dataclass
-class _Commit:
-    version: int = 0
-    writes_by_day: dict[str, list[str]] = field(default_factory=dict)
+class _Pointer:
+    """The writes from ``first`` to ``last`` count, except those that stopped midway."""
+
+    first: int = 1
+    last: int = 0
+    stopped: list[int] = field(default_factory=list)
     delivered: dict[str, int] = field(default_factory=dict)
 
-    def days(self, wanted: Days | None = None, min_writes: int = 1) -> set[str]:
-        present = {day for day, writes in self.writes_by_day.items() if len(writes) >= min_writes}
-        return present if wanted is None else present.intersection(map(str, wanted))
+    def counts(self, write: int) -> bool:
+        return self.first <= write <= self.last and write not in self.stopped
+
 
+def by_day(seconds: Column | str) -> Column:
+    """The name of a time's UTC day, such as ``2022-11-06``."""
+    return F.coalesce(utc_day(seconds).cast("string"), F.lit(UNDATED))
 
-def days_of(rows: DataFrame, *times: Column | str) -> list[str]:
-    """The days on which any of the times fall; 32-bit seconds span fewer than 50,000."""
-    days = rows.select(F.explode(F.array(*map(utc_day, times))).alias("day")).distinct()
-    return [row.day or UNDATED for row in days.select(F.col("day").cast("string")).collect()]
+
+def by_hour(seconds: Column | str) -> Column:
+    """The name of a time's UTC hour, such as ``2022-11-06T05``."""
+    return F.concat_ws("T", by_day(seconds), F.lpad(hour_of_day(seconds).cast("string"), 2, "0"))
+
+
+def partitions_of(rows: DataFrame, *names: Column) -> list[str]:
+    """The distinct partition names that the rows give. The calendar bounds days and hours."""
+    return [name for (name,) in rows.select(F.explode(F.array(*names))).distinct().collect()]
 
 
 class VersionedTable:
-    """A table in ``folder``, laid out by the UTC day of ``time_column`` if one is given."""
+    """A table in ``folder`` whose rows go to the partitions that ``partition`` names.
+
+    A partition with more than ``max_writes`` folders is rewritten as one. The folders that this
+    object wrote are deleted ``grace`` seconds after it replaced them, which lets running readers
+    finish. ``gather`` shuffles each partition into few large files.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        time_column: str | None = None,
+        partition: Column | None = None,
+        max_writes: int = 32,
+        grace: float = 10 * MINUTE,
+        gather: bool = True,
     ) -> None:
-        self.spark = spark
-        self.folder = folder
+        self.spark, self.folder, self.partition = spark, folder, partition
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.time_column = time_column
+        self.max_writes, self.grace, self.gather = max_writes, grace, gather
+        self._written: dict[str, list[str]] = defaultdict(list)
+        self._replaced: deque[tuple[float, str]] = deque()
+        self._pointers: deque[str] = deque()
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows of the given days, or of all. No other day's files are touched."""
-        commit = self._latest()
-        return self._scan(self._paths(commit, commit.days(days)))
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. No other partition is even listed."""
+        return self._scan(self._live(partitions))
 
-    def is_empty(self) -> bool:
-        """Whether the table has no files."""
-        return not self._latest().days()
+    def partitions(self) -> list[str]:
+        """The names of all partitions, sorted."""
+        return sorted(self._live(None))
 
     def has(self, delivery: Delivery) -> bool:
         """Whether the delivery has been written already."""
-        return self._latest().delivered.get(delivery.sender, -1) >= delivery.number
+        return self._pointer().delivered.get(delivery.sender, -1) >= delivery.number
 
     def add(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add the rows, unless this delivery has been written already."""
-        if not self.has(delivery):
-            commit = self._latest()
-            commit.delivered[delivery.sender] = delivery.number
-            self._write(rows, commit)
-
-    def replace(self, rows: DataFrame, days: Days | None = None) -> None:
-        """Put the rows in the place of the given days, or of the whole table."""
-        commit = self._latest()
-        for day in commit.days(days):
-            del commit.writes_by_day[day]
-        self._write(rows, commit)
+        if self.has(delivery):
+            return
+        pointer = self._next_pointer()
+        pointer.delivered[delivery.sender] = delivery.number
+        touched = self._live(self._write(rows, pointer, "more"))
+        if crowded := [name for name, folders in touched.items() if len(folders) > self.max_writes]:
+            self.replace(self.read(crowded), crowded)
+
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Put the rows in the place of their own and the given partitions, or of the table."""
+        pointer = self._next_pointer()
+        if partitions is None:
+            pointer.first = pointer.last
+        self._write(rows, pointer, "all", emptied=map(str, partitions or ()))
+
+    def expire(self, grace: float) -> None:
+        """Delete the folders that this object wrote and replaced at least so many seconds ago."""
+        while self._replaced and self._replaced[0][0] + grace <= time.monotonic():
+            files.remove(self.spark, self._replaced.popleft()[1])
 
     def unused_folders(self) -> list[str]:
-        """Folders that the table does not list; safe to expire once no job reads or writes them."""
-        writes = self._latest().writes_by_day
-        used = {(write, f"day={day}") for day in writes for write in writes[day]}
-        present = files.matching(self.spark, f"{self.folder}/data/*/day=*")
-        return [path for path in present if tuple(path.split("/")[-2:]) not in used]
-
-    def _paths(self, commit: _Commit, days: Iterable[str]) -> list[str]:
-        return [
-            f"{self.folder}/data/{write}/day={day}"
-            for day in sorted(days)
-            for write in commit.writes_by_day[day]
-        ]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+        """Replaced folders that are still there, such as those of earlier runs, for retention."""
+        last = self._pointer().last
+        finished = [folder for folder in self._folders("*") if _write_number(folder) <= last]
+        used = {folder for folders in self._live(None).values() for folder in folders}
+        return [folder for folder in finished if folder not in used]
+
+    def _scan(self, live: dict[str, list[str]]) -> DataFrame:
+        if not live:
             return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        write = uuid.uuid4().hex
-        path = f"{self.folder}/data/{write}"
-        rows = rows.to(self.schema)
-        if self.time_column:
-            # Rebalancing gives few large files per day and splits a day too large for one task.
-            dated = rows.withColumn("day", utc_day(self.time_column)).hint("rebalance", "day")
-            dated.write.partitionBy("day").parquet(path)
+        folders = [folder for own in live.values() for folder in own]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _folders(self, partition: date | str) -> list[str]:
+        return files.matching(self.spark, f"{self.folder}/data/{partition}/*")
+
+    def _live(self, partitions: Partitions | None) -> dict[str, list[str]]:
+        pointer, live = self._pointer(), {}
+        patterns = ["*"] if partitions is None else set(map(str, partitions))
+        for pattern in patterns if pointer.last else ():
+            for folder in self._folders(pattern):
+                if pointer.counts(_write_number(folder)):
+                    name = folder.split("/")[-2]
+                    earlier = live.get(name, []) if folder.endswith("-more") else []
+                    live[name] = [*earlier, folder]
+        return live
+
+    def _pointer(self) -> _Pointer:
+        paths = files.matching(self.spark, f"{self.folder}/pointers/*.json")
+        return _Pointer(**json.loads(files.read_text(self.spark, paths[-1]) if paths else "{}"))
+
+    def _next_pointer(self) -> _Pointer:
+        pointer = self._pointer()
+        pointer.last += 1
+        while files.exists(self.spark, f"{self.folder}/staging/{pointer.last}"):
+            pointer.stopped.append(pointer.last)
+            pointer.last += 1
+        return pointer
+
+    def _write(
+        self, rows: DataFrame, pointer: _Pointer, kind: str, emptied: Iterable[str] = ()
+    ) -> list[str]:
+        staging = f"{self.folder}/staging/{pointer.last}"
+        staged = self._stage(rows.to(self.schema), staging)
+        made = {
+            name: f"{self.folder}/data/{name}/{pointer.last:012d}-{kind}"
+            for name in (*staged, *emptied)
+        }
+        for name, folder in made.items():
+            if name in staged:
+                files.make_folder(self.spark, posixpath.dirname(folder))
+                files.rename(self.spark, staged[name], folder)
+            else:
+                files.make_folder(self.spark, folder)
+        pointer_path = f"{self.folder}/pointers/{pointer.last:012d}.json"
+        files.create_text(self.spark, pointer_path, json.dumps(asdict(pointer)))
+
+        files.remove(self.spark, staging)
+        self._pointers.append(pointer_path)
+        if len(self._pointers) > _KEPT_POINTERS:
+            files.remove(self.spark, self._pointers.popleft())
+        if kind == "all":
+            for name in list(self._written if pointer.first == pointer.last else made):
+                self._replaced += ((time.monotonic(), old) for old in self._written.pop(name, ()))
+        for name, folder in made.items():
+            self._written[name].append(folder)
+        self.expire(self.grace)
+        return list(made)
+
+    def _stage(self, rows: DataFrame, staging: str) -> dict[str, str]:
+        if self.partition is None:
+            rows.write.parquet(f"{staging}/partition=whole")
         else:
-            rows.write.parquet(f"{path}/day={UNDATED}")
-        for written in files.matching(self.spark, f"{path}/day=*"):
-            commit.writes_by_day.setdefault(written.rpartition("=")[2], []).append(write)
-        commit.version += 1
-        files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
-
-    def _latest(self) -> _Commit:
-        """Find the newest commit by bisection; a long-running stream leaves too many to list."""
-
-        def missing(version: int) -> bool:
-            return not files.exists(self.spark, self._commit_path(version))
+            named = rows.withColumn("partition", self.partition)
+            # Rebalancing also splits a partition that is too large for one task.
+            gathered = named.hint("rebalance", "partition") if self.gather else named
+            gathered.write.partitionBy("partition").parquet(staging)
+        staged = files.matching(self.spark, f"{staging}/partition=*")
+        return {path.rpartition("=")[2]: path for path in staged}
 
-        bound = 1
-        while not missing(bound):
-            bound *= 2
-        version = bisect_left(range(1, bound), True, lo=bound // 2, key=missing)
-        if version == 0:
-            return _Commit()
-        return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.folder}/commits/{version:012d}.json"
+def list_unused_folders(spark: SparkSession, folder: str) -> str:
+    """The folders of a table that no longer count, one per line, to hand to a retention job."""
+    return "\n".join(VersionedTable(spark, folder, StructType()).unused_folders())
 
 
 class KeyedTable(VersionedTable):
-    """A versioned table that shows one row per key and takes inserts and updates.
+    """A table of partial aggregates that reads as one row per key.
 
-    ``combine`` reduces any rows of the table's schema to one per key, whatever their order. An
-    upsert writes only its own rows. Once a day has more than ``max_writes`` of them, the small
-    ones are combined, so 1 suits small tables and a higher number spares large ones the rewrites.
+    ``combine`` reduces any rows of the table's schema to one per key, whatever their order. What
+    is added must have been combined.
     """
 
     def __init__(
@@ -159,40 +226,23 @@ class KeyedTable(VersionedTable):
         folder: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
-        time_column: str | None = None,
+        partition: Column | None = None,
         max_writes: int = 32,
     ) -> None:
-        super().__init__(spark, folder, schema, time_column)
+        super().__init__(spark, folder, schema, partition, max_writes)
         self.combine = combine
-        self.max_writes = max_writes
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """One row per key, for the given days or for all."""
-        commit = self._latest()
-        unsettled = commit.days(days, min_writes=2)
-        rows = self._scan(self._paths(commit, commit.days(days) - unsettled))
-        if unsettled:
-            rows = rows.unionByName(self.combine(self._scan(self._paths(commit, unsettled))))
-        return rows
-
-    def read_uncombined(self, days: Days | None = None) -> DataFrame:
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """One row per key, for the given partitions or for all."""
+        live = self._live(partitions)
+        if all(len(folders) == 1 for folders in live.values()):
+            return self._scan(live)
+        return self.combine(self._scan(live)).to(self.schema)
+
+    def read_uncombined(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows as they were written, without a shuffle; a key may have several."""
-        return super().read(days)
+        return super().read(partitions)
 
-    def add(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Combine rows, at most one per key, with the stored ones. A delivery counts once."""
-        super().add(rows, delivery)
-        commit, small = self._latest(), []
-        for day in commit.days(min_writes=self.max_writes + 1):
-            paths = self._paths(commit, [day])
-            kept = self._count_large(paths)
-            small += paths[kept:]
-            del commit.writes_by_day[day][kept:]
-        if small:
-            self._write(self.combine(self._scan(small)), commit)
-
-    def _count_large(self, paths: list[str]) -> int:
-        """How many of a day's oldest writes each outweigh all later ones, and so are left alone."""
-        sizes = [files.folder_size(self.spark, path) for path in paths]
-        most = self.max_writes // 2
-        return next((n for n in range(most) if sizes[n] <= sum(sizes[n + 1 :])), most)
+
+def _write_number(folder: str) -> int:
+    return int(posixpath.basename(folder).partition("-")[0])

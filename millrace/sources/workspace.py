@@ -1,11 +1,11 @@
 """Working folders below ``spark.checkpoint.dir``, which outlives any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources import files
@@ -14,15 +14,18 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a local session may fall back on a temporary one."""
+    """The cluster's shared folder.
+
+    A local session has only one machine, so it may go without and use the application's own
+    folder, which Spark removes when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -17,7 +17,7 @@ from millrace.operators.frames import having
 from millrace.operators.sequences import with_run_number
 from millrace.sources.payloads import parse_energy, parse_watch
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable
+from millrace.sources.versioned import KeyedTable, by_day
 from millrace.streaming.runtime import accumulate_into
 
 SESSION_PAUSE = 30 * MINUTE
@@ -89,7 +89,7 @@ def read_outages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _viewer_slots(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, _VIEWER_SLOTS, _unite_views, time_column="slot")
+    return KeyedTable(spark, folder, _VIEWER_SLOTS, _unite_views, by_day("slot"))
 
 
 def _unite_views(slots: DataFrame, stretch: str = "slot") -> DataFrame:
@@ -108,4 +108,4 @@ def _meter_slots(spark: SparkSession, folder: str) -> KeyedTable:
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
         )
 
-    return KeyedTable(spark, folder, _METER_SLOTS, unite, time_column="slot")
+    return KeyedTable(spark, folder, _METER_SLOTS, unite, by_day("slot"))

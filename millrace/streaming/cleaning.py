@@ -7,12 +7,14 @@ from pyspark.sql.types import StructType
 
 from millrace.analytics.topic_health import OK, judge_energy
 from millrace.functions.clock import HOUR
+from millrace.operators.joins import narrowed_to
 from millrace.schemas import MESSAGES, PARSED_ENERGY, TEXT, struct
 from millrace.sources.payloads import MESSAGE_ID, parse_energy
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import VersionedTable
-from millrace.streaming.lateness import arrived_within, with_event_time
-from millrace.streaming.runtime import StreamGroup, append_to_folder, store_changes
+from millrace.sources.versioned import Delivery, VersionedTable, by_hour, partitions_of
+from millrace.sources.workspace import materialize
+from millrace.streaming.lateness import arrived_within
+from millrace.streaming.runtime import StreamGroup, append_to_folder, for_each_batch
 
 _JUDGED = StructType([*MESSAGES, *PARSED_ENERGY, *struct(verdict=TEXT, outcome=TEXT)])
 
@@ -62,41 +64,36 @@ def run_deduplication(
     """Append each distinct reading once to ``folder``, and return that folder's readings.
 
     Messages without a time, or more than ``max_delay`` seconds late, go raw to ``set_aside``.
+    Copies are recognised by the stored readings of a batch's own hours. So nothing has to expire,
+    and a partition that trails the others by days loses no reading.
     """
     messages = topic.subscribe(spark, progress)
     on_time = F.coalesce(arrived_within("read_time", max_delay), F.lit(False))
     timed = parse_energy(messages, *MESSAGES.names, only=["read_time"])
     others = timed.where(~on_time).drop("read_time")
     readings = parse_energy(messages, "msg_timestamp").where(on_time).drop("msg_timestamp")
-    distinct = _first_copies(
-        with_event_time(readings, "read_time", messages, max_delay, topic.max_lag)
-    )
     table = distinct_readings_table(spark, folder)
+
+    def store_new(batch: DataFrame, delivery: Delivery) -> None:
+        table.add(_unseen(materialize(batch.distinct()), table), delivery)
+
     with StreamGroup() as group:
-        group.add(store_changes(distinct, table, f"{progress}/kept", every))
+        group.add(for_each_batch(readings, store_new, f"{progress}/kept", every))
         group.add(append_to_folder(others, set_aside, f"{progress}/set_aside", every))
         group.wait()
     return table.read()
 
 
 def distinct_readings_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The readings that deduplication has let through."""
-    return VersionedTable(spark, folder, PARSED_ENERGY)
+    """The readings that deduplication has let through, by hour."""
+    return VersionedTable(spark, folder, PARSED_ENERGY, by_hour("read_time"))
 
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first comes.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them in
-    every task first, so a producer that is stuck on one message holds nothing up.
-    """
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def _unseen(readings: DataFrame, table: VersionedTable) -> DataFrame:
+    stored = table.read(partitions_of(readings, table.partition))
+    stored = narrowed_to(stored, readings.select("read_time").distinct())
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in readings.columns]
+    return readings.alias("new").join(stored.alias("old"), same, "left_anti")
 
 
 def _judged(spark: SparkSession, folder: str) -> DataFrame:

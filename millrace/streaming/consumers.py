@@ -1,17 +1,23 @@
 """Whole consumers: several queries that start, run and stop together below one folder."""
 
 import logging
+import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.analytics.engagement import most_liked_categories
 from millrace.analytics.same_second import matched_locations
+from millrace.maintenance.intake import Intake
+from millrace.models.meter_features import feature_rows, split_sizes
 from millrace.models.usage_line import UsageLine
 from millrace.sources.topics import Topic
+from millrace.sources.versioned import VersionedTable
 from millrace.streaming.landing import Landing
 from millrace.streaming.runtime import StreamGroup
 from millrace.streaming.viewer_metrics import read_metrics, start_metrics
@@ -63,6 +69,23 @@ def fit_from_topics(
     return UsageLine.fit(readings, polls, city_key)
 
 
+def features_from_topic(
+    spark: SparkSession, topic: Topic, folder: str, run_date: date
+) -> DataFrame:
+    """Land the meter topic, scan and compact that very folder, and store a training set of it."""
+    landing, intake = Landing.below(folder, "energy"), Intake(spark, "energy", f"{folder}/by_day")
+    landed = landing.run(spark, topic)
+    intake.compact(landing.folder)
+    # The table's types are wider than the messages', so narrowing them again loses nothing.
+    narrowed = {field.name: F.col(field.name).cast(field.dataType) for field in landed.schema}
+    rows = feature_rows(intake.dated_rows().withColumns(narrowed), run_date).drop("stamp_time")
+    features = VersionedTable(spark, f"{folder}/features", rows.schema)
+    features.replace(rows)
+    sizes = landed.count(), intake.rows().count(), *split_sizes(features.read())
+    logger.info("%d rows landed and %d scanned: %d training rows and %d test rows", *sizes)
+    return features.read()
+
+
 @dataclass(frozen=True)
 class LiveViews:
     """A window on two running streams. Every call shows them as of their latest batch."""
@@ -80,9 +103,9 @@ class LiveViews:
         return read_metrics(self.spark, _metrics_folders(self.folder)[0])
 
     def show(self, rows: int = 20) -> None:
-        """Print the newest weather rows and the first metrics."""
-        self.weather().orderBy(F.desc("localtime_epoch")).show(rows)
-        self.metrics().show(rows)
+        """Print the newest weather rows and the first metrics, unshortened."""
+        _show_newest_weather(self.weather(), rows)
+        self.metrics().show(rows, truncate=False)
 
 
 @contextmanager
@@ -96,5 +119,48 @@ def live_views(
         yield LiveViews(spark, folder, group)
 
 
+def show_live_views(
+    spark: SparkSession,
+    weather: Topic,
+    watch: Topic,
+    folder: str,
+    seconds: int = 5,
+    rows: int = 20,
+    refreshes: int = 0,
+) -> None:
+    """Print the weather and the viewer metrics every few seconds: so often, or until stopped."""
+    with live_views(spark, weather, watch, folder, f"{seconds} seconds") as views:
+        for _ in _refreshes(views.streams, seconds, refreshes):
+            views.show(rows)
+
+
+def show_live_weather(
+    spark: SparkSession,
+    topic: Topic,
+    folder: str,
+    seconds: int = 5,
+    rows: int = 20,
+    refreshes: int = 0,
+) -> None:
+    """Print the newest flattened weather rows every few seconds: so often, or until stopped."""
+    landing = Landing.below(folder, "weather")
+    with StreamGroup() as group:
+        group.add(landing.start(spark, topic, f"{seconds} seconds"))
+        for _ in _refreshes(group, seconds, refreshes):
+            _show_newest_weather(landing.read(spark), rows)
+
+
+def _refreshes(streams: StreamGroup, seconds: int, limit: int) -> Iterator[int]:
+    streams.await_first_batches()
+    for number in range(limit) if limit else count():
+        time.sleep(seconds if number else 0)
+        streams.check()
+        yield number
+
+
+def _show_newest_weather(polls: DataFrame, rows: int) -> None:
+    polls.orderBy(F.desc("localtime_epoch")).show(rows, truncate=False)
+
+
 def _metrics_folders(folder: str) -> tuple[str, str]:
     return f"{folder}/metrics", f"{folder}/progress/metrics"

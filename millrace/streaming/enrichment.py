@@ -1,19 +1,24 @@
 """Live readings with their own city's weather from the preceding five minutes.
 
 A poll counts however late it comes, so a reading is stored at once with the best weather known
-and is revised if a better poll turns up. Each batch reads only the stretch of time it touches.
+and is revised if a better poll turns up. Readings are stored by hour, and a new poll is joined
+only with those of its own city in the two five-minute slots that it can reach.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.analytics.own_city import with_latest_point
 from millrace.functions.clock import MINUTE
+from millrace.functions.numbers import floor_to
 from millrace.operators.frames import having
+from millrace.operators.joins import balanced_join
 from millrace.sources.payloads import MESSAGE_ID, parse_energy, usable_polls
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import Delivery, KeyedTable, days_of
+from millrace.sources.versioned import Delivery, KeyedTable, by_day, by_hour, partitions_of
 from millrace.sources.workspace import materialize
 from millrace.streaming.runtime import for_each_batch
 
@@ -42,40 +47,37 @@ def start_enrichment(
         "city_name AS meter_location", "localtime_epoch AS weather_time", "temp_f"
     )
     both = having(readings, "read_time").unionByName(polls, allowMissingColumns=True)
-    return for_each_batch(
-        both, lambda batch, delivery: _enrich(batch, folder, delivery), progress, every
-    )
+    enrich = partial(_enrich, _polls_table(spark, folder), enriched_table(spark, folder))
+    return for_each_batch(both, enrich, progress, every)
 
 
 def enriched_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per meter message, by day of reading."""
+    """One row per meter message, by hour of reading."""
 
     def best_weather(rows: DataFrame) -> DataFrame:
         best = F.max(F.struct("weather_time", "temp_f")).alias("best")
         return rows.groupBy(*_READING).agg(best).select(*_READING, "best.*")
 
-    return KeyedTable(spark, f"{folder}/readings", _ENRICHED, best_weather, time_column="read_time")
+    return KeyedTable(spark, f"{folder}/readings", _ENRICHED, best_weather, by_hour("read_time"))
 
 
 def _polls_table(spark: SparkSession, folder: str) -> KeyedTable:
     def warmest(polls: DataFrame) -> DataFrame:
         return polls.groupBy("meter_location", "weather_time").agg(F.max("temp_f").alias("temp_f"))
 
-    return KeyedTable(spark, f"{folder}/polls", _POLLS, warmest, time_column="weather_time")
+    return KeyedTable(spark, f"{folder}/polls", _POLLS, warmest, by_day("weather_time"))
 
 
-def _enrich(batch: DataFrame, folder: str, delivery: Delivery) -> None:
-    polls = _polls_table(batch.sparkSession, folder)
-    enriched = enriched_table(batch.sparkSession, folder)
+def _enrich(polls: KeyedTable, enriched: KeyedTable, batch: DataFrame, delivery: Delivery) -> None:
     batch = materialize(batch)
     new_readings = having(batch, "read_time").select(*_READING)
     new_polls = polls.combine(having(batch, "weather_time"))
     polls.add(new_polls, delivery)
 
-    known_polls = polls.combine(_near(polls, new_readings, "read_time", -MAX_AGE, 0))
+    known_polls = polls.combine(_near(polls, "weather_time", new_readings, "read_time", -MAX_AGE))
     rows = with_latest_point(new_readings, known_polls, MAX_AGE)
-    if not enriched.is_empty():
-        exposed = _near(enriched, new_polls, "weather_time", 0, MAX_AGE)
+    exposed = _near(enriched, "read_time", new_polls, "weather_time", MAX_AGE)
+    if not exposed.isEmpty():
         rows = rows.unionByName(enriched.combine(_improved(exposed, new_polls)))
     enriched.add(rows, delivery)
 
@@ -88,9 +90,11 @@ def _improved(stored: DataFrame, new_polls: DataFrame) -> DataFrame:
     return matched.where(weather > F.col("so_far")).drop("so_far")
 
 
-def _near(table: KeyedTable, rows: DataFrame, time: str, start: int, end: int) -> DataFrame:
-    """The part of a table that covers ``start`` to ``end`` seconds after each row's time."""
-    first, last = (F.col(time).cast("long") + shift for shift in (start, end))
-    earliest, latest = rows.agg(F.min(first), F.max(last)).first()
-    days = table.read_uncombined(days_of(rows, first, last))
-    return days.where(F.col(table.time_column).between(F.lit(earliest), F.lit(latest)))
+def _near(table: KeyedTable, stored_time: str, rows: DataFrame, time: str, reach: int) -> DataFrame:
+    """The stored rows of each row's city in its own slot and in the one ``reach`` seconds away."""
+    own = floor_to(time, MAX_AGE)
+    slot = F.explode(F.array(own, own + reach)).alias("slot")
+    slots = materialize(rows.select("meter_location", slot).distinct())
+    partitions = partitions_of(slots.withColumnRenamed("slot", stored_time), table.partition)
+    stored = table.read_uncombined(partitions).withColumn("slot", floor_to(stored_time, MAX_AGE))
+    return balanced_join(stored, slots, slots.columns).drop("slot")

@@ -1,38 +1,13 @@
-"""Which messages are too late, and when the state kept for the others can be forgotten.
+"""Which messages are too late.
 
-Both are judged by the broker's clock. A watermark on the messages' own times would let one sender
-with a fast clock turn everybody else's messages late, and would stall when the senders go quiet.
+Each message is judged alone, by its own time and its arrival at the broker. A watermark would also
+drop messages that were on time, whenever one partition trails the others or one clock runs fast.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def arrived_within(own_time: str, max_delay: int) -> Column:
     """Whether a message reached the broker at most so many seconds after its own time."""
     return F.unix_seconds("msg_timestamp") - F.col(own_time) <= max_delay
-
-
-def with_arrival_watermark(messages: DataFrame, max_delay: int, max_lag: int | None) -> DataFrame:
-    """Keep the watermark before the own time of any unread message that ``arrived_within``.
-
-    Without a ``max_lag`` any message could still come, so there is no watermark.
-    """
-    if max_lag is None:
-        return messages
-    return messages.withWatermark("msg_timestamp", f"{max_delay + max_lag + 1} seconds")
-
-
-def with_event_time(
-    rows: DataFrame, own_time: str, messages: DataFrame, max_delay: int, max_lag: int | None
-) -> DataFrame:
-    """Add the own time as an ``event_time`` that expires by the arrival times of ``messages``.
-
-    The column takes its watermark from a second reading of the messages, which yields no rows.
-    """
-    timed = rows.withColumn("event_time", F.timestamp_seconds(own_time))
-    if max_lag is None:
-        return timed
-    arrivals = with_arrival_watermark(messages.select("msg_timestamp"), max_delay, max_lag)
-    clock = arrivals.where(F.isnull("msg_timestamp")).toDF("event_time")
-    return clock.unionByName(timed, allowMissingColumns=True)

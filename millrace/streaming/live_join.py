@@ -1,22 +1,25 @@
-"""The same-second join of readings and one city's weather, straight from the two topics."""
+"""The same-second join of readings and one city's weather, straight from the two topics.
+
+Both sides are stored by their own time as they come, and a batch is matched against the stored
+rows of just its own hours. So the cost of a batch does not grow with the stream's age, and a
+partition that trails the others by days loses no pair.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.clock import HOUR
-from millrace.operators.frames import shuffle_partitions
-from millrace.sources import files
-from millrace.sources.payloads import MESSAGE_ID, parse_energy, usable_polls, with_key
+from millrace.operators.joins import balanced_join
+from millrace.sources.payloads import parse_energy, usable_polls, with_key
 from millrace.sources.topics import Topic
-from millrace.streaming.lateness import arrived_within, with_arrival_watermark, with_event_time
-from millrace.streaming.runtime import append_to_folder
-
-# Most meters report on the same few seconds. Each second's readings are dealt to one join key per
-# shuffle partition, up to this many, and its few polls are copied to all of them.
-_MAX_SALTS = 64
+from millrace.sources.versioned import Delivery, VersionedTable, by_day, by_hour, partitions_of
+from millrace.sources.workspace import materialize
+from millrace.streaming.lateness import arrived_within
+from millrace.streaming.runtime import for_each_batch
 
-_SCHEMA = "meter_key string, read_time int, usage_kwh float, meter_location string, temp_f float"
+_READINGS = "meter_key string, read_time int, usage_kwh float, meter_location string"
+_POLLS = "read_time int, temp_f float"
 
 
 def start_live_join(
@@ -29,37 +32,40 @@ def start_live_join(
     every: str | None = None,
     max_delay: int = HOUR,
 ) -> StreamingQuery:
-    """Append every pair of a reading and a poll that both reached the broker within ``max_delay``.
-
-    Whichever comes first waits in the join's state, which expires if both topics have a
-    ``max_lag``.
-    """
-    lags = (energy.max_lag, weather.max_lag)
-    max_lag = None if None in lags else max(lags)
-    salts = files.chosen_once(
-        spark, f"{progress}/salts", lambda: min(shuffle_partitions(spark), _MAX_SALTS)
+    """Append every pair of a reading and a poll that both reached the broker in ``max_delay``."""
+    readings = parse_energy(energy.subscribe(spark, progress), "msg_timestamp").drop("user_id")
+    polls = usable_polls(with_key(weather.subscribe(spark, progress), city_key), "msg_timestamp")
+    both = readings.unionByName(
+        polls.selectExpr("msg_timestamp", "localtime_epoch AS read_time", "temp_f"), True
     )
-    sent = with_arrival_watermark(energy.subscribe(spark, progress), max_delay, max_lag)
-    replies = weather.subscribe(spark, progress)
-    readings = (
-        parse_energy(sent, "msg_timestamp", *MESSAGE_ID)
-        .where(arrived_within("read_time", max_delay))
-        .withColumn("event_time", F.timestamp_seconds("read_time"))
-        .withColumn("salt", F.pmod(F.hash(*MESSAGE_ID), salts))
-        .select("meter_key", "read_time", "usage_kwh", "meter_location", "event_time", "salt")
-    )
-    polls = (
-        usable_polls(with_key(replies, city_key), "msg_timestamp")
-        .where(arrived_within("localtime_epoch", max_delay))
-        .select("localtime_epoch", "temp_f")
-    )
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    timed_polls = with_event_time(polls, "localtime_epoch", replies, max_delay, max_lag)
-    pairs = readings.join(timed_polls.withColumn("salt", every_salt), ["event_time", "salt"])
-    columns = ["meter_key", "read_time", "usage_kwh", "meter_location", "temp_f"]
-    return append_to_folder(pairs.select(*columns), folder, progress, every)
+    seen_readings = VersionedTable(spark, f"{progress}/readings", _READINGS, by_hour("read_time"))
+    seen_polls = VersionedTable(spark, f"{progress}/polls", _POLLS, by_day("read_time"))
+    pairs = _pairs_table(spark, folder)
+
+    def pair_up(batch: DataFrame, delivery: Delivery) -> None:
+        batch = materialize(batch)
+        new_readings = batch.where(F.isnull("temp_f")).to(seen_readings.schema)
+        new_polls = batch.where(F.isnotnull("temp_f")).to(seen_polls.schema)
+        # The pairs are stored first, while neither side holds this batch yet.
+        all_polls = _beside(new_readings, seen_polls).union(new_polls)
+        found = balanced_join(new_readings, all_polls, ["read_time"])
+        awaited = balanced_join(_beside(new_polls, seen_readings), new_polls, ["read_time"])
+        pairs.add(found.union(awaited), delivery)
+        seen_readings.add(new_readings, delivery)
+        seen_polls.add(new_polls, delivery)
+
+    on_time = both.where(arrived_within("read_time", max_delay)).drop("msg_timestamp")
+    return for_each_batch(on_time, pair_up, progress, every)
 
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs found so far."""
-    return spark.read.schema(_SCHEMA).parquet(folder)
+    return _pairs_table(spark, folder).read()
+
+
+def _pairs_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, folder, f"{_READINGS}, temp_f float", by_hour("read_time"))
+
+
+def _beside(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    return table.read(partitions_of(rows, table.partition))

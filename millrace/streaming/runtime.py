@@ -1,23 +1,14 @@
 """Starting, awaiting and stopping queries whose output counts exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.sources.versioned import Delivery, KeyedTable, VersionedTable
+from millrace.sources.versioned import Delivery, KeyedTable
 from millrace.sources.workspace import scratch_scope
 
-# State grows with the number of keys, so it goes to disk unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamGroup(ExitStack):
     """Queries that run together. Leaving the ``with`` block, also by an error, stops them all."""
@@ -37,6 +28,18 @@ class StreamGroup(ExitStack):
         for query in self.queries * 2:
             query.processAllAvailable()
 
+    def check(self) -> None:
+        """Raise the error of any query that has failed."""
+        for query in self.queries:
+            if error := query.exception():
+                raise error
+
+    def await_first_batches(self) -> None:
+        """Wait until every query has reported progress, or has ended."""
+        for query in self.queries:
+            while query.lastProgress is None and not query.awaitTermination(1):
+                self.check()
+
     def wait(self) -> None:
         """Wait until all queries have ended; raise as soon as any of them fails."""
         running = self.queries
@@ -63,7 +66,7 @@ def append_to_folder(
     writer = rows.writeStream.format(file_format).option("path", folder)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    return _start(rows.sparkSession, writer, progress, every)
+    return _start(writer, progress, every)
 
 
 def for_each_batch(
@@ -72,7 +75,7 @@ def for_each_batch(
     progress: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``handle``, named the same if it comes again."""
+    """Pass each batch of rows to ``handle``, named the same if it comes again."""
     spark = rows.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -80,8 +83,7 @@ def for_each_batch(
         with scratch_scope():
             handle(batch, Delivery(query_id or progress, batch_id))
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(deliver)
-    return _start(spark, writer, progress, every)
+    return _start(rows.writeStream.foreachBatch(deliver), progress, every)
 
 
 def accumulate_into(
@@ -96,40 +98,6 @@ def accumulate_into(
     )
 
 
-def store_changes(
-    aggregate: DataFrame,
-    table: VersionedTable,
-    progress: str,
-    every: str | None,
-    after_batch: Callable[[], None] | None = None,
-) -> StreamingQuery:
-    """Add the rows of a streaming aggregate that each batch has changed to the table."""
-
-    def store(changes: DataFrame, delivery: Delivery) -> None:
-        if table.has(delivery):
-            # The aggregate saves its state only when the batch is computed.
-            changes.write.format("noop").mode("append").save()
-        table.add(changes, delivery)
-        if after_batch:
-            after_batch()
-
-    return for_each_batch(aggregate, store, progress, every)
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the block; a query copies them when it starts."""
-    with ExitStack() as undo:
-        for name, value in settings.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                undo.callback(spark.conf.unset, name)
-        yield
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()

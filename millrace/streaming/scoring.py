@@ -4,16 +4,19 @@ The limits and the line are saved at the first start and reused at every restart
 is run again gets the same answers.
 """
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.models.usage_line import UsageLine
 from millrace.operators.frames import having
-from millrace.operators.joins import balanced_join
+from millrace.operators.joins import Lookup
+from millrace.sources import files
 from millrace.sources.payloads import MESSAGE_ID, parse_energy, usable_polls, with_key
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import Delivery, VersionedTable
+from millrace.sources.versioned import Delivery, VersionedTable, by_day
 from millrace.streaming.runtime import append_to_folder, for_each_batch
 
 _ALERTS = """
@@ -36,11 +39,11 @@ def start_alerts(
     """Append an alert for every message whose usage is above its meter's ``usage_limit``."""
     saved = VersionedTable(spark, f"{progress}/limits", "meter_key string, usage_limit double")
     saved.add(limits, Delivery("first start"))
-    alerts = alerts_table(spark, folder)
+    alerts, known = alerts_table(spark, folder), Lookup.measure(saved.read(), ["meter_key"])
 
     def check(batch: DataFrame, delivery: Delivery) -> None:
         above = F.col("usage_kwh") > F.col("usage_limit")
-        alerts.add(balanced_join(batch, saved.read(), ["meter_key"], condition=above), delivery)
+        alerts.add(known.join(batch, condition=above), delivery)
 
     readings = parse_energy(topic.subscribe(spark, progress), *MESSAGE_ID)
     measured = having(readings, "meter_key", "usage_kwh").drop("user_id", "meter_location")
@@ -49,7 +52,7 @@ def start_alerts(
 
 def alerts_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The alerts raised so far, by day of reading."""
-    return VersionedTable(spark, folder, _ALERTS, "read_time")
+    return VersionedTable(spark, folder, _ALERTS, by_day("read_time"))
 
 
 def train_usage_line(
@@ -61,6 +64,18 @@ def train_usage_line(
     return line
 
 
+def pinned_line(spark: SparkSession, model_folder: str, progress: str) -> UsageLine:
+    """The line that was the folder's current one when the stream first started."""
+
+    def current() -> tuple:
+        line = UsageLine.load(spark, model_folder)
+        if line is None:
+            raise FileNotFoundError(f"no usage line has been saved in {model_folder}")
+        return astuple(line)
+
+    return UsageLine(*files.chosen_once(spark, f"{progress}/line.json", current))
+
+
 def start_usage_scoring(
     spark: SparkSession,
     topic: Topic,
@@ -71,9 +86,7 @@ def start_usage_scoring(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the usage that the saved line predicts for each of the city's usable polls."""
-    line = UsageLine.load(spark, model_folder)
-    if line is None:
-        raise FileNotFoundError(f"no usage line has been saved in {model_folder}")
+    line = pinned_line(spark, model_folder, progress)
     polls = usable_polls(with_key(topic.subscribe(spark, progress), city_key), *MESSAGE_ID)
     predictions = polls.select(
         *MESSAGE_ID, "localtime_epoch", "temp_f", line.predict().alias("predicted_usage")

@@ -16,7 +16,7 @@ from millrace.functions.numbers import floor_to
 from millrace.operators.ordering import top_per_group
 from millrace.sources.payloads import parse_watch
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable
+from millrace.sources.versioned import KeyedTable, by_day
 from millrace.streaming.runtime import accumulate_into
 
 _QUARTER = 900
@@ -51,7 +51,7 @@ def read_trending(
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, _SCHEMA, _add_up, time_column="start")
+    return KeyedTable(spark, folder, _SCHEMA, _add_up, by_day("start"))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from millrace.functions.numbers import floor_to
 from millrace.operators.frames import having
 from millrace.sources.payloads import parse_energy
 from millrace.sources.topics import Topic
-from millrace.sources.versioned import KeyedTable
+from millrace.sources.versioned import KeyedTable, by_hour
 from millrace.streaming.lateness import arrived_within
 from millrace.streaming.runtime import accumulate_into
 
@@ -50,8 +50,8 @@ def start_usage_windows(
 
 
 def windows_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One stored row per location and window, by day."""
-    return KeyedTable(spark, folder, _SCHEMA, _add_up, time_column="window_start", max_writes=1)
+    """One stored row per location and window. A batch rewrites only the hours it touches."""
+    return KeyedTable(spark, folder, _SCHEMA, _add_up, by_hour("window_start"), max_writes=1)
 
 
 def _add_up(windows: DataFrame) -> DataFrame:

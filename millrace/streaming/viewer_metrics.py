@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.analytics.engagement import viewer_metrics
 from millrace.analytics.views import is_like, watch_seconds
 from millrace.sources.payloads import parse_watch
 from millrace.sources.topics import Topic
 from millrace.sources.versioned import Delivery, KeyedTable
-from millrace.streaming.runtime import accumulate_into, store_changes
+from millrace.streaming.runtime import for_each_batch
 
 _KEY = ("user_key", "category")
-_METRICS = "user_key string, category string, avg_watch_time double, total_viewed long, likes long"
 _TOTALS = """
     user_key string, category string, watch_sum double, watch_count long,
     total_viewed long, likes long
@@ -31,24 +29,32 @@ def start_metrics(
 ) -> StreamingQuery:
     """Keep the metrics of every viewer and category on the topic; no group ever expires.
 
-    A batch writes only the groups that it changed. ``on_batch`` is then offered the complete,
-    sorted metrics, which are computed only as far as it uses them, as with ``DataFrame.show``.
+    A batch adds the totals of its own views to the table, which is the only state. ``on_batch`` is
+    then offered the complete, sorted metrics, which are computed only as far as it uses them.
     """
-    metrics = viewer_metrics(parse_watch(topic.subscribe(spark, progress)))
-    offer = (lambda: on_batch(read_metrics(spark, folder))) if on_batch else None
-    return store_changes(metrics, _metrics_table(spark, folder), progress, every, offer)
+    table = _totals_table(spark, folder)
+
+    def add(batch: DataFrame, delivery: Delivery) -> None:
+        table.add(table.combine(batch), delivery)
+        if on_batch:
+            on_batch(read_metrics(spark, folder))
+
+    views = parse_watch(topic.subscribe(spark, progress))
+    return for_each_batch(_as_totals(views), add, progress, every)
 
 
 def start_console_metrics(
     spark: SparkSession, topic: Topic, folder: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the viewer metrics, and print the first of them after every batch."""
-    return start_metrics(spark, topic, folder, progress, every, lambda metrics: metrics.show())
+    return start_metrics(
+        spark, topic, folder, progress, every, lambda metrics: metrics.show(truncate=False)
+    )
 
 
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The complete metrics as of the last batch, sorted by viewer and category."""
-    return _metrics_table(spark, folder).read().orderBy(*_KEY)
+    return read_lifetime_metrics(spark, folder).orderBy(*_KEY)
 
 
 def start_lifetime_metrics(
@@ -62,28 +68,15 @@ def start_lifetime_metrics(
     """Store the metrics of the landed ``history`` once, and add the topic's views to them."""
     table = _totals_table(spark, folder)
     table.add(table.combine(_as_totals(history)), Delivery("history"))
-    views = parse_watch(topic.subscribe(spark, progress))
-    return accumulate_into(_as_totals(views), table, progress, every)
+    return start_metrics(spark, topic, folder, progress, every)
 
 
 def read_lifetime_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics of the history and the topic together."""
+    """The metrics of the topic together with any history, in no order."""
     mean = F.try_divide("watch_sum", "watch_count").alias("avg_watch_time")
     return _totals_table(spark, folder).read().select(*_KEY, mean, "total_viewed", "likes")
 
 
-def _metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
-    def newest(rows: DataFrame) -> DataFrame:
-        """Every change to a group adds views, so its newest row has the most."""
-        return rows.groupBy(*_KEY).agg(
-            F.max_by("avg_watch_time", "total_viewed").alias("avg_watch_time"),
-            F.max("total_viewed").alias("total_viewed"),
-            F.max("likes").alias("likes"),
-        )
-
-    return KeyedTable(spark, folder, _METRICS, newest)
-
-
 def _totals_table(spark: SparkSession, folder: str) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_KEY).agg(*(F.sum(c).alias(c) for c in rows.drop(*_KEY).columns))

@@ -4,7 +4,7 @@ import pytest
 
 from millrace import cli
 from millrace.functions.clock import DAY
-from millrace.maintenance.compaction import compacted_table
+from millrace.maintenance.intake import Intake
 from millrace.plans.defaults import USAGE_CITY
 from millrace.plans.statements import statement
 from millrace.sources.topics import FolderTopic
@@ -101,8 +101,53 @@ def test_scoring_with_a_line_trained_before(spark, odd_dir, folders, tmp_path, c
 def test_an_archive_is_compacted(spark, tmp_path):
     source, target = tmp_path / "old.json", str(tmp_path / "compacted")
     source.write_text('{"key": "7", "time": 5}')
-    run("compact archive", source=source, target=target)
-    assert_same_rows(compacted_table(spark, target).read(), [("7", 5, None, None, None)])
+    run("compact energy", source=source, target=target)
+    assert_same_rows(Intake(spark, "energy", target).rows(), [("7", 5, None, None, None)])
+
+
+def test_a_table_is_created_refreshed_shown_whole_and_dropped(spark, tmp_path, capsys):
+    (tmp_path / "first.json").write_text('{"key": "old style"}')
+    run("table create-weather", folder=tmp_path, table="taken_over")
+    assert spark.table("taken_over").count() == 1
+    (tmp_path / "second.json").write_text(f'{{"city_key": "{"long " * 40}"}}')
+    run("table refresh", table="taken_over")
+    shown = capsys.readouterr().out
+    assert "old style" in shown and "long " * 40 in shown
+    run("table refresh", table="taken_over", width=10)
+    assert "long long" not in capsys.readouterr().out
+    run("table drop", table="taken_over")
+    assert not spark.catalog.tableExists("taken_over") and len(list(tmp_path.iterdir())) == 2
+
+
+def test_damaged_lines_and_replaced_folders_are_listed(tmp_path, capsys):
+    # The cut-off line is made up for the test.
+    source, target = tmp_path / "views.json", tmp_path / "scanned"
+    source.write_text('{"key": "7"}\n{"key": "cut')
+    for _ in range(2):
+        run("scan watch", source=source, target=target)
+    run("damaged watch", target=target)
+    assert '{"key": "cut' in capsys.readouterr().out
+    run("table unused-folders", folder=target)
+    assert len(capsys.readouterr().out.split()) == 2
+
+
+def test_running_views_are_printed_and_then_stopped(spark, odd_dir, tmp_path, capsys):
+    topics = {feed: f"{odd_dir}/{feed}_messages.parquet" for feed in ("weather", "watch")}
+    run("view weather", topic=topics["weather"], folder=tmp_path / "a", seconds=1, refreshes=2)
+    shown = capsys.readouterr().out
+    assert shown.count("feelslike_f") == 2 and "Veltara" in shown
+    run("view weather-and-metrics", **topics, folder=tmp_path / "b", seconds=1, refreshes=1)
+    assert "total_viewed" in capsys.readouterr().out and not spark.streams.active
+
+
+def test_a_consumer_reads_a_replayed_archive_as_its_topic(spark, odd_dir, folders, tmp_path):
+    archive, replayed = tmp_path / "archive", tmp_path / "replayed"
+    source = f"{odd_dir}/watch_messages.parquet"
+    run("archive watch", topic=source, folder=archive, progress=tmp_path / "archiving")
+    run("replay archive", archive=archive, folder=replayed)
+    run("stream sessions", topic=replayed, **folders)
+    sessions = read_sessions(spark, folders["folder"])
+    assert_matches_sql(sessions, statement("stream_viewer_sessions"), odd_dir)
 
 
 def test_topic_options_reach_the_topic(spark, folders, tmp_path):

@@ -6,10 +6,13 @@ import pytest
 
 from millrace.analytics.archive import cleaned_usage, meter_of_record
 from millrace.functions.clock import DAY
-from millrace.maintenance import compaction, hourly, merging, quarantine
+from millrace.maintenance import history, hourly, intake, merging, quarantine
 from millrace.maintenance.external_table import ExternalReadings
 from millrace.models.meter_features import build_meter_features
-from millrace.sources.json_folder import quarantine_table, read_lines, scan_readings
+from millrace.plans.inputs import FEEDS, stored_topic
+from millrace.sources import files
+from millrace.sources.versioned import Delivery
+from millrace.streaming.landing import Landing
 from tests.building import T0, frame, message, poll, reading, reply, table
 from tests.comparing import assert_same_rows
 
@@ -36,8 +39,9 @@ def archive(tmp_path):
 def test_a_scan_keeps_damaged_lines_unchanged_and_once(spark, archive, tmp_path):
     folder = str(tmp_path / "quarantine")
     for _ in range(2):
-        readings = scan_readings(spark, str(archive), folder)
-    assert_same_rows(quarantine_table(spark, folder).read().select("line_text"), zip(DAMAGED))
+        readings = intake.scan_folder(spark, "energy", str(archive), folder)
+    damaged = intake.read_damaged_lines(spark, "energy", folder)
+    assert_same_rows(damaged, [("a.json", line) for line in DAMAGED])
     assert_same_rows(
         readings,
         [
@@ -52,13 +56,11 @@ def test_a_scan_keeps_damaged_lines_unchanged_and_once(spark, archive, tmp_path)
 def test_compaction_gives_one_file_per_day_and_can_be_repeated(spark, archive, tmp_path):
     before = {path: path.read_bytes() for path in archive.iterdir()}
     for _ in range(2):
-        compacted = compaction.compact_archive(spark, str(archive), str(tmp_path / "table"))
-    assert_same_rows(
-        compaction.daily_totals(compacted.read()),
-        [(SUNDAY, 1, 1, 1.0), (MONDAY, 1000, 1, 500.0), (None, 2, 1, None)],
-    )
-    assert len(compacted.read().inputFiles()) == 3
-    assert_same_rows(compacted.read([SUNDAY]), [("1", T0, 1.0, 1, None)])
+        totals = intake.compact_readings(spark, str(archive), str(tmp_path / "table"))
+    assert_same_rows(totals, [(SUNDAY, 1, 1, 1.0), (MONDAY, 1000, 1, 500.0), (None, 2, 1, None)])
+    compacted = intake.Intake(spark, "energy", str(tmp_path / "table"))
+    assert len(compacted.rows().inputFiles()) == 3
+    assert_same_rows(compacted.rows([SUNDAY]), [("1", T0, 1.0, 1, None)])
     assert {path: path.read_bytes() for path in archive.iterdir()} == before
 
 
@@ -83,8 +85,53 @@ def test_records_are_counted_in_order_when_files_are_split(spark, tmp_path, conf
     configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
     (tmp_path / "b.json").write_text("\n".join(f'{{"key":"{n}"}}' for n in range(3, 60)))
     (tmp_path / "a.json").write_text('{"key":"1"}\n{"key":null}\n{"key":"2"}')
-    lines = read_lines(spark, str(tmp_path))
-    assert [meter_of_record(lines, n) for n in (2, 3, 41, 60)] == ["2", "3", "41", None]
+    meters = [meter_of_record(spark, str(tmp_path), n) for n in (2, 3, 41, 60)]
+    assert meters == ["2", "3", "41", None]
+
+
+def test_later_files_are_not_opened_to_find_an_early_record(spark, tmp_path):
+    for n in range(8):
+        (tmp_path / f"{n}.json").write_text(f'{{"key":"{n}"}}' if n % 2 else "{}")
+    (tmp_path / "9.json.gz").write_text("opening this as gzip would fail")
+    assert meter_of_record(spark, str(tmp_path), 2) == "3"
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+def test_a_landed_folder_scans_and_compacts_back_equal(spark, odd_dir, tmp_path, feed):
+    landing = Landing.below(str(tmp_path), feed)
+    landed = landing.run(spark, stored_topic(odd_dir, feed))
+    narrowed = [f"CAST({name} AS {kind})" for name, kind in landed.dtypes]
+    for job in (intake.scan_folder, intake.take_over_folder):
+        rows = job(spark, feed, landing.folder, str(tmp_path / "table"))
+        assert_same_rows(rows.selectExpr(*narrowed), landed.collect())
+        assert intake.read_damaged_lines(spark, feed, str(tmp_path / "table")).isEmpty()
+    if feed == "energy":
+        features = build_meter_features(spark, landing.folder, SUNDAY).collect()
+        assert len(features) == landed.where(landed.meter_key == features[0].meter_key).count()
+
+
+def test_expiry_is_atomic_frees_raw_files_and_adds_late_rows(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stored = history.history_table(spark, str(tmp_path))
+    first = [reading(T0, 1.0), reading(T0 + 5, None), reading(T0 + DAY, 4.0), reading(None, 8.0)]
+    history.load_history(stored, table(spark, "energy_readings", first), Delivery("load", 0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_text", stop)
+        history.expire_history(stored, MONDAY)
+    assert_same_rows(stored.read().select("tier", "reading_count"), [("raw", 1)] * 4)
+
+    history.expire_history(stored, MONDAY)
+    late = table(spark, "energy_readings", [reading(T0 + 9, 2.0)])
+    history.load_history(stored, late, Delivery("load", 1))
+    for _ in range(2):
+        history.expire_history(stored, MONDAY)
+    assert_same_rows(
+        stored.read().select("tier", "read_time", "usage_kwh", "reading_count"),
+        [("daily", T0, 3.0, 3), ("raw", T0 + DAY, 4.0, 1), ("raw", None, 8.0, 1)],
+    )
+    assert not list(tmp_path.glob(f"data/raw-{SUNDAY}/*/*"))
 
 
 def test_a_meter_is_found_however_its_key_is_spelled(spark):

@@ -1,9 +1,10 @@
 """Properties of the physical plans that matter on large tables."""
 
+import re
+
 import pytest
 
 from millrace.plans.listing import PLANS
-from millrace.sources.tables import read_table
 from tests.building import physical_plan
 
 
@@ -25,8 +26,9 @@ def whole_plan_text(configure):
         ("usage_scatter_sample", "row_number(), 200, Partial"),
     ],
 )
-def test_work_is_cut_down_before_any_shuffle(spark, sample_dir, name, expected):
-    assert expected in physical_plan(PLANS[name](spark, sample_dir))
+def test_work_is_cut_down_before_any_shuffle(spark, sample_dir, executed, name, expected):
+    last_step = physical_plan(PLANS[name](spark, sample_dir))
+    assert expected in "".join([*executed(), last_step])
 
 
 def test_readings_are_not_shuffled_to_meet_one_small_city(spark, sample_dir):
@@ -40,9 +42,22 @@ def test_large_weather_is_joined_in_slices(spark, sample_dir, as_if_large):
     assert "_left_slice" in join and "_right_slice" in join
 
 
-def test_only_a_lone_small_file_is_dealt_to_all_cores(spark, sample_dir, odd_dir):
-    lone_file, folder = (
-        physical_plan(read_table(spark, data, "energy_lines", spread=True))
-        for data in (sample_dir, odd_dir)
-    )
-    assert "Exchange" in lone_file and "Exchange" not in folder
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("city_usage_analysis", ["energy_readings", "weather_readings"]),
+        ("city_usage_day_series", ["energy_readings", "weather_readings"]),
+        ("usage_by_location", ["energy_readings"]),
+        ("viewer_top_categories", ["watch_events"]),
+    ],
+)
+def test_each_table_is_scanned_once(spark, sample_dir, configure, executed, name, tables):
+    configure({"spark.sql.adaptive.enabled": False})
+    PLANS[name](spark, sample_dir).collect()
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet\]", "".join(executed()))) == tables
+
+
+def test_landing_takes_no_shuffle(spark, sample_dir, executed):
+    PLANS["weather_stream_landing"](spark, sample_dir)
+    plans = "".join(executed())
+    assert "from_json" in plans and "Exchange" not in plans

@@ -6,19 +6,20 @@ import pytest
 
 from millrace.plans.listing import PLANS
 from millrace.plans.statements import statement, statement_names
-from tests.building import physical_plan
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
 JOINING_PLANS = [
     "category_audience_overlap",
     "category_transitions",
     "city_usage_analysis",
+    "city_usage_day_series",
     "energy_readings_merge",
     "energy_weather_time_join",
     "local_hour_load_profile",
     "meter_usage_spikes",
     "reading_interpolated_temperature",
     "reading_latest_weather",
+    "stream_energy_weather_join",
     "stream_usage_alerts",
     "usage_by_temperature_band",
     "weather_match_coverage",
@@ -32,11 +33,10 @@ JOINING_PLANS_WITHOUT_STATEMENT = [
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_plan_matches_its_statement(spark, data_dir, name):
+def test_plan_matches_its_statement(spark, data_dir, executed, name):
     assert duck(data_dir).sql(statement(name)).fetchall(), "these tables must give a result"
-    result = PLANS[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, statement(name), data_dir)
+    assert_matches_sql(PLANS[name](spark, data_dir), statement(name), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(executed()))
 
 
 @pytest.mark.parametrize("name", JOINING_PLANS)

@@ -1,28 +1,35 @@
 """Streams give the same result however they are cut into batches, stopped and started again."""
 
+import re
 import time
+from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.functions.clock import DAY, HOUR
+from millrace.models.usage_line import UsageLine
 from millrace.plans.defaults import USAGE_CITY
+from millrace.plans.ingestion import energy_topic_to_features
 from millrace.plans.inputs import FEEDS, stored_topic
 from millrace.plans.listing import PLANS
-from millrace.plans.statements import statement
+from millrace.plans.statements import statement, statement_names
+from millrace.schemas import MESSAGES
 from millrace.sources.topics import FolderTopic
-from millrace.streaming import cleaning, scoring
+from millrace.streaming import cleaning, enrichment, scoring
 from millrace.streaming.consumers import live_views, run_energy_consumer, run_watch_consumer
 from millrace.streaming.live_join import read_pairs, start_live_join
+from millrace.streaming.replay import Replay, replay_days, start_archiving
 from millrace.streaming.runtime import StreamGroup, for_each_batch, wait_for
+from millrace.streaming.usage_windows import start_usage_windows
 from millrace.streaming.viewer_metrics import read_metrics, start_metrics
 from tests.building import T0, frame, message, reply, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
 from tests.odd_rows import odd_tables
 
 STREAMING_PLANS = [
-    name for name, plan in PLANS.items() if plan.__module__.endswith((".ingestion", ".live"))
+    name for name in statement_names() if PLANS[name].__module__.endswith((".ingestion", ".live"))
 ]
 
 
@@ -142,86 +149,132 @@ def meter_message(time, arrival):
     return message("7", f"{time},7,0.5,Veltara", offset=arrival, arrival=arrival)
 
 
-def test_deduplication_forgets_old_readings_but_ignores_fast_clocks(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path / "energy_messages.parquet"), max_lag=HOUR)
+def test_deduplication_loses_nothing_to_a_trailing_partition_or_a_fast_clock(spark, tmp_path):
+    topic = stored_topic(str(tmp_path), "energy")
     folders = [str(tmp_path / name) for name in ("kept", "aside", "progress")]
-    future, later = T0 + 400 * DAY, T0 + 2 * DAY
-    oldest = later - 7 * HOUR
-    for delivery, remembered in (
-        ([(T0, T0), (future, T0 + 1)], [T0, future]),
-        ([(T0, T0 + 6 * HOUR), (T0 + 1, T0 + 6 * HOUR), (later, later)], [later, future]),
-        ([(oldest, later - HOUR)], [oldest, later, future]),
-        ([(oldest, later - HOUR), (future, later + 1)], [later, future]),
-    ):
-        write_tables(tmp_path, energy_messages=[meter_message(*times) for times in delivery])
+    future, behind = T0 + 400 * DAY, T0 - 3 * DAY
+    for delivery in ([T0, future], [T0 + 1], [behind, T0], [behind, future]):
+        write_tables(tmp_path, energy_messages=[meter_message(at, at) for at in delivery])
         kept = cleaning.run_deduplication(spark, topic, *folders)
-        state = spark.read.format("statestore").load(f"{folders[2]}/kept")
-        assert_same_rows(state.select("key.read_time"), zip(remembered))
-    assert_same_rows(kept.select("read_time"), zip([T0, T0 + 1, oldest, later, future]))
+    assert_same_rows(kept.select("read_time"), zip([behind, T0, T0 + 1, future]))
 
 
-def test_the_live_join_forgets_old_rows_but_ignores_fast_clocks(spark, tmp_path):
-    energy, weather = (
-        FolderTopic(str(tmp_path / f"{feed}_messages.parquet"), max_lag=HOUR)
-        for feed in ("energy", "weather")
-    )
+def test_the_live_join_loses_nothing_to_a_trailing_partition_or_a_fast_clock(spark, tmp_path):
+    energy, weather = (stored_topic(str(tmp_path), feed) for feed in ("energy", "weather"))
     folder, progress = str(tmp_path / "pairs"), str(tmp_path / "progress")
-    future, later = T0 + 400 * DAY, T0 + 2 * DAY
-    for readings, polls in (
-        ([(T0, T0), (future, T0 + 1)], [(T0 + 9, T0 + 9), (future, T0 + 10)]),
-        ([(T0 + 9, T0 + HOUR), (later, later), (future, later + 1)], [(T0, T0 + HOUR), (1, later)]),
-    ):
+    future, behind = T0 + 400 * DAY, T0 - 3 * DAY
+    for readings, polls in (([T0, future], [future, behind]), ([behind], []), ([], [T0, behind])):
         write_tables(
             tmp_path,
-            energy_messages=[meter_message(*times) for times in readings],
-            weather_messages=[message("city", reply(t, 50), sent, sent) for t, sent in polls],
+            energy_messages=[meter_message(at, at) for at in readings],
+            weather_messages=[message("city", reply(at, 50), at, at) for at in polls],
         )
         wait_for(start_live_join(spark, energy, weather, "city", folder, progress))
     paired_times = read_pairs(spark, folder).select("read_time")
-    assert_same_rows(paired_times, zip([T0, T0 + 9, future, future]))
-    state = spark.read.format("statestore").option("joinSide", "left").load(progress)
-    assert_same_rows(state.select("value.read_time"), zip([later, future, future]))
-
-
-@pytest.mark.parametrize("ahead", ["energy", "weather"])
-def test_the_live_join_waits_for_the_topic_that_is_behind(spark, tmp_path, ahead):
-    energy, weather = (
-        FolderTopic(str(tmp_path / f"{feed}_messages.parquet"), max_lag=HOUR)
-        for feed in ("energy", "weather")
-    )
-    folder, progress = str(tmp_path / "pairs"), str(tmp_path / "progress")
-    fast_clock, paired, later = (T0 + 400 * DAY, T0), (T0 + 9, T0 + 9), (T0 + DAY, T0 + DAY)
-    for first, second in (([paired, later], [fast_clock]), ([], [paired])):
-        readings, polls = (first, second) if ahead == "energy" else (second, first)
-        write_tables(
-            tmp_path,
-            energy_messages=[meter_message(*times) for times in readings],
-            weather_messages=[message("city", reply(t, 50), sent, sent) for t, sent in polls],
-        )
-        wait_for(start_live_join(spark, energy, weather, "city", folder, progress))
-    assert_same_rows(read_pairs(spark, folder).select("read_time"), [(T0 + 9,)])
+    assert_same_rows(paired_times, zip([behind, behind, T0, future]))
 
 
-def test_a_replay_in_order_of_arrival_keeps_little_state(spark, sample_dir, tmp_path):
+def test_a_replay_in_several_batches(spark, sample_dir, tmp_path):
     def in_order_of_arrival(feed):
         name = f"{feed}_messages"
         messages = pq.read_table(f"{sample_dir}/{name}.parquet").sort_by("msg_timestamp")
         for part in messages.combine_chunks().to_batches(len(messages) // 4):
             write_tables(tmp_path, **{name: part.to_pylist()})
             time.sleep(0.01)
-        return FolderTopic(str(tmp_path / f"{name}.parquet"), batch_size=1, max_lag=0)
+        return FolderTopic(str(tmp_path / f"{name}.parquet"), batch_size=1)
 
     energy, weather = map(in_order_of_arrival, ("energy", "weather"))
     kept, aside, pairs, progress = (str(tmp_path / name) for name in "abcd")
     distinct = cleaning.run_deduplication(spark, energy, kept, aside, progress)
     assert_matches_sql(distinct, statement("stream_energy_dedup"), sample_dir)
-    assert spark.read.format("statestore").load(f"{progress}/kept").count() < distinct.count() / 10
 
     wait_for(start_live_join(spark, energy, weather, USAGE_CITY, pairs, f"{progress}/join"))
     found = read_pairs(spark, pairs)
     assert_matches_sql(found, statement("stream_energy_weather_join"), sample_dir)
 
 
+def test_a_batch_writes_as_much_late_in_the_day_as_early(spark, tmp_path):
+    topic = stored_topic(write_tables(tmp_path, energy_messages=[]), "energy")
+    folder, stored = tmp_path / "windows", [0]
+    with StreamGroup() as group:
+        group.add(start_usage_windows(spark, topic, str(folder), f"{folder}-p", "0 seconds"))
+        for hour in range(12):
+            seconds = range(T0 + hour * HOUR, T0 + (hour + 1) * HOUR, 60)
+            write_tables(tmp_path, energy_messages=[meter_message(at, at) for at in seconds])
+            group.catch_up()
+            stored.append(sum(file.stat().st_size for file in folder.rglob("*.parquet")))
+    written = [after - before for before, after in pairwise(stored)]
+    assert 0 < max(written) < 1.05 * min(written)
+
+
+def test_a_late_poll_meets_only_the_readings_of_its_own_slots(spark, tmp_path, monkeypatch):
+    def noting(stored, polls):
+        met.extend(stored.select("meter_location", "read_time").collect())
+        hours.update(re.findall(r"/data/([^/]+)/", " ".join(stored.inputFiles())))
+        return improved(stored, polls)
+
+    improved, met, hours = enrichment._improved, [], set()
+    monkeypatch.setattr(enrichment, "_improved", noting)
+    topics = [stored_topic(str(tmp_path), feed) for feed in ("energy", "weather")]
+    folders = str(tmp_path / "enriched"), str(tmp_path / "progress")
+    day = [meter_message(at, at) for at in range(T0, T0 + DAY, 300)]
+    polled = [T0 + HOUR + 10, T0 + 20 * HOUR + 10]
+    for readings, polls in (([*day, message("8", f"{polled[0]},8,1,Elsewhere")], []), ([], polled)):
+        replies = [message("city", reply(at, 50), at) for at in polls]
+        write_tables(tmp_path, energy_messages=readings, weather_messages=replies)
+        wait_for(enrichment.start_enrichment(spark, *topics, *folders))
+    assert_same_rows(met, [("Veltara", at + shift) for at in polled for shift in (-10, 290)])
+    assert hours == {"2022-11-06T01", "2022-11-06T20"}
+
+
+def test_a_restarted_stream_scores_with_its_first_line(spark, tmp_path):
+    topic = stored_topic(str(tmp_path), "weather")
+    model, folder, progress = (str(tmp_path / name) for name in ("model", "scored", "progress"))
+    for slope in (1.0, 2.0):
+        UsageLine(9, slope, 0.0).save(spark, model)
+        write_tables(tmp_path, weather_messages=[message("city", reply(T0, 50))])
+        wait_for(scoring.start_usage_scoring(spark, topic, "city", model, folder, progress))
+    predictions = scoring.read_predictions(spark, folder)
+    assert_same_rows(predictions.select("predicted_usage"), [(50.0,), (50.0,)])
+
+
+def test_an_archive_is_replayed_one_day_per_batch_and_resumes(spark, tmp_path):
+    def note(batch, _):
+        assert batch.schema == MESSAGES
+        batches.append({row.msg_offset // 10 for row in batch.collect()})
+
+    archive, progress = str(tmp_path / "archive"), str(tmp_path / "progress")
+    replay = Replay(spark, archive, FolderTopic(str(tmp_path / "replay")))
+    (tmp_path / "replay").mkdir()
+    for offsets, days in (([20, 0, 10, 1, 21], [0, 1, 2]), ([30, 2], [0, 3]), ([], [])):
+        sent = [message("k", "v", offset, T0 + offset // 10 * DAY) for offset in offsets]
+        source, batches = stored_topic(write_tables(tmp_path, watch_messages=sent), "watch"), []
+        wait_for(start_archiving(spark, source, archive, f"{progress}/archive"))
+        with StreamGroup() as consumers:
+            messages = replay.topic.subscribe(spark, f"{progress}/consumer")
+            consumers.add(for_each_batch(messages, note, f"{progress}/consumer", "0 seconds"))
+            replay_days(consumers, replay)
+        assert [batch for batch, _ in groupby(filter(None, batches))] == [{day} for day in days]
+    assert_same_rows(replay.topic.read(spark).select("msg_offset"), zip([0, 1, 2, 10, 20, 21, 30]))
+
+
+def test_features_from_the_topic_across_a_crash(spark, tmp_path, caplog):
+    messages = odd_tables(seed=1)["energy_messages"]
+    data, work = tmp_path / "data", tmp_path / "work"
+    write_tables(data, energy_messages=messages[::2])
+    energy_topic_to_features(spark, str(data), work_dir=str(work))
+    forget_last_batches(work)
+    write_tables(data, energy_messages=messages[1::2])
+    with caplog.at_level("INFO", "millrace"):
+        features = energy_topic_to_features(spark, str(data), work_dir=str(work))
+
+    assert_matches_sql(features.drop("is_train"), statement("shared/message_features"), str(data))
+    train = features.where("is_train").count()
+    assert 400 < train < 496
+    assert f"560 rows landed and 560 scanned: {train} training rows" in caplog.text
+    assert_same_rows(energy_topic_to_features(spark, str(data)), features.collect())
+
+
 def test_alert_limits_stay_as_they_were_at_the_first_start(spark, tmp_path):
     topic = stored_topic(str(tmp_path), "energy")
     folder, progress = str(tmp_path / "alerts"), str(tmp_path / "progress")

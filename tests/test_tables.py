@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import DAY
+from millrace.functions.clock import DAY, HOUR
 from millrace.schemas import LONG, TEXT, struct
-from millrace.sources import catalog, files
-from millrace.sources.versioned import UNDATED, Delivery, KeyedTable, VersionedTable, days_of
+from millrace.sources import catalog, files, versioned
+from millrace.sources.versioned import UNDATED, Delivery, KeyedTable, VersionedTable, partitions_of
 from millrace.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.building import T0, frame
 from tests.comparing import assert_same_rows
@@ -24,7 +24,7 @@ SUNDAY, MONDAY = date(2022, 11, 6), date(2022, 11, 7)
 
 @pytest.fixture
 def by_day(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, "t")
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, versioned.by_day("t"))
     table.add(frame(spark, SCHEMA, [(T0, 1), (T0 + DAY, 2), (None, 3)]), Delivery("first"))
     return table
 
@@ -35,8 +35,11 @@ def test_one_day_is_read_and_replaced_alone(spark, by_day):
     assert_same_rows(by_day.read(), [(T0 + 5, 10), (T0 + DAY, 2), (None, 3)])
     assert_same_rows(by_day.read([UNDATED, date(1999, 1, 1)]), [(None, 3)])
     assert by_day.read([MONDAY]).inputFiles() == monday_files and len(monday_files) == 1
-    assert sorted(days_of(by_day.read(), "t")) == [str(SUNDAY), str(MONDAY), UNDATED]
-    assert [Path(path).name for path in by_day.unused_folders()] == [f"day={SUNDAY}"]
+    names = [str(SUNDAY), str(MONDAY), UNDATED]
+    assert sorted(partitions_of(by_day.read(), by_day.partition)) == by_day.partitions() == names
+    assert [Path(path).parent.name for path in by_day.unused_folders()] == [str(SUNDAY)]
+    by_day.replace(frame(spark, SCHEMA, []), [MONDAY])
+    assert_same_rows(by_day.read(), [(T0 + 5, 10), (None, 3)])
 
 
 def test_a_delivery_counts_once(spark, by_day):
@@ -80,8 +83,8 @@ def add_up(rows):
 
 @pytest.mark.parametrize("max_writes", [1, 3])
 def test_a_keyed_table_shows_one_row_per_key_from_few_files(spark, tmp_path, max_writes):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "t", max_writes)
-    assert table.is_empty() and table.read().isEmpty()
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, versioned.by_day("t"), max_writes)
+    assert not table.partitions() and table.read().isEmpty()
     table.add(frame(spark, SCHEMA, [(T0 + DAY, 7)]), Delivery("history"))
     for batch in range(5):
         table.add(frame(spark, SCHEMA, [(T0, 1)]), Delivery("stream", batch))
@@ -89,14 +92,27 @@ def test_a_keyed_table_shows_one_row_per_key_from_few_files(spark, tmp_path, max
         assert len(table.read([SUNDAY]).inputFiles()) <= max_writes
 
 
-def test_small_upserts_do_not_rewrite_a_large_day(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, "t", max_writes=3)
-    table.add(spark.range(T0, T0 + DAY).selectExpr("id AS t", "1 AS n"), Delivery("history"))
-    history_files = set(table.read().inputFiles())
-    for batch in range(5):
-        table.add(frame(spark, SCHEMA, [(T0, 1)]), Delivery("stream", batch))
-    assert history_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 3
-    assert table.read().selectExpr("count(*)", "sum(n)", "max(n)").first() == (DAY, DAY + 5, 6)
+def test_many_batches_leave_small_pointers_and_other_hours_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, versioned.by_hour("t"), 3, grace=0)
+    table.add(spark.range(T0, T0 + HOUR).selectExpr("id AS t", "1 AS n"), Delivery("history"))
+    history_files, pointer_sizes = set(table.read().inputFiles()), []
+    for batch in range(20):
+        table.add(frame(spark, SCHEMA, [(T0 + HOUR, 1)]), Delivery("stream", batch))
+        pointer_sizes.append(max(tmp_path.glob("pointers/*.json")).stat().st_size)
+    assert max(pointer_sizes) - min(pointer_sizes) <= 2
+    assert len(list(tmp_path.glob("pointers/*.json"))) <= 8
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 4
+    assert history_files < set(table.read().inputFiles()) and table.read().count() == HOUR + 20
+
+
+def test_a_table_deletes_only_what_it_wrote_itself_and_only_after_the_grace(spark, by_day):
+    later_run = VersionedTable(spark, by_day.folder, SCHEMA, by_day.partition)
+    for n in (7, 8):
+        later_run.replace(frame(spark, SCHEMA, [(T0, n)]))
+    assert len(later_run.unused_folders()) == 4
+    later_run.expire(grace=0)
+    assert len(later_run.unused_folders()) == 3
+    assert_same_rows(by_day.read(), [(T0, 8)])
 
 
 def test_an_external_table_is_refreshed_dropped_and_made_again(spark, tmp_path):
@@ -143,8 +159,9 @@ def test_a_scope_removes_only_its_own_copies(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)

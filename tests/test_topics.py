@@ -1,6 +1,8 @@
 """Broker settings and folder topics. The address and the credentials are made up for the test."""
 
+import os
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -78,6 +80,36 @@ def test_saved_progress_overrides_the_start_position(spark, tmp_path, start, fir
     assert sorted(read_runs(spark, archive.path).collect()) == runs
 
 
+def test_a_file_that_is_delivered_late_is_consumed_whatever_its_age(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "a b" / "energy_messages.parquet"), "latest")
+    archive = FolderTopic(str(tmp_path / "archive"))
+    for offset, written_at in [(7, 2_000_000), (3, 1_000_000)]:
+        before = set(tmp_path.glob("a b/*/*"))
+        write_tables(tmp_path / "a b", energy_messages=[message("k", "v", offset)])
+        (delivered,) = set(tmp_path.glob("a b/*/*")) - before
+        os.utime(delivered, (written_at, written_at))
+        wait_for(start_recording(spark, topic, archive.path, str(tmp_path / "progress")))
+    assert [row.msg_offset for row in archive.read(spark).collect()] == [3]
+
+
+def test_a_broker_topic_calls_the_kafka_connector():
+    topic = BrokerTopic(Broker("broker.example:9092", "reader", "none"), "meters")
+    session, messages = Mock(), Mock()
+    stream = topic.subscribe(session, "progress")
+    session.readStream.format.assert_called_once_with("kafka")
+    options = session.readStream.format.return_value.options
+    options.assert_called_once_with(**topic.read_options())
+    assert stream is options.return_value.load.return_value.selectExpr.return_value
+
+    topic.publish(messages)
+    messages.selectExpr.assert_called_once_with("msg_key AS key", "msg_value AS value")
+    writer = messages.selectExpr.return_value.write
+    writer.format.assert_called_once_with("kafka")
+    options = writer.format.return_value.options
+    options.assert_called_once_with(topic="meters", **topic.broker.options())
+    options.return_value.save.assert_called_once_with()
+
+
 def test_a_replay_of_an_archive_skips_the_files_of_unfinished_batches(spark, tmp_path):
     write_tables(tmp_path, watch_messages=[message("k", "finished")])
     source = FolderTopic(str(tmp_path / "watch_messages.parquet"))

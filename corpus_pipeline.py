@@ -8,6 +8,7 @@ but the last return the columns they were given, and every stage turns no rows i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import cli
 from millrace.llm import corpus
 from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.mixing import mix_documents
@@ -72,3 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{root}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{root}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(commands={"run": {"pipeline": cli.Job(run)}})

@@ -3,6 +3,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from millrace import cli
+from millrace.llm.__main__ import COMMANDS
 from millrace.llm.corpus import read_corpus_table
 from millrace.llm.token_store import read_token_store
 from millrace.sources.workspace import materialize
@@ -30,3 +32,10 @@ def test_the_stages_in_turn(spark, sample_dir):
     result = corpus_pipeline.run(spark, sample_dir).orderBy("start").collect()
     assert [row.doc_id for row in result] == [row.doc_id for row in mixed]
     assert read_token_store(spark, result[0].store).count() == len(mixed)
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert len(COMMANDS["run"]) == 10
+    cli.main(["run", "secret_report", f"--data-dir={sample_dir}", "--rows=1"], COMMANDS)
+    assert "base_sha256" in capsys.readouterr().out

@@ -15,6 +15,7 @@ from millrace.llm.batches import map_texts, text_slices
 from millrace.llm.components import connected_components, with_components
 from millrace.llm.keys import group_size, spread_join
 from millrace.llm.minhash import Similarity, linked_groups, shingle_sets
+from millrace.operators.joins import lookup_join
 from millrace.sources.workspace import materialize
 
 _SHINGLES_PER_PLACE = 2000
@@ -142,12 +143,11 @@ def _remaining_tiles(seats: DataFrame) -> DataFrame:
             "bucket", "node", "load", party.alias("party")
         )
     )
-    present = seats.groupBy("bucket").agg(F.collect_set("party").alias("parties"), group_size())
+    present = seats.select("bucket", F.col("party").alias("other")).distinct()
     party, other = F.col("party"), F.col("other")
     meetings = materialize(
-        spread_join(seats, present, "bucket", "node")
-        .select("node", "load", "party", F.explode("parties").alias("other"))
-        .where((party != other) | (party < 0))
+        lookup_join(seats, present, ["bucket"], condition=(party != other) | (party < 0))
+        .drop("bucket")
         .distinct()
         .withColumn("meeting", F.xxhash64(F.least(party, other), F.greatest(party, other)))
     )

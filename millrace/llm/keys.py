@@ -20,7 +20,9 @@ def document_key(*content: str) -> Column:
 
     Rows share it only if they repeat each other, even where ids are null or used twice.
     """
-    return F.struct("doc_id", F.xxhash64(*content).alias("content")).alias("key")
+    # Nullable, like a key that was stored. Otherwise a join would cast it and shuffle once more.
+    digest = F.nullif(F.xxhash64(*content), F.lit(0))
+    return F.struct("doc_id", digest.alias("content")).alias("key")
 
 
 def packed(docs: DataFrame, *content: str) -> DataFrame:

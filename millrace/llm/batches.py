@@ -29,6 +29,17 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
     return F.arrow_udf(in_slices, result_type)(text)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as one list per row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Where each piece starts when pieces of these sizes are laid end to end."""
     return np.cumsum(sizes) - sizes

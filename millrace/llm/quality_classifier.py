@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import map_texts, text_slices
+from millrace.llm.batches import as_lists, as_matrix, map_texts
 from millrace.llm.network import Network, fit_network
 from millrace.llm.random_indexing import Space, learn_spaces, pool, pooled_spreads
-from millrace.llm.training import Examples
 
 MIN_QUALITY = 0.3
 
@@ -24,18 +23,21 @@ class QualityModel:
 
 
 def fit_quality(
-    examples: Examples,
+    examples: DataFrame,
     dimensions: int = 48,
     max_terms: int = 16_384,
     hidden_units: int = 32,
     calibration_share: float = 0.2,
 ) -> QualityModel:
-    """Learn from examples in which 1 means good. Without any, every text scores 0.5."""
-    spaces = learn_spaces(examples.texts, dimensions, max_terms)
-    slices = list(text_slices(examples.texts)) or [examples.texts]
-    inputs = np.concatenate([pool(texts, spaces) for texts in slices])
-    spreads = pooled_spreads(dimensions)
-    network = fit_network(inputs, examples.labels, hidden_units, calibration_share, spreads)
+    """Learn from ``sample_examples`` in which 1 means good. Without any, every text scores 0.5.
+
+    The texts stay on the cluster; the network is trained on one pooled vector of each.
+    """
+    spaces, spreads = learn_spaces(examples, dimensions, max_terms), pooled_spreads(dimensions)
+    pooled = map_texts(lambda texts: as_lists(pool(texts, spaces)), "array<double>", F.col("text"))
+    table = examples.select("rank", "label", pooled.alias("inputs")).toArrow().sort_by("rank")
+    inputs, labels = as_matrix(table["inputs"], len(spreads)), table["label"].to_numpy()
+    network = fit_network(inputs, labels, hidden_units, calibration_share, spreads)
     return QualityModel(spaces, network)
 
 

@@ -6,17 +6,22 @@ and its shape, which carries what was learned over to words that were never seen
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.llm.batches import text_slices
+from millrace.llm.batches import as_lists, as_matrix, text_slices
 from millrace.llm.words import Words, hash_strings, scramble, split_words
 
-_NONZEROS = 4
+View = Callable[[pa.Array], np.ndarray]
+
+_SIGNS = np.array([1, -1, 1, -1], np.int32)
 _SPARE_ROWS = 1024
 _POOLING_STEP = 8192
 
@@ -29,13 +34,12 @@ class Space:
     vectors: np.ndarray
 
 
-def learn_spaces(texts: pa.Array, dimensions: int, max_terms: int) -> list[Space]:
-    """The spaces of spellings and of shapes, each for the ``max_terms`` most frequent terms."""
-    slices = [split_words(part) for part in text_slices(texts)]
-    return [
-        _learn_space(slices, [view(words.vocabulary) for words in slices], dimensions, max_terms)
-        for view in _VIEWS
-    ]
+def learn_spaces(docs: DataFrame, dimensions: int, max_terms: int) -> list[Space]:
+    """The spaces of spellings and of shapes, each for the ``max_terms`` most frequent terms.
+
+    Terms are counted and their contexts summed by Spark. One row per kept term is collected.
+    """
+    return [_learn_space(docs.select("text"), view, dimensions, max_terms) for view in _VIEWS]
 
 
 def pool(texts: pa.Array, spaces: Sequence[Space]) -> np.ndarray:
@@ -99,41 +103,62 @@ def _rows(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(known, places, len(terms) + (hashes % np.uint64(_SPARE_ROWS)).view(np.int64))
 
 
-def _learn_space(
-    slices: Sequence[Words], hashes: Sequence[np.ndarray], dimensions: int, max_terms: int
-) -> Space:
-    terms = _frequent_terms(slices, hashes, max_terms)
-    size = len(terms) + _SPARE_ROWS
-    random = np.random.default_rng(0)
-    axes = random.random((size, dimensions)).argsort(axis=1)[:, :_NONZEROS].T.copy()
-    signs = np.resize([1.0, -1.0], _NONZEROS)
-    index = np.zeros((size, dimensions))
-    index[np.arange(size), axes] = signs[:, None]
-
-    context = np.zeros(size * dimensions)
-    for words, own_hashes in zip(slices, hashes):
-        rows = _rows(terms, own_hashes)[words.codes]
-        adjacent = np.diff(words.owners) == 0
-        left, right = rows[:-1][adjacent], rows[1:][adjacent]
-        for axis, sign in zip(axes, signs):
-            np.add.at(context, right * dimensions + axis[left], sign)
-            # Rotating the vectors of right neighbours tells the two sides apart.
-            np.add.at(context, left * dimensions + (axis[right] + 1) % dimensions, sign)
-    context = context.reshape(size, dimensions)
+def _learn_space(docs: DataFrame, view: View, dimensions: int, max_terms: int) -> Space:
+    counts = docs.mapInArrow(partial(_count_terms, view=view), "term long, uses long")
+    frequent = counts.groupBy("term").agg(F.sum("uses").alias("uses"))
+    top = frequent.orderBy(F.desc("uses"), "term").limit(max_terms).toArrow()
+    terms = np.sort(top["term"].to_numpy().view(np.uint64))
+
+    add_up = partial(_sum_contexts, view=view, terms=terms, dimensions=dimensions)
+    sums = ", ".join(f"sum(context[{axis}])" for axis in range(dimensions))
+    found = docs.mapInArrow(add_up, "row long, context array<int>").groupBy("row")
+    found = found.agg(F.expr(f"array({sums})").alias("context")).toArrow()
+    index = _index_vectors(len(terms) + _SPARE_ROWS, dimensions)
+    context = np.zeros(index.shape)
+    context[found["row"].to_numpy()] = as_matrix(found["context"], dimensions)
     # The commonest words are next to everything, so their direction says nothing.
     common = _unit(context.sum(axis=0, keepdims=True))
     vectors = _unit(_unit(index) + _unit(context - context @ common.T * common))
     return Space(terms, vectors.astype(np.float32))
 
 
-def _frequent_terms(
-    slices: Sequence[Words], hashes: Sequence[np.ndarray], max_terms: int
-) -> np.ndarray:
-    if not slices:
-        return np.empty(0, np.uint64)
-    terms, places = np.unique(np.concatenate(hashes), return_inverse=True)
-    counts = np.bincount(places, np.concatenate([np.bincount(words.codes) for words in slices]))
-    return np.sort(terms[np.argsort(-counts, kind="stable")[:max_terms]])
+def _index_axes(size: int, dimensions: int) -> np.ndarray:
+    """For each of the ``_SIGNS``, the axis on which each row's index vector has it."""
+    axes = np.tile(np.arange(dimensions, dtype=np.int16), (size, 1))
+    return np.random.default_rng(0).permuted(axes, axis=1)[:, : len(_SIGNS)].T.copy()
+
+
+def _index_vectors(size: int, dimensions: int) -> np.ndarray:
+    index = np.zeros((size, dimensions), np.float32)
+    index[np.arange(size), _index_axes(size, dimensions)] = _SIGNS[:, None]
+    return index
+
+
+def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
+    return (split_words(texts) for batch in batches for texts in text_slices(batch["text"]))
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch], view: View) -> Iterator[pa.RecordBatch]:
+    for words in _split(batches):
+        terms = view(words.vocabulary).view(np.int64)
+        yield pa.record_batch({"term": terms, "uses": np.bincount(words.codes)})
+
+
+def _sum_contexts(
+    batches: Iterable[pa.RecordBatch], view: View, terms: np.ndarray, dimensions: int
+) -> Iterator[pa.RecordBatch]:
+    context = np.zeros((len(terms) + _SPARE_ROWS, dimensions), np.int32)
+    axes, cells = _index_axes(len(context), dimensions), context.reshape(-1)
+    for words in _split(batches):
+        rows = _rows(terms, view(words.vocabulary))[words.codes]
+        adjacent = np.diff(words.owners) == 0
+        left, right = rows[:-1][adjacent], rows[1:][adjacent]
+        for axis, sign in zip(axes, _SIGNS):
+            np.add.at(cells, right * dimensions + axis[left], sign)
+            # Rotating the vectors of right neighbours tells the two sides apart.
+            np.add.at(cells, left * dimensions + (axis[right] + 1) % dimensions, sign)
+    used = np.flatnonzero(context.any(axis=1))
+    yield pa.record_batch({"row": used, "context": as_lists(context[used])})
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

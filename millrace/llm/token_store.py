@@ -27,7 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import run_starts, starts_of, text_slices
+from millrace.llm.batches import map_texts, run_starts, starts_of, text_slices
 from millrace.llm.keys import text_or_empty
 from millrace.llm.tokenizing import Encoder, Encoding
 from millrace.operators.frames import shuffle_partitions
@@ -64,8 +64,7 @@ def write_token_store(
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    encoder = Encoder(encoding)
-    dictionary = _train_dictionary(texts, encoder, dictionary_bytes, dictionary_documents, level)
+    dictionary = _train_dictionary(texts, encoding, dictionary_bytes, dictionary_documents, level)
     files.make_folder(spark, f"{folder}/shards")
     address = _address(spark, folder)
     storage, root = FileSystem.from_uri(address)
@@ -87,7 +86,7 @@ def write_token_store(
         )
         _index(frames).write.parquet(f"{folder}/index")
     manifest = {
-        "id_type": encoder.id_type.str,
+        "id_type": encoding.id_type().str,
         "end_id": encoding.end_id,
         "tokenizer_sha256": hashlib.sha256(encoding.definition.encode()).hexdigest(),
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
@@ -132,12 +131,17 @@ def _header(dictionary: bytes) -> bytes:
 
 
 def _train_dictionary(
-    texts: DataFrame, encoder: Encoder, size: int, documents: int, level: int
+    texts: DataFrame, encoding: Encoding, size: int, documents: int, level: int
 ) -> bytes:
     """Train on short documents. If they are too few for that, they are the dictionary as such."""
+
+    def serialise(part: pa.Array) -> pa.Array:
+        return pa.array([ids.tobytes() for ids in Encoder(encoding).encode(part)], pa.binary())
+
     drawn = texts.sample(min(1.0, documents / max(texts.count(), 1)), seed=0)
-    short = drawn.where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES).limit(documents).toArrow()
-    samples = [ids.tobytes() for ids in encoder.encode(short["text"].combine_chunks())]
+    short = drawn.where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES).limit(documents).coalesce(1)
+    serialised = short.select(map_texts(serialise, "binary", F.col("text")))
+    samples = [bytes(ids) for (ids,) in serialised.collect()]
     try:
         return zstandard.train_dictionary(size, samples, k=64, d=6, level=level).as_bytes()
     except zstandard.ZstdError:

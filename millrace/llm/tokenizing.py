@@ -1,5 +1,6 @@
 """Turns texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -36,9 +37,16 @@ class Encoding:
         with open(path, encoding="utf-8") as file:
             return cls(file.read(), end_id, by_words)
 
+    def id_type(self) -> np.dtype:
+        """The narrowest little-endian type that holds every id."""
+        parts = json.loads(self.definition)
+        added = [token["id"] for token in parts["added_tokens"]]
+        largest = max(self.end_id, len(parts["model"]["vocab"]) - 1, *added)
+        return np.dtype("<u2" if largest < 2**16 else "<u4")
+
 
 class Encoder:
-    """A loaded ``Encoding``. Ids have the narrowest little-endian ``id_type`` that holds them."""
+    """A loaded ``Encoding``."""
 
     def __init__(self, encoding: Encoding) -> None:
         # Spark gives a task one core, on which more threads would only cost memory.
@@ -47,8 +55,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(encoding.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        largest = max(encoding.end_id, self.tokenizer.get_vocab_size() - 1)
-        self.id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
+        self.id_type = encoding.id_type()
         self._lists = pa.list_(pa.from_numpy_dtype(self.id_type))
         if encoding.by_words:
             (by_words,) = self.encode(pa.array([_PROBE]))

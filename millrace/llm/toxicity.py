@@ -6,7 +6,7 @@ insults learn fast, and its L1 term leaves so few weights that scoring is a broa
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts, run_starts, text_slices
-from millrace.llm.training import Examples, sigmoid
+from millrace.llm.training import sigmoid
 from millrace.llm.words import gram_hashes, hash_strings, split_words
 
 # Words, bigrams and pairs that skip one or two words; and words cut to stems, so that the forms of
@@ -30,6 +30,7 @@ _FEATURE_BITS = _FEATURES.bit_length()
 _MIN_EXAMPLES_PER_FEATURE = 3
 _PRIOR_EXAMPLES = 5
 _UNIT_LOG_ODDS = 3.0
+_MIN_VALUE = 0.01
 
 
 @dataclass(frozen=True)
@@ -75,25 +76,38 @@ class ToxicityModel:
     bias: float
 
 
-def fit_toxicity(examples: Examples, learner: Ftrl = Ftrl()) -> ToxicityModel:
-    """Learn from examples in which 1 means toxic. Without any, every text scores 0.5."""
-    rows = []
-    for texts in text_slices(examples.texts):
-        features, owners = _present_features(texts)
-        rows += np.split(features, np.searchsorted(owners, np.arange(1, len(texts))))
-    features, values = _feature_values(rows, examples.labels)
+def fit_toxicity(
+    examples: DataFrame, learner: Ftrl = Ftrl(), max_bytes: int = 64 * 2**20
+) -> ToxicityModel:
+    """Learn from ``sample_examples`` in which 1 means toxic. Without any, every text scores 0.5.
+
+    FTRL is sequential, so the examples are collected: at most ``max_bytes`` of them, without the
+    longest if they are more.
+    """
+    texts, labels = collect_examples(examples, max_bytes)
+    features, values = _feature_values(_feature_rows(texts), labels)
     numbers = np.full(_FEATURES, -1, np.int32)
     numbers[features] = np.arange(len(features))
     bias_number = np.int32(len(features))
-    for example, row in enumerate(rows):
-        known = numbers[row]
-        rows[example] = np.append(known[known >= 0], bias_number)
+    known = (numbers[row] for row in _feature_rows(texts))
+    rows = [np.append(row[row >= 0], bias_number) for row in known]
     values = np.append(values, 1.0)
-    weights = learner.fit(rows, values, examples.labels) * values
+    weights = learner.fit(rows, values, labels) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[used], weights[used].astype(np.float32), float(weights[-1]))
 
 
+def collect_examples(examples: DataFrame, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels of the shortest examples that fit in ``max_bytes``, by rank."""
+    size = F.octet_length("text")
+    sizes = np.sort(examples.select(size).toArrow().column(0).to_numpy())
+    too_long = sizes[np.cumsum(sizes) > max_bytes]
+    if len(too_long):
+        examples = examples.where(size < int(too_long[0]))
+    table = examples.toArrow().sort_by("rank")
+    return table["text"].combine_chunks(), table["label"].to_numpy()
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic. This takes no shuffle.
 
@@ -130,8 +144,14 @@ def _present_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (pairs & (2**_FEATURE_BITS - 1)).astype(np.int32), pairs >> _FEATURE_BITS
 
 
+def _feature_rows(texts: pa.Array) -> Iterator[np.ndarray]:
+    for part in text_slices(texts):
+        features, owners = _present_features(part)
+        yield from np.split(features, np.searchsorted(owners, np.arange(1, len(part))))
+
+
 def _feature_values(
-    rows: Sequence[np.ndarray], labels: np.ndarray
+    rows: Iterable[np.ndarray], labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features worth learning, each valued by the square of its smoothed log odds ratio.
 
@@ -145,4 +165,5 @@ def _feature_values(
     clean, toxic = counts[:, features]
     share = (labels.sum() + 1) / (len(labels) + 2)
     ratio = (toxic / share + _PRIOR_EXAMPLES) / (clean / (1 - share) + _PRIOR_EXAMPLES)
-    return features.astype(np.int32), (np.log(ratio) / _UNIT_LOG_ODDS) ** 2
+    values = (np.log(ratio) / _UNIT_LOG_ODDS) ** 2
+    return features[values >= _MIN_VALUE].astype(np.int32), values[values >= _MIN_VALUE]

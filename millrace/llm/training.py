@@ -1,58 +1,40 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
-from typing import NamedTuple
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.keys import text_or_empty
 from millrace.operators.frames import having
-from millrace.sources.workspace import materialize, scratch_scope
+from millrace.sources.workspace import materialize
 
 MAX_EXAMPLES = 12_000
-MAX_BYTES = 64 * 2**20
-
-
-class Examples(NamedTuple):
-    """Whole texts and their labels, 0 or 1, in a random order that is the same in every run."""
-
-    texts: pa.Array
-    labels: np.ndarray
 
 
 def sample_examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_BYTES
-) -> Examples:
-    """Draw at most ``max_examples`` labelled documents with at most ``max_bytes`` of text.
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Store at most ``max_examples`` labelled documents as ``rank``, ``label`` and whole ``text``.
 
     ``labels`` has ``doc_id`` and ``label``; rows in which either is null are ignored. An id that is
-    repeated gives one example, with its greatest label and its greatest text. If the texts drawn
-    are too large together, the longest are left out.
+    repeated gives one example, with its greatest label and its greatest text. The ranks are a
+    random order that is the same in every run.
     """
     rank = F.xxhash64("doc_id").alias("rank")
     drawn = (
         having(labels, "doc_id", "label")
         .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
+        .agg((F.max("label") > 0).cast("double").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(rank)
         .limit(max_examples)
     )
-    with scratch_scope():
-        sample = materialize(
-            docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .join(F.broadcast(drawn), "doc_id")
-            .groupBy(rank, "label")
-            .agg(F.max("text").alias("text"))
-        )
-        size = F.octet_length("text")
-        sizes = np.sort(sample.select(size).toArrow().column(0).to_numpy())
-        too_long = sizes[np.cumsum(sizes) > max_bytes]
-        if len(too_long):
-            sample = sample.where(size < int(too_long[0]))
-        table = sample.toArrow().sort_by("rank")
-    return Examples(table["text"].combine_chunks(), (table["label"].to_numpy() > 0).astype(float))
+    return materialize(
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy(rank, "label")
+        .agg(F.max("text").alias("text"))
+    )
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

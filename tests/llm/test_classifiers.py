@@ -13,8 +13,8 @@ from millrace.llm.corpus import read_corpus_table
 from millrace.llm.network import best_temperature, fit_network
 from millrace.llm.quality_classifier import fit_quality, score_quality
 from millrace.llm.random_indexing import learn_spaces, pool
-from millrace.llm.toxicity import Ftrl, fit_toxicity, score_toxicity
-from millrace.llm.training import Examples, sample_examples, sigmoid
+from millrace.llm.toxicity import Ftrl, collect_examples, fit_toxicity, score_toxicity
+from millrace.llm.training import sample_examples, sigmoid
 from tests.building import frame
 from tests.llm.corpora import LONG_TEXT, by_id, documents, prose
 
@@ -58,7 +58,8 @@ def test_toxicity_sees_word_order_gaps_and_the_end_of_a_long_text(spark):
 
     pairs = [("vile", "you"), ("you", "vile")]
     texts = [text(n, *pairs[n % 2]) for n in range(200)]
-    model = fit_toxicity(Examples(pa.array(texts), np.arange(200) % 2.0))
+    labels = frame(spark, "doc_id long, label int", [(n, n % 2) for n in range(200)])
+    model = fit_toxicity(sample_examples(documents(spark, texts), labels))
     assert len(model.features) < 20
     probes = [text(500, "vile", "you"), text(501, "YOU", "vile!"), f"{LONG_TEXT} you are vile"]
     harmless, *toxic = by_id(score_toxicity(documents(spark, probes), model), "score")
@@ -72,9 +73,9 @@ def test_ftrl_finds_the_odds_and_zeroes_what_is_rare():
     assert weights[0] == pytest.approx(np.log(3), abs=0.15) and weights[1] == 0
 
 
-def test_words_in_like_contexts_get_like_vectors():
+def test_words_in_like_contexts_get_like_vectors(spark):
     texts = ["the cat sleeps", "the dog sleeps", "seven tons rusted"] * 5
-    spaces = learn_spaces(pa.array([*texts, prose(0, 2000)]), dimensions=512, max_terms=100)
+    spaces = learn_spaces(documents(spark, [*texts, prose(0, 2000)]), dimensions=512, max_terms=100)
     cat, dog, tons = pool(pa.array(["cat", "dog", "tons"]), spaces)[:, :512]
     # Half of a unit vector is the word itself and half its context.
     assert cat @ dog > 0.45 and cat @ tons < 0.15
@@ -97,9 +98,9 @@ def test_the_temperature_undoes_overconfidence():
 def test_the_sample_is_bounded_in_rows_and_bytes(spark):
     docs = documents(spark, ["x" * size for size in range(1, 101)])
     labels = frame(spark, "doc_id long, label int", [(n, n % 2) for n in range(-500, 500)])
-    texts, drawn = sample_examples(docs, labels, max_examples=30)
+    texts, drawn = collect_examples(sample_examples(docs, labels, max_examples=30), 10**6)
     assert [(len(text) - 1) % 2 for text in texts.to_pylist()] == list(drawn) and len(drawn) == 30
-    small = sample_examples(docs, labels, max_bytes=60).texts.to_pylist()
+    small = collect_examples(sample_examples(docs, labels), max_bytes=60)[0].to_pylist()
     assert sorted(map(len, small)) == list(range(1, 11))
 
 

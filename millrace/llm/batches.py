@@ -5,11 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts handed to Python 4 MiB at a time, unless the session has a limit of its own.
+
+    Spark's default suits short rows. With documents, a task holds several copies of a 64 MiB batch
+    outside the heap. The setting must outlast the call, since results are computed lazily.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``slice_bytes`` each, with nulls made empty."""
@@ -26,6 +38,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in text_slices(texts)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(text)
 
 

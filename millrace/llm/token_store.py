@@ -27,7 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import map_texts, run_starts, starts_of, text_slices
+from millrace.llm.batches import map_texts, run_starts, starts_of
 from millrace.llm.keys import text_or_empty
 from millrace.llm.tokenizing import Encoder, Encoding
 from millrace.operators.frames import shuffle_partitions
@@ -155,6 +155,7 @@ def _write_shard(
     dictionary: bytes,
     level: int,
 ) -> Iterator[pa.RecordBatch]:
+    batches = _gathered(batches)
     first = next(batches, None)
     if first is None:
         return
@@ -168,11 +169,8 @@ def _write_shard(
     with storage.open_output_stream(f"{root}/shards/{shard}", buffer_size=2**20) as file:
         position = file.write(_header(dictionary))
         for batch in chain([first], batches):
-            sizes = [
-                (len(ids), file.write(compressor.compress(ids)))
-                for texts in text_slices(batch["text"], _ENCODE_BYTES)
-                for ids in encoder.encode(texts)
-            ]
+            documents = encoder.encode(batch["text"])
+            sizes = [(len(ids), file.write(compressor.compress(ids))) for ids in documents]
             pa.default_memory_pool().release_unused()
             counts, lengths = np.array(sizes, np.int64).T
             yield pa.record_batch(
@@ -189,6 +187,19 @@ def _write_shard(
             tokens, position = tokens + counts.sum(), position + lengths.sum()
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches into larger ones, in which more words repeat and are encoded only once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= _ENCODE_BYTES:
+            joined, held = pa.concat_batches(held), []
+            yield joined
+    if held:
+        joined, held = pa.concat_batches(held), []
+        yield joined
+
+
 def _index(frames: DataFrame) -> DataFrame:
     """Turn positions within a shard into positions in the store, from one row per shard."""
     shards = frames.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))

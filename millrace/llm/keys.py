@@ -1,5 +1,6 @@
 """Keys of documents, and joins that stay even when one key holds a third of the rows."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -47,23 +48,23 @@ def spread_join(
 ) -> DataFrame:
     """Give each row the columns of its group; ``how`` is ``inner`` or ``left``.
 
-    ``groups`` tells in ``group_size`` how many rows have each value of ``on``. The largest groups,
-    as many as there are tasks, are salted by the rows' ``spread_by``. That bounds the broadcast
-    list of them, and any other group is smaller than a task's fair share.
+    ``groups`` is a stored table that tells in ``group_size`` how many rows have each value of
+    ``on``. The largest groups, as many as there are tasks, are salted by the rows' ``spread_by``.
+    That bounds the list of them, and any other group is smaller than a task's fair share.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    size = F.col("group_size")
-    hot = F.broadcast(
-        groups.where(size > _MIN_ROWS_PER_SALT)
-        .orderBy(size.desc(), on)
-        .limit(tasks)
-        .select(on, F.least(F.ceil(size / _MIN_ROWS_PER_SALT), F.lit(tasks)).alias("salts"))
-    )
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = groups.join(hot, on, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    salts = _salts(groups, on)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's size estimates miss the copies and could pick a broadcast.
-    copies = copies.drop("salts", "group_size").hint("merge")
-    return salted.drop("salts").join(copies, [on, "salt"], how).drop("salt")
+    return salted.join(copies.drop("group_size").hint("merge"), [on, "salt"], how).drop("salt")
+
+
+def _salts(groups: DataFrame, on: str) -> Column:
+    """Into how many parts a row's group is cut. Powers of two keep the expression short."""
+    tasks, size = shuffle_partitions(groups.sparkSession), F.col("group_size")
+    large = groups.where(size > _MIN_ROWS_PER_SALT).select(F.xxhash64(on), size)
+    tiers = defaultdict(list)
+    for key, rows in large.orderBy(size.desc()).take(tasks):
+        tiers[min(2 ** (rows // _MIN_ROWS_PER_SALT).bit_length(), tasks)].append(key)
+    choices = [F.when(F.xxhash64(on).isin(keys), salts) for salts, keys in tiers.items()]
+    return F.coalesce(*choices, F.lit(1)).cast("long")

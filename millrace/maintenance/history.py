@@ -31,7 +31,6 @@ def expire_history(table: VersionedTable, cut_off: date) -> None:
     object are deleted at once; those of earlier runs then show in its ``unused_folders``.
     """
     raw = [name for name in table.partitions() if "raw-" < name < f"raw-{cut_off}"]
-    raw = [name for name in raw if table.read([name]).inputFiles()]
     if not raw:
         return
     affected = [*raw, *(name.replace("raw", "daily") for name in raw)]

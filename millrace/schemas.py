@@ -91,9 +91,6 @@ ENERGY_READINGS = struct(
     meter_key=TEXT, read_time=LONG, usage_kwh=DOUBLE, user_id=LONG, meter_location=TEXT
 )
 
-# One line of an archived landing folder of meter readings.
-ENERGY_RECORD = struct(key=TEXT, time=LONG, usage=DOUBLE, userId=LONG, location=TEXT)
-
 TABLES = {
     "watch_messages": MESSAGES,
     "energy_messages": MESSAGES,

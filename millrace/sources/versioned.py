@@ -6,6 +6,7 @@ delivered again is recognised. A table has one writer at a time.
 
     data/PARTITION/NUMBER-all     rows that stand for all earlier ones of the partition
     data/PARTITION/NUMBER-more    rows that add to them
+    data/PARTITION/NUMBER-none    an empty folder that ends all earlier ones
     pointers/NUMBER.json          the highest of these says which writes count
 """
 
@@ -98,7 +99,7 @@ class VersionedTable:
         return self._scan(self._live(partitions))
 
     def partitions(self) -> list[str]:
-        """The names of all partitions, sorted."""
+        """The names of the partitions that have not been emptied, sorted."""
         return sorted(self._live(None))
 
     def has(self, delivery: Delivery) -> bool:
@@ -152,7 +153,7 @@ class VersionedTable:
                     name = folder.split("/")[-2]
                     earlier = live.get(name, []) if folder.endswith("-more") else []
                     live[name] = [*earlier, folder]
-        return live
+        return {name: own for name, own in live.items() if not own[-1].endswith("-none")}
 
     def _pointer(self) -> _Pointer:
         paths = files.matching(self.spark, f"{self.folder}/pointers/*.json")
@@ -171,9 +172,10 @@ class VersionedTable:
     ) -> list[str]:
         staging = f"{self.folder}/staging/{pointer.last}"
         staged = self._stage(rows.to(self.schema), staging)
+        kinds = dict.fromkeys(emptied, "none") | dict.fromkeys(staged, kind)
         made = {
-            name: f"{self.folder}/data/{name}/{pointer.last:012d}-{kind}"
-            for name in (*staged, *emptied)
+            name: f"{self.folder}/data/{name}/{pointer.last:012d}-{own_kind}"
+            for name, own_kind in kinds.items()
         }
         for name, folder in made.items():
             if name in staged:

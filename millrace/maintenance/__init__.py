@@ -1 +1 @@
-"""Batch jobs that write: compaction, merging, derived tables and republishing."""
+"""Batch jobs that write: folder intake, merging, expiry, derived tables and republishing."""

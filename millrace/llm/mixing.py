@@ -78,30 +78,23 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
     )
     smallest = targets[targets > 0].min(initial=np.inf)
     block_words = int(np.clip(smallest / _MIN_BLOCKS_PER_TARGET, 1, recipe.max_block_words))
+    blocks = round(targets.sum() / block_words)
     shard_blocks = max(recipe.shard_words // block_words, 1)
 
-    sources = pa.table(
-        {
-            "party": np.arange(len(names)),
-            "source": pa.array(names, pa.string()),
-            "source_size": sizes,
-            "target": targets,
-        }
-    )
+    allotted = sainte_lague(targets, blocks) * block_words
+    table = {
+        "party": np.arange(len(names)),
+        "source": pa.array(names, pa.string()),
+        "source_size": sizes,
+        "target": targets,
+        "allotted": np.minimum(allotted, recipe.max_epochs * sizes),
+        "bin_words": np.maximum(allotted // max(blocks // shard_blocks, 1), block_words),
+    }
     ring_blocks = F.greatest(_quotient(F.col("source_size"), F.lit(block_words)), F.lit(1))
-    per_shard = F.col("target") / max(targets.sum(), 1.0) * shard_blocks
-    sources = F.broadcast(
-        spark.createDataFrame(sources).withColumns(
-            {
-                "origin": F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), ring_blocks)
-                * block_words,
-                "bin_words": (F.floor(per_shard) + 1) * block_words,
-            }
-        )
-    )
+    origin = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), ring_blocks) * block_words
+    sources = F.broadcast(spark.createDataFrame(pa.table(table)).withColumn("origin", origin))
     placed = materialize(_on_rings(sized, sources, recipe.seed)).join(sources, "party")
-    quotas = _quotas(spark, targets, round(targets.sum() / block_words), shard_blocks)
-    quotas = quotas.join(sources, "party")
+    quotas = _quotas(spark, targets, blocks, shard_blocks).join(sources, "party")
     pieces = _pieces(placed, quotas, block_words, recipe.max_epochs)
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
@@ -194,7 +187,7 @@ def _pieces(placed: DataFrame, quotas: DataFrame, block_words: int, max_epochs:
     laps = _in_bins(
         laps.withColumn("first", first),
         F.greatest("first", F.lit(0)),
-        F.least(F.col("first") + size, max_epochs * ring),
+        F.least(F.col("first") + size, "allotted"),
     ).select("party", "bin", "row", "key.doc_id", "first", "low", "high")
     used = F.col("used")
     stretches = _in_bins(quotas, used * block_words, (used + F.col("blocks")) * block_words).select(

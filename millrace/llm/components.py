@@ -31,6 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(_downward(seen, start, F.coalesce("grandparent", "parent")))
 
 
+def merge_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``connected_components`` after adding edges that each join two components."""
+    merged = connected_components(edges)
+    sizes = components.groupBy("component").agg(group_size())
+    moves = materialize(sizes.join(merged.toDF("component", "target"), "component"))
+    moved = spread_join(components, moves, "component", "node", "left")
+    return materialize(merged.union(moved.select("node", F.coalesce("target", "component"))))
+
+
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``, which is the node itself if it has no link."""
     joined = rows.join(components, "node", "left")

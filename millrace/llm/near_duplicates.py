@@ -80,25 +80,25 @@ def _least_key() -> Column:
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with a text, those ``buckets`` and their least node.
+    """The nodes that share a bucket, with their text, shared ``halves`` and least fellow.
 
     A table key can be shared only if both its halves are. Halves that no other node has are
     therefore dropped first, and most nodes never form a key at all.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    common = (
+    common = materialize(
         spread_join(halves, _shared(halves, "half"), "half", "node")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"))
         .where(F.size("halves") > 1)
     )
-    bucket = F.explode(table_keys(F.col("halves")))
-    seats = materialize(common).select("node", bucket.alias("bucket"))
+    seats = common.select("node", F.explode(table_keys(F.col("halves"))).alias("bucket"))
     buckets = _shared(seats, "bucket", F.min("node").alias("least"))
     found = (
         spread_join(seats, buckets, "bucket", "node")
         .groupBy("node")
-        .agg(F.min("least").alias("family"), F.collect_list("bucket").alias("buckets"))
+        .agg(F.min("least").alias("family"))
+        .join(common, "node")
         .join(nodes.select("node", "key", "n_shingles"), "node")
     )
     texts = docs.select(document_key("text"), "text").dropDuplicates(["key"])

@@ -2,24 +2,28 @@
 
 Sets are compared in tiles, groups of a bounded size that one task checks with a matrix product and
 reduces to a spanning forest. First each candidate joins the family of the least node that it shares
-a bucket with. That takes linear work and settles nearly every bucket. The buckets that still hold
-different components are then finished exactly, so no link between candidates is lost.
+a bucket with. That takes linear work and settles nearly every bucket. The rest is then finished in
+ever wider passes, so no link between candidates is lost. Those passes track half keys: nodes that
+share a bucket share two of them, and a node has far fewer half keys than buckets.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts, text_slices
-from millrace.llm.components import connected_components, with_components
+from millrace.llm.components import connected_components, merge_components, with_components
 from millrace.llm.keys import group_size, spread_join
 from millrace.llm.minhash import Similarity, linked_groups, shingle_sets
-from millrace.operators.joins import lookup_join
 from millrace.sources.workspace import materialize
 
 _SHINGLES_PER_PLACE = 2000
 _FAN_OUT = 8
+_WIDENING = 4
+_PARTIES_PER_LIST = 4096
 
 
 def verified_components(
@@ -28,7 +32,7 @@ def verified_components(
     """The ``component`` of each ``node`` that is linked, directly or not, with a lesser one.
 
     ``candidates`` is a stored table of ``node``, ``text``, ``n_shingles``, ``family`` and
-    ``buckets``. A tile is two slices of about ``slice_size`` texts, or of fewer long ones.
+    ``halves``. A tile is two slices of about ``slice_size`` texts, or of fewer long ones.
     """
     load = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE) / slice_size
     members = candidates.select("node", "family", "n_shingles", load.alias("load"))
@@ -38,14 +42,18 @@ def verified_components(
     )
     components = connected_components(_links(_family_tiles(members), candidates, similarity))
 
-    placed = with_components(members, components).join(candidates.select("node", "buckets"), "node")
-    seats = _unsettled(placed.withColumn("bucket", F.explode("buckets")).drop("buckets", "slices"))
-    if not seats.isEmpty():
-        seats = _unsettled(_able_to_link(seats, candidates, similarity))
-    if seats.isEmpty():
-        return components
-    links = _links(_remaining_tiles(seats), candidates, similarity)
-    return connected_components(links.union(components))
+    waiting = _unsettled(members.join(candidates.select("node", "halves"), "node"), components)
+    if not waiting.isEmpty():
+        waiting = _able_to_link(waiting, candidates, similarity)
+    for reach in (_WIDENING**step for step in count()):
+        if waiting.isEmpty():
+            return components
+        meetings, widest = _meetings(waiting)
+        links = _links(_meeting_tiles(meetings, reach), candidates, similarity)
+        components = merge_components(components, links)
+        if 2 * reach + 1 >= widest:
+            return components
+        waiting = _unsettled(waiting, components)
 
 
 def _slices(where: Column | None = None) -> Column:
@@ -63,92 +71,96 @@ def _family_tiles(members: DataFrame) -> DataFrame:
     numbers = F.array_prepend(F.sequence(own * _FAN_OUT + 1, (own + 1) * _FAN_OUT), own)
     existing = F.filter(numbers, lambda number: number < F.col("slices"))
     tiles = F.transform(existing, lambda number: F.xxhash64("family", number))
-    return members.select("node", F.explode(tiles).alias("tile"))
+    return members.select("node", F.col("node").alias("component"), F.explode(tiles).alias("tile"))
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges (``node``, ``parent``) that span all links within each tile."""
+    """Edges (``node``, ``parent``) between components that span all links within each tile."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
+        tile = tile.sort_by("component")
         slices = text_slices(tile["text"].combine_chunks())
         sets = [own for texts in slices for own in shingle_sets(texts, similarity.shingle_words)]
-        parents = tile["node"].take(linked_groups(sets, similarity))
-        return pa.table({"node": tile["node"], "parent": parents})
+        parents = tile["component"].take(linked_groups(sets, similarity))
+        return pa.table({"node": tile["component"], "parent": parents})
 
     with_texts = tiles.join(candidates.select("node", "text"), "node")
     return with_texts.groupBy("tile").applyInArrow(link, "node long, parent long")
 
 
-def _unsettled(seats: DataFrame) -> DataFrame:
-    """The seats, a node's row in a bucket, of the buckets that could hold a link not yet known."""
+def _unsettled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes that could have a link not yet known, with the ``halves`` that could lead to it.
+
+    Each also gets its ``component``, and the size of the ``smallest`` set with any of these halves.
+    """
 
-    def varies(column: Column | str) -> Column:
+    def varies(column: str) -> Column:
         return F.min(column) != F.max(column)
 
+    own = ["node", "component", "family", "slice", "n_shingles", "load"]
+    placed = materialize(with_components(nodes.drop("component"), components))
+    seats = placed.select(*own, F.explode("halves").alias("half"))
     undecided = varies("component") & (varies("family") | varies("slice"))
-    buckets = materialize(
-        seats.groupBy("bucket")
+    halves = materialize(
+        seats.groupBy("half")
         .agg(undecided.alias("undecided"), F.min("n_shingles").alias("smallest"), group_size())
         .where("undecided")
-        .drop("undecided")
     )
-    return materialize(spread_join(seats.drop("smallest"), buckets, "bucket", "node"))
+    return materialize(
+        spread_join(seats, halves, "half", "node")
+        .groupBy(*own)
+        .agg(F.collect_list("half").alias("halves"), F.min("smallest").alias("smallest"))
+        .where(F.size("halves") > 1)
+    )
 
 
-def _able_to_link(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the nodes with so many shingles of their own that no partner can be close enough.
+def _able_to_link(nodes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the nodes that have too few shingles in common with all other components together.
 
-    This exact bound empties the buckets of texts that only share boilerplate, in linear time.
+    This exact bound removes the texts that only share boilerplate, in linear time.
     """
 
-    def shingles(texts: pa.Array) -> pa.Array:
+    def listed(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.shingle_words)
         return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
 
-    texts = candidates.join(seats.select("node").distinct(), "node", "left_semi")
-    shingle = F.explode(map_texts(shingles, "array<long>", F.col("text")))
-    private = (
-        texts.select("node", shingle.alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
+    nodes = materialize(
+        nodes.join(candidates.select("node", "text"), "node")
+        .withColumn("shingles", map_texts(listed, "array<long>", F.col("text")))
+        .drop("text")
     )
-    size, own = F.col("n_shingles"), F.zeroifnull("private")
-    least_union = F.greatest(size, F.col("smallest") + own)
-    bounded = seats.join(materialize(private), "node", "left")
-    return bounded.where(similarity.is_met(size - own, least_union)).drop("private")
+    held = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
+    common = materialize(
+        held.groupBy("shingle")
+        .agg((F.min("component") != F.max("component")).alias("is_common"), group_size())
+        .where("is_common")
+    )
+    counts = spread_join(held, common, "shingle", "node").groupBy("node").count()
+    size, most_shared = F.col("n_shingles"), F.col("count")
+    least_union = F.greatest(size, size + F.col("smallest") - most_shared)
+    bounded = nodes.drop("shingles").join(counts, "node")
+    return materialize(bounded.where(similarity.is_met(most_shared, least_union)))
 
 
-def _remaining_tiles(seats: DataFrame) -> DataFrame:
-    """Tiles that bring together any two nodes of different components that share a bucket.
+def _meetings(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """A row for each node and each ``other`` party that it shares a half key with.
 
-    Nodes form parties: a large component is one, and so is the rest of a family. Where two parties
-    meet, their nodes that take part are sliced, and each slice is paired with each of the other
-    party. A large component is never compared with itself.
+    A large component is a party, and so is the rest of a family; only such a rest meets itself.
+    Each side of a meeting is cut into slices. Also returns the most slices on any smaller side.
     """
     large = materialize(
-        seats.groupBy("component", "node")
-        .agg(F.first("load").alias("load"), group_size())
-        .groupBy("component")
-        .agg(F.sum("group_size").alias("group_size"), (F.sum("load") > 0.5).alias("is_large"))
+        nodes.groupBy("component")
+        .agg(group_size(), (F.sum("load") > 0.5).alias("is_large"))
         .where("is_large")
     )
     # Nodes are not negative, which leaves the negative numbers for the rests of families.
     party = F.when(F.col("is_large"), F.col("component")).otherwise(-1 - F.col("family"))
-    seats = materialize(
-        spread_join(seats, large, "component", "node", "left").select(
-            "bucket", "node", "load", party.alias("party")
-        )
-    )
-    present = seats.select("bucket", F.col("party").alias("other")).distinct()
+    sized = spread_join(nodes, large, "component", "node", "left")
+    members = materialize(sized.withColumn("party", party))
     party, other = F.col("party"), F.col("other")
     meetings = materialize(
-        lookup_join(seats, present, ["bucket"], condition=(party != other) | (party < 0))
-        .drop("bucket")
-        .distinct()
+        _with_other_parties(members)
+        .where((party != other) | (party < 0))
         .withColumn("meeting", F.xxhash64(F.least(party, other), F.greatest(party, other)))
     )
     sides = materialize(
@@ -158,13 +170,44 @@ def _remaining_tiles(seats: DataFrame) -> DataFrame:
             group_size(),
         )
     )
+    (widest,) = sides.agg(F.max(F.least("lesser", "greater"))).first()
+    return spread_join(meetings, sides, "meeting", "node"), widest or 0
+
+
+def _with_other_parties(members: DataFrame) -> DataFrame:
+    """A node meets the same parties at most of its halves, so they travel in bounded lists."""
+    lists = members.agg(F.approx_count_distinct("party")).first()[0] // _PARTIES_PER_LIST + 1
+    own = ["node", "component", "load", "party"]
+    seats = members.select(*own, F.explode("halves").alias("half"))
+    present = materialize(
+        seats.groupBy("half", F.pmod(F.xxhash64("party"), lists).alias("list"))
+        .agg(F.collect_set("party").alias("others"), group_size())
+        .withColumn("group_size", F.sum("group_size").over(Window.partitionBy("half")))
+    )
+    return (
+        spread_join(seats, present, "half", "node")
+        .groupBy(*own, "list")
+        .agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+        .select(*own, F.explode("others").alias("other"))
+    )
+
+
+def _meeting_tiles(meetings: DataFrame, reach: int) -> DataFrame:
+    """Pair the slices whose numbers differ by at most ``reach``, modulo the smaller side's count.
+
+    That is linear work for a given reach, and every pair once the reach spans the smaller side.
+    """
+    party, other = F.col("party"), F.col("other")
     own_slices = F.when(party <= other, F.col("lesser")).otherwise(F.col("greater"))
     other_slices = F.col("lesser") + F.col("greater") - own_slices
+    own, period = _slice(own_slices), F.least("lesser", "greater")
+
+    def at_distance(shift: Column) -> Column:
+        return F.sequence(F.pmod(own + shift, period), other_slices - 1, period)
 
     def tile(other_slice: Column) -> Column:
-        halves = F.array(F.array(party, _slice(own_slices)), F.array(other, other_slice))
-        return F.xxhash64(F.sort_array(halves))
+        return F.xxhash64(F.sort_array(F.array(F.array(party, own), F.array(other, other_slice))))
 
-    tiles = F.transform(F.sequence(F.lit(0), other_slices - 1), tile)
-    sliced = spread_join(meetings, sides, "meeting", "node")
-    return sliced.select("node", F.explode(tiles).alias("tile"))
+    shifts = F.sequence(F.lit(-reach), F.least(F.lit(reach), period - reach - 1))
+    tiles = F.transform(F.flatten(F.transform(shifts, at_distance)), tile)
+    return meetings.select("node", "component", F.explode(tiles).alias("tile"))

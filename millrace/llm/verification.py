@@ -49,9 +49,11 @@ def verified_components(
         if waiting.isEmpty():
             return components
         meetings, widest = _meetings(waiting)
-        links = _links(_meeting_tiles(meetings, reach), candidates, similarity)
-        components = merge_components(components, links)
-        if 2 * reach + 1 >= widest:
+        # Finish at once if that costs no more than the next pass would.
+        is_last = widest <= 2 * reach * _WIDENING + 1
+        tiles = _meeting_tiles(meetings, widest if is_last else reach)
+        components = merge_components(components, _links(tiles, candidates, similarity))
+        if is_last:
             return components
         waiting = _unsettled(waiting, components)
 

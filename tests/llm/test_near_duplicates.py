@@ -52,7 +52,7 @@ def test_the_sample(spark, sample_dir):
     assert_same_rows(near_duplicate_groups(spark, sample_dir), brute_force(texts, 3, 85))
 
 
-@pytest.mark.parametrize("width, percent, slice_size", [(3, 85, 4), (5, 80, 16), (5, 80, 128)])
+@pytest.mark.parametrize("width, percent, slice_size", [(3, 85, 2), (5, 80, 16), (5, 80, 128)])
 def test_families_and_chains_around_the_threshold(spark, width, percent, slice_size):
     draw, original = random.Random(slice_size), prose("original", 120)
     texts = [edited(original, draw.sample(range(120), draw.randint(1, 5)), n) for n in range(150)]

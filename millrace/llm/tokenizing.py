@@ -55,6 +55,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(encoding.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A model's word cache outlives it, and would pile up in a worker that runs many tasks.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         self.id_type = encoding.id_type()
         self._lists = pa.list_(pa.from_numpy_dtype(self.id_type))
         if encoding.by_words:

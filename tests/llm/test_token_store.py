@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
@@ -42,6 +44,16 @@ def test_round_trip(spark, tmp_path, name, by_words, end_id):
         start += len(ids)
 
 
+def test_encoding_by_words_changes_no_id():
+    draw = random.Random(0)
+    parts = [*"aAsStT'.,;:!?#$%&*<|> \n\t\x0b\x1c1éßΣİ😀", "\u0301", "\u00a0", "\u037e", "\u0338"]
+    parts += ["'re", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(5000)]
+    encoder = Encoder(Encoding.from_file(tokenizer_path(WORDS), 2, by_words=True))
+    found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [ids.tolist() for ids in plain_ids(WORDS, texts, 2)]
+
+
 def test_checksums_of_the_sample(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = [zlib.crc32(ids) for ids in plain_ids(WORDS, texts, 2)]

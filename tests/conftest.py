@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import sys
 from contextlib import ExitStack
 
 import pytest
@@ -13,6 +14,9 @@ from tests.odd_rows import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Hadoop starts a process for each local file that it writes, and this way is the cheapest.
+JAVA_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +29,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Denver",
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "200",
         },

@@ -15,6 +15,7 @@ from millrace.llm.words import split_words
 
 _CALL_BYTES = 2**12
 _LETTER_BEFORE_MARK = "([A-Za-z])([.,;:!?#$%&*])"
+_LATIN_END = 0x250
 _PROBE = "One two,\tthree.\n\n4  it's unbelievable!! Éa; b: c? d# e$ f% g& h*"
 
 
@@ -61,6 +62,7 @@ class Encoder:
         self.id_type = encoding.id_type()
         self._lists = pa.list_(pa.from_numpy_dtype(self.id_type))
         if encoding.by_words:
+            self._spellings = self._letter_spellings()
             (by_words,) = self.encode(pa.array([_PROBE]))
             if by_words[:-1].tolist() != self._of_texts([_PROBE])[0].as_py():
                 raise ValueError("this tokenizer does not split at white space and punctuation")
@@ -90,20 +92,33 @@ class Encoder:
             numbers = numbers[len(words.vocabulary) :]
 
     def _of_vocabulary(self, words: pa.Array) -> pa.ListArray:
-        """Words of small ASCII letters need no normalising, which is most of a tokenizer's work."""
+        """Words of Latin letters skip the steps before the model, which are most of the work."""
 
         def in_calls(encode: Callable, chosen: np.ndarray) -> list[pa.ListArray]:
             slices = text_slices(words.filter(chosen), _CALL_BYTES)
             return [encode(part.to_pylist()) for part in slices]
 
-        plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        others = pc.utf8_ltrim(words, "".join(map(chr, self._spellings)))
+        plain = np.asarray(pc.equal(others, ""))
         parts = in_calls(self._of_words, ~plain) + in_calls(self._of_plain_words, plain)
         places = np.where(plain, (~plain).sum() + plain.cumsum(), (~plain).cumsum()) - 1
         return pa.chunked_array(parts, self._lists).combine_chunks().take(places)
 
     def _of_plain_words(self, words: list[str]) -> pa.ListArray:
         tokenize = self.tokenizer.model.tokenize
-        return pa.array([[token.id for token in tokenize(word)] for word in words], self._lists)
+        spelled = (word.translate(self._spellings) for word in words)
+        return pa.array([[token.id for token in tokenize(word)] for word in spelled], self._lists)
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the model gets to see of each Latin letter that does not split a word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END if splitter else 0))):
+            word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+            pieces = splitter.pre_tokenize_str(word)
+            if len(pieces) == 1:
+                spellings[ord(letter)] = pieces[0][0][1:-1]
+        return spellings
 
     def _of_words(self, words: list[str]) -> pa.ListArray:
         tokens = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

@@ -49,6 +49,7 @@ def test_encoding_by_words_changes_no_id():
     parts = [*"aAsStT'.,;:!?#$%&*<|> \n\t\x0b\x1c1éßΣİ😀", "\u0301", "\u00a0", "\u037e", "\u0338"]
     parts += ["'re", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(5000)]
+    texts += ["".join(map(chr, draw.choices(range(65, 600), k=3))) for _ in range(20_000)]
     encoder = Encoder(Encoding.from_file(tokenizer_path(WORDS), 2, by_words=True))
     found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
     assert found == [ids.tolist() for ids in plain_ids(WORDS, texts, 2)]

@@ -1,38 +1,112 @@
-"""Dividing a total among parties by weight: with ceilings, and in whole seats."""
+"""Dividing a total among any number of parties by weight: with ceilings, and in whole seats."""
 
-import numpy as np
+import math
 
-from millrace.llm.batches import ranges
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from millrace.llm.keys import group_size, spread_join
+from millrace.operators.frames import shuffle_partitions
+from millrace.operators.ordering import with_total_before
+from millrace.sources.workspace import materialize
 
-def capped_shares(amount: float, weights: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-    """Share an amount by weight. What exceeds a ceiling is shared again among the others."""
-    shares = np.zeros(len(weights))
-    free = weights > 0
-    while free.any():
-        shares[free] = (amount - shares[~free].sum()) * weights[free] / weights[free].sum()
-        over = shares > ceilings
-        if not over.any():
-            break
-        shares[over] = ceilings[over]
-        free &= ~over
-    return shares
+_STEPS_PER_CHUNK = 2**16
 
 
-def sainte_lague(votes: np.ndarray, house: int) -> np.ndarray:
-    """Give ``house`` seats to the highest quotients votes / (2 * seats + 1), ties to the first.
+def capped_shares(parties: DataFrame, amount: float, weight: Column, ceiling: Column) -> Column:
+    """A party's share of an amount by weight. What exceeds a ceiling is shared among the others.
 
-    A larger house never takes a seat away. Each party starts with its rounded share of a house
-    that is just small enough to be safe, so only the last few seats are compared.
+    Each sharing is one aggregation. Weights count to twelve decimals, so that their sum does not
+    depend on the order of the rows. A null or negative weight is 0.
     """
-    parties = np.arange(len(votes))
-    if house == 0:
-        return np.zeros_like(parties)
-    shares = votes / votes.sum()
-    doubt = len(votes) / 2 + 1
-    sure = np.rint(shares * max(house - doubt, 0)).astype(np.int64)
-    contested = np.rint(shares * (house + doubt)).astype(np.int64) - sure
-    claimants = np.repeat(parties, contested)
-    quotients = votes[claimants] / (2 * ranges(sure, contested) + 1)
-    winners = claimants[np.argsort(-quotients, kind="stable")[: house - sure.sum()]]
-    return sure + np.bincount(winners, minlength=len(votes))
+    weight = F.greatest(weight, F.lit(0)).cast("decimal(28, 12)")
+    share, capped_before = F.lit(0.0), -1
+    while True:
+        over = share > ceiling
+        capped, held, free = parties.agg(
+            F.count_if(over), F.sum(F.when(over, ceiling)), F.sum(F.when(~over, weight))
+        ).first()
+        if capped <= capped_before or not free:
+            return F.least(share, ceiling)
+        share = (amount - (held or 0)) * weight.cast("double") / float(free)
+        capped_before = capped
+
+
+def sainte_lague(parties: DataFrame, house: int, shard_seats: int) -> DataFrame:
+    """Give ``house`` seats to the highest quotients votes / (2 * seats + 1), shard after shard.
+
+    ``parties`` is a stored table of ``party`` and ``votes``; ties go to the least party. The result
+    has each ``shard``'s ``seats`` of each ``party``, and how many the shards before it ``used``.
+    Rounding errors do not add up: every prefix of the shards is itself an apportionment.
+
+    The quotients are cut into bands, in which a party's seats are counted without listing them.
+    Only in the bands where a shard ends are the seats ranked one by one.
+    """
+    runs = materialize(_runs(parties.where(F.col("votes") > 0), house, shard_seats))
+    used, seats, rank = F.col("used"), F.col("seats"), F.col("total_before")
+    shard = whole_quotient(rank, F.lit(shard_seats))
+    bands = runs.groupBy("band").agg(F.sum(seats).alias("seats"), group_size())
+    contested = materialize(
+        with_total_before(bands, ["band"], "seats")
+        .where(rank + seats > F.least((shard + 1) * shard_seats, F.lit(house)))
+        .select("band", "group_size", F.lit(True).alias("contested"))
+    )
+    at_once = F.when(F.col("contested"), 1).otherwise(seats)
+    claims = spread_join(runs, contested, "band", "party", "left").select(
+        "band",
+        "party",
+        "votes",
+        F.explode(F.sequence(used, used + seats - 1, at_once)).alias("used"),
+        at_once.alias("seats"),
+    )
+    quotient = F.col("votes") / (2 * used + 1)
+    return (
+        with_total_before(claims, ["band", quotient.desc(), "party"], "seats")
+        .where(rank < house)
+        .groupBy(shard.alias("shard"), "party")
+        .agg(F.min(used).alias("used"), F.sum(seats).alias("seats"))
+    )
+
+
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division, exact for all longs."""
+    return F.call_function("div", dividend, divisor)
+
+
+def _runs(parties: DataFrame, house: int, shard_seats: int) -> DataFrame:
+    """A party's ``seats`` in each ``band`` where it has any, and those ``used`` before it.
+
+    The width of a band, in seats, balances the number of these rows against the seats that are
+    ranked one by one. It is irrational, which keeps tied quotients off the edges of the bands.
+    """
+    count, votes = parties.agg(F.count("*"), F.sum("votes")).first()
+    width = math.sqrt(math.pi * shard_seats * min(count or 1, shard_seats))
+    # Rounding can cost each party half a seat, so the bands reach that far beyond the house.
+    bands = F.lit(math.ceil((house + count / 2 + 1) / width))
+    per_band, step = F.col("votes") * (width / (votes or 1)), F.col("step")
+
+    def before(band: Column) -> Column:
+        return F.floor(band * per_band + 0.5)
+
+    # A small party steps through its seats and a large one through the bands.
+    small = per_band < 1
+    run = {
+        "band": F.when(small, F.floor((step + 0.5) / per_band)).otherwise(step),
+        "used": F.when(small, step).otherwise(before(step)),
+        "seats": F.when(small, 1).otherwise(before(step + 1) - before(step)),
+    }
+    steps = _in_steps(parties, F.when(small, before(bands)).otherwise(bands))
+    return steps.withColumns(run).select("party", "votes", *run).where(F.col("seats") > 0)
+
+
+def _in_steps(parties: DataFrame, count: Column) -> DataFrame:
+    """Repeat each party with a ``step`` from 0 to below its count, in chunks over many tasks."""
+    first = F.col("first")
+    firsts = F.sequence(F.lit(0), count - 1, F.lit(_STEPS_PER_CHUNK))
+    steps = F.sequence(first, F.least(first + _STEPS_PER_CHUNK, count) - 1)
+    return (
+        parties.where(count > 0)
+        .withColumn("first", F.explode(firsts))
+        .repartition(shuffle_partitions(parties.sparkSession), "party", "first")
+        .withColumn("step", F.explode(steps))
+    )

@@ -1,7 +1,6 @@
 """The corpus tables of a data folder, and the settings that the queries and the pipeline share."""
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +44,9 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return fit_quality(sample_examples(docs, labels))
 
 
-def cycling_weights(sources: Sequence[str | None]) -> list[int]:
+def cycling_weights(source: Column) -> Column:
     """The weights 1, 2, 3, 1, 2, 3 and so on."""
-    return [place % 3 + 1 for place in range(len(sources))]
+    return source["place"] % 3 + 1
 
 
 def stored_tokens(

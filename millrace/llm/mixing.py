@@ -6,22 +6,21 @@ starting at a seeded block, so no word is repeated before every word of its sour
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.apportionment import capped_shares, sainte_lague
+from millrace.llm.apportionment import capped_shares, sainte_lague, whole_quotient
 from millrace.llm.keys import document_key, packed, text_or_empty
 from millrace.llm.words import WORD
-from millrace.operators.frames import shuffle_partitions, size_in_bytes
+from millrace.operators.frames import shuffle_partitions
+from millrace.operators.joins import Lookup, balanced_join
+from millrace.operators.ordering import number_rows
 from millrace.sources.workspace import materialize
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
 _MIN_BLOCKS_PER_TARGET = 200
 
@@ -32,8 +31,7 @@ class Recipe:
 
     The mix has ``share`` times the words of the corpus, and no word more than ``max_epochs`` times.
     Blocks have ``max_block_words``, or fewer if the smallest target could otherwise be missed by
-    more than about half a percent. The list of sources, with one row each, is planned in one place
-    and must fit in ``max_sources_bytes``.
+    more than about half a percent.
     """
 
     share: float = 1.0
@@ -41,7 +39,6 @@ class Recipe:
     max_block_words: int = 1024
     shard_words: int = 2**20
     seed: int = 0
-    max_sources_bytes: int = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -63,38 +60,32 @@ class Mix:
 def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mix:
     """Decide which words of which documents go to which shard. No text is shuffled.
 
-    ``weights`` maps sources to weights, 0 if absent, or is a function that is given all sources,
-    by code point with null last. Null is a source like any other. Nothing is taken of a null or
-    empty text, and a repeated row is one more document. The plan depends on the rows and the seed
-    only, not on their order or partitioning.
+    ``weights`` maps sources to weights, 0 if absent, or makes a weight column from a struct of a
+    source's ``name``, ``size`` and ``place``: from 0, by code point with null last. Null is a
+    source like any other, and there may be any number of them. Nothing is taken of a null or empty
+    text, and a repeated row is one more document. The plan depends on the rows and the seed only,
+    not on their order or partitioning.
     """
-    spark = docs.sparkSession
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(docs.select(document_key("text", "source"), "source", size))
-    names, sizes = _source_sizes(sized, recipe.max_sources_bytes)
-    listed = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_shares(
-        recipe.share * sizes.sum(), np.array(listed, float), recipe.max_epochs * sizes
-    )
-    smallest = targets[targets > 0].min(initial=np.inf)
-    block_words = int(np.clip(smallest / _MIN_BLOCKS_PER_TARGET, 1, recipe.max_block_words))
-    blocks = round(targets.sum() / block_words)
+    targets = _targets(sized, weights, recipe)
+    block_words, blocks = _blocks(targets, recipe.max_block_words)
     shard_blocks = max(recipe.shard_words // block_words, 1)
-
-    allotted = sainte_lague(targets, blocks) * block_words
-    table = {
-        "party": np.arange(len(names)),
-        "source": pa.array(names, pa.string()),
-        "source_size": sizes,
-        "target": targets,
-        "allotted": np.minimum(allotted, recipe.max_epochs * sizes),
-        "bin_words": np.maximum(allotted // max(blocks // shard_blocks, 1), block_words),
+    seats = sainte_lague(targets.withColumnRenamed("target", "votes"), blocks, shard_blocks)
+    quotas = materialize(seats.withColumnRenamed("seats", "blocks"))
+
+    won = quotas.groupBy("party").agg(F.sum("blocks").alias("blocks"))
+    allotted, shards = F.zeroifnull("blocks") * block_words, max(blocks // shard_blocks, 1)
+    ring_blocks = F.greatest(whole_quotient(F.col("source_size"), F.lit(block_words)), F.lit(1))
+    layout = {
+        "allotted": F.least(allotted, recipe.max_epochs * F.col("source_size")),
+        "bin_words": F.greatest(whole_quotient(allotted, F.lit(shards)), F.lit(block_words)),
+        "origin": F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), ring_blocks) * block_words,
     }
-    ring_blocks = F.greatest(_quotient(F.col("source_size"), F.lit(block_words)), F.lit(1))
-    origin = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), ring_blocks) * block_words
-    sources = F.broadcast(spark.createDataFrame(pa.table(table)).withColumn("origin", origin))
-    placed = materialize(_on_rings(sized, sources, recipe.seed)).join(sources, "party")
-    quotas = _quotas(spark, targets, blocks, shard_blocks).join(sources, "party")
+    sources = materialize(targets.join(won, "party", "left").withColumns(layout).drop("blocks"))
+    by_party = Lookup.measure(sources, ["party"])
+    placed = by_party.join(materialize(_on_rings(sized, sources, recipe.seed)))
+    quotas = by_party.join(quotas)
     pieces = _pieces(placed, quotas, block_words, recipe.max_epochs)
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
@@ -121,16 +112,34 @@ def mix_documents(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe())
     return joined.select("row", F.explode(F.array_repeat(F.lit(True), "copies"))).select("row.*")
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _targets(sized: DataFrame, weights: Weights, recipe: Recipe) -> DataFrame:
+    """Each ``source`` with its ``source_size``, its ``target`` and its number as a ``party``."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = materialize(number_rows(totals, [F.asc_nulls_last("source")], "party"))
+    name, size, place = F.col("source"), F.col("source_size"), F.col("party") - 1
+    if callable(weights):
+        weight = weights(F.struct(name.alias("name"), size.alias("size"), place.alias("place")))
+    else:
+        keys = F.array(*(_source_key(F.lit(source)) for source in weights)).cast("array<string>")
+        values = F.lit([float(value) for value in weights.values()]).cast("array<double>")
+        weight = F.try_element_at(F.map_from_arrays(keys, values), _source_key(name))
+    amount = recipe.share * (sources.agg(F.sum(size)).first()[0] or 0)
+    target = capped_shares(sources, amount, weight, recipe.max_epochs * size)
+    return sources.withColumn("target", target)
+
 
+def _blocks(targets: DataFrame, max_block_words: int) -> tuple[int, int]:
+    """The words in a block and the blocks in the mix."""
+    target = F.col("target")
+    exact = target.cast("decimal(28, 6)")
+    smallest, words = targets.where(target > 0).agg(F.min(target), F.sum(exact)).first()
+    block_words = int(min(max((smallest or math.inf) / _MIN_BLOCKS_PER_TARGET, 1), max_block_words))
+    return block_words, round((words or 0) / block_words)
 
-def _source_sizes(sized: DataFrame, max_bytes: int) -> tuple[list[Source], np.ndarray]:
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"))
-    if size_in_bytes(totals) > max_bytes:
-        raise ValueError("too many sources to plan: group them, or raise max_sources_bytes")
-    table = totals.toArrow().sort_by("source")
-    return table["source"].to_pylist(), table["size"].to_numpy()
+
+def _source_key(source: Column) -> Column:
+    """A text that is never null, and that tells a null source from an empty one."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
 def _on_rings(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -140,9 +149,9 @@ def _on_rings(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     are summed per source, so no task sees a whole source.
     """
     arc_bits = (4 * shuffle_partitions(sized.sparkSession)).bit_length()
-    parties = sources.select(F.col("source").alias("name"), "party")
+    name = _source_key(F.col("source")).alias("name")
     drawn = (
-        sized.join(parties, F.col("source").eqNullSafe(F.col("name")))
+        balanced_join(sized.select("key", "size", name), sources.select(name, "party"), ["name"])
         .select("key", "party", "size", F.xxhash64(F.lit(seed), "key").alias("draw"))
         .withColumn("arc", F.shiftright("draw", 64 - arc_bits))
     )
@@ -160,25 +169,6 @@ def _on_rings(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _quotas(spark: SparkSession, targets: np.ndarray, blocks: int, shard_blocks: int) -> DataFrame:
-    """Each shard's ``blocks`` of each source, and how many the shards before it have ``used``.
-
-    A shard gets what the apportionment adds when the house grows by its blocks. So rounding errors
-    do not add up, and every prefix of the shards is itself a fair mix.
-    """
-
-    def apportion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
-            used = sainte_lague(targets, shard * shard_blocks)
-            own = sainte_lague(targets, min((shard + 1) * shard_blocks, blocks)) - used
-            parties = np.flatnonzero(own)
-            columns = [np.full(len(parties), shard), parties, used[parties], own[parties]]
-            yield pa.record_batch(columns, ["shard", "party", "used", "blocks"])
-
-    shards = spark.range(math.ceil(blocks / shard_blocks))
-    return shards.mapInArrow(apportion, "shard long, party long, used long, blocks long")
-
-
 def _pieces(placed: DataFrame, quotas: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """Intersect the stretches that the shards take of a ring with the documents on each lap."""
     ring, size = F.col("source_size"), F.col("size")
@@ -206,6 +196,6 @@ def _pieces(placed: DataFrame, quotas: DataFrame, block_words: int, max_epochs:
 def _in_bins(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """Cut each stretch where it crosses into the next ``bin``, into parts ``low`` to ``high``."""
     width, number = F.col("bin_words"), F.col("bin")
-    numbers = F.sequence(_quotient(start, width), _quotient(end - 1, width))
+    numbers = F.sequence(whole_quotient(start, width), whole_quotient(end - 1, width))
     bounds = {"low": F.greatest(start, number * width), "high": F.least(end, (number + 1) * width)}
     return rows.where(start < end).withColumn("bin", F.explode(numbers)).withColumns(bounds)

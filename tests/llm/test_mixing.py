@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.llm import apportionment
 from millrace.llm.apportionment import capped_shares, sainte_lague
 from millrace.llm.corpus import cycling_weights
 from millrace.llm.mixing import Recipe, mix_documents, plan_mix
@@ -15,18 +17,38 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import DOCUMENTS, documents
 
 
+def assert_as_one_by_one(spark, votes, house, shard_seats):
+    votes, seats, expected = np.array(votes, float), np.zeros(len(votes), int), {}
+    for rank in range(house):
+        party = int(np.argmax(votes / (2 * seats + 1)))
+        expected.setdefault((rank // shard_seats, party), [int(seats[party]), 0])[1] += 1
+        seats[party] += 1
+    parties = frame(spark, "party long, votes double", list(enumerate(votes.tolist())))
+    found = sainte_lague(parties, house, shard_seats)
+    assert_same_rows(found, [(*key, *run) for key, run in expected.items()])
+
+
 @pytest.mark.parametrize("votes", [[53, 24, 23], [1, 1, 1, 1], [3, 0, 1, 9, 1], [1e9, 1], [2.5]])
-def test_seats_go_to_the_highest_quotients(votes):
-    votes, seats = np.array(votes, float), np.zeros(len(votes), int)
-    for house in range(200):
-        assert list(sainte_lague(votes, house)) == list(seats)
-        seats[np.argmax(votes / (2 * seats + 1))] += 1
+def test_seats_go_to_the_highest_quotients(spark, votes):
+    assert_as_one_by_one(spark, votes, house=200, shard_seats=1)
+
+
+@pytest.mark.parametrize("votes", [[9, 3, 1, 1, 0.001], [5000, *[1, 2, 3] * 40]])
+def test_bands_inside_a_shard_change_no_seat(spark, monkeypatch, votes):
+    monkeypatch.setattr(apportionment, "_STEPS_PER_CHUNK", 4)
+    assert_as_one_by_one(spark, votes, house=50_123, shard_seats=9000)
+
 
+def test_an_excess_is_shared_again_until_none_is_left(spark):
+    def shares(weights, ceilings):
+        rows = [(n, *party) for n, party in enumerate(zip(weights, ceilings))]
+        parties = frame(spark, "party long, weight long, ceiling long", rows)
+        share = capped_shares(parties, 100, F.col("weight"), F.col("ceiling"))
+        return [value for _, value in sorted(parties.select("party", share).collect())]
 
-def test_an_excess_is_shared_again_until_none_is_left():
-    shares = capped_shares(100, np.array([1.0, 1, 1, 1, 0]), np.array([4, 30, 99, 99, 99]))
-    assert list(shares) == [4, 30, 33, 33, 0]
-    assert list(capped_shares(100, np.ones(2), np.array([1, 0]))) == [1, 0]
+    assert shares([1, 1, 1, 1, 0], [4, 30, 99, 99, 99]) == [4, 30, 33, 33, 0]
+    assert shares([1, 1], [1, 0]) == [1, 0]
+    assert shares([None, -1, 2], [500] * 3) == [0, 0, 100]
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +105,28 @@ def test_nothing_is_taken_from_a_corpus_without_words(spark):
     assert_same_rows(mix.documents.select("size", "target", "taken"), [(0, 0.0, 0)] * 2)
 
 
-def test_too_many_sources_are_refused(uneven):
-    with pytest.raises(ValueError, match="too many sources"):
-        plan_mix(uneven, cycling_weights, Recipe(max_sources_bytes=100))
+def test_null_and_empty_sources_have_their_own_weights(spark):
+    docs = frame(spark, DOCUMENTS, [(n, "a b c d", name) for n, name in enumerate([None, "", "x"])])
+    mix = plan_mix(docs, {None: 2, "": 1})
+    assert_same_rows(mix.documents.select("doc_id", "taken"), [(0, 8), (1, 4), (2, 0)])
+
+
+def test_sources_too_many_to_broadcast_meet_their_targets(spark, as_if_large):
+    number = F.col("id")
+    docs = spark.range(9000).select(
+        number.alias("doc_id"),
+        F.repeat(F.lit("w "), (number % 7 + 1).cast("int")).alias("text"),
+        F.when(number % 3 > 0, number.cast("string")).alias("source"),
+    )
+    sources = (
+        plan_mix(docs, cycling_weights, Recipe(shard_words=10_000))
+        .documents.groupBy("source", "target")
+        .agg(F.sum("taken").alias("taken"), F.sum("size").alias("words"))
+        .toPandas()
+    )
+    assert len(sources) == 6001 and sources["taken"].sum() == sources["words"].sum()
+    assert (abs(sources["taken"] - sources["target"]) <= 1).all()
+    assert (sources["taken"] <= 3 * sources["words"]).all()
 
 
 def test_the_sample_comes_within_a_percent(spark, sample_dir):

@@ -111,6 +111,19 @@ def test_null_and_empty_sources_have_their_own_weights(spark):
     assert_same_rows(mix.documents.select("doc_id", "taken"), [(0, 8), (1, 4), (2, 0)])
 
 
+def test_weights_can_follow_from_names_and_sizes(spark):
+    def flattened(source):
+        return F.when(source["name"] != "s2", F.sqrt(source["size"]))
+
+    docs = documents(spark, ["w " * 100, "w " * 900, "w " * 200], sources=3)
+    taken = plan_mix(docs, flattened).documents.select("doc_id", "taken")
+    assert_same_rows(taken, [(0, 300), (1, 900), (2, 0)])
+
+
+def test_nothing_is_taken_without_weights(spark):
+    assert mix_documents(documents(spark, ["a b"]), {}).collect() == []
+
+
 def test_sources_too_many_to_broadcast_meet_their_targets(spark, as_if_large):
     number = F.col("id")
     docs = spark.range(9000).select(

@@ -34,12 +34,12 @@ OPERATORS = {
     "licenses": lambda docs, _: find_licenses(docs),
     "rules": lambda docs, _: apply_quality_rules(docs),
 }
-WITHOUT_PYTHON = ["secrets", "lines", "licenses"]
+WITHOUT_PYTHON = ["secrets", "lines", "mixing", "licenses"]
 
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING = """
     key row score label rank size start site host line lines words removed n_removed kept node
-    content leaks secrets copies taken salt group_size origin part N_WORDS a.b x`y
+    content leaks secrets copies taken salt group_size origin part party name N_WORDS a.b x`y
 """.split()
 
 

@@ -1,50 +1,62 @@
 """Finds documents that contain passages of a benchmark, also reformatted or lightly edited."""
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import map_texts
+from millrace.llm.batches import map_texts, starts_of
 from millrace.llm.keys import document_key, packed, unpacked
 from millrace.llm.qgrams import PassageIndex, letter_table, normalise
 from millrace.operators.frames import computed_once, union_all
 from millrace.sources.workspace import materialize
 
-_MATCH = "struct<item_id: long, edits: int>"
-_ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+_MATCH = "struct<item_id: long, passages: int, edits: int>"
+_ARROW_MATCHES = pa.list_(
+    pa.struct([("item_id", pa.int64()), ("passages", pa.int32()), ("edits", pa.int32())])
+)
 
 
 @dataclass(frozen=True)
 class Search:
     """What counts as a leak. Lengths are in characters, without case and punctuation.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so a leaked part of a
-    long item is found too. An item below ``min_chars`` would be found by chance and is left out.
-    The benchmark is broadcast in blocks of about ``block_passages``, with one scan for each.
+    Any ``passage_chars`` in a row of an item are a passage, wherever they start. An item shorter
+    than two passages is also one as a whole, as its edits could fall into all its parts at once.
+    Any ``quote_words`` words in a row count even if they are shorter, when quoted exactly.
+
+    An item below ``min_chars`` would be found by chance and is left out. The benchmark is
+    broadcast in blocks about as long as ``block_passages`` passages, with one scan for each.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 64
     min_chars: int = 24
     max_edit_rate: float = 0.1
-    q: int = 9
+    q: int = 7
     min_shared_grams: int = 16
     block_passages: int = 40_000
+    quote_words: int = 13
 
     def edit_budget(self, length: int) -> int:
         """Up to ``max_edit_rate`` of a passage, while ``min_shared_grams`` are sure to survive."""
         affordable = (length - self.q + 1 - self.min_shared_grams) // self.q
         return max(0, min(int(self.max_edit_rate * length), affordable))
 
-    def passages(self, item: str) -> list[str]:
-        """The passages that cover a normalised item."""
-        if len(item) < max(self.min_chars, self.q):
-            return []
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+    def passages(self, item: str) -> np.ndarray:
+        """The passages of a normalised item, as rows of offset, length and edit budget."""
+        length = min(len(item), self.passage_chars)
+        budget = self.edit_budget(length)
+        rows = [(offset, length, budget) for offset in range(len(item) - length + 1)]
+        if length < len(item) < 2 * length:
+            rows.append((0, len(item), self.edit_budget(len(item))))
+        starts = starts_of(np.array([len(word) + 1 for word in f"{item} ".split(" ")]))
+        quotes = ((at, end - 1 - at) for at, end in zip(starts, starts[self.quote_words :]))
+        rows += [(at, size, 0) for at, size in quotes if self.min_chars <= size < length]
+        return np.array(rows, np.int32)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -58,7 +70,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     leaks = (
         _matches(docs, benchmark, search)
         .groupBy("key", "item_id")
-        .agg(F.count("*").alias("passages"), F.min("edits").alias("edits"))
+        .agg(F.sum("passages").alias("passages"), F.min("edits").alias("edits"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "passages", "edits"))).alias("leaks"))
     )
@@ -75,37 +87,46 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """A row with ``key``, ``item_id`` and ``edits`` for each passage in each document."""
-    passages = materialize(_passages(benchmark, search))
-    blocks = math.ceil(passages.count() / search.block_passages)
+    """A row with ``key``, ``item_id``, ``passages`` and ``edits`` for each item in a document."""
+    size = F.length("item")
+    items = materialize(_items(benchmark)).where(size >= max(search.min_chars, search.q))
+    (characters,) = items.agg(F.zeroifnull(F.sum(size))).first()
+    blocks = math.ceil(characters / (search.block_passages * search.passage_chars))
     found = [docs.limit(0).select(document_key("text"), F.array(F.lit(None).cast(_MATCH)))]
     for number in range(blocks):
-        block = passages.where(F.pmod(F.xxhash64("item_id", "passage"), blocks) == number).toArrow()
+        block = items.where(F.pmod(F.xxhash64("item_id", "item"), blocks) == number).toArrow()
         if len(block):
             found.append(materialize(_scan(docs, block, search)))
     once = union_all(rows.toDF("key", "matches").distinct() for rows in found)
     return once.select("key", F.inline("matches"))
 
 
-def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
-    def cut(items: pa.Array) -> pa.Array:
+def _items(benchmark: DataFrame) -> DataFrame:
+    def normalised(items: pa.Array) -> pa.Array:
         is_letter = letter_table()
         plain = (normalise(item, is_letter).tobytes() for item in items.to_pylist())
-        passages = [search.passages(item.decode("utf-32-le")) for item in plain]
-        return pa.array(passages, pa.list_(pa.string()))
+        return pa.array([item.decode("utf-32-le") for item in plain], pa.string())
 
-    passage = F.explode(map_texts(cut, "array<string>", F.col("text")))
-    return benchmark.select(F.col("item_id").cast("long"), passage.alias("passage")).distinct()
+    item = map_texts(normalised, "string", F.col("text"))
+    return benchmark.select(F.col("item_id").cast("long"), item.alias("item")).distinct()
 
 
-def _scan(docs: DataFrame, block: pa.Table, search: Search) -> DataFrame:
-    passages, item_ids = block["passage"].to_pylist(), block["item_id"].to_pylist()
-    budgets = [search.edit_budget(len(passage)) for passage in passages]
-    index, is_letter = PassageIndex(passages, budgets, search.q), letter_table()
+def _index(items: list[str], search: Search) -> PassageIndex:
+    passages = [search.passages(item) for item in items]
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(own) for own in passages])
+    offsets, lengths, budgets = np.concatenate(passages).T
+    return PassageIndex(items, budgets, search.q, np.column_stack([owners, offsets, lengths]))
 
-    def matches(text: str) -> list[tuple[int | None, int]]:
-        found = index.search(normalise(text, is_letter))
-        return [(item_ids[number], edits) for number, edits in found.items()]
+
+def _scan(docs: DataFrame, block: pa.Table, search: Search) -> DataFrame:
+    item_ids = block["item_id"].to_pylist()
+    index, is_letter = _index(block["item"].to_pylist(), search), letter_table()
+
+    def matches(text: str) -> list[tuple[int | None, int, int]]:
+        found = defaultdict(list)
+        for number, edits in index.search(normalise(text, is_letter)).items():
+            found[item_ids[index.owners[number]]].append(edits)
+        return [(item_id, len(edits), min(edits)) for item_id, edits in found.items()]
 
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([matches(text) for text in texts.to_pylist()], _ARROW_MATCHES)

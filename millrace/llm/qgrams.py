@@ -4,6 +4,9 @@ By the q-gram lemma, a passage of m characters that occurs with k edits keeps at
 m - q + 1 - k * q of its q-grams, and they lie on k + 1 neighbouring diagonals. So shared q-grams
 are counted in overlapping bands of diagonals, and only bands that reach this bound are aligned
 (Rasmussen, Stoye and Myers, 2006). The filter loses no occurrence within the edit budget.
+
+Passages are parts of items and may overlap. An item's q-grams are indexed once, and each passage
+counts those that lie within it.
 """
 
 import sys
@@ -12,12 +15,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from millrace.llm.batches import ranges, run_starts, starts_of
+from millrace.llm.batches import ranges, starts_of
 
 _SPACE = np.uint32(ord(" "))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PIECE_CHARS = 2**16
 _PIECE_HITS = 2**21
+_ALIGNED_AT_ONCE = 2**12
 
 
 def letter_table() -> np.ndarray:
@@ -40,66 +44,89 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def banded_distance(passage: np.ndarray, text: np.ndarray, band: range, budget: int) -> int | None:
-    """The fewest edits that turn the passage into a part of the text; None if over the budget.
+def banded_distances(
+    passages: np.ndarray, regions: np.ndarray, lengths: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """The fewest edits that turn each passage into a part of its region; -1 if over its budget.
 
-    Only alignments count whose diagonals, text position less passage position, stay in the band.
+    Passages and regions are columns, and a passage ends after its length. Only alignments count
+    that stay in the band of diagonals from 0 to the difference in height of the two matrices.
     """
-    width = len(band)
-    places = np.arange(band.start, band.stop + len(passage))
-    window = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
-    mismatches = np.lib.stride_tricks.sliding_window_view(window, width)[:-1] != passage[:, None]
-    slope = np.arange(width)
-    costs = np.zeros(width, np.int64)
-    for mismatch in mismatches:
+    width = len(regions) - len(passages) + 1
+    edits, running = np.full(len(lengths), -1), np.arange(len(lengths))
+    costs = np.zeros((width, len(lengths)), np.min_scalar_type(len(regions) + 1))
+    for row in range(len(passages)):
         deleted = costs[1:] + 1
-        costs += mismatch
+        costs += regions[row : row + width] != passages[row]
         np.minimum(costs[:-1], deleted, out=costs[:-1])
-        costs = np.minimum.accumulate(costs - slope) + slope
-        if costs.min() > budget:
-            return None
-    return int(costs.min())
+        for inserted in (1 << power for power in range((width - 1).bit_length())):
+            np.minimum(costs[inserted:], costs[:-inserted] + inserted, out=costs[inserted:])
+        fewest = costs.min(axis=0)
+        within = fewest <= budgets
+        ended, going = within & (lengths == row + 1), within & (lengths > row + 1)
+        edits[running[ended]] = fewest[ended]
+        left = np.count_nonzero(going)
+        if not left:
+            break
+        if 2 * left <= len(going):
+            state = passages, regions, lengths, budgets, running, costs
+            passages, regions, lengths, budgets, running, costs = (
+                part.compress(going, axis=-1) for part in state
+            )
+    return edits
 
 
 class PassageIndex:
-    """The q-grams of normalised passages in a hash table, with each passage's edit budget."""
+    """The q-grams of normalised items in a hash table, with each passage's edit budget.
+
+    A row of ``passages`` has the number of an item, an offset in it and a length. Without them,
+    each item is one passage.
+    """
 
-    def __init__(self, passages: Sequence[str], budgets: Sequence[int], q: int) -> None:
+    def __init__(
+        self,
+        items: Sequence[str],
+        budgets: Sequence[int],
+        q: int,
+        passages: np.ndarray | None = None,
+    ) -> None:
+        sizes = np.array([len(item) for item in items])
+        if passages is None:
+            passages = np.array([(number, 0, size) for number, size in enumerate(sizes)])
         self.q = q
-        self.budgets = np.array(budgets)
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.starts = starts_of(self.lengths)
-        self.characters = code_points("".join(passages))
-        grams = self.lengths - q + 1
-        self.needed = grams - q * self.budgets
+        self.budgets = np.array(budgets, np.int32)
+        self.owners, offsets, self.lengths = (column.astype(np.int32) for column in passages.T)
+        starts = starts_of(sizes)[self.owners] + offsets
+        self.by_start = np.argsort(starts).astype(np.int32)
+        self.sorted_starts = starts[self.by_start]
+        self.characters = code_points("".join(items))
+        self.needed = self.lengths - q + 1 - q * self.budgets
         if self.needed.min() < 1:
             raise ValueError("an edit budget leaves no q-gram to find its passage by")
+        self.least_needed = int(self.needed.min())
         # Diagonals are counted in lanes. Any k + 1 diagonals lie in a band of two adjacent lanes.
-        self.lane_bits = int(self.budgets.max()).bit_length()
+        self.lane_width = max(int(self.budgets.max()), 1)
         self.reach = int((self.lengths + self.budgets).max())
+        self.band_step = len(self.characters) + 2 * self.reach
 
+        grams = sizes - q + 1
         self.slot_bits = min(int(grams.sum()).bit_length() + 4, 23)
-        slots = self._slots(self.characters)[ranges(self.starts, grams)]
-        order = np.argsort(slots)
-        self.owners = np.repeat(np.arange(len(passages), dtype=np.int32), grams)[order]
-        self.offsets = ranges(np.zeros_like(grams), grams).astype(np.int32)[order]
-        sizes = np.bincount(slots, minlength=2**self.slot_bits)
-        self.occupied = sizes > 0
-        self.bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        positions = ranges(starts_of(sizes), grams)
+        slots = self._slots(self.characters)[positions]
+        self.positions = positions[np.argsort(slots)].astype(np.int32)
+        counts = np.bincount(slots, minlength=2**self.slot_bits)
+        self.occupied = counts > 0
+        self.bounds = np.append(0, np.cumsum(counts)).astype(np.int32)
 
     def search(self, text: np.ndarray) -> dict[int, int]:
         """The numbers of the passages that occur in a normalised text, with their fewest edits."""
         found: dict[int, int] = {}
         for piece, places, slots in self._pieces(text):
-            for number, band in self._bands(places, slots, len(piece)):
-                budget = found.get(number, self.budgets[number] + 1) - 1
-                if budget < 0:
-                    continue
-                start = self.starts[number]
-                passage = self.characters[start : start + self.lengths[number]]
-                edits = banded_distance(passage, piece, band, budget)
-                if edits is not None:
-                    found[number] = edits
+            candidates = self._candidates(self._hits(places, slots))
+            for first in range(0, len(candidates), _ALIGNED_AT_ONCE):
+                some = candidates[first : first + _ALIGNED_AT_ONCE]
+                for number, edits in self._aligned(some, piece):
+                    found[number] = min(edits, found.get(number, edits))
         return found
 
     def _slots(self, text: np.ndarray) -> np.ndarray:
@@ -125,21 +152,39 @@ class PassageIndex:
         yield from self._pieces(text[: middle + self.reach])
         yield from self._pieces(text[middle:])
 
-    def _bands(
-        self, places: np.ndarray, slots: np.ndarray, length: int
-    ) -> Iterator[tuple[int, range]]:
-        """The passages that share enough q-grams in a band, with the diagonals to align on."""
+    def _hits(self, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Each shared q-gram in both its bands, sorted, as band * ``band_step`` + item position."""
         firsts = self.bounds[slots]
         sizes = self.bounds[slots + 1] - firsts
-        postings = ranges(firsts, sizes)
-        lanes = (np.repeat(places + self.reach, sizes) - self.offsets[postings]) >> self.lane_bits
-        lane_count = np.int64(((length + self.reach) >> self.lane_bits) + 2)
-        hits = np.sort(self.owners[postings] * lane_count + lanes)
-        starts = run_starts(hits)
-        numbers, lanes = np.divmod(hits[starts], lane_count)
-        counts = np.searchsorted(hits, hits[starts] + 2) - starts
-        for kept in np.flatnonzero(counts >= self.needed[numbers]):
-            number = int(numbers[kept])
-            first = (int(lanes[kept]) << self.lane_bits) - self.reach
-            slack = self.budgets[number]
-            yield number, range(first - slack, first + (2 << self.lane_bits) + slack)
+        positions = self.positions[ranges(firsts, sizes)]
+        lanes = (np.repeat(places, sizes) - positions) // self.lane_width
+        hits = lanes * self.band_step + positions
+        return np.sort(np.concatenate([hits, hits - self.band_step]))
+
+    def _candidates(self, hits: np.ndarray) -> np.ndarray:
+        """Rows of a passage's number, its start and a band in which it shares enough q-grams."""
+        ahead = hits[self.least_needed - 1 :]
+        firsts = np.flatnonzero(ahead - hits[: len(ahead)] < self.reach)
+        if not len(firsts):
+            return np.empty((0, 3), np.int64)
+        # A passage is looked at once in a band: for the first hit that is not before its start.
+        bands, positions = np.divmod(hits[firsts], self.band_step)
+        gaps = np.where(firsts > 0, hits[firsts] - hits[firsts - 1], self.reach)
+        lows = np.searchsorted(self.sorted_starts, positions - gaps.clip(max=self.reach), "right")
+        counts = np.searchsorted(self.sorted_starts, positions, "right") - lows
+        near, bands = ranges(lows, counts), np.repeat(bands, counts)
+        numbers, starts = self.by_start[near], self.sorted_starts[near]
+        last_grams = bands * self.band_step + starts + self.lengths[numbers] - self.q
+        shared = np.searchsorted(hits, last_grams, "right") - np.repeat(firsts, counts)
+        return np.column_stack([numbers, starts, bands])[shared >= self.needed[numbers]]
+
+    def _aligned(self, candidates: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The number and the edits of each candidate that is within its budget."""
+        numbers, starts, bands = candidates.T
+        lengths = self.lengths[numbers]
+        passages = self.characters.take(starts + np.arange(lengths.max())[:, None], mode="clip")
+        height = len(passages) + 2 * self.lane_width - 1
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(text, height), height)
+        regions = np.ascontiguousarray(windows[height + starts + bands * self.lane_width].T)
+        edits = banded_distances(passages, regions, lengths, self.budgets[numbers])
+        return zip(numbers[edits >= 0].tolist(), edits[edits >= 0].tolist())

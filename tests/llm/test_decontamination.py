@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,6 +72,54 @@ def test_reformatted_edited_and_partial_leaks(spark, search):
     assert by_id(drop_contaminated(documents(spark, texts), benchmark, search), "doc_id") == [0, 5]
 
 
+@pytest.mark.parametrize("piece_hits", [2**21, 1])
+def test_the_filter_loses_no_overlapping_passage(monkeypatch, piece_hits):
+    monkeypatch.setattr(qgrams, "_PIECE_HITS", piece_hits)
+    monkeypatch.setattr(qgrams, "_ALIGNED_AT_ONCE", 50)
+    draw = random.Random(piece_hits)
+    # The letters and their typos are made up for the test.
+    *items, filler = ("".join(draw.choices("abc", k=size)) for size in (30, 45, 60))
+    items.append("ab" * 12)
+    passages = [(n, at, 20) for n, item in enumerate(items) for at in range(len(item) - 19)]
+    passages += [(0, 0, 30), (1, 37, 8)]
+    budgets = [length // 6 for _, _, length in passages]
+    index, matches = PassageIndex(items, budgets, 4, np.array(passages)), 0
+    for _ in range(25):
+        planted = with_typos(draw, draw.choice(items)[draw.randint(0, 9) :], draw.randint(0, 6))
+        text = draw.choice(["", filler]) + planted + draw.choice(["", filler])
+        distances = enumerate(fewest_edits(items[n][at : at + m], text) for n, at, m in passages)
+        expected = {number: edits for number, edits in distances if edits <= budgets[number]}
+        assert index.search(code_points(text)) == expected
+        matches += len(expected)
+    assert matches > 50
+
+
+def test_quotes_are_found_at_every_offset(spark):
+    # Made-up items. Thirteen words of the second are far shorter than a passage.
+    items = [prose("quoted", 60), " ".join(word[:2] for word in prose("terse", 40).split())]
+    quotes = [
+        (number, " ".join(words[at : at + count]))
+        for number, words in enumerate(map(str.split, items))
+        for count in range(13, 26)
+        for at in range(len(words) - count + 1)
+    ]
+    quotes += [(0, items[0][at : at + 64]) for at in range(len(items[0]) - 63)]
+    docs = documents(spark, [f"{prose(0, 9)} {quote} {prose(1, 9)}" for _, quote in quotes])
+    benchmark = frame(spark, "item_id long, text string", list(enumerate(items)))
+    leaks = by_id(find_leaks(docs, benchmark), "leaks")
+    found = [[(leak.item_id, leak.edits) for leak in own] for own in leaks]
+    assert found == [[(number, 0)] for number, _ in quotes]
+    assert drop_contaminated(docs, benchmark).isEmpty()
+
+
+def test_edits_may_all_lie_in_the_middle_of_an_item(spark):
+    # The item and the damage to it are made up for the test.
+    item = prose("middle", 40).replace(" ", "")[:100]
+    docs = documents(spark, [item[:45] + "x" * count + item[45 + count :] for count in (8, 11)])
+    found = find_leaks(docs, frame(spark, "item_id long, text string", [(1, item)]))
+    assert by_id(found, "leaks") == [[(1, 1, 8)], []]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     found = find_leaks(documents(spark, ["text"]), frame(spark, "item_id long, text string", []))
     assert by_id(found, "leaks") == [[]]

@@ -29,7 +29,9 @@ class Limits:
     """What a document must meet as it is, when a line is too frequent, and what must be left.
 
     A line is too frequent on a host if it is in more than ``max_line_documents`` of the host's
-    documents and in more than ``max_line_share`` of them.
+    documents and in more than ``max_line_share`` of them. The share spares short lines, which a
+    large host repeats by chance. For a line of ``long_line_words`` or more it is taken of at most
+    ``section_documents``, so the stock lines of one section go however large the host is.
     """
 
     min_words: int = 50
@@ -38,6 +40,8 @@ class Limits:
     max_line_share: float = 0.01
     min_words_left: int = 25
     min_percent_left: int = 30
+    long_line_words: int = 4
+    section_documents: int = 500
 
 
 def apply_quality_rules(
@@ -63,8 +67,10 @@ def apply_quality_rules(
         .dropDuplicates(["key"])
         .select("key", "host", "measures.*")
     )
+    each_line = F.posexplode(F.arrays_zip(F.col("lines").alias("line"), "line_words"))
     lines = (
-        measured.select("key", "host", F.posexplode("lines").alias("position", "line"))
+        measured.select("key", "host", each_line.alias("position", "own"))
+        .select("key", "host", "position", "own.*")
         .where(F.col("line").isNotNull())
         .withColumn("line", F.xxhash64("host", "line"))
     )
@@ -92,14 +98,17 @@ def apply_quality_rules(
 def _frequent_lines(measured: DataFrame, lines: DataFrame, limits: Limits) -> DataFrame:
     documents = F.count_distinct("key.content")
     repeated = materialize(
-        lines.groupBy("host", "line")
+        lines.groupBy("host", "line", "line_words")
         .agg(documents.alias("documents"), F.count("*").alias("rows"))
         .where(F.col("documents") > limits.max_line_documents)
     )
     hosts = materialize(measured.groupBy("host").agg(documents.alias("on_host"), group_size()))
+    is_long = F.col("line_words") >= limits.long_line_words
+    in_section = F.least("on_host", F.lit(limits.section_documents))
+    among = F.when(is_long, in_section).otherwise(F.col("on_host"))
     return materialize(
         spread_join(repeated, hosts, "host", "line")
-        .where(F.col("documents") > limits.max_line_share * F.col("on_host"))
+        .where(F.col("documents") > limits.max_line_share * among)
         .select("line", F.col("rows").alias("group_size"))
     )
 

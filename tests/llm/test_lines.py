@@ -90,3 +90,15 @@ def test_frequent_lines_are_cut_per_host_and_deplete_documents(spark):
 
     lenient = apply_quality_rules(frame(spark, DOCUMENTS, rows), Limits(max_line_share=0.9))
     assert all(by_id(lenient, "kept"))
+
+
+def test_a_large_host_does_not_raise_the_limit_of_long_lines(spark):
+    # Made-up stock lines: two just over the limit, one at it, and one too short to tell.
+    footer, notice = prose("footer", 200), prose("notice", 4)
+    endings = [footer] * 6 + [notice] * 6 + [prose("rare", 200)] * 5 + ["Thank you."] * 6
+    bodies = [prose(n, 60) for n in range(3000)]
+    texts = [f"{body}\n{ending}" for body, ending in zip(bodies, endings)] + bodies[len(endings) :]
+    rows = [(n, text, "large" if n < 1000 else f"s{n % 20}") for n, text in enumerate(texts)]
+    judged = apply_quality_rules(frame(spark, DOCUMENTS, rows))
+    assert by_id(judged, "kept") == [False] * 6 + [True] * 2994
+    assert by_id(judged, "text") == bodies[:12] + texts[12:]

@@ -1,7 +1,9 @@
 """Finds documents that contain passages of a benchmark, also reformatted or lightly edited."""
 
+import logging
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,8 @@ from millrace.llm.qgrams import PassageIndex, letter_table, normalise
 from millrace.operators.frames import computed_once, union_all
 from millrace.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _MATCH = "struct<item_id: long, passages: int, edits: int>"
 _ARROW_MATCHES = pa.list_(
     pa.struct([("item_id", pa.int64()), ("passages", pa.int32()), ("edits", pa.int32())])
@@ -29,8 +33,9 @@ class Search:
     than two passages is also one as a whole, as its edits could fall into all its parts at once.
     Any ``quote_words`` words in a row count even if they are shorter, when quoted exactly.
 
-    An item below ``min_chars`` would be found by chance and is left out. The benchmark is
-    broadcast in blocks about as long as ``block_passages`` passages, with one scan for each.
+    An item below ``min_chars`` would be found by chance and is left out; a warning tells how many
+    were. ``q`` and ``min_shared_grams`` tune the filter and do not change the result. The benchmark
+    is broadcast in blocks about as long as ``block_passages`` passages, with one scan for each.
     """
 
     passage_chars: int = 64
@@ -42,9 +47,17 @@ class Search:
     quote_words: int = 13
 
     def edit_budget(self, length: int) -> int:
-        """Up to ``max_edit_rate`` of a passage, while ``min_shared_grams`` are sure to survive."""
-        affordable = (length - self.q + 1 - self.min_shared_grams) // self.q
-        return max(0, min(int(self.max_edit_rate * length), affordable))
+        """The edits allowed in a passage: ``max_edit_rate`` of its length, rounded down."""
+        return int(self.max_edit_rate * length)
+
+    def gram_length(self, passages: np.ndarray) -> int:
+        """The longest grams, up to ``q``, of which enough survive the edits of each passage.
+
+        Enough are ``min_shared_grams``, or one for every five characters if that is fewer.
+        """
+        _, lengths, budgets = passages.T
+        enough = np.clip(lengths // 5, 1, self.min_shared_grams)
+        return int(np.clip(((lengths + 1 - enough) // (budgets + 1)).min(), 1, self.q))
 
     def passages(self, item: str) -> np.ndarray:
         """The passages of a normalised item, as rows of offset, length and edit budget."""
@@ -89,8 +102,13 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """A row with ``key``, ``item_id``, ``passages`` and ``edits`` for each item in a document."""
     size = F.length("item")
-    items = materialize(_items(benchmark)).where(size >= max(search.min_chars, search.q))
-    (characters,) = items.agg(F.zeroifnull(F.sum(size))).first()
+    searched = size >= max(search.min_chars, 1)
+    every_item = materialize(_items(benchmark))
+    totals = F.zeroifnull(F.sum(F.when(searched, size))), F.count_if(~searched)
+    characters, skipped = every_item.agg(*totals).first()
+    if skipped:
+        logger.warning("skipped %d benchmark items below %d characters", skipped, search.min_chars)
+    items = every_item.where(searched)
     blocks = math.ceil(characters / (search.block_passages * search.passage_chars))
     found = [docs.limit(0).select(document_key("text"), F.array(F.lit(None).cast(_MATCH)))]
     for number in range(blocks):
@@ -111,21 +129,31 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select(F.col("item_id").cast("long"), item.alias("item")).distinct()
 
 
-def _index(items: list[str], search: Search) -> PassageIndex:
-    passages = [search.passages(item) for item in items]
-    owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(own) for own in passages])
-    offsets, lengths, budgets = np.concatenate(passages).T
-    return PassageIndex(items, budgets, search.q, np.column_stack([owners, offsets, lengths]))
+def _indexes(block: pa.Table, search: Search) -> Iterator[tuple[PassageIndex, tuple]]:
+    """An index for each length of grams, with the ids of its items.
+
+    Short items are kept apart, since the few grams they need would weaken the others' filter.
+    """
+    groups = defaultdict(list)
+    for item_id, item in zip(block["item_id"].to_pylist(), block["item"].to_pylist()):
+        own = search.passages(item)
+        is_short = len(item) < search.passage_chars
+        groups[search.gram_length(own), is_short].append((item_id, item, own))
+    for (q, _), group in groups.items():
+        item_ids, items, passages = zip(*group)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(own) for own in passages])
+        offsets, lengths, budgets = np.concatenate(passages).T
+        yield PassageIndex(items, budgets, q, np.column_stack([owners, offsets, lengths])), item_ids
 
 
 def _scan(docs: DataFrame, block: pa.Table, search: Search) -> DataFrame:
-    item_ids = block["item_id"].to_pylist()
-    index, is_letter = _index(block["item"].to_pylist(), search), letter_table()
+    indexes, is_letter = list(_indexes(block, search)), letter_table()
 
     def matches(text: str) -> list[tuple[int | None, int, int]]:
-        found = defaultdict(list)
-        for number, edits in index.search(normalise(text, is_letter)).items():
-            found[item_ids[index.owners[number]]].append(edits)
+        plain, found = normalise(text, is_letter), defaultdict(list)
+        for index, item_ids in indexes:
+            for number, edits in index.search(plain).items():
+                found[item_ids[index.owners[number]]].append(edits)
         return [(item_id, len(edits), min(edits)) for item_id, edits in found.items()]
 
     def scan(texts: pa.Array) -> pa.Array:

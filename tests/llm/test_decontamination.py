@@ -120,6 +120,30 @@ def test_edits_may_all_lie_in_the_middle_of_an_item(spark):
     assert by_id(found, "leaks") == [[(1, 1, 8)], []]
 
 
+@pytest.mark.parametrize("rate", [0.1, 0.2])
+def test_short_items_get_the_whole_edit_rate(spark, rate):
+    # The items and their evenly spread typos are made up for the test.
+    def damaged(item, count):
+        places = {(n + 1) * len(item) // (count + 1) for n in range(count)}
+        return "".join("x" if at in places else letter for at, letter in enumerate(item))
+
+    items = [prose(size, 40).replace(" ", "")[:size] for size in range(24, 65)]
+    budgets = [int(rate * len(item)) for item in items]
+    texts = [damaged(item, most + over) for over in (0, 1) for item, most in zip(items, budgets)]
+    benchmark = frame(spark, "item_id long, text string", list(enumerate(items)))
+    found = find_leaks(documents(spark, texts), benchmark, Search(max_edit_rate=rate))
+    within = [[(number, 1, edits)] for number, edits in enumerate(budgets)]
+    assert by_id(found, "leaks") == within + [[]] * len(items)
+
+
+def test_skipped_items_are_reported_and_can_be_searched(spark, caplog):
+    items = [(1, "Yes."), (1, "Yes."), (2, None), (3, prose(3, 20))]
+    benchmark, docs = frame(spark, "item_id long, text string", items), documents(spark, ["yes"])
+    assert by_id(find_leaks(docs, benchmark), "leaks") == [[]]
+    assert "skipped 2 benchmark items below 24 characters" in caplog.text
+    assert by_id(find_leaks(docs, benchmark, Search(min_chars=1)), "leaks") == [[(1, 1, 0)]]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     found = find_leaks(documents(spark, ["text"]), frame(spark, "item_id long, text string", []))
     assert by_id(found, "leaks") == [[]]

license_report (op9): do less work per word in the scan

Symptom: The licence scan took 279 JVM CPU seconds per input GB, nearly all in the one stage that reads the texts.
Evidence: That stage took 137 JVM CPU seconds on 0.51 GB. It ran translate on every character, tested each against a negated list of ranges, and built a pair string for every word.
Fix: Cut the words as written, with a class of listed separators; find once the places where a phrase or template token can start; fold case and build pairs only there. Token counts and the containment join are unchanged.
Effect: at 0.6 GB of input CPU 507 -> 301 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3317 -> 1367 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.13 GB, longest task 78 -> 37 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 247 -> 223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,7 @@ prefix, length and positional filters discard most pairs and never one that meet
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
@@ -16,14 +16,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import chunks, let
+from millrace.llm.arrays import chunks, indices, let
 from millrace.llm.keys import text_or_empty
 from millrace.llm.license_texts import PHRASES, TEMPLATES
 from millrace.operators.frames import computed_once, literal_rows
 from millrace.sources.workspace import materialize
 
-# A word is a run of digits, small ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of digits, ASCII letters and characters beyond ASCII. The separators are listed
+# one by one: Java looks those up in a table, whereas it tries ranges in turn, which is far slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 Labelled = Sequence[tuple[str, str]]
 
@@ -49,16 +51,17 @@ def find_licenses(
     """
     token_sets = [(label, _template_tokens(text, block_step)) for label, text in templates]
     vocabulary = sorted(set().union(*(tokens for _, tokens in token_sets)))
-    lowered = F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
-    split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    words = F.col("words")
+    openers = [_words(text)[0] for text in (*vocabulary, *(phrase for _, phrase in phrases))]
+    as_written = F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)
+    split = computed_once(docs.select("doc_id", as_written.alias("words")))
+    words, starts = F.col("words"), F.col("starts")
     scanned = materialize(
-        computed_once(split).select(
+        split.withColumn("starts", _places_by_step(words, openers, block_step)).select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size(words).cast("long").alias("n_words"),
-            _mentions(words, phrases).alias("mentions"),
-            _tokens_by_step(words, vocabulary, block_step).alias("steps"),
+            _mentions(words, F.flatten(starts), phrases).alias("mentions"),
+            _tokens_by_step(words, starts, vocabulary).alias("steps"),
         )
     )
     order = _rarest_first(scanned, vocabulary)
@@ -92,27 +95,51 @@ def _needed(size: int, min_containment: float) -> int:
     return math.ceil(Fraction(str(min_containment)) * size)
 
 
-def _mentions(words: Column, phrases: Labelled) -> Column:
+def _may_be(word: Column, choices: Iterable[str]) -> Column:
+    """A quick first test. It is too generous, since ``lower`` also folds letters beyond ASCII."""
+    return F.lower(word).isin([F.lower(F.lit(choice)) for choice in sorted(set(choices))])
+
+
+def _wording_at(words: Column, start: Column, length: int) -> Column:
+    """Up to ``length`` words from ``start`` on, joined by spaces and with small ASCII letters."""
+    joined = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(length)))
+    return F.translate(joined, ascii_uppercase, ascii_lowercase)
+
+
+def _places_by_step(words: Column, openers: list[str], block_step: int) -> Column:
+    """The places in each step where one of the ``openers`` may stand. No match starts elsewhere."""
+    return F.transform(
+        chunks(indices(F.size(words)), block_step),
+        lambda step: F.filter(step, lambda at: _may_be(F.get(words, at), openers)),
+    )
+
+
+def _mentions(words: Column, starts: Column, phrases: Labelled) -> Column:
     wordings = [(label, _words(phrase)) for label, phrase in phrases]
     openers = [wording[0] for _, wording in wordings]
-    starts = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(openers), at)))
+    opened = F.filter(starts, lambda start: _may_be(F.get(words, start), openers))
 
     def mentions_at(start: Column) -> Column:
         def mention(label: str, wording: list[str]) -> Column:
             found = F.struct(start.cast("long").alias("word"), F.lit(label).alias("label"))
-            return F.when(F.slice(words, start + 1, len(wording)) == F.lit(wording), found)
+            return F.when(_wording_at(words, start, len(wording)) == " ".join(wording), found)
 
         return F.array_compact(F.array(*(mention(*wording) for wording in wordings)))
 
-    return F.sort_array(F.flatten(F.transform(starts, mentions_at)))
+    return F.sort_array(F.flatten(F.transform(opened, mentions_at)))
 
 
-def _tokens_by_step(words: Column, vocabulary: list[str], block_step: int) -> Column:
+def _tokens_by_step(words: Column, starts: Column, vocabulary: list[str]) -> Column:
     """The tokens that start in each step of a text. Those in no template cannot add to a match."""
-    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    return F.transform(
-        chunks(pairs, block_step), lambda step: F.filter(step, lambda pair: pair.isin(vocabulary))
-    )
+    closers = [_words(token)[1] for token in vocabulary]
+
+    def pair_at(start: Column) -> Column:
+        return F.when(_may_be(F.get(words, start + 1), closers), _wording_at(words, start, 2))
+
+    def tokens(step: Column) -> Column:
+        return F.filter(F.transform(step, pair_at), lambda pair: pair.isin(vocabulary))
+
+    return F.transform(starts, tokens)
 
 
 def _rarest_first(scanned: DataFrame, vocabulary: list[str]) -> list[str]:

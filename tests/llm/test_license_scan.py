@@ -1,12 +1,15 @@
 """The filtered containment join against comparing every block with every template."""
 
 import random
+import re
 from itertools import pairwise
 
 import pytest
 
 from millrace.llm.license_scan import find_licenses
 from millrace.llm.queries import license_report
+from millrace.sources.workspace import materialize
+from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import LONG_TEXT, by_id, documents, prose
 
@@ -66,6 +69,44 @@ def test_phrases_and_notices(spark, tmp_path):
     )
 
 
+def test_only_likely_words_are_folded_and_paired(spark, executed):
+    docs = materialize(documents(spark, ["All rights reserved"]))
+    find_licenses(docs, [("kept", "all rights reserved")])
+    (scan,) = (plan for plan in executed() if "regexp_extract_all" in plan)
+    assert "regexp_extract_all(coalesce(text" in scan
+    assert re.search(r"CASE WHEN lower\(.* IN \(reserved,rights\) THEN translate\(concat", scan)
+
+
+def test_only_the_case_of_ascii_letters_is_ignored(spark):
+    # Made up for the test. Unicode would fold the Kelvin sign to "k" and the last sigma to "ς".
+    wordings = [("kelvin", "ok key"), ("accent", "Été libre"), ("sigma", "ΟΔΟΣ x")]
+    texts = ["OK, Key", "o\u212a key ok \u212aey", "été libre ÉTé LIBRE", "οδος x ΟΔΟΣ X"]
+    found = find_licenses(documents(spark, texts), wordings, wordings)
+    assert by_id(found, "mentions") == [[(0, "kelvin")], [], [(2, "accent")], [(2, "sigma")]]
+    assert by_id(found, "notices") == [
+        [(0, label, 1.0)] if label else [] for label in ("kelvin", None, "accent", "sigma")
+    ]
+
+
+def test_words_end_at_any_ascii_character_but_letters_and_digits(spark):
+    marks = [*map(chr, range(128)), "\xa0", "—", "😀"]
+    found = find_licenses(documents(spark, [f"a{mark}b" for mark in marks]))
+    assert by_id(found, "n_words") == [1 + (m.isascii() and not m.isalnum()) for m in marks]
+
+
+def test_odd_rows_and_phrases_at_the_end_of_a_text(spark):
+    rows = [(None, "CC by"), (1, "by CC"), (1, "by CC"), (1, None), (2, ""), (3, " ... ")]
+    docs = frame(spark, "doc_id long, text string", rows)
+    assert_same_rows(
+        find_licenses(docs, [("pair", "cc by")], [("one", "cc"), ("two", "cc by")]),
+        [
+            (None, 2, [(0, "one"), (0, "two")], [(0, "pair", 1.0)]),
+            *[(1, 2, [(1, "one")], [])] * 2,
+            *[(doc_id, 0, [], []) for doc_id in (1, 2, 3)],
+        ],
+    )
+
+
 def test_a_template_must_fit_in_a_block(spark):
     with pytest.raises(ValueError, match="2 to 64 words"):
         find_licenses(documents(spark, []), [("long", prose(0, 65))])

meter_running_total: shuffle ordinary meters only once

Symptom: On 2 million readings (0.03 GB) the running total wrote 138 MB of shuffle and read 177 MB.
Evidence: Nearly every row crossed three shuffles: 36 MB to drop copies and 39 MB to sum each second, which together removed 4% of the rows, then one by day. The day totals read the second one again.
Fix: Count the meters, and shuffle all but the hot ones once, by meter. One sort then serves copies, seconds and the running sum, which with_running_sum carries across days in place. Hot meters are still spread by second and day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 346 s, shuffle 1.56 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.65 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 1446 -> 881 s, shuffle 10.51 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 3.88 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 374 -> 384 s, shuffle 1.40 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.64 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -1,17 +1,25 @@
 """Each meter's own history.
 
-A single meter may hold a large part of the table. Its readings are therefore reduced to one row
-per second or per day before any window runs, and no window over seconds spans more than two days.
+A single meter may hold a large part of the table. The readings of such a hot meter are reduced to
+one row per second or per day before any window runs, and no window over its seconds spans more than
+two days.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import DAY, day_number, utc_day
-from millrace.operators.frames import having
+from millrace.operators.frames import having, shuffle_partitions
 from millrace.operators.joins import lookup_join
 from millrace.operators.sequences import Previous, so_far, with_run_number, with_running_sum
 
+# A meter is hot if so many of its size would be more than a task's fair share of the readings,
+# unless it has too few readings to burden any task.
+_HOT_METERS_PER_TASK = 32
+_MIN_HOT_READINGS = 1000
+
 
 def daily_usage(readings: DataFrame) -> DataFrame:
     """Usage per meter and day, with that of the day before and of the week that ends on it."""
@@ -35,20 +43,24 @@ def daily_usage(readings: DataFrame) -> DataFrame:
 
 def month_to_date(readings: DataFrame) -> DataFrame:
     """Each meter's usage per second and its running total in the month. Copies count once."""
-    seconds = (
-        _complete(readings)
-        .groupBy("meter_key", "read_time")
+    hot, whole = _hot_and_whole_meters(_complete(readings))
+    calendar = {"month": F.trunc(utc_day("read_time"), "month"), "day": day_number("read_time")}
+    hot_seconds = (
+        hot.groupBy("meter_key", "read_time")
         .agg(F.sum_distinct("usage_kwh").alias("second_usage"))
-        .withColumn("month", F.trunc(utc_day("read_time"), "month"))
+        .withColumns(calendar)
     )
-    return with_running_sum(
-        seconds,
+    day = Window.partitionBy("meter_key", "month", "day")
+    whole_seconds = _usage_per_second(whole.withColumns(calendar), day)
+    totals = partial(
+        with_running_sum,
         keys=["meter_key", "month"],
         order="read_time",
-        block=day_number("read_time"),
+        block=F.col("day"),
         value="second_usage",
         name="month_to_date",
-    ).drop("month")
+    )
+    return totals(hot_seconds).unionByName(totals(whole_seconds, whole_keys=True)).drop(*calendar)
 
 
 def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
@@ -165,6 +177,41 @@ def _complete(readings: DataFrame) -> DataFrame:
     return having(readings, *columns).select(*columns)
 
 
+def _hot_and_whole_meters(used: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings of the hot meters, and the others partitioned by meter. This runs a job.
+
+    Few readings share a second, so a shuffle by second and one by day would each move nearly all of
+    them. A meter that lies whole in a partition needs neither. Meters fill partitions less evenly
+    than days do, so they get twice as many. The number of tasks bounds the list of hot meters.
+    """
+    tasks = shuffle_partitions(used.sparkSession)
+    sizes, size = used.groupBy("meter_key").count(), F.col("count")
+    limit = sizes.agg(F.sum(size)).scalar() / (_HOT_METERS_PER_TASK * tasks)
+    hot = sizes.where((size > limit) & (size >= _MIN_HOT_READINGS)).collect()
+    is_hot = F.col("meter_key").isin([meter.meter_key for meter in hot])
+    return used.where(is_hot), used.where(~is_hot).repartition(2 * tasks, "meter_key")
+
+
+def _usage_per_second(used: DataFrame, day: WindowSpec) -> DataFrame:
+    """One row per meter and second, with the sum of its distinct usages as ``second_usage``.
+
+    Unlike a distinct aggregate, this needs no hash tables, only the sort that a running sum takes.
+    """
+    by_usage = day.orderBy("read_time", "usage_kwh")
+    second = day.orderBy("read_time").rangeBetween(Window.currentRow, Window.currentRow)
+
+    def changes(column: str) -> Column:
+        return ~F.lag(column).over(by_usage).eqNullSafe(F.col(column))
+
+    return (
+        used.withColumns({"new_second": changes("read_time"), "new_usage": changes("usage_kwh")})
+        .where(F.col("new_second") | F.col("new_usage"))
+        .withColumn("second_usage", F.sum("usage_kwh").over(second))
+        .where("new_second")
+        .drop("usage_kwh", "new_second", "new_usage")
+    )
+
+
 def _with_trailing_day(seconds: DataFrame) -> DataFrame:
     """The count and mean of the meter's readings in the 24 hours before each second.
 

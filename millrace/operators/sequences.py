@@ -40,12 +40,29 @@ def with_next(
 
 
 def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    value: str,
+    name: str,
+    whole_keys: bool = False,
 ) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to and including this one."""
+    """Add the sum of ``value`` over the key's rows up to and including this one.
+
+    Set ``whole_keys`` if each key's rows already lie in one partition. The totals of the blocks are
+    then carried on in place, which takes no shuffle and no second pass.
+    """
     # Left to itself, the join would filter its two sides differently, and they would share no work.
     blocked = having(rows.withColumn("_block", block), *keys, "_block")
     within = Window.partitionBy(*keys, "_block").orderBy(order)
+    if whole_keys:
+        across = Window.partitionBy(*keys).orderBy("_block", order)
+        before = across.rowsBetween(Window.unboundedPreceding, -1)
+        is_last = F.lead("_block").over(within).isNull()
+        summed = blocked.withColumns({name: F.sum(value).over(so_far(within)), "_last": is_last})
+        carry = F.zeroifnull(F.sum(F.when(F.col("_last"), F.col(name))).over(before))
+        return summed.select(*rows.columns, (carry + F.col(name)).alias(name))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*keys, "_block")

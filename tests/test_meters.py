@@ -1,12 +1,33 @@
 """Meter and poller histories at the edges of days, windows and bins."""
 
+import math
+import re
+
 import numpy as np
 
 from millrace.analytics import meters, weather
 from millrace.functions.clock import DAY, HOUR
-from tests.building import T0, poll, reading, table
+from millrace.sources.workspace import materialize
+from tests.building import T0, physical_plan, poll, reading, table
 from tests.comparing import assert_same_rows
 
+SMALL_METERS = ["", " 1", *map(str, range(100))]
+INCOMPLETE = [reading(T0, 1.0, None), reading(None, 1.0), reading(T0, None)]
+
+
+def fleet(spark, series, hot_copies=0):
+    """The same times and usages for many small meters, and repeated for the meter ``hot``."""
+    keys = [*SMALL_METERS, *["hot"] * hot_copies]
+    rows = [reading(time, usage, key) for key in keys for time, usage in series]
+    return materialize(table(spark, "energy_readings", [*rows, *INCOMPLETE]))
+
+
+def shuffles(result):
+    """The keys of each shuffle that computing the result takes."""
+    result.collect()
+    plan = re.sub(r"#\d+L?", "", physical_plan(result).partition("== Initial Plan ==")[0])
+    return re.findall(r"- Exchange hashpartitioning\((.*), \d+\), ", plan)
+
 
 def test_stuck_runs_within_and_across_days(spark):
     days = [[1, 2, 2], [2], [], [2, 2, 3, 3, 3, 3, 3, 2], [4, 4, 4, 9, 4, 4], [4, 4], [0] * 5]
@@ -26,6 +47,34 @@ def test_stuck_runs_within_and_across_days(spark):
     )
 
 
+def test_running_totals_of_small_and_hot_meters(spark):
+    december = T0 + 25 * DAY
+    series = [(T0, 2.0), (T0, -0.5), (T0, 2.0), (T0 + 1, 2.0), (T0 + DAY, 0.0), (T0 + DAY, -0.0)]
+    series += [(december, 8.0), (december - 1, 4.0), (-1, 1.0), (0, 1.0)]
+    totals = [(-1, 1.0, 1.0), (0, 1.0, 1.0), (T0, 1.5, 1.5), (T0 + 1, 2.0, 3.5)]
+    totals += [(T0 + DAY, 0.0, 3.5), (december - 1, 4.0, 7.5), (december, 8.0, 8.0)]
+    assert_same_rows(
+        meters.month_to_date(fleet(spark, series, hot_copies=500)),
+        [(key, *row) for key in (*SMALL_METERS, "hot") for row in totals],
+    )
+    assert meters.month_to_date(fleet(spark, [])).isEmpty()
+
+
+def test_a_usage_that_is_not_finite_spoils_only_later_totals(spark):
+    series = [(T0, 1.0), (T0 + 1, math.inf), (T0 + 2, math.nan), (T0 + DAY, 1.0)]
+    found = meters.month_to_date(fleet(spark, series * 2, hot_copies=500)).collect()
+    assert len(found) == len(series) * (len(SMALL_METERS) + 1)
+    totals = {(row.read_time - T0, str(row.month_to_date)) for row in found}
+    assert totals == {(0, "1.0"), (1, "inf"), (2, "nan"), (DAY, "nan")}
+
+
+def test_running_totals_take_one_shuffle_unless_a_meter_is_hot(spark):
+    series = [(T0, 1.0), (T0 + DAY, 2.0)]
+    assert shuffles(meters.month_to_date(fleet(spark, series))) == ["meter_key"]
+    with_hot_meter = meters.month_to_date(fleet(spark, series, hot_copies=500))
+    assert {"meter_key, read_time", "meter_key, month, _block"} <= set(shuffles(with_hot_meter))
+
+
 def test_a_spike_is_judged_by_exactly_the_preceding_day(spark):
     start = T0 + 500
     rows = [reading(start - 1, 100.0), *[reading(start, 1.0)] * 10]

@@ -112,6 +112,15 @@ def test_next_value_and_running_sum_cross_the_blocks(spark):
     )
 
 
+def test_a_running_sum_over_whole_keys_takes_no_further_shuffle(spark):
+    values = [(key, t, t if t % 7 else None) for key in "ab" for t in range(-70, 90, 3)]
+    rows = frame(spark, "k string, t long, v long", values).repartition("k")
+    arguments = rows, ["k"], "t", F.floor(F.col("t") / 5), "v", "sum"
+    in_place = with_running_sum(*arguments, whole_keys=True)
+    assert physical_plan(in_place).count("Exchange") == 1
+    assert_same_rows(in_place, with_running_sum(*arguments).collect())
+
+
 def test_time_series_lookups(spark):
     times = [-86_500, -86_399, -1000, -1, 0, 1, 299, 300, 1000, 1701, 5000]
     levels = [float(n * n % 7) for n in range(len(times))]

meter_usage_spikes: shuffle ordinary meters only once

Symptom: On 2 million readings (0.03 GB) the spike search wrote and read 156 MB of shuffle.
Evidence: Summing per second shuffled 43 MB and removed only 4% of the rows. Each second was then entered for two days, and those 3.8 million wider rows took another 112 MB.
Fix: Shuffle all but the hot meters once, by meter, and enter the second day after the shuffle. Readings of one second are merged in the sort that the trailing sums need anyway. Hot meters are still spread by second and day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 393 s, shuffle 1.79 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.87 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 1668 -> 1331 s, shuffle 13.43 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 6.52 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 415 -> 461 s, shuffle 1.55 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.87 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 101 MB.

@@ -114,19 +114,22 @@ def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
 def spikes(readings: DataFrame, factor: float = 3.0, min_history: int = 10) -> DataFrame:
     """Readings above ``factor`` times the meter's mean over the preceding 24 hours."""
     used = _complete(readings)
-    seconds = used.groupBy("meter_key", "read_time").agg(
+    hot, whole = _hot_and_whole_meters(used)
+    hot_seconds = hot.groupBy("meter_key", "read_time").agg(
         F.count("*").alias("readings"),
         F.sum("usage_kwh").alias("usage"),
         F.max("usage_kwh").alias("peak"),
     )
-    mean = F.col("history_mean")
+    usage, mean = F.col("usage_kwh"), F.col("history_mean")
+    singles = whole.withColumns({"readings": F.lit(1), "usage": usage, "peak": usage})
     suspects = (
-        _with_trailing_day(seconds)
+        _with_trailing_day(hot_seconds)
+        .unionByName(_with_trailing_day(singles))
         .where((F.col("history_count") >= min_history) & (mean > 0))
         .where(F.col("peak") > factor * mean)
         .drop("peak")
     )
-    is_spike = F.col("usage_kwh") > factor * mean
+    is_spike = usage > factor * mean
     return lookup_join(used, suspects, ["meter_key", "read_time"], condition=is_spike)
 
 
@@ -212,15 +215,30 @@ def _usage_per_second(used: DataFrame, day: WindowSpec) -> DataFrame:
     )
 
 
-def _with_trailing_day(seconds: DataFrame) -> DataFrame:
+def _one_tally_per_second(tallies: DataFrame, by_second: WindowSpec) -> DataFrame:
+    """Merge the rows that tie in the window's order, which takes no hash table beside the sort."""
+    second = by_second.rangeBetween(Window.currentRow, Window.currentRow)
+    merged = {
+        "readings": F.sum("readings").over(second),
+        "usage": F.sum("usage").over(second),
+        "peak": F.max("peak").over(second),
+        "is_first": ~F.lag("read_time").over(by_second).eqNullSafe(F.col("read_time")),
+    }
+    return tallies.withColumns(merged).where("is_first").drop("is_first")
+
+
+def _with_trailing_day(tallies: DataFrame) -> DataFrame:
     """The count and mean of the meter's readings in the 24 hours before each second.
 
+    A tally has the number (``readings``), ``usage`` and ``peak`` of some readings of one second.
+
     A sliding frame would add up its rows anew for every second. The same 24 hours are the part of
     today before this time of day plus the part of yesterday from it on: two running sums, once
     each second is also entered a day later.
     """
-    entered = seconds.withColumn("shift", F.explode(F.lit([0, DAY])))
+    entered = tallies.withColumn("shift", F.explode(F.lit([0, DAY])))
     shifted = entered.withColumn("clock", F.col("read_time") + F.col("shift"))
+    dated = shifted.withColumn("day", day_number("clock"))
     day = Window.partitionBy("meter_key", "day")
     earlier = day.orderBy("clock").rowsBetween(Window.unboundedPreceding, -1)
     from_now_on = so_far(day.orderBy(F.desc("clock"), F.desc("shift")))
@@ -232,7 +250,7 @@ def _with_trailing_day(seconds: DataFrame) -> DataFrame:
         return F.coalesce(today, F.lit(0)) + F.coalesce(yesterday, F.lit(0))
 
     return (
-        shifted.withColumn("day", day_number("clock"))
+        _one_tally_per_second(dated, day.orderBy("clock", "shift"))
         .withColumns({"history_count": trailing("readings"), "history_usage": trailing("usage")})
         .where(is_today)
         .withColumn("history_mean", F.try_divide("history_usage", "history_count"))

@@ -84,6 +84,26 @@ def test_a_spike_is_judged_by_exactly_the_preceding_day(spark):
     assert_same_rows(found, [("7", start + DAY, 3.5, 10, 1.0)] * 2)
 
 
+def test_spikes_of_small_and_hot_meters(spark):
+    start = -500
+    series = [(start - 1, 0.0), *[(start, 3.0), (start, -1.0)] * 5]
+    series += [(start + DAY, usage) for usage in (3.5, 3.0, 3.5)]
+    series += [(start + DAY + 1, 0.0), (start + 3 * DAY, 50.0)]
+    small = [(key, start + DAY, 3.5, 10, 1.0) for key in SMALL_METERS] * 2
+    hot = [("hot", start + DAY, 3.5, 1000, 1.0)] * 200
+    assert_same_rows(meters.spikes(fleet(spark, series, hot_copies=100)), [*small, *hot])
+    assert meters.spikes(fleet(spark, [])).isEmpty()
+
+
+def test_spikes_shuffle_by_second_and_day_only_for_a_hot_meter(spark, executed):
+    def keys_beside_meter(hot_copies):
+        meters.spikes(fleet(spark, [(T0, 1.0), (T0 + DAY, 2.0)], hot_copies))
+        return set(re.findall(r"hashpartitioning\(meter_key#\d+, (\w+)#", "".join(executed())))
+
+    assert keys_beside_meter(hot_copies=0) == set()
+    assert keys_beside_meter(hot_copies=500) == {"read_time", "day"}
+
+
 def test_no_spike_after_a_day_of_zeros(spark):
     earlier = [reading(T0 + n, 0.1 * n + 1e-3) for n in range(9)]
     zeros = [reading(T0 + HOUR + n, 0.0) for n in range(10)]
